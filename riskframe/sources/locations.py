@@ -1,0 +1,50 @@
+"""Looking at locations through the same file systems that Spark reads and writes them with."""
+
+from pyspark.sql import SparkSession
+
+from riskframe.errors import InputError
+
+# What Spark leaves in a finished or interrupted table, and in a saved model.
+_OUTPUT_MARKERS = ("_SUCCESS", "_temporary", "metadata/_SUCCESS", "metadata/_temporary")
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Tell whether there is a file or a folder at the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Tell whether the location is a single file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def is_parquet(spark: SparkSession, location: str) -> bool:
+    """Tell Parquet from text by the location's name or, for a folder, that of its first data file."""
+    file_system, path = _resolve(spark, location)
+    if path.getName().endswith(".parquet") or not file_system.isDirectory(path):
+        return path.getName().endswith(".parquet")
+    files = file_system.listFiles(path, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name.endswith(".parquet")
+    return False
+
+
+def require_replaceable(spark: SparkSession, location: str) -> str:
+    """Return a location that is unused, empty or an earlier output of Spark; refuse any other.
+
+    Writing replaces what is there, so this keeps a mistyped path from costing somebody their files.
+    """
+    file_system, path = _resolve(spark, location)
+    unused = not file_system.exists(path) or not file_system.listLocatedStatus(path).hasNext()
+    if unused or any(exists(spark, f"{location}/{marker}") for marker in _OUTPUT_MARKERS):
+        return location
+    raise InputError(f"{location} holds files that are not an earlier output; choose another location.")
