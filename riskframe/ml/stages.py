@@ -1,0 +1,89 @@
+"""The pipeline stages around a classifier, and saving and loading whole pipelines."""
+
+from dataclasses import asdict
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params
+from pyspark.ml.param.shared import HasThreshold
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskframe.errors import InputError
+from riskframe.functions.labels import decide
+from riskframe.operators.preprocessing import Preprocessor
+from riskframe.schema import DEFAULT_THRESHOLD, PREDICTION, PROBABILITY
+from riskframe.sources.locations import exists, require_replaceable
+
+# Working columns, named so that they do not collide with the columns of the rows being scored.
+SLOTS = "_slots"
+VECTOR = "_vector"
+CLASSIFIER_COLUMNS = {
+    "featuresCol": VECTOR,
+    "rawPredictionCol": "_margins",
+    "probabilityCol": "_probabilities",
+    "predictionCol": "_class",
+}
+
+
+class PreprocessingStage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Applies a fitted ``Preprocessor`` and carries its values into the saved model."""
+
+    fitted = Param(Params._dummy(), "fitted", "the fields of the fitted preprocessor")
+
+    def __init__(self, preprocessor: Preprocessor | None = None):
+        super().__init__()
+        if preprocessor:
+            self._set(fitted=asdict(preprocessor))
+
+    @property
+    def preprocessor(self) -> Preprocessor:
+        return Preprocessor(**self.getOrDefault(self.fitted))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        # Classifiers fail on null input, so a row that cannot be scored passes through them as zeros.
+        preprocessor = self.preprocessor
+        vector = array_to_vector(F.coalesce(SLOTS, F.array_repeat(F.lit(0.0), preprocessor.width)))
+        described = vector.alias(VECTOR, metadata={"ml_attr": {"num_attrs": preprocessor.width}})
+        return preprocessor.transform(dataset, SLOTS).select("*", described)
+
+
+class DecisionStage(Transformer, HasThreshold, DefaultParamsReadable, DefaultParamsWritable):
+    """Turns the classifier's output into prediction and probability; both null if a row had no input."""
+
+    def __init__(self, threshold: float = DEFAULT_THRESHOLD):
+        super().__init__()
+        self._set(threshold=threshold)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        probabilities = vector_to_array(F.col(CLASSIFIER_COLUMNS["probabilityCol"]))
+        scored = dataset.drop(PREDICTION, PROBABILITY).withColumn(
+            "_score", F.when(F.col(SLOTS).isNotNull(), probabilities[1])
+        )
+        decided = scored.withColumns(
+            {PREDICTION: decide(F.col("_score"), self.getThreshold()), PROBABILITY: F.col("_score")}
+        )
+        return decided.drop("_score", SLOTS, *CLASSIFIER_COLUMNS.values())
+
+
+def classifier_of(model: PipelineModel) -> Transformer:
+    """Return the MLlib model inside a trained pipeline."""
+    return model.stages[1]
+
+
+def with_threshold(model: PipelineModel, threshold: float) -> PipelineModel:
+    """Return the same model, predicting fraud above another probability."""
+    return PipelineModel([*model.stages[:-1], DecisionStage(threshold)])
+
+
+def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None:
+    """Save a pipeline with all its stages, in place of an earlier one."""
+    model.write().session(spark).overwrite().save(require_replaceable(spark, location))
+
+
+def load_model(spark: SparkSession, location: str) -> PipelineModel:
+    """Load a saved pipeline."""
+    if not exists(spark, f"{location}/metadata"):
+        raise InputError(f"There is no saved model at {location}.")
+    return PipelineModel.read().session(spark).load(location)
