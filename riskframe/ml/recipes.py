@@ -42,14 +42,17 @@ class Recipe:
 
     def estimator(self, counts: ClassCounts) -> Classifier:
         """Make the MLlib estimator for training rows of these class sizes."""
+        estimator = self.classifier()
         settings = {"labelCol": LABEL, **CLASSIFIER_COLUMNS, **self.settings}
-        if hasattr(self.classifier, "seed"):
+        if estimator.hasParam("seed"):
             settings.setdefault("seed", DEFAULT_SEED)
         if self.weight:
             settings["weightCol"] = WEIGHT
         if self.inverse_penalty:
             settings |= {"regParam": 1 / (self.inverse_penalty * counts.total), "standardization": False}
-        return self.classifier(**settings)
+        for name, value in settings.items():
+            estimator.set(estimator.getParam(name), value)
+        return estimator
 
 
 PLAIN_TREE = Recipe(DecisionTreeClassifier, {"maxDepth": 10})

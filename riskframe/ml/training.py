@@ -83,7 +83,7 @@ class Comparison:
     def of(cls, models: Mapping[str, PipelineModel], test: DataFrame) -> "Comparison":
         """Measure the models on the test rows. Without any, the counts are 0 and the ROC area is null."""
         scored = score_with_each(models, test)
-        measured = measure_quality(scored).withColumnsRenamed({"n_rows": "test_rows", "frauds": "test_frauds"})
+        measured = measure_quality(scored).withColumns({"test_rows": F.col("n_rows"), "test_frauds": F.col("frauds")})
         names = small_frame(test.sparkSession, [(name,) for name in models], f"{MODEL} string")
         counted = [name for name in measured.columns if name not in (MODEL, "auc")]
         return cls(models, scored, materialize(names.join(measured, MODEL, "left").fillna(0, counted)))
