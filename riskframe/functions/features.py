@@ -3,21 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import signed_log
+from riskframe.functions.numbers import signed_log, sql_double
 from riskframe.schema import MONEY_FEATURES
 
 
-def flag(condition: Column) -> Column:
+def _flag(condition: str) -> Column:
     """1 where the condition holds; 0 where it fails or cannot be told."""
-    return F.when(condition, 1).otherwise(0)
+    return F.expr(f"if({condition}, 1, 0)")
 
 
 def balance_features() -> dict[str, Column]:
     """What left the payer's account, what reached the recipient's, and whether the payer's is empty."""
     return {
-        "balanceOrig_diff": F.col("oldbalanceOrg") - F.col("newbalanceOrig"),
-        "balanceDest_diff": F.col("newbalanceDest") - F.col("oldbalanceDest"),
-        "is_zero_balance": flag(F.col("newbalanceOrig") == 0),
+        "balanceOrig_diff": F.expr("oldbalanceOrg - newbalanceOrig"),
+        "balanceDest_diff": F.expr("newbalanceDest - oldbalanceDest"),
+        "is_zero_balance": _flag("newbalanceOrig = 0"),
     }
 
 
@@ -27,15 +27,15 @@ def derived_features(mean_amount: float | None) -> dict[str, Column]:
     The mean is a fitted value rather than that of the rows at hand, so a payment gets the same flag alone
     as in any batch.
     """
-    return {**balance_features(), "is_large_amount": flag(F.col("amount") > F.lit(mean_amount))}
+    return {**balance_features(), "is_large_amount": _flag(f"amount > {sql_double(mean_amount)}")}
 
 
 def reconciliation_features() -> dict[str, Column]:
     """Further signals for rows that have the derived features: log-scaled money and unexplained sums."""
-    amount = F.col("amount")
-    return {
-        **{f"log_{name}": signed_log(F.col(name)) for name in MONEY_FEATURES},
-        "log_payer_gap": signed_log(F.round(amount - F.abs("balanceOrig_diff"), 2)),
-        "log_recipient_gap": signed_log(F.round(amount - F.abs("balanceDest_diff"), 2)),
-        "takes_whole_balance": flag((amount > 0) & (amount == F.col("oldbalanceOrg"))),
+    sums = {
+        **{name: name for name in MONEY_FEATURES},
+        "payer_gap": "rint(amount - abs(balanceOrig_diff))",
+        "recipient_gap": "rint(amount - abs(balanceDest_diff))",
     }
+    logs = {f"log_{name}": signed_log(F.expr(formula)) for name, formula in sums.items()}
+    return {**logs, "takes_whole_balance": _flag("amount > 0 AND amount = oldbalanceOrg")}

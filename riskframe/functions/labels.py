@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskframe.functions.numbers import sql_double
 from riskframe.schema import LABEL
 
 CLASSES = (0, 1)
@@ -12,18 +13,18 @@ CLASSES = (0, 1)
 
 def is_fraud() -> Column:
     """True for frauds, false for non-frauds and null for unlabelled rows."""
-    return F.col(LABEL) == 1
+    return F.expr(f"{LABEL} = 1")
 
 
 def by_class(values: Mapping[int, float | None]) -> Column:
     """Pick the number that belongs to a row's class; null for a class without one."""
-    choices = (F.when(F.col(LABEL) == label, F.lit(values.get(label)).cast("double")) for label in CLASSES)
-    return F.coalesce(*choices)
+    choices = " ".join(f"WHEN {label} THEN {sql_double(values.get(label))}" for label in CLASSES)
+    return F.expr(f"CASE {LABEL} {choices} END")
 
 
 def truncate_label(number: Column) -> Column:
     """Truncate a number toward zero; null unless that gives 0 or 1."""
-    return F.when(F.abs(number - 0.5) < 1.5, number.cast("int"))
+    return F.when((number > -1) & (number < 2), number.cast("int"))
 
 
 def decide(probability: Column, threshold: Column | float) -> Column:

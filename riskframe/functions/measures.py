@@ -3,17 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import ratio_or_zero
 from riskframe.schema import LABEL, PREDICTION
 
 # The cells of a confusion matrix, as (label, prediction).
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 
+_ALL_ROWS = "tp + fp + fn + tn"
+
 
 def is_outcome(name: str) -> Column:
     """Tell whether a row falls into the named cell of the confusion matrix."""
     label, prediction = OUTCOMES[name]
-    return (F.col(LABEL) == label) & (F.col(PREDICTION) == prediction)
+    return F.expr(f"{LABEL} = {label} AND {PREDICTION} = {prediction}")
 
 
 def outcome() -> Column:
@@ -26,31 +27,37 @@ def outcome_counts() -> list[Column]:
     return [F.count_if(is_outcome(name)).alias(name) for name in OUTCOMES]
 
 
-def class_measures(label: int = 1) -> dict[str, Column]:
-    """Give one class's ``precision``, ``recall`` and ``f1`` from the outcome counts; 0/0 is 0."""
-    hits, false_alarms, misses = map(F.col, ("tp", "fp", "fn") if label == 1 else ("tn", "fn", "fp"))
+def _ratio(numerator: str, denominator: str) -> str:
+    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+
+
+def _class_formulas(label: int) -> dict[str, str]:
+    hits, false_alarms, misses = ("tp", "fp", "fn") if label == 1 else ("tn", "fn", "fp")
     return {
-        "precision": ratio_or_zero(hits, hits + false_alarms),
-        "recall": ratio_or_zero(hits, hits + misses),
-        "f1": ratio_or_zero(2 * hits, 2 * hits + false_alarms + misses),
+        "precision": _ratio(hits, f"{hits} + {false_alarms}"),
+        "recall": _ratio(hits, f"{hits} + {misses}"),
+        "f1": _ratio(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
     }
 
 
+def class_measures(label: int = 1) -> dict[str, Column]:
+    """Give one class's ``precision``, ``recall`` and ``f1`` from the outcome counts; 0/0 is 0."""
+    return {name: F.expr(formula) for name, formula in _class_formulas(label).items()}
+
+
 def all_measures() -> dict[str, Column]:
     """Give class sizes, ``accuracy``, the fraud class's measures and ``f1_weighted``.
 
     ``f1`` is the fraud class's F1. ``f1_weighted`` averages both classes' F1 by class size, and so stays
     high even for a model that finds no fraud at all.
     """
-    tp, fp, fn, tn = map(F.col, OUTCOMES)
-    frauds, non_frauds = tp + fn, fp + tn
-    n_rows = frauds + non_frauds
-    fraud = class_measures(1)
-    return {
-        "n_rows": n_rows,
-        "frauds": frauds,
-        "non_frauds": non_frauds,
-        "accuracy": ratio_or_zero(tp + tn, n_rows),
+    other, fraud = _class_formulas(0), _class_formulas(1)
+    formulas = {
+        "n_rows": _ALL_ROWS,
+        "frauds": "tp + fn",
+        "non_frauds": "fp + tn",
+        "accuracy": _ratio("tp + tn", _ALL_ROWS),
         **fraud,
-        "f1_weighted": ratio_or_zero(fraud["f1"] * frauds + class_measures(0)["f1"] * non_frauds, n_rows),
+        "f1_weighted": _ratio(f"{fraud['f1']} * (tp + fn) + {other['f1']} * (fp + tn)", _ALL_ROWS),
     }
+    return {name: F.expr(formula) for name, formula in formulas.items()}

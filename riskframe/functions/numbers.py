@@ -11,6 +11,11 @@ DECIMAL_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++
 INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 
 
+def sql_double(number: float | None) -> str:
+    """Spell a fitted number for use in a SQL expression, without losing a digit."""
+    return "double(NULL)" if number is None else f"double('{float(number)!r}')"
+
+
 def finite_or_null(number: Column) -> Column:
     """Turn NaN and the infinities into null."""
     # x % inf is x for a finite x and NaN otherwise. Unlike a test, it evaluates `number` only once.
@@ -27,11 +32,6 @@ def parse_integer(text: Column, data_type: str = "int") -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(data_type))
 
 
-def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
-    """Divide, taking 0/0 as 0."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def huge_ratio(numerator: Column, denominator: Column) -> Column:
     """Divide whole decimals below 10^26 whose ratio is at most 1; null if the denominator is 0.
 

@@ -28,6 +28,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def has_open_quote(line: Column) -> Column:
+    """Tell whether a line has an odd number of double quotes, as when a quoted cell goes on in the next."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
 def without_byte_order_mark(text: Column) -> Column:
     """Remove the byte-order mark with which some editors start a file."""
     return F.regexp_replace(text, r"\A\x{FEFF}", "")

@@ -10,7 +10,7 @@ from riskframe.operators.density import kernel_density
 from riskframe.operators.features import feature_table
 from riskframe.operators.profiling import class_shares, top_type_by_class, type_by_class, type_totals
 from riskframe.operators.sampling import sample_for_exploration
-from riskframe.runtime import map_concurrently, materialize
+from riskframe.runtime import materialize, run_concurrently
 from riskframe.schema import LABEL
 from riskframe.sources.readers import read_payment_log
 from riskframe.sources.writers import write_tables
@@ -29,7 +29,7 @@ def explore_log(spark: SparkSession, source: str, output: str) -> DataFrame:
         "sample_correlations": lambda: correlations(sample),
         "sample_balance_density": lambda: kernel_density(sample, "balanceOrig_diff"),
     }
-    tables = map_concurrently(spark, lambda chart: chart(), fitted_charts)
+    tables = run_concurrently(spark, fitted_charts)
     tables |= {
         "raw_class_counts": class_shares(log),
         "raw_type_totals": type_totals(log),

@@ -1,16 +1,16 @@
 """Preparing what exploration and training start from."""
 
-from pyspark.ml import PipelineModel
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.ml.stages import PreprocessingStage, load_model, save_model
 from riskframe.operators.cleaning import clean_payments, coerce_money
 from riskframe.operators.features import feature_table
 from riskframe.operators.preprocessing import Preprocessor
 from riskframe.runtime import materialize
 from riskframe.schema import INPUT_COLUMNS, require_columns
-from riskframe.sources.readers import read_payment_log, read_upload
-from riskframe.sources.writers import write_table
+from riskframe.sources.readers import read_payment_log, read_settings, read_upload
+from riskframe.sources.writers import write_settings, write_table
 
 
 def build_feature_table(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -28,10 +28,10 @@ def learn_preprocessor(upload: DataFrame) -> Preprocessor:
 def build_preprocessor(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Fit a preprocessor on an upload, save it as ``preprocessor`` and return a description of its slots."""
     preprocessor = learn_preprocessor(read_upload(spark, source))
-    save_model(spark, PipelineModel([PreprocessingStage(preprocessor)]), f"{output}/preprocessor")
+    write_settings(spark, asdict(preprocessor), f"{output}/preprocessor")
     return preprocessor.describe(spark)
 
 
 def load_preprocessor(spark: SparkSession, location: str) -> Preprocessor:
-    """Load a saved preprocessor, or the one inside a saved model."""
-    return load_model(spark, location).stages[0].preprocessor
+    """Load a saved preprocessor."""
+    return Preprocessor(**read_settings(spark, location))

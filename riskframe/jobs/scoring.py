@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.ml.model import FraudModel
 from riskframe.ml.recipes import UPLOAD_MODELS, Recipe, only
 from riskframe.ml.requests import PaymentRequest, answer
-from riskframe.ml.stages import load_model
 from riskframe.ml.training import Holdout
 from riskframe.operators.scorecards import Scorecard
 from riskframe.runtime import materialize
@@ -23,19 +23,15 @@ def _export(scored: DataFrame, output: str) -> DataFrame:
     return scored
 
 
-def score_with_saved_model(
-    spark: SparkSession, source: str, model: str, output: str, multiline: bool = True
-) -> DataFrame:
+def score_with_saved_model(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
     """Score an upload with a saved model; write its columns and the predictions as CSV, and return them."""
-    return _export(load_model(spark, model).transform(read_upload(spark, source, multiline)), output)
+    return _export(FraudModel.load(spark, model).score(read_upload(spark, source)), output)
 
 
-def score_with_newest_scorecard(
-    spark: SparkSession, source: str, scorecards: str, output: str, multiline: bool = True
-) -> DataFrame:
+def score_with_newest_scorecard(spark: SparkSession, source: str, scorecards: str, output: str) -> DataFrame:
     """Score an upload without training; write its columns and the predictions as CSV, and return them."""
     scorecard = Scorecard.newest(spark.read.parquet(scorecards))
-    return _export(scorecard.score(read_upload(spark, source, multiline)), output)
+    return _export(scorecard.score(read_upload(spark, source)), output)
 
 
 def train_and_score(
@@ -44,18 +40,17 @@ def train_and_score(
     source: str,
     output: str,
     model: str | None = None,
-    multiline: bool = True,
     recipes: Mapping[str, Recipe] = UPLOAD_MODELS,
 ) -> DataFrame:
     """Train on a labelled upload and score another with the best model, or with the one named.
 
     Writes the upload's columns and the predictions as CSV, and returns them with the model's name.
     """
-    rows = require_columns(read_upload(spark, source, multiline), INPUT_COLUMNS)
+    rows = require_columns(read_upload(spark, source), INPUT_COLUMNS)
     candidates = only(recipes, model) if model else recipes
-    comparison = Holdout.of_upload(read_upload(spark, training, multiline)).compare(candidates)
+    comparison = Holdout.of_upload(read_upload(spark, training)).compare(candidates)
     chosen = comparison.best()
-    scored = _export(materialize(comparison.models[chosen].transform(rows)), output)
+    scored = _export(materialize(comparison.models[chosen].score(rows)), output)
     inputs = (scored[position] for position in range(len(scored.columns) - 2))
     return scored.select(*inputs, F.lit(chosen).alias(MODEL), PREDICTION, PROBABILITY)
 
@@ -63,4 +58,4 @@ def train_and_score(
 def score_request(spark: SparkSession, trained: str, request: PaymentRequest, model: str | None = None) -> DataFrame:
     """Answer a request with a model from the output of ``rank_upload_models``: the best, or the one named."""
     name = model or spark.read.parquet(f"{trained}/ranking").where(F.col("place") == 1).first()[MODEL]
-    return answer(spark, {name: load_model(spark, f"{trained}/models/{name}")}, request)
+    return answer(spark, {name: FraudModel.load(spark, f"{trained}/models/{name}")}, request)

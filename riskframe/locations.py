@@ -1,35 +1,48 @@
 """Looking at locations through the same file systems that Spark reads and writes them with."""
 
+import re
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from riskframe.errors import InputError
 
-# What Spark leaves in a finished or interrupted table, and in a saved model.
-_OUTPUT_MARKERS = ("_SUCCESS", "_temporary", "metadata/_SUCCESS", "metadata/_temporary")
+# The names that Spark gives to the contents of a table, finished or interrupted, and of a saved model.
+_SPARK_OUTPUT = re.compile(r"[._].*|part-.*|\w+=.*|data|metadata|treesMetadata")
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether there is a file or a folder at the location."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
     """Tell whether the location is a single file."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.isFile(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """Add up the files at a location, which may be a pattern."""
+    file_system, path = resolve(spark, location)
+    matches = file_system.globStatus(path) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def is_parquet(spark: SparkSession, location: str) -> bool:
     """Tell Parquet from text by the location's name or, for a folder, that of its first data file."""
-    file_system, path = _resolve(spark, location)
-    if path.getName().endswith(".parquet") or not file_system.isDirectory(path):
-        return path.getName().endswith(".parquet")
+    if location.endswith(".parquet"):
+        return True
+    file_system, path = resolve(spark, location)
+    if not file_system.isDirectory(path):
+        return False
     files = file_system.listFiles(path, True)
     while files.hasNext():
         name = files.next().getPath().getName()
@@ -43,8 +56,9 @@ def require_replaceable(spark: SparkSession, location: str) -> str:
 
     Writing replaces what is there, so this keeps a mistyped path from costing somebody their files.
     """
-    file_system, path = _resolve(spark, location)
-    unused = not file_system.exists(path) or not file_system.listLocatedStatus(path).hasNext()
-    if unused or any(exists(spark, f"{location}/{marker}") for marker in _OUTPUT_MARKERS):
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path) or exists(spark, f"{location}/_SUCCESS"):
+        return location
+    if all(_SPARK_OUTPUT.fullmatch(entry.getPath().getName()) for entry in file_system.listStatus(path)):
         return location
     raise InputError(f"{location} holds files that are not an earlier output; choose another location.")

@@ -1,6 +1,5 @@
 """Fraud models on Spark MLlib.
 
-A trained model is an ordinary ``PipelineModel`` of three stages: preprocessing, classifier and decision.
-Its ``transform`` takes raw rows, as a batch or a stream, and adds ``fraud_prediction`` and
-``fraud_probability``.
+A ``Recipe`` says how to train, a ``TrainingSet`` fits recipes, and the result is a ``FraudModel``, which
+scores raw rows as a batch or a stream.
 """

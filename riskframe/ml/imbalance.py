@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.ml.model import FraudModel
 from riskframe.ml.recipes import PLAIN_TREE, WEIGHTED_TREE
 from riskframe.ml.training import Comparison, Holdout, TrainingSet
 from riskframe.operators.balancing import COPY_NO, ClassCounts, oversample
@@ -19,7 +20,7 @@ from riskframe.operators.sampling import (
     train_and_test,
     undersample,
 )
-from riskframe.runtime import map_concurrently, materialize, small_frame
+from riskframe.runtime import materialize, run_concurrently, small_frame
 from riskframe.schema import MODEL, ROW_ID
 
 _TREE = "decision_tree"
@@ -33,7 +34,7 @@ def _constants(counts: Mapping[str, int]) -> dict[str, Column]:
 class OversampledTree:
     """A tree that was trained on repeated frauds, one row of its measures and the class sizes on the way."""
 
-    model: PipelineModel
+    model: FraudModel
     quality: DataFrame
     stages: Mapping[str, ClassCounts]
 
@@ -87,7 +88,7 @@ def compare_remedies(log: DataFrame) -> DataFrame:
         "undersampled": (TrainingSet(undersample(train), plain.preprocessor), PLAIN_TREE),
         "oversampled": (TrainingSet(oversample(train), plain.preprocessor), PLAIN_TREE),
     }
-    models = map_concurrently(spark, lambda trial: TrainingSet.fit(*trial), trials)
+    models = run_concurrently(spark, {remedy: partial(rows.fit, recipe) for remedy, (rows, recipe) in trials.items()})
     sizes = small_frame(
         spark,
         [(remedy, plain.counts.frauds, rows.counts.non_frauds) for remedy, (rows, _) in trials.items()],

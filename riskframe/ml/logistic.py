@@ -2,34 +2,33 @@
 
 from collections.abc import Hashable, Mapping
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.labels import is_fraud
+from riskframe.functions.numbers import sql_double
+from riskframe.ml.model import SLOTS, FraudModel
 from riskframe.ml.recipes import WEIGHTED_LOGISTIC, Recipe
-from riskframe.ml.stages import SLOTS, classifier_of
 from riskframe.ml.training import TrainingSet
 from riskframe.operators.preprocessing import Preprocessor
 from riskframe.runtime import small_frame
 from riskframe.schema import LABEL
 
 
-def _log_odds(model: PipelineModel) -> Column:
-    logistic = classifier_of(model)
-    terms = (F.col(SLOTS)[slot] * weight for slot, weight in enumerate(logistic.coefficients.toArray().tolist()))
-    return sum(terms, F.lit(logistic.intercept))
+def _log_odds_against_label(model: FraudModel) -> Column:
+    logistic = model.classifier
+    terms = (f"{SLOTS}[{slot}] * {sql_double(weight)}" for slot, weight in enumerate(logistic.coefficients.toArray()))
+    return F.expr(f"if({LABEL} = 1, -1, 1) * ({sql_double(logistic.intercept)} + {' + '.join(terms)})")
 
 
 def balanced_log_losses(
-    models: Mapping[Hashable, PipelineModel], preprocessor: Preprocessor, rows: DataFrame
+    models: Mapping[Hashable, FraudModel], preprocessor: Preprocessor, rows: DataFrame
 ) -> dict[Hashable, float | None]:
     """Give each model's log loss, averaged within each class and then over the classes, in one pass.
 
     The loss is worked out from the log-odds, which stay informative where a probability is stored as 0 or 1.
     """
-    against = {f"against_{n}": F.when(is_fraud(), -1).otherwise(1) * _log_odds(m) for n, m in enumerate(models.values())}
-    losses = (F.avg(F.greatest(name, F.lit(0.0)) + F.log1p(F.exp(-F.abs(name)))).alias(name) for name in against)
+    against = {f"against_{n}": _log_odds_against_label(model) for n, model in enumerate(models.values())}
+    losses = (F.expr(f"avg(greatest({name}, 0D) + log1p(exp(-abs({name})))) AS {name}") for name in against)
     classes = preprocessor.transform(rows, SLOTS).withColumns(against).groupBy(LABEL).agg(*losses)
     return dict(zip(models, classes.agg(*map(F.avg, against)).first()))
 
@@ -37,7 +36,7 @@ def balanced_log_losses(
 def fit_coefficients(training: TrainingSet, recipe: Recipe = WEIGHTED_LOGISTIC) -> DataFrame:
     """Train a logistic model on unscaled features and list what is needed to apply it elsewhere."""
     model = training.fit(recipe)
-    logistic, preprocessor = classifier_of(model), training.preprocessor
+    logistic, preprocessor = model.classifier, training.preprocessor
     (loss,) = balanced_log_losses({"model": model}, preprocessor, training.rows).values()
     terms = dict(zip(preprocessor.numeric_features, logistic.coefficients.toArray().tolist()))
     terms["intercept"] = logistic.intercept

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 
 from riskframe.errors import InputError
 from riskframe.functions.draws import DEFAULT_SEED
-from riskframe.ml.stages import CLASSIFIER_COLUMNS
+from riskframe.ml.model import CLASSIFIER_COLUMNS
 from riskframe.operators.balancing import ClassCounts, balanced_weight, ratio_weight
 from riskframe.schema import DEFAULT_THRESHOLD, LABEL, LOWERED_THRESHOLD
 
@@ -36,6 +36,11 @@ class Recipe:
     threshold: float = DEFAULT_THRESHOLD
     inverse_penalty: float | None = None
 
+    @property
+    def visits_per_row(self) -> int:
+        """How often one pass of the fit looks at a row: a forest grows all its trees together."""
+        return self.settings.get("numTrees", 1)
+
     def with_settings(self, **changes: Any) -> "Recipe":
         """Return the recipe with some of the classifier's settings changed."""
         return replace(self, settings={**self.settings, **changes})

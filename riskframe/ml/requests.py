@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from dataclasses import astuple, dataclass
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.errors import InputError
 from riskframe.functions.text import percent_text
+from riskframe.ml.model import FraudModel
 from riskframe.operators.cleaning import coerce_money
 from riskframe.runtime import materialize, small_frame
 from riskframe.schema import (
@@ -52,20 +52,20 @@ class PaymentRequest:
 EXAMPLE_REQUEST = PaymentRequest("CASH_OUT", 150_000.0, 150_000.0, 0.0, 0.0, 150_000.0)
 
 
-def _score_by_model(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
+def _score_by_model(models: Mapping[str, FraudModel], rows: DataFrame) -> DataFrame:
     return reduce(
-        DataFrame.union, (model.transform(rows).withColumn(MODEL, F.lit(name)) for name, model in models.items())
+        DataFrame.union, (model.score(rows).withColumn(MODEL, F.lit(name)) for name, model in models.items())
     )
 
 
-def answer(spark: SparkSession, models: Mapping[str, PipelineModel], request: PaymentRequest) -> DataFrame:
+def answer(spark: SparkSession, models: Mapping[str, FraudModel], request: PaymentRequest) -> DataFrame:
     """Give each model's prediction and probability for the request, the latter also as display text."""
     return _score_by_model(models, request.as_frame(spark)).select(
         MODEL, PREDICTION, PROBABILITY, percent_text(F.col(PROBABILITY)).alias("probability_text")
     )
 
 
-def answer_within(batch: DataFrame, models: Mapping[str, PipelineModel], request: PaymentRequest) -> DataFrame:
+def answer_within(batch: DataFrame, models: Mapping[str, FraudModel], request: PaymentRequest) -> DataFrame:
     """Give each model's ``batch_probability``: the request's score as one more row of the batch."""
     others = coerce_money(require_columns(batch, INPUT_COLUMNS).select(*INPUT_COLUMNS))
     asked = request.as_frame(batch.sparkSession).withColumn("asked", F.lit(True))

@@ -2,70 +2,79 @@
 
 import math
 from collections.abc import Callable, Hashable, Mapping
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from threading import Lock
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.ml.model import VECTOR, FraudModel, vectorize
 from riskframe.ml.recipes import WEIGHT, Recipe
-from riskframe.ml.stages import VECTOR, DecisionStage, PreprocessingStage
 from riskframe.operators.balancing import COPY_NO, ClassCounts
 from riskframe.operators.cleaning import coerce_labelled, labelled_payments
 from riskframe.operators.evaluation import measure_quality
 from riskframe.operators.preprocessing import Preprocessor
 from riskframe.operators.sampling import split_by_class, split_by_share, train_and_test, undersample
-from riskframe.operators.selection import rank_models
-from riskframe.runtime import map_concurrently, materialize, small_frame
+from riskframe.operators.selection import best_model
+from riskframe.runtime import checkpoint, materialize, run_concurrently, small_frame
 from riskframe.schema import LABEL, MODEL, PREDICTION, PROBABILITY, ROW_ID
 
-# Training rows are cut into partitions of the smaller size until there are SMALL_PARTITIONS of them;
-# beyond that, partitions grow up to the larger size.
-SMALL_PARTITION_ROWS = 4_000
-SMALL_PARTITIONS = 8
-LARGE_PARTITION_ROWS = 1_000_000
+# Every task of a fit sends back its statistics many times over, so partitions should be large. A small
+# training set is still cut into a few, as long as each has enough rows to visit in a pass.
+PARTITION_ROWS = 1_000_000
+MIN_VISITS_PER_TASK = 50_000
+FEW_PARTITIONS = (2, 8)
 
 
-def partitions_for(n_rows: int) -> int:
-    """Choose a number of partitions, a power of two, from the number of training rows alone."""
-    wanted = max(1, min(n_rows / SMALL_PARTITION_ROWS, SMALL_PARTITIONS), n_rows / LARGE_PARTITION_ROWS)
+def partitions_for(n_rows: int, visits_per_row: int = 1) -> int:
+    """Choose a number of partitions, a power of two, from the work in one pass over the training rows."""
+    fewest, most = FEW_PARTITIONS
+    wanted = max(fewest, min(n_rows * visits_per_row / MIN_VISITS_PER_TASK, most), n_rows / PARTITION_ROWS)
     return 2 ** math.ceil(math.log2(wanted))
 
 
 class TrainingSet:
-    """Training rows as MLlib vectors, computed once for any number of models.
+    """Training rows, whose MLlib vectors are computed once for any number of models.
 
     MLlib seeds its sampling per partition. The rows are therefore laid out by their ids, which makes a
     model independent of how the input was stored and of the size of the cluster.
     """
 
     def __init__(self, rows: DataFrame, preprocessor: Preprocessor):
-        """Prepare ``rows``, which are read twice. Raises an error unless they hold both classes."""
+        """Take ``rows``, which are read more than once. Raises an error unless they hold both classes."""
         self.rows = rows
         self.preprocessor = preprocessor
         self.counts = ClassCounts.of(rows).require_both()
-
-        key = [name for name in (ROW_ID, COPY_NO) if name in rows.columns]
-        laid_out = rows.repartition(partitions_for(self.counts.total), *key).sortWithinPartitions(*key)
-        label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        self._vectors = materialize(PreprocessingStage(preprocessor).transform(laid_out).select(VECTOR, label))
-
-    def fit(self, recipe: Recipe) -> PipelineModel:
+        self._layouts: dict[int, DataFrame] = {}
+        self._laying_out = Lock()
+
+    def _vectors(self, partitions: int) -> DataFrame:
+        with self._laying_out:
+            if partitions not in self._layouts:
+                key = [name for name in (ROW_ID, COPY_NO) if name in self.rows.columns]
+                laid_out = self.rows.repartition(partitions, *key).sortWithinPartitions(*key)
+                label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+                self._layouts[partitions] = checkpoint(vectorize(laid_out, self.preprocessor).select(VECTOR, label))
+            return self._layouts[partitions]
+
+    def fit(self, recipe: Recipe) -> FraudModel:
         """Train one model."""
-        vectors = self._vectors.withColumn(WEIGHT, recipe.weight(self.counts)) if recipe.weight else self._vectors
-        classifier = recipe.estimator(self.counts).fit(vectors)
-        return PipelineModel([PreprocessingStage(self.preprocessor), classifier, DecisionStage(recipe.threshold)])
+        vectors = self._vectors(partitions_for(self.counts.total, recipe.visits_per_row))
+        if recipe.weight:
+            vectors = vectors.withColumn(WEIGHT, recipe.weight(self.counts))
+        return FraudModel(self.preprocessor, recipe.estimator(self.counts).fit(vectors), recipe.threshold)
 
-    def fit_all(self, recipes: Mapping[Hashable, Recipe]) -> dict[Hashable, PipelineModel]:
+    def fit_all(self, recipes: Mapping[Hashable, Recipe]) -> dict[Hashable, FraudModel]:
         """Train several models at once."""
-        return map_concurrently(self.rows.sparkSession, self.fit, recipes)
+        fits = {name: partial(self.fit, recipe) for name, recipe in recipes.items()}
+        return run_concurrently(self.rows.sparkSession, fits)
 
 
-def score_with_each(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
+def score_with_each(models: Mapping[Hashable, FraudModel], rows: DataFrame) -> DataFrame:
     """Score labelled rows with every model, giving the scored rows that the evaluation operators take."""
     parts = (
-        model.transform(rows).select(F.lit(name).alias(MODEL), LABEL, PREDICTION, PROBABILITY)
+        model.score(rows).select(F.lit(name).alias(MODEL), LABEL, PREDICTION, PROBABILITY)
         for name, model in models.items()
     )
     return materialize(reduce(DataFrame.union, parts))
@@ -75,22 +84,22 @@ def score_with_each(models: Mapping[str, PipelineModel], rows: DataFrame) -> Dat
 class Comparison:
     """Named models, their scores on the same test rows, and one row of measures for each."""
 
-    models: Mapping[str, PipelineModel]
+    models: Mapping[str, FraudModel]
     scored: DataFrame
     quality: DataFrame
 
     @classmethod
-    def of(cls, models: Mapping[str, PipelineModel], test: DataFrame) -> "Comparison":
+    def of(cls, models: Mapping[str, FraudModel], test: DataFrame) -> "Comparison":
         """Measure the models on the test rows. Without any, the counts are 0 and the ROC area is null."""
         scored = score_with_each(models, test)
-        measured = measure_quality(scored).withColumns({"test_rows": F.col("n_rows"), "test_frauds": F.col("frauds")})
+        measured = measure_quality(scored).selectExpr("*", "n_rows AS test_rows", "frauds AS test_frauds")
         names = small_frame(test.sparkSession, [(name,) for name in models], f"{MODEL} string")
         counted = [name for name in measured.columns if name not in (MODEL, "auc")]
-        return cls(models, scored, materialize(names.join(measured, MODEL, "left").fillna(0, counted)))
+        return cls(models, scored, checkpoint(names.join(measured, MODEL, "left").fillna(0, counted)))
 
     def best(self, rule: str = "auc") -> str:
         """Name the model that a rule of ``riskframe.operators.selection`` prefers."""
-        return rank_models(self.quality, rule).where(F.col("place") == 1).first()[MODEL]
+        return best_model(self.quality, rule)
 
 
 @dataclass(frozen=True)
@@ -101,9 +110,7 @@ class Holdout:
     test: DataFrame
 
     @classmethod
-    def of_split(
-        cls, rows: DataFrame, fit: Callable[[DataFrame], Preprocessor] = Preprocessor.fit_plain
-    ) -> "Holdout":
+    def of_split(cls, rows: DataFrame, fit: Callable[[DataFrame], Preprocessor] = Preprocessor.fit_plain) -> "Holdout":
         """Use rows that have a ``split``, fitting the preprocessor on their training side."""
         train, test = train_and_test(rows)
         return cls(TrainingSet(train, fit(train)), test)
@@ -119,22 +126,22 @@ class Holdout:
         return cls.of_split(split_by_class(undersample(labelled_payments(log)), pool_lone_row=False))
 
     @classmethod
-    def of_upload(cls, upload: DataFrame) -> "Holdout":
+    def of_upload(cls, upload: DataFrame, pool_lone_row: bool = True) -> "Holdout":
         """Hold out a fifth of each class of a labelled upload; the models fill, scale and encode its cells."""
-        return cls.of_split(split_by_class(coerce_labelled(upload)), Preprocessor.fit_full)
+        return cls.of_split(split_by_class(coerce_labelled(upload), pool_lone_row=pool_lone_row), Preprocessor.fit_full)
 
     def scores(self, recipe: Recipe) -> DataFrame:
         """Train one model and score the test rows."""
-        return self.training.fit(recipe).transform(self.test).select(ROW_ID, LABEL, PREDICTION, PROBABILITY)
+        return self.training.fit(recipe).score(self.test).select(ROW_ID, LABEL, PREDICTION, PROBABILITY)
 
     def compare(self, recipes: Mapping[str, Recipe]) -> Comparison:
         """Train several models and measure them on the test rows; the measures include ``train_rows``."""
         found = Comparison.of(self.training.fit_all(recipes), self.test)
         train_rows = F.lit(self.training.counts.total).cast("bigint")
-        return Comparison(found.models, found.scored, found.quality.withColumn("train_rows", train_rows))
+        return replace(found, quality=found.quality.withColumn("train_rows", train_rows))
 
 
-def fit_on_whole_log(log: DataFrame, recipe: Recipe) -> PipelineModel:
+def fit_on_whole_log(log: DataFrame, recipe: Recipe) -> FraudModel:
     """Train a model for production on every clean payment, holding nothing out."""
     rows = materialize(labelled_payments(log))
     return TrainingSet(rows, Preprocessor.fit_plain(rows)).fit(recipe)

@@ -6,23 +6,22 @@ area, and would not refit the class weights for each fold.
 
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from statistics import fmean
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.ml.logistic import balanced_log_losses
+from riskframe.ml.model import FraudModel, vectorize
 from riskframe.ml.recipes import PENALIZED_LOGISTIC, SUBSAMPLED_BOOSTING, WEIGHT, WEIGHTED_TREE, Recipe
-from riskframe.ml.stages import classifier_of
 from riskframe.ml.training import Holdout, TrainingSet, score_with_each
 from riskframe.operators.balancing import ClassCounts, balanced_weight
 from riskframe.operators.cleaning import labelled_payments
 from riskframe.operators.evaluation import measure_quality
 from riskframe.operators.preprocessing import Preprocessor
 from riskframe.operators.sampling import FOLD, assign_folds
-from riskframe.runtime import map_concurrently, materialize, small_frame
+from riskframe.runtime import materialize, run_concurrently, small_frame
 from riskframe.schema import MODEL
 
 TREE_DEPTHS = (3, 5, 10, 12)
@@ -45,7 +44,8 @@ def cross_validate_depths(log: DataFrame, depths: Sequence[int] = TREE_DEPTHS, f
         models = TrainingSet(train, Preprocessor.fit_plain(train)).fit_all(recipes)
         return score_with_each(models, rows.where(F.col(FOLD) == fold)).withColumn(FOLD, F.lit(fold))
 
-    scored = reduce(DataFrame.union, map_concurrently(spark, score_fold, {n: n for n in range(folds)}).values())
+    parts = run_concurrently(spark, {fold: partial(score_fold, fold) for fold in range(folds)})
+    scored = reduce(DataFrame.union, parts.values())
     measured = measure_quality(scored, [MODEL, FOLD]).select(MODEL, FOLD, "n_rows", "frauds", "auc").collect()
     results = {(depth, fold): (0, 0, None) for depth in depths for fold in range(folds)}
     results |= {(depth, fold): measures for depth, fold, *measures in measured}
@@ -92,10 +92,10 @@ def follow_boosting(holdout: Holdout, recipe: Recipe = SUBSAMPLED_BOOSTING, ever
     )
 
 
-def _loss_by_size(model: PipelineModel, rows: DataFrame, counts: ClassCounts) -> dict[int, float]:
+def _loss_by_size(model: FraudModel, rows: DataFrame, counts: ClassCounts) -> dict[int, float]:
     """Give the class-balanced log loss for each number of trees, from one pass over the rows."""
     if not counts.total:
         return {}
-    vectors = model.stages[0].transform(rows).withColumn(WEIGHT, balanced_weight(counts))
+    vectors = vectorize(rows, model.preprocessor).withColumn(WEIGHT, balanced_weight(counts))
     # MLlib defines its boosting loss as twice the log loss.
-    return {size: loss / 2 for size, loss in enumerate(classifier_of(model).evaluateEachIteration(vectors), 1)}
+    return {size: loss / 2 for size, loss in enumerate(model.classifier.evaluateEachIteration(vectors), 1)}

@@ -1,8 +1,5 @@
 """Cleaning the payment log, and turning an upload's text cells into numbers."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -25,8 +22,8 @@ from riskframe.schema import (
 
 def is_complete() -> Column:
     """Tell whether a payment has no null or NaN. Empty text is a value."""
-    present = [F.col(name).isNotNull() for name in PAYMENT_COLUMNS]
-    return reduce(and_, present + [~F.isnan(name) for name in MONEY_COLUMNS])
+    tests = [f"{name} IS NOT NULL" for name in PAYMENT_COLUMNS] + [f"NOT isnan({name})" for name in MONEY_COLUMNS]
+    return F.expr(" AND ".join(tests))
 
 
 def distinct_payments(log: DataFrame) -> DataFrame:

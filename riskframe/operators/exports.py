@@ -9,10 +9,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType
 
 from riskframe.functions.numbers import parse_decimal, parse_integer
-from riskframe.schema import MONEY_COLUMNS, PAYMENT_COLUMNS, PAYMENT_SCHEMA
+from riskframe.schema import MONEY_COLUMNS, PAYMENT_COLUMNS, PAYMENT_SCHEMA, ROW_ID
 
 HEADER = ",".join(PAYMENT_COLUMNS)
 STATUS = "status"
@@ -22,12 +21,19 @@ LOADED = "loaded"
 WIDENING_TYPES = ("int", "bigint", "double", "string")
 
 _MISSING_MONEY = "NaN"
+_DECLARED_TYPES = {ROW_ID: "bigint", **{field.name: field.dataType.simpleString() for field in PAYMENT_SCHEMA}}
 
 
-def _typed(field: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, IntegerType):
-        return parse_integer(field)
-    return parse_decimal(field) if isinstance(data_type, DoubleType) else F.nullif(field, F.lit(""))
+def _typed(text: Column, data_type: str) -> Column:
+    if data_type == "string":
+        return F.nullif(text, F.lit(""))
+    return parse_decimal(text) if data_type == "double" else parse_integer(text, data_type)
+
+
+def with_declared_types(cells: DataFrame) -> DataFrame:
+    """Give the payment columns among text cells their declared types; an unreadable number becomes null."""
+    declared = (name for name in cells.columns if name in _DECLARED_TYPES)
+    return cells.withColumns({name: _typed(F.col(name), _DECLARED_TYPES[name]) for name in declared})
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -40,7 +46,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = (
         lines.where(~F.col("line").isin("", HEADER))
         .withColumn("_fields", F.split("line", ","))
-        .withColumns({name: _typed(fields[name], PAYMENT_SCHEMA[name].dataType) for name in fields})
+        .withColumns({name: _typed(field, _DECLARED_TYPES[name]) for name, field in fields.items()})
     )
     unreadable = (
         F.col(name).isNull() & ~field.isin(["", _MISSING_MONEY] if name in MONEY_COLUMNS else [""])

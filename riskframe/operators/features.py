@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.features import balance_features, derived_features
-from riskframe.functions.numbers import is_constant, stable_mean
+from riskframe.functions.numbers import is_constant, sql_double, stable_mean
 from riskframe.operators.encoding import index_types, most_frequent_type
 from riskframe.operators.quantiles import exact_quantiles
 from riskframe.schema import MONEY_FEATURES, TYPE
@@ -64,7 +64,8 @@ def fit_scaling(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[floa
 
 def scale(rows: DataFrame, scaling: Mapping[str, Sequence[float]]) -> DataFrame:
     """Replace each named column by ``(value - center) / scale``."""
-    return rows.withColumns({name: (F.col(name) - center) / by for name, (center, by) in scaling.items()})
+    formulas = {name: f"(`{name}` - {sql_double(center)}) / {sql_double(by)}" for name, (center, by) in scaling.items()}
+    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
 def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

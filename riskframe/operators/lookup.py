@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.runtime import materialize
+from riskframe.runtime import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 1_000_000
@@ -35,7 +35,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, rows_per
     # unsalted and holds less than 1/MAX_SALTED_KEYS of the rows.
     counts = rows.groupBy(F.xxhash64(key).alias("_hot_key")).count().where(F.col("count") > rows_per_salt)
     hottest = counts.orderBy(F.desc("count"), "_hot_key").limit(MAX_SALTED_KEYS)
-    hot = materialize(hottest.select("_hot_key", F.ceil(F.col("count") / rows_per_salt).alias("_salts")))
+    hot = checkpoint(hottest.select("_hot_key", F.ceil(F.col("count") / rows_per_salt).alias("_salts")))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hot_key"), "left")

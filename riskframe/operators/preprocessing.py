@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
-from operator import and_
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from riskframe.functions.features import derived_features, reconciliation_featur
 from riskframe.operators.cleaning import as_number
 from riskframe.operators.encoding import by_frequency, count_types, indicators, position_in
 from riskframe.operators.features import fill_gaps, fit_medians, fit_scaling, mean_amount, scale
-from riskframe.runtime import small_frame
+from riskframe.runtime import run_concurrently, small_frame
 from riskframe.schema import FEATURES, INPUT_COLUMNS, MONEY_COLUMNS, TYPE, require_columns
 
 _SOURCE_ROW = "_source_row"
@@ -42,18 +41,20 @@ class Preprocessor:
 
         ``training`` has numeric money columns. ``reconcile`` adds the reconciliation features.
         """
+        fits = {"numbers": partial(cls._fit_numbers, training, reconcile), "types": partial(count_types, training)}
+        numeric, types = run_concurrently(training.sparkSession, fits).values()
+        if not types:
+            return numeric
+        return replace(numeric, fills={**numeric.fills, TYPE: by_frequency(types)[0]}, types=sorted(types))
+
+    @classmethod
+    def _fit_numbers(cls, training: DataFrame, reconcile: bool) -> "Preprocessor":
         plain = cls(mean_amount(training), reconcile=reconcile)
         derived = plain._derive(training)
         medians = fit_medians(derived, plain.numeric_features)
-        types = count_types(training)
-        return replace(
-            plain,
-            fills={**medians, TYPE: by_frequency(types)[0]} if types else medians,
-            scaling=fit_scaling(fill_gaps(derived, medians), plain.numeric_features),
-            types=sorted(types),
-        )
+        return replace(plain, fills=medians, scaling=fit_scaling(fill_gaps(derived, medians), plain.numeric_features))
 
-    @property
+    @cached_property
     def numeric_features(self) -> list[str]:
         return [*FEATURES, *(reconciliation_features() if self.reconcile else ())]
 
@@ -76,7 +77,7 @@ class Preprocessor:
             slots = F.concat(slots, indicators(position_in(F.col(TYPE), self.types), len(self.types)))
         numbers = rows.select(F.struct("*").alias(_SOURCE_ROW), *inputs)
         prepared = scale(fill_gaps(self._derive(numbers), self.fills), self.scaling)
-        complete = reduce(and_, (F.col(name).isNotNull() for name in MONEY_COLUMNS))
+        complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in MONEY_COLUMNS))
         return prepared.select(f"{_SOURCE_ROW}.*", F.when(complete, slots).alias(output))
 
     def describe(self, spark: SparkSession) -> DataFrame:

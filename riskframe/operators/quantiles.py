@@ -15,6 +15,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.numbers import sql_double
+
 BINS_PER_DOUBLING = 32
 BINS_PER_PASS = 2048
 SKETCH_ACCURACY = 2000
@@ -39,14 +41,18 @@ class _Span:
             return self.low
         return self.high if rank == self.start + self.count - 1 else None
 
-    def bin_of(self, value: Column) -> Column:
-        """Bin the span's values in rising order: by magnitude at first, evenly once its ends are known."""
+    def holds(self, column: str) -> str:
+        """SQL that tells whether the column's value is in the span."""
+        return f"{column} BETWEEN {sql_double(self.low)} AND {sql_double(self.high)}"
+
+    def bin_of(self, column: str) -> str:
+        """SQL that bins the span's values in rising order: by magnitude at first, evenly once its ends are known."""
         if self.count is None:
-            magnitude = F.rint((F.log2(F.abs(value)) + _LOG2_OFFSET) * BINS_PER_DOUBLING)
-            return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
+            magnitude = f"rint((log2(abs({column})) + {_LOG2_OFFSET}) * {BINS_PER_DOUBLING})"
+            return f"if({column} = 0, 0D, signum({column}) * {magnitude})"
         if self.count <= BINS_PER_PASS:
-            return value
-        return F.rint((value - self.low) / (self.high - self.low) * BINS_PER_PASS)
+            return column
+        return f"rint(({column} - {sql_double(self.low)}) / {sql_double(self.high - self.low)} * {BINS_PER_PASS})"
 
 
 def exact_quantiles(
@@ -92,14 +98,17 @@ def _subdivide(
     """Cut all spans into their non-empty bins, in one pass over the rows."""
     if not spans:
         return {}
-    cells = []
-    for number, span in enumerate(spans):
-        value = series[span.series].cast("double")
-        cell = F.struct(F.lit(number).alias("span"), span.bin_of(value).alias("bin"), value.alias("value"))
-        cells.append(F.when(value.between(span.low, span.high), cell))
+    columns = [f"value_{number}" for number in range(len(spans))]
+    values = rows.select(*(F.call_function("double", series[span.series]) for span in spans)).toDF(*columns)
+    tests = [span.holds(column) for span, column in zip(spans, columns)]
+    cells = (
+        f"if({test}, {number}, NULL), {span.bin_of(column)}, {column}"
+        for number, (span, column, test) in enumerate(zip(spans, columns, tests))
+    )
     histogram = (
-        rows.select(F.inline(F.array(*cells)))
-        .where(F.col("span").isNotNull())
+        values.where(" OR ".join(tests))
+        .selectExpr(f"stack({len(spans)}, {', '.join(cells)}) AS (span, bin, value)")
+        .where("span IS NOT NULL")
         .groupBy("span", "bin")
         .agg(F.count("*"), F.min("value"), F.max("value"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.labels import is_fraud
 from riskframe.operators.quantiles import SKETCH_ACCURACY
-from riskframe.runtime import materialize
+from riskframe.runtime import PARTITIONS_SETTING, checkpoint
 from riskframe.schema import MODEL, PROBABILITY
 
 SLICE = "slice"
@@ -30,7 +30,7 @@ def distinct_scores(scored: DataFrame, keys: Sequence[str], totals: Sequence[Col
     The slices follow the scores' quantiles, so they stay even however tightly the scores crowd together.
     A score that very many rows share is a single row here.
     """
-    partitions = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(scored.sparkSession.conf.get(PARTITIONS_SETTING))
     slices = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
     cuts = scored.approxQuantile(PROBABILITY, [n / slices for n in range(1, slices)], 0.5 / slices)
     slicer = Bucketizer(splits=[-math.inf, *sorted({0.0, *cuts}), math.inf], inputCol=PROBABILITY, outputCol=SLICE)
@@ -41,7 +41,7 @@ def fraud_score_cutoffs(scored: DataFrame, shares: Sequence[float]) -> DataFrame
     """Estimate the given rising quantiles of each model's fraud scores, as the array ``cutoffs``."""
     listed = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
     quantiles = F.percentile_approx(PROBABILITY, listed, SKETCH_ACCURACY)
-    return materialize(scored.where(is_fraud()).groupBy(MODEL).agg(quantiles.alias(CUTOFFS)))
+    return checkpoint(scored.where(is_fraud()).groupBy(MODEL).agg(quantiles.alias(CUTOFFS)))
 
 
 def place_among_cutoffs(scored: DataFrame, size: int) -> DataFrame:

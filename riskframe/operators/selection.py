@@ -24,7 +24,12 @@ def rank_models(quality: DataFrame, rule: str = "auc") -> DataFrame:
     return quality.withColumn("place", F.row_number().over(Window.orderBy(_demerit(rule))))
 
 
-def best_models(quality: DataFrame) -> DataFrame:
+def best_model(quality: DataFrame, rule: str = "auc") -> str:
+    """Name the model that the rule prefers."""
+    return quality.orderBy(_demerit(rule)).first()[MODEL]
+
+
+def best_by_rule(quality: DataFrame) -> DataFrame:
     """Give one row per ``rule``, with the measures of the model that it prefers."""
     entries = F.array(*(F.struct(F.lit(rule).alias("rule"), _demerit(rule).alias("demerit")) for rule in RULES))
     candidates = quality.select(F.struct("*").alias("measures"), F.inline(entries))

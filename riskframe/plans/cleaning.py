@@ -3,23 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.cleaning import audit_cleaning, check_labels, clean_payments, coerce_labelled
-from riskframe.runtime import materialize
+from riskframe.plans.inputs import raw_log
 from riskframe.sources.readers import read_table
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop incomplete and repeated payments from the log, then the account names."""
-    return clean_payments(read_table(spark, data_dir, "payment_log"))
-
-
-def stored_clean_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Clean the log once and keep the given columns, for a query that passes over them repeatedly."""
-    return materialize(clean_transactions(spark, data_dir).select(*columns))
+    return clean_payments(raw_log(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many rows of each class cleaning removes and why, so that lost frauds are noticed."""
-    return audit_cleaning(read_table(spark, data_dir, "payment_log"))
+    return audit_cleaning(raw_log(spark, data_dir))
 
 
 def coerce_upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:

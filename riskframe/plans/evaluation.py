@@ -95,7 +95,7 @@ def metric_display_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the final model by ranking quality, and by the most frauds caught."""
-    best = selection.best_models(evaluation.measure_quality(_scored(spark, data_dir)))
+    best = selection.best_by_rule(evaluation.measure_quality(_scored(spark, data_dir)))
     return best.select("rule", MODEL, "auc", "f1", "recall")
 
 

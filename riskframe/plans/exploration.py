@@ -13,10 +13,10 @@ from riskframe.operators.correlation import correlations
 from riskframe.operators.density import DRAWING_PRECISION, kernel_density
 from riskframe.operators.features import add_features, feature_table
 from riskframe.operators.quantiles import estimate_quantiles
-from riskframe.plans.cleaning import clean_transactions, stored_clean_columns
+from riskframe.plans.inputs import clean_log, raw_log, stored_clean_log
 from riskframe.runtime import materialize, new_run_folder
 from riskframe.schema import LABEL, LABELLED_COLUMNS, ROW_ID, TYPE
-from riskframe.sources.readers import read_table, table_location
+from riskframe.sources.readers import table_location
 
 AMOUNT_PERCENTILES = (25, 50, 75, 82)
 
@@ -28,42 +28,42 @@ def exploration_report(spark: SparkSession, data_dir: str, output: str | None =
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw log's frauds, non-frauds and unlabelled rows, to show the imbalance."""
-    return profiling.class_shares(read_table(spark, data_dir, "payment_log"))
+    return profiling.class_shares(raw_log(spark, data_dir))
 
 
 def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the raw log's payments and frauds per type."""
-    return profiling.type_totals(read_table(spark, data_dir, "payment_log"))
+    return profiling.type_totals(raw_log(spark, data_dir))
 
 
 def type_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-tabulate type against class on the cleaned log."""
-    return profiling.type_by_class(clean_transactions(spark, data_dir))
+    return profiling.type_by_class(clean_log(spark, data_dir))
 
 
 def amount_box_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact box-plot statistics of each class's amounts over the whole cleaned log."""
-    return box_statistics(stored_clean_columns(spark, data_dir, LABEL, "amount"), "amount")
+    return box_statistics(stored_clean_log(spark, data_dir, LABEL, "amount"), "amount")
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the payments beyond their class's whiskers, with their place on a logarithmic axis."""
-    outliers = box_outliers(stored_clean_columns(spark, data_dir, ROW_ID, TYPE, LABEL, "amount"), "amount")
+    outliers = box_outliers(stored_clean_log(spark, data_dir, ROW_ID, TYPE, LABEL, "amount"), "amount")
     return outliers.withColumn("log10_amount", log10_or_null(F.col("amount")))
 
 
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the amount's quartiles and 82nd percentile per type and class, in a single pass."""
-    return estimate_quantiles(clean_transactions(spark, data_dir), [TYPE, LABEL], "amount", AMOUNT_PERCENTILES)
+    return estimate_quantiles(clean_log(spark, data_dir), [TYPE, LABEL], "amount", AMOUNT_PERCENTILES)
 
 
 def correlation_lower_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of the feature table's numeric columns, the label included."""
-    return correlations(feature_table(materialize(clean_transactions(spark, data_dir).drop(ROW_ID))))
+    return correlations(feature_table(materialize(clean_log(spark, data_dir).drop(ROW_ID))))
 
 
 def _balance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    derived = clean_transactions(spark, data_dir).withColumns(balance_features())
+    derived = clean_log(spark, data_dir).withColumns(balance_features())
     return materialize(derived.select(LABEL, "balanceOrig_diff"))
 
 
@@ -79,20 +79,20 @@ def balance_diff_density_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def suspicious_pattern_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the fraud rate of large transfers and cash-outs that empty the account with all others'."""
-    return profiling.pattern_rates(stored_clean_columns(spark, data_dir, TYPE, "amount", "newbalanceOrig", LABEL))
+    return profiling.pattern_rates(stored_clean_log(spark, data_dir, TYPE, "amount", "newbalanceOrig", LABEL))
 
 
 def fraud_by_feature_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well the zero-balance and large-amount flags separate fraud within each type."""
-    return profiling.flag_rates(add_features(stored_clean_columns(spark, data_dir, *LABELLED_COLUMNS)))
+    return profiling.flag_rates(add_features(stored_clean_log(spark, data_dir, *LABELLED_COLUMNS)))
 
 
 def fraud_by_recipient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the clean payments, payers and frauds of each receiving account."""
-    return profiling.recipient_totals(distinct_payments(read_table(spark, data_dir, "payment_log")))
+    return profiling.recipient_totals(distinct_payments(raw_log(spark, data_dir)))
 
 
 def fraud_trend_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the fraud rate per hour of the log and over the trailing day."""
-    trend = profiling.trend_by_step(clean_transactions(spark, data_dir))
+    trend = profiling.trend_by_step(clean_log(spark, data_dir))
     return trend.select("step", "n_rows", "frauds", "flagged", "fraud_rate", "fraud_rate_24h")

@@ -11,7 +11,7 @@ from riskframe.operators.features import add_features, impute, standardize
 from riskframe.operators.preprocessing import Preprocessor
 from riskframe.operators.quantiles import estimate_medians
 from riskframe.operators.sampling import SPLIT, split_by_share, train_and_test
-from riskframe.plans.cleaning import clean_transactions, stored_clean_columns
+from riskframe.plans.inputs import clean_log, stored_clean_log
 from riskframe.runtime import materialize, new_run_folder
 from riskframe.schema import FEATURES, INPUT_COLUMNS, LABEL, MONEY_COLUMNS, MONEY_FEATURES, ROW_ID, TYPE
 from riskframe.sources.readers import read_table, table_location
@@ -28,17 +28,17 @@ def prepare_feature_table(spark: SparkSession, data_dir: str, output: str | None
 
 def type_index_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the clean log's types by frequency and encode them as indicators, leaving out the last."""
-    return encode_types(stored_clean_columns(spark, data_dir, ROW_ID, TYPE))
+    return encode_types(stored_clean_log(spark, data_dir, ROW_ID, TYPE))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the nine features of the cleaned log on a common scale."""
-    return standardize(add_features(stored_clean_columns(spark, data_dir, ROW_ID, *MONEY_COLUMNS)), FEATURES)
+    return standardize(add_features(stored_clean_log(spark, data_dir, ROW_ID, *MONEY_COLUMNS)), FEATURES)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each training row its weight under both schemes that offset the class imbalance."""
-    train, _ = train_and_test(split_by_share(clean_transactions(spark, data_dir).select(ROW_ID, LABEL)))
+    train, _ = train_and_test(split_by_share(clean_log(spark, data_dir).select(ROW_ID, LABEL)))
     train = materialize(train)
     counts = ClassCounts.of(train).require_both()
     return train.withColumns({"ratio_weight": ratio_weight(counts), "balanced_weight": balanced_weight(counts)})
@@ -46,7 +46,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every clean row its split, label, features and class weight, learning from training rows only."""
-    rows = materialize(split_by_share(clean_transactions(spark, data_dir).select(ROW_ID, *MONEY_COLUMNS, LABEL)))
+    rows = materialize(split_by_share(clean_log(spark, data_dir).select(ROW_ID, *MONEY_COLUMNS, LABEL)))
     train, _ = train_and_test(rows)
     weight = ratio_weight(ClassCounts.of(train)).alias("classWeight")
     return Preprocessor.fit_plain(train).transform(rows).select(ROW_ID, SPLIT, LABEL, "features", weight)

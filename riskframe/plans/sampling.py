@@ -4,36 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import sampling
 from riskframe.operators.balancing import COPY_NO, oversample
-from riskframe.plans.cleaning import clean_transactions, stored_clean_columns
+from riskframe.plans.inputs import clean_log, stored_clean_log
 from riskframe.schema import LABEL, LABELLED_COLUMNS, ROW_ID
 
 
 def exploration_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a sample for charts and quick training: every fraud, and 1% of the other rows up to 30,000."""
-    return sampling.sample_for_exploration(clean_transactions(spark, data_dir))
+    return sampling.sample_for_exploration(clean_log(spark, data_dir))
 
 
 def undersample_non_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the class imbalance by keeping every fraud and 5% of the other rows."""
-    return sampling.undersample(clean_transactions(spark, data_dir))
+    return sampling.undersample(clean_log(spark, data_dir))
 
 
 def oversample_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance the classes by repeating the frauds until they about match the non-frauds."""
-    copies = oversample(stored_clean_columns(spark, data_dir, ROW_ID, *LABELLED_COLUMNS))
+    copies = oversample(stored_clean_log(spark, data_dir, ROW_ID, *LABELLED_COLUMNS))
     return copies.select(ROW_ID, COPY_NO, *LABELLED_COLUMNS)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split into about 80% training and 20% test rows; a row keeps its side as the log grows."""
-    return sampling.split_by_share(clean_transactions(spark, data_dir).select(ROW_ID, LABEL))
+    return sampling.split_by_share(clean_log(spark, data_dir).select(ROW_ID, LABEL))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split so that the test rows are exactly a fifth of each class."""
-    return sampling.split_by_class(clean_transactions(spark, data_dir).select(ROW_ID, LABEL))
+    return sampling.split_by_class(clean_log(spark, data_dir).select(ROW_ID, LABEL))
 
 
 def sampling_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report size and class balance after cleaning, after each kind of sampling and after the split."""
-    return sampling.count_stages(clean_transactions(spark, data_dir))
+    return sampling.count_stages(clean_log(spark, data_dir))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.jobs.scoring import score_with_newest_scorecard, train_and_score
+from riskframe.ml.model import FraudModel
 from riskframe.ml.recipes import UPLOAD_MODELS, WEIGHTED_LOGISTIC
 from riskframe.ml.requests import EXAMPLE_REQUEST, PaymentRequest, answer, answer_within
-from riskframe.ml.stages import load_model, save_model
 from riskframe.ml.training import Holdout
 from riskframe.operators.scorecards import backtest
-from riskframe.plans.cleaning import clean_transactions
+from riskframe.plans.inputs import clean_log, raw_log
 from riskframe.runtime import new_run_folder
 from riskframe.schema import LABEL, MODEL, PREDICTION, PROBABILITY, ROW_ID
 from riskframe.sources.readers import read_table, table_location
@@ -44,17 +44,17 @@ def score_upload_with_scorecard(spark: SparkSession, data_dir: str, output: str
 
 def backtest_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole cleaned log with every stored scorecard, and compare the decisions with the labels."""
-    return backtest(clean_transactions(spark, data_dir), read_table(spark, data_dir, "scorecards"))
+    return backtest(clean_log(spark, data_dir), read_table(spark, data_dir, "scorecards"))
 
 
 def saved_model_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the logistic model, load it again and score the whole raw log with it, beside the original."""
-    log = read_table(spark, data_dir, "payment_log")
+    log = raw_log(spark, data_dir)
     original = Holdout.of_log(log).training.fit(WEIGHTED_LOGISTIC)
     location = f"{output or new_run_folder(spark)}/model"
-    save_model(spark, original, location)
+    original.save(spark, location)
 
-    before = original.transform(log.drop(LABEL)).withColumnRenamed(PROBABILITY, "probability_before")
+    before = original.score(log.drop(LABEL)).withColumnRenamed(PROBABILITY, "probability_before")
     scorable = F.col(PROBABILITY).isNotNull().alias("scorable")
-    scored = load_model(spark, location).transform(before)
+    scored = FraudModel.load(spark, location).score(before)
     return scored.select(ROW_ID, scorable, PREDICTION, PROBABILITY, "probability_before")

@@ -9,20 +9,21 @@ from riskframe.ml.imbalance import compare_remedies, measure_oversampling_leak
 from riskframe.ml.logistic import fit_coefficients
 from riskframe.ml.training import Holdout
 from riskframe.ml.tuning import compare_penalties, cross_validate_depths, follow_boosting
+from riskframe.plans.inputs import raw_log
 from riskframe.runtime import new_run_folder
 from riskframe.sources.readers import read_table, table_location
 
 
 def _log_holdout(spark: SparkSession, data_dir: str) -> Holdout:
-    return Holdout.of_log(read_table(spark, data_dir, "payment_log"))
+    return Holdout.of_log(raw_log(spark, data_dir))
 
 
 def _undersampled_holdout(spark: SparkSession, data_dir: str) -> Holdout:
-    return Holdout.of_undersampled_log(read_table(spark, data_dir, "payment_log"))
+    return Holdout.of_undersampled_log(raw_log(spark, data_dir))
 
 
 def _upload_holdout(spark: SparkSession, data_dir: str) -> Holdout:
-    return Holdout.of_upload(read_table(spark, data_dir, "training_rows"))
+    return Holdout.of_upload(read_table(spark, data_dir, "training_rows"), pool_lone_row=False)
 
 
 def train_and_compare_classifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,13 +58,13 @@ def advanced_model_search(spark: SparkSession, data_dir: str, output: str | None
 def oversampling_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many test rows are also trained on when frauds are repeated before the split."""
     sizes = ("sample_frauds", "sample_non_frauds", "drawn_frauds", "train_rows", "test_rows", "leaked_rows")
-    return measure_oversampling_leak(read_table(spark, data_dir, "payment_log")).select(*sizes, *OUTCOMES, "auc")
+    return measure_oversampling_leak(raw_log(spark, data_dir)).select(*sizes, *OUTCOMES, "auc")
 
 
 def compare_imbalance_remedies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare weighting, undersampling and oversampling with no remedy, on the same test rows."""
     sizes = ("train_frauds", "train_non_frauds", "test_rows", "test_frauds")
-    remedies = compare_remedies(read_table(spark, data_dir, "payment_log"))
+    remedies = compare_remedies(raw_log(spark, data_dir))
     return remedies.select("remedy", *sizes, *OUTCOMES, "precision", "recall", "auc")
 
 
@@ -114,7 +115,7 @@ def weighted_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFr
 
 def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the weighted decision tree's depth by three-fold cross-validation."""
-    return cross_validate_depths(read_table(spark, data_dir, "payment_log"))
+    return cross_validate_depths(raw_log(spark, data_dir))
 
 
 def tune_logistic_penalty(spark: SparkSession, data_dir: str) -> DataFrame:

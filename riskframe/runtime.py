@@ -1,5 +1,6 @@
 """The Spark session and the few things that jobs need from it beyond the DataFrame API."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -12,22 +13,39 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from riskframe.errors import TooManyValuesError
+from riskframe.locations import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where in Python each column expression was made takes longer than a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Stored input grows about fourfold in a shuffle, so this gives partitions of some 250 MB in memory.
+INPUT_BYTES_PER_PARTITION = 64 * 2**20
 MAX_CONCURRENT_JOBS = 8
 
 Key = TypeVar("Key")
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session in which Spark discards checkpoints once nothing refers to them."""
-    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName("riskframe").config(map={**defaults, **(settings or {})})
+    """Start or join a session. The library works in any session; these settings only suit it better."""
+    builder = SparkSession.builder.appName("riskframe").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input and the cluster, unless the session sets it."""
+    if spark.conf.get(PARTITIONS_SETTING, None) is None:
+        needed = math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION)
+        spark.conf.set(PARTITIONS_SETTING, max(needed, spark.sparkContext.defaultParallelism))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -50,8 +68,19 @@ def new_run_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where later passes find them even if executors die.
 
-    Checkpoints are stored by row, so select the needed columns first.
+    They go into a new Parquet table, which lasts until the application ends. Unlike a checkpoint, it lets
+    each pass read only the columns that it needs.
     """
+    spark = rows.sparkSession
+    new_table = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(new_table)
+    file_system, path = resolve(spark, new_table)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(new_table)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but stored by row: for small results, and to keep partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -71,12 +100,8 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Mapping[Key, Item]
-) -> dict[Key, Result]:
-    """Apply a Spark action to independent items at once, so that one's waits are another's working time."""
+def run_concurrently(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
+    """Run independent Spark actions at once, so that one's waits are another's working time."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {
-            key: pool.submit(inheritable_thread_target(spark)(action), item) for key, item in items.items()
-        }
+        running = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
         return {key: future.result() for key, future in running.items()}

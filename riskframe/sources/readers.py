@@ -1,16 +1,19 @@
 """Reading payment logs and uploads from Parquet tables and CSV files."""
 
+import json
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.functions.text import marks_to_null, without_byte_order_mark
-from riskframe.operators.exports import loaded_payments
+from riskframe.functions.text import has_open_quote, marks_to_null, without_byte_order_mark
+from riskframe.locations import is_parquet
+from riskframe.operators.exports import loaded_payments, with_declared_types
 from riskframe.operators.lookup import lookup_join
 from riskframe.runtime import materialize
-from riskframe.schema import PAYMENT_COLUMNS, ROW_ID, TYPE
+from riskframe.schema import PAYMENT_COLUMNS, ROW_ID, TYPE, require_columns
 from riskframe.sources.demo import demo_payments
-from riskframe.sources.locations import is_parquet
 
 # Standard CSV: quotes are doubled rather than escaped, and spaces around a cell belong to it.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -26,43 +29,50 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(data_dir, name))
 
 
+def read_settings(spark: SparkSession, location: str) -> dict[str, Any]:
+    """Read what ``write_settings`` wrote."""
+    return json.loads(spark.read.text(location).first()[0])
+
+
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """Read ``line_id``, ``file_name`` and ``line`` from text files, or from a Parquet table of lines."""
     if is_parquet(spark, location):
         return spark.read.parquet(location)
-    return spark.read.text(location).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name"),
-        F.col("value").alias("line"),
+    return spark.read.text(location).selectExpr(
+        "monotonically_increasing_id() AS line_id", "_metadata.file_name", "value AS line"
     )
 
 
+def read_csv(spark: SparkSession, location: str) -> DataFrame:
+    """Read CSV files that share one header as text cells; an empty cell is null.
+
+    A file can be split among tasks only if no cell holds a line break, so its lines are checked first.
+    """
+    multiline = not spark.read.text(location).where(has_open_quote(F.col("value"))).isEmpty()
+    rows = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(location)
+    return rows.toDF(*(name.removeprefix("\N{BYTE ORDER MARK}") for name in rows.columns))
+
+
 def read_payment_log(spark: SparkSession, location: str) -> DataFrame:
-    """Read a payment log from a Parquet table, or from the well-formed lines of CSV exports.
+    """Read a payment log from a Parquet table or from CSV files.
 
     A log without ``row_id`` gets a hash of each payment as its id, so that samples and splits do not
     depend on how the files are cut into tasks.
     """
-    if is_parquet(spark, location):
-        log = spark.read.parquet(location)
-    else:
-        log = loaded_payments(spark.read.text(location).toDF("line"))
+    log = spark.read.parquet(location) if is_parquet(spark, location) else _read_csv_log(spark, location)
     if ROW_ID in log.columns:
         return log
     return require_columns(log, PAYMENT_COLUMNS).withColumn(ROW_ID, F.xxhash64(*PAYMENT_COLUMNS))
 
 
-def read_csv(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files that share one header as text cells; an empty cell is null.
-
-    A file in which cells may hold line breaks has to be read by a single task. Pass ``multiline=False`` for
-    large files that have none.
-    """
-    rows = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(location)
-    return rows.toDF(*(name.removeprefix("\N{BYTE ORDER MARK}") for name in rows.columns))
+def _read_csv_log(spark: SparkSession, location: str) -> DataFrame:
+    """Read the well-formed lines of the payment system's exports, and any other layout by its header."""
+    if tuple(spark.read.csv(location, header=True).columns) == PAYMENT_COLUMNS:
+        return loaded_payments(spark.read.text(location).toDF("line"))
+    return with_declared_types(read_csv(spark, location))
 
 
-def read_upload(spark: SparkSession, location: str, multiline: bool = True) -> DataFrame:
+def read_upload(spark: SparkSession, location: str) -> DataFrame:
     """Read one upload from a Parquet table or CSV files, adding its position as ``row_id`` if it has none.
 
     In a CSV file, a type such as ``NA`` counts as missing.
@@ -70,17 +80,15 @@ def read_upload(spark: SparkSession, location: str, multiline: bool = True) -> D
     if is_parquet(spark, location):
         rows = spark.read.parquet(location)
     else:
-        rows = read_csv(spark, location, multiline)
+        rows = read_csv(spark, location)
         rows = rows.withColumn(TYPE, marks_to_null(F.col(TYPE))) if TYPE in rows.columns else rows
     return rows if ROW_ID in rows.columns else rows.select(F.monotonically_increasing_id().alias(ROW_ID), "*")
 
 
-def choose_training_upload(
-    spark: SparkSession, location: str | None = None, demo: bool = False, multiline: bool = True
-) -> DataFrame:
+def choose_training_upload(spark: SparkSession, location: str | None = None, demo: bool = False) -> DataFrame:
     """Return the upload at ``location``, else the demonstration payments if asked for, else stop."""
     if location:
-        return read_upload(spark, location, multiline)
+        return read_upload(spark, location)
     if demo:
         return demo_payments(spark)
     raise InputError("There is nothing to train on: give the location of an upload, or ask for the demo data.")
@@ -91,21 +99,24 @@ def read_upload_files(spark: SparkSession, location: str, purpose: str) -> tuple
 
     Each file is one upload, its first line is the header, and a record takes one line.
     """
-    text = spark.read.text(location).select(
-        F.xxhash64("_metadata.file_path").alias("upload_id"),
-        F.monotonically_increasing_id().alias("line_id"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
-        F.col("_metadata.file_name"),
-        F.col("value").alias("line"),
+    text = spark.read.text(location).selectExpr(
+        "xxhash64(_metadata.file_path) AS upload_id",
+        "monotonically_increasing_id() AS line_id",
+        "_metadata.file_block_start = 0 AS in_first_block",
+        "_metadata.file_name",
+        "value AS line",
     )
     text = materialize(text)
-    headers = text.where("in_first_block").groupBy("upload_id", "file_name").agg(
-        F.min("line_id").alias("header_id"),
-        without_byte_order_mark(F.min_by("line", "line_id")).alias("header_line"),
+    headers = materialize(
+        text.where("in_first_block")
+        .groupBy("upload_id", "file_name")
+        .agg(
+            F.min("line_id").alias("header_id"),
+            without_byte_order_mark(F.min_by("line", "line_id")).alias("header_line"),
+        )
     )
-    headers = materialize(headers)
     marked = lookup_join(text, headers.select("upload_id", "header_id"), "upload_id")
     return (
         headers.select("upload_id", "file_name", F.lit(purpose).alias("purpose"), "header_line"),
-        marked.where(F.col("line_id") != F.col("header_id")).select("line_id", "upload_id", "line"),
+        marked.where("line_id != header_id").select("line_id", "upload_id", "line"),
     )

@@ -1,11 +1,14 @@
 """Writing results. A write takes the place of an earlier output, so a rerun never doubles rows."""
 
+import json
 from collections.abc import Mapping
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.runtime import map_concurrently
-from riskframe.sources.locations import require_replaceable
+from riskframe.locations import require_replaceable
+from riskframe.runtime import run_concurrently, small_frame
 from riskframe.sources.readers import CSV_DIALECT
 
 
@@ -19,11 +22,16 @@ def write_table(rows: DataFrame, location: str, partition_by: str | None = None)
 
 def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
     """Write several tables at once, each to ``<output>/<name>``, and return them as read back."""
-    spark = next(iter(tables.values())).sparkSession
-    names = {name: name for name in tables}
-    return map_concurrently(spark, lambda name: write_table(tables[name], f"{output}/{name}"), names)
+    writes = {name: partial(write_table, rows, f"{output}/{name}") for name, rows in tables.items()}
+    return run_concurrently(next(iter(tables.values())).sparkSession, writes)
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write CSV files with a header, one per task. Commas, quotes, spaces and line breaks in cells survive."""
     rows.write.mode("overwrite").options(**CSV_DIALECT).csv(require_replaceable(rows.sparkSession, location))
+
+
+def write_settings(spark: SparkSession, settings: Mapping[str, Any], location: str) -> None:
+    """Write fitted values as one line of JSON, which keeps every double exact."""
+    line = small_frame(spark, [(json.dumps(settings),)], "value string")
+    line.write.mode("overwrite").text(require_replaceable(spark, location))

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from riskframe.functions.labels import is_fraud
 from riskframe.functions.measures import class_measures, outcome_counts
 from riskframe.functions.numbers import finite_or_null
+from riskframe.locations import exists
+from riskframe.ml.model import FraudModel
 from riskframe.ml.recipes import WEIGHTED_LOGISTIC
-from riskframe.ml.stages import load_model, save_model
 from riskframe.ml.training import fit_on_whole_log
 from riskframe.operators.exports import loaded_payments
 from riskframe.operators.profiling import STEPS_PER_DAY
 from riskframe.operators.scorecards import Scorecard
 from riskframe.schema import LABEL, PAYMENT_COLUMNS, PREDICTION, PROBABILITY, TYPE
-from riskframe.sources.locations import exists
 from riskframe.sources.readers import read_payment_log
 from riskframe.streaming.sources import read_export_lines, read_feed
 from riskframe.streaming.tables import Ledger, Monitor, progress_location
@@ -71,7 +71,7 @@ def scorecard_scorer(spark: SparkSession, source: str, scorecards: str, output:
 
 def model_scorer(spark: SparkSession, source: str, model: str, output: str) -> Ledger:
     """Append each live payment to the table ``scores``, scored by a saved model if its inputs allow."""
-    scored = load_model(spark, model).transform(read_feed(spark, source))
+    scored = FraudModel.load(spark, model).score(read_feed(spark, source))
     scorable = F.col(PROBABILITY).isNotNull().alias("scorable")
     return Ledger(_with_day(scored, scorable, PREDICTION, PROBABILITY), output, "scores", EVENT_KEY, DAY)
 
@@ -83,7 +83,7 @@ def trained_model_scorer(spark: SparkSession, source: str, log: str, output: str
     """
     model = f"{output}/model"
     if not exists(spark, progress_location(output)):
-        save_model(spark, fit_on_whole_log(read_payment_log(spark, log), WEIGHTED_LOGISTIC), model)
+        fit_on_whole_log(read_payment_log(spark, log), WEIGHTED_LOGISTIC).save(spark, model)
     return model_scorer(spark, source, model, output)
 
 

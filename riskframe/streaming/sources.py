@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from riskframe.locations import is_file, is_parquet
 from riskframe.schema import FEED_SCHEMA, LINE_SCHEMA
-from riskframe.sources.locations import is_file, is_parquet
 
 # A backlog is worked off in batches of at most this size, so that a failure repeats only the last one.
 MAX_BATCH_BYTES = 2**40

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskframe.locations import exists
 from riskframe.runtime import small_frame
-from riskframe.sources.locations import exists
 from riskframe.sources.writers import write_table
 
 # A batch that touches more partitions than this looks at the whole table instead of naming them.
