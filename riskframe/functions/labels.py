@@ -24,7 +24,8 @@ def by_class(values: Mapping[int, float | None]) -> Column:
 
 def truncate_label(number: Column) -> Column:
     """Truncate a number toward zero; null unless that gives 0 or 1."""
-    return F.when((number > -1) & (number < 2), number.cast("int"))
+    # Each class stands at its own position, so a lookup tests the range and parses `number` only once.
+    return F.get(F.lit(list(CLASSES)), number.try_cast("int"))
 
 
 def decide(probability: Column, threshold: Column | float) -> Column:

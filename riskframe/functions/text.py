@@ -7,25 +7,20 @@ from pyspark.sql import functions as F
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "null", "NULL", "None", "NaN", "nan")
 
 # Possessive quantifiers keep matching linear, and off the JVM's stack, however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def csv_fields(record: Column) -> Column:
-    """Split a CSV record into its unquoted fields; null if its quoting is broken.
+def csv_fields(line: Column) -> Column:
+    """Split a CSV record that takes one line into its unquoted fields; null if its quoting is broken.
 
     A field may be wrapped in double quotes, inside which a quote is doubled. Spark's ``from_csv`` is no
     use here: it needs one layout for all rows, and it repairs broken quoting instead of reporting it.
     """
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_RECORD), F.transform(quoted_fields, _unquote)
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    # A line holds no line break, so one can stand for each separating comma while the quotes are removed.
+    unwrapped = F.substr(F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2"), F.lit(2))
+    unquoted = F.replace(unwrapped, F.lit('""'), F.lit('"'))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.split(unquoted, "\n"))
 
 
 def has_open_quote(line: Column) -> Column:

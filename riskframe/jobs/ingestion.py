@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import exports, uploads
-from riskframe.sources.readers import read_lines
-from riskframe.sources.writers import write_table
+from riskframe.schema import ROW_ID
+from riskframe.sources.demo import DEMO_ROWS, demo_payments
+from riskframe.sources.readers import read_lines, read_upload_files
+from riskframe.sources.writers import write_csv, write_table
 
 DESTINATION = "destination"
 QUARANTINE = "quarantine"
@@ -44,3 +46,15 @@ def load_upload_records(upload_files: DataFrame, lines: DataFrame, output: str)
     parsed = uploads.parse_records(upload_files, lines)
     routed = _route(parsed, F.col(uploads.STATUS) == uploads.READ, "records", f"{output}/lines")
     return routed.where(F.col(DESTINATION) != QUARANTINE).drop("line", uploads.STATUS, DESTINATION)
+
+
+def load_upload_files(spark: SparkSession, source: str, output: str, purpose: str = "train") -> DataFrame:
+    """Read a folder of uploaded CSV files, each by its own header, into one table of named text cells."""
+    return load_upload_records(*read_upload_files(spark, source, purpose), output)
+
+
+def write_demo_upload(spark: SparkSession, output: str, rows: int = DEMO_ROWS) -> DataFrame:
+    """Write invented, labelled payments as the CSV files ``demo_upload``, to try the other jobs on."""
+    payments = demo_payments(spark, rows).drop(ROW_ID)
+    write_csv(payments, f"{output}/demo_upload")
+    return payments

@@ -11,11 +11,12 @@ from riskframe.ml.model import FraudModel
 from riskframe.ml.recipes import PLAIN_TREE, WEIGHTED_TREE
 from riskframe.ml.training import Comparison, Holdout, TrainingSet
 from riskframe.operators.balancing import COPY_NO, ClassCounts, oversample
-from riskframe.operators.cleaning import labelled_payments
+from riskframe.operators.cleaning import is_feature_table, labelled_payments
 from riskframe.operators.preprocessing import Preprocessor
 from riskframe.operators.sampling import (
     SPLIT,
     sample_for_exploration,
+    sample_log,
     split_by_share,
     train_and_test,
     undersample,
@@ -26,6 +27,10 @@ from riskframe.schema import MODEL, ROW_ID
 _TREE = "decision_tree"
 
 
+def _sample(log: DataFrame) -> DataFrame:
+    return sample_for_exploration(labelled_payments(log)) if is_feature_table(log) else sample_log(log)
+
+
 def _constants(counts: Mapping[str, int]) -> dict[str, Column]:
     return {name: F.lit(count).cast("bigint") for name, count in counts.items()}
 
@@ -41,7 +46,7 @@ class OversampledTree:
 
 def fit_oversampled_tree(log: DataFrame) -> OversampledTree:
     """Sample and split the log, then repeat the training frauds only, so that no copy reaches the test rows."""
-    sample = sample_for_exploration(labelled_payments(log))
+    sample = _sample(log)
     train, test = train_and_test(split_by_share(sample))
     before = ClassCounts.of(train)
     training = TrainingSet(oversample(train), Preprocessor.fit_plain(train))
@@ -63,7 +68,7 @@ def measure_oversampling_leak(log: DataFrame) -> DataFrame:
 
     The measures in the returned row are flattered by these ``leaked_rows``; that is what it is to show.
     """
-    sample = sample_for_exploration(labelled_payments(log))
+    sample = _sample(log)
     sampled = ClassCounts.of(sample)
     copies = split_by_share(oversample(sample), key=(ROW_ID, COPY_NO))
     holdout = Holdout.of_split(copies, lambda _: Preprocessor.fit_plain(sample))

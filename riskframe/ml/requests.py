@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from riskframe.errors import InputError
 from riskframe.functions.text import percent_text
 from riskframe.ml.model import FraudModel
+from riskframe.ml.recipes import UPLOAD_MODELS, Recipe
+from riskframe.ml.training import Holdout
 from riskframe.operators.cleaning import coerce_money
 from riskframe.runtime import materialize, small_frame
 from riskframe.schema import (
@@ -48,10 +50,6 @@ class PaymentRequest:
         return small_frame(spark, [astuple(self)], StructType([PAYMENT_SCHEMA[name] for name in INPUT_COLUMNS]))
 
 
-# A cash-out that empties the payer's account into an empty one.
-EXAMPLE_REQUEST = PaymentRequest("CASH_OUT", 150_000.0, 150_000.0, 0.0, 0.0, 150_000.0)
-
-
 def _score_by_model(models: Mapping[str, FraudModel], rows: DataFrame) -> DataFrame:
     return reduce(
         DataFrame.union, (model.score(rows).withColumn(MODEL, F.lit(name)) for name, model in models.items())
@@ -74,3 +72,18 @@ def answer_within(batch: DataFrame, models: Mapping[str, FraudModel], request: P
     # Filtering first would let Spark leave the batch out, and there would be nothing to compare.
     together = materialize(scored.select(MODEL, "asked", F.col(PROBABILITY).alias("batch_probability")))
     return together.where("asked").drop("asked")
+
+
+def train_and_answer(
+    upload: DataFrame, batch: DataFrame, request: PaymentRequest, recipes: Mapping[str, Recipe] = UPLOAD_MODELS
+) -> DataFrame:
+    """Train on a labelled upload and answer the request with each model, beside its score within the batch.
+
+    ``is_default`` marks the model with the best ROC area on the held-out rows.
+    """
+    comparison = Holdout.of_upload(upload).compare(recipes)
+    alone = answer(upload.sparkSession, comparison.models, request)
+    is_default = (F.col(MODEL) == comparison.best()).alias("is_default")
+    return alone.join(answer_within(batch, comparison.models, request), MODEL).select(
+        MODEL, is_default, PREDICTION, PROBABILITY, "batch_probability", "probability_text"
+    )

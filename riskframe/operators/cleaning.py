@@ -1,5 +1,7 @@
 """Cleaning the payment log, and turning an upload's text cells into numbers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -42,14 +44,18 @@ def clean_payments(log: DataFrame) -> DataFrame:
     return distinct_payments(log).drop(*ACCOUNT_COLUMNS)
 
 
+def is_feature_table(log: DataFrame) -> bool:
+    """Tell a table that is already clean, and has the features but no account names, from a raw log."""
+    return bool(missing_columns(log, ACCOUNT_COLUMNS)) and not missing_columns(log, FEATURES)
+
+
 def labelled_payments(log: DataFrame) -> DataFrame:
     """Return id, inputs and label of the clean payments in a raw log or in a feature table.
 
     A feature table is not cleaned again: without the account names, different payments would look equal.
     """
-    is_feature_table = missing_columns(log, ACCOUNT_COLUMNS) and not missing_columns(log, FEATURES)
     columns = (ROW_ID, *LABELLED_COLUMNS)
-    if is_feature_table:
+    if is_feature_table(log):
         return require_columns(log, columns).select(*columns).dropna()
     return clean_payments(log).select(*columns)
 
@@ -66,6 +72,15 @@ def audit_cleaning(log: DataFrame) -> DataFrame:
     )
 
 
+def keep_parsed(rows: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
+    """Select columns of the rows that meet a condition on values that are costly to parse.
+
+    Spark would push a plain filter below the parser, and repeat the parsing for every value tested. Neither
+    this condition nor a later one can be pushed through ``inline``.
+    """
+    return rows.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def as_number(rows: DataFrame, name: str) -> Column:
     """Read a text or numeric column as finite doubles; whatever else it holds becomes null."""
     if isinstance(rows.schema[name].dataType, StringType):
@@ -87,18 +102,20 @@ def coerce_labelled(upload: DataFrame) -> DataFrame:
     return typed.where(F.col(LABEL).isNotNull()).select(ROW_ID, *LABELLED_COLUMNS)
 
 
-def check_labels(upload: DataFrame) -> DataFrame:
-    """Report in one row whether an upload's labels allow training and a stratified split."""
-    numbers = require_columns(upload, [LABEL]).select(as_number(upload, LABEL).alias("number"))
+def count_labels(upload: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Count the rows of an upload, or of each group in it, by what their label cell holds."""
+    numbers = require_columns(upload, [LABEL]).select(*keys, as_number(upload, LABEL).alias("number"))
     number, label = F.col("number"), truncate_label(F.col("number"))
-    counts = numbers.agg(
+    return numbers.groupBy(*keys).agg(
         F.count("*").alias("n_rows"),
         F.count_if(number.isNull()).alias("unlabelled"),
         F.count_if(label == 0).alias("non_frauds"),
         F.count_if(label == 1).alias("frauds"),
         F.count_if(number.isNotNull() & label.isNull()).alias("other_labels"),
     )
+
+
+def judge_labels(counts: DataFrame) -> DataFrame:
+    """Add to counted labels whether they allow training and a stratified split."""
     smallest = F.least("frauds", "non_frauds")
-    return counts.withColumns(
-        {"smallest_class": smallest, "can_train": smallest >= 1, "can_stratify": smallest >= 2}
-    )
+    return counts.withColumns({"smallest_class": smallest, "can_train": smallest >= 1, "can_stratify": smallest >= 2})

@@ -1,101 +1,116 @@
 """Numbering payment types and encoding them as indicators. Types compare verbatim."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.errors import TooManyValuesError
 from riskframe.operators.lookup import lookup_join
 from riskframe.runtime import collect_bounded, materialize
 from riskframe.schema import TYPE
 
 TYPE_INDEX = "type_index"
 
-# Indicators take one slot per type in every row, which stops being workable long before this.
-MAX_TYPES = 5_000
+# Up to this many types are searched in a list inside each task; more are numbered on the cluster and joined.
+MAX_LISTED_TYPES = 100
 
+# A model has a slot for each type in every training row, which stops being workable long before this.
+MAX_MODEL_TYPES = 5_000
 
-def _type_counts(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col(TYPE).isNotNull()).groupBy(TYPE).count()
+_POSITION = "_position"
 
 
-def count_types(rows: DataFrame, max_types: int = MAX_TYPES) -> dict[str, int]:
-    """Count the rows of each non-null type, or raise an error if there are too many types to encode."""
-    return dict(collect_bounded(_type_counts(rows), max_types, "distinct payment types"))
+def _type_counts(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(TYPE).isNotNull()).groupBy(TYPE).count()
 
 
-def by_frequency(counts: Mapping[str, int]) -> list[str]:
-    """Order types by falling count, ties in code point order."""
-    return sorted(counts, key=lambda name: (-counts[name], name))
+def _most_frequent_first() -> list[Column]:
+    return [F.desc("count"), F.col(TYPE)]
 
 
 def most_frequent_type(rows: DataFrame) -> str | None:
     """Return the most frequent non-null type, however many there are; ties go to the first."""
-    top = _type_counts(rows).orderBy(F.desc("count"), TYPE).first()
+    top = _type_counts(rows).orderBy(*_most_frequent_first()).first()
     return top[TYPE] if top else None
 
 
+def model_types(rows: DataFrame, limit: int = MAX_MODEL_TYPES) -> list[str]:
+    """List the non-null types, most frequent first, or raise an error if a model cannot have that many."""
+    ordered = _type_counts(rows).orderBy(*_most_frequent_first())
+    return [row[TYPE] for row in collect_bounded(ordered, limit, "distinct payment types")]
+
+
 def position_in(value: Column, categories: Sequence[str]) -> Column:
-    """Give a value's zero-based position among the categories; -1 if it is none of them, or null."""
+    """Give a value's zero-based position among the categories; null if it is none of them."""
     found = F.array_position(F.lit(list(categories)).cast("array<string>"), value)
-    return F.coalesce(found, F.lit(0)).cast("int") - 1
+    return F.nullif(found, F.lit(0)).cast("int") - 1
 
 
 def indicators(position: Column, size: int) -> Column:
-    """Give ``size`` numbers that are 1 at ``position`` and 0 elsewhere; all 0 if it is out of range."""
+    """Give ``size`` numbers that are 1 at ``position`` and 0 elsewhere; all 0 if it is null or beyond them."""
     zeros = F.array_repeat(F.lit(0.0), size)
     if not size:
         return zeros
-    marked = F.array_insert(F.array_repeat(F.lit(0.0), size - 1), position + 1, F.lit(1.0))
-    return F.when(position.between(0, size - 1), marked).otherwise(zeros)
+    marked = F.array_insert(F.array_repeat(F.lit(0.0), size - 1), position.cast("int") + 1, F.lit(1.0))
+    return F.when(position < size, marked).otherwise(zeros)
 
 
-def index_types(rows: DataFrame, max_types: int = MAX_TYPES) -> DataFrame:
-    """Add ``type_index``, which numbers the types from 0, most frequent first, ties in code point order.
+@dataclass(frozen=True)
+class _Numbering:
+    """The ``size`` distinct types of some rows in order: as a list if they are few, else as a table."""
 
-    A few types are looked up in place. More than ``max_types`` are numbered on the cluster and joined.
-    """
-    try:
-        types = by_frequency(count_types(rows, max_types))
-    except TooManyValuesError:
-        plain = rows.drop(TYPE_INDEX)
-        return lookup_join(plain, _number_types(rows), TYPE, "left").select(*plain.columns, TYPE_INDEX)
-    return rows.withColumn(TYPE_INDEX, F.nullif(position_in(F.col(TYPE), types), F.lit(-1)).cast("double"))
+    size: int
+    types: Sequence[str] | DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Sequence[Column], max_listed: int) -> "_Numbering":
+        counts = _type_counts(rows)
+        firsts = [row[TYPE] for row in counts.orderBy(*order).take(max_listed + 1)]
+        if len(firsts) <= max_listed:
+            return cls(len(firsts), firsts)
+        table = _number_in_ranges(counts, order)
+        return cls(table.count(), table)
+
+    def locate(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the position of the column's value; null if it is none of the types."""
+        if not isinstance(self.types, DataFrame):
+            return rows.withColumn(_POSITION, position_in(F.col(column), self.types))
+        positions = self.types.withColumnRenamed(TYPE, column)
+        return lookup_join(rows, positions, column, "left").select(*rows.columns, _POSITION)
 
 
-def _number_types(rows: DataFrame) -> DataFrame:
+def _number_in_ranges(counts: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Number the types within ranges of their order, and add the sizes of the ranges before."""
-    order = (F.desc("count"), F.col(TYPE))
-    ranged = materialize(_type_counts(rows).repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = materialize(counts.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
     size = F.col("count")
-    offsets = ranged.groupBy("range").count().select(
-        "range", (F.sum(size).over(Window.orderBy("range")) - size).alias("offset")
-    )
-    index = F.col("offset") + F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
-    return materialize(ranged.join(offsets, "range").select(TYPE, index.cast("double").alias(TYPE_INDEX)))
+    sizes = ranged.groupBy("range").count()
+    offsets = sizes.select("range", (F.sum(size).over(Window.orderBy("range")) - size).alias("offset"))
+    position = F.col("offset") + F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    return materialize(ranged.join(offsets, "range").select(TYPE, position.alias(_POSITION)))
+
+
+def index_types(rows: DataFrame, max_listed: int = MAX_LISTED_TYPES) -> DataFrame:
+    """Add ``type_index``, which numbers the types from 0, most frequent first, ties in code point order."""
+    located = _Numbering.of(rows, _most_frequent_first(), max_listed).locate(rows, TYPE)
+    return located.withColumn(TYPE_INDEX, F.col(_POSITION).cast("double")).drop(_POSITION)
 
 
-def encode_types(rows: DataFrame) -> DataFrame:
+def encode_types(rows: DataFrame, max_listed: int = MAX_LISTED_TYPES) -> DataFrame:
     """Add ``type_index`` and its indicators ``type_encoded``, in which the rarest type is all zeros."""
-    types = by_frequency(count_types(rows))
-    position = position_in(F.col(TYPE), types)
-    return rows.withColumns(
-        {
-            TYPE_INDEX: F.nullif(position, F.lit(-1)).cast("double"),
-            "type_encoded": indicators(position, max(len(types) - 1, 0)),
-        }
-    )
+    numbering = _Numbering.of(rows, _most_frequent_first(), max_listed)
+    position = F.col(_POSITION)
+    encodings = {TYPE_INDEX: position.cast("double"), "type_encoded": indicators(position, max(numbering.size - 1, 0))}
+    return numbering.locate(rows, TYPE).withColumns(encodings).drop(_POSITION)
 
 
-def encode_by_training_types(rows: DataFrame, training: DataFrame) -> DataFrame:
+def encode_by_training_types(rows: DataFrame, training: DataFrame, max_listed: int = MAX_LISTED_TYPES) -> DataFrame:
     """Add ``type_used``, its ``indicators`` over the training types in code point order, and ``unseen``.
 
     A null type counts as the most frequent training type; one that training lacks gets only zeros.
     """
-    counts = count_types(training)
-    used = F.coalesce(F.col(TYPE), F.lit(next(iter(by_frequency(counts)), None)))
-    position = position_in(used, sorted(counts))
-    return rows.withColumns(
-        {"type_used": used, "indicators": indicators(position, len(counts)), "unseen": position < 0}
-    )
+    numbering = _Numbering.of(training, [F.col(TYPE)], max_listed)
+    filled = rows.withColumn("type_used", F.coalesce(TYPE, F.lit(most_frequent_type(training))))
+    position = F.col(_POSITION)
+    encodings = {"indicators": indicators(position, numbering.size), "unseen": position.isNull()}
+    return numbering.locate(filled, "type_used").withColumns(encodings).drop(_POSITION)

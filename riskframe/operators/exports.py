@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import parse_decimal, parse_integer
+from riskframe.operators.cleaning import keep_parsed
 from riskframe.schema import MONEY_COLUMNS, PAYMENT_COLUMNS, PAYMENT_SCHEMA, ROW_ID
 
 HEADER = ",".join(PAYMENT_COLUMNS)
@@ -63,9 +64,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def loaded_payments(lines: DataFrame) -> DataFrame:
     """Give the typed fields of the well-formed lines, from a batch or a stream."""
-    # A filter would be pushed below the parser and repeat it for every field it tests; `inline` is not.
-    kept = F.when(F.col(STATUS) == LOADED, F.array(F.struct(*PAYMENT_COLUMNS)))
-    return parse_lines(lines).select(F.inline(kept))
+    return keep_parsed(parse_lines(lines), F.col(STATUS) == LOADED, PAYMENT_COLUMNS)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

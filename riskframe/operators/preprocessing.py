@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.features import derived_features, reconciliation_features
 from riskframe.operators.cleaning import as_number
-from riskframe.operators.encoding import by_frequency, count_types, indicators, position_in
+from riskframe.operators.encoding import indicators, model_types, position_in
 from riskframe.operators.features import fill_gaps, fit_medians, fit_scaling, mean_amount, scale
 from riskframe.runtime import run_concurrently, small_frame
 from riskframe.schema import FEATURES, INPUT_COLUMNS, MONEY_COLUMNS, TYPE, require_columns
@@ -41,11 +41,11 @@ class Preprocessor:
 
         ``training`` has numeric money columns. ``reconcile`` adds the reconciliation features.
         """
-        fits = {"numbers": partial(cls._fit_numbers, training, reconcile), "types": partial(count_types, training)}
+        fits = {"numbers": partial(cls._fit_numbers, training, reconcile), "types": partial(model_types, training)}
         numeric, types = run_concurrently(training.sparkSession, fits).values()
         if not types:
             return numeric
-        return replace(numeric, fills={**numeric.fills, TYPE: by_frequency(types)[0]}, types=sorted(types))
+        return replace(numeric, fills={**numeric.fills, TYPE: types[0]}, types=sorted(types))
 
     @classmethod
     def _fit_numbers(cls, training: DataFrame, reconcile: bool) -> "Preprocessor":

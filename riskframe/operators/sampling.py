@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from riskframe.functions.draws import DEFAULT_SEED, as_integer, draw, in_share
 from riskframe.functions.labels import is_fraud
 from riskframe.operators.balancing import ClassCounts
+from riskframe.operators.cleaning import clean_payments
+from riskframe.operators.lookup import lookup_join
 from riskframe.operators.quotas import DRAW, among_lowest
 from riskframe.runtime import materialize
-from riskframe.schema import LABEL, ROW_ID
+from riskframe.schema import LABEL, PAYMENT_COLUMNS, ROW_ID, require_columns
 
 SPLIT = "split"
 FOLD = "fold"
@@ -44,6 +46,34 @@ def sample_for_exploration(
     return drawn.where(kept).drop(DRAW)
 
 
+def sample_log(
+    log: DataFrame,
+    share: float = EXPLORATION_SHARE,
+    limit: int = EXPLORATION_LIMIT,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Give the exploration sample of a raw log's clean payments, without cleaning all of a large log.
+
+    Where the limit binds, only the very lowest draws can get in. Cleaning just those rows, their copies and
+    the frauds then gives the same sample and spares the shuffle of the rest. Should too few of them survive
+    cleaning, a larger share is tried.
+    """
+    tried = 2 * (limit + 1) / max(require_columns(log, (ROW_ID, *PAYMENT_COLUMNS)).count(), 1)
+    while tried < share:
+        found = sample_for_exploration(clean_payments(_undersample_with_copies(log, tried, seed)), tried, limit, seed)
+        if ClassCounts.of(found).non_frauds == limit:
+            return found
+        tried *= 4
+    return sample_for_exploration(clean_payments(log), share, limit, seed)
+
+
+def _undersample_with_copies(log: DataFrame, share: float, seed: int) -> DataFrame:
+    """Keep what ``undersample`` keeps and every row that may be a copy of it. Surplus rows do no harm."""
+    hashed = log.withColumn("_payment", F.xxhash64(*PAYMENT_COLUMNS))
+    drawn = materialize(sample(hashed, share, seed).select("_payment", F.lit(True).alias("_drawn")).distinct())
+    return lookup_join(hashed, drawn, "_payment", "left").where(is_fraud() | F.col("_drawn"))
+
+
 def split_by_share(
     rows: DataFrame,
     test_share: float = TEST_SHARE,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import parse_decimal
 from riskframe.functions.text import csv_fields, marks_to_null, without_byte_order_mark
+from riskframe.operators.cleaning import count_labels, judge_labels, keep_parsed
 from riskframe.operators.lookup import lookup_join
 from riskframe.schema import INPUT_COLUMNS, LABEL, LABELLED_COLUMNS
 
@@ -60,19 +61,35 @@ def parse_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return split.select("line_id", UPLOAD_ID, "line", STATUS, *cells)
 
 
+def records_to_score(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give the ids and input cells of the readable lines of the accepted uploads that are not for training."""
+    parsed = parse_records(uploads.where(~_for_training()), lines)
+    return keep_parsed(parsed, F.col(STATUS) == READ, ["line_id", UPLOAD_ID, *INPUT_COLUMNS])
+
+
+def _training_labels(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    parsed = parse_records(uploads.where(_for_training()), lines)
+    return keep_parsed(parsed, F.col(STATUS) == READ, [UPLOAD_ID, LABEL])
+
+
+def _per_training_upload(uploads: DataFrame, totals: DataFrame) -> DataFrame:
+    """List every accepted training upload with its source and its totals, which are 0 if it has no records."""
+    accepted = check_headers(uploads.where(_for_training())).where("accepted")
+    return accepted.select(UPLOAD_ID, F.col("file_name").alias("source")).join(totals, UPLOAD_ID, "left").fillna(0)
+
+
 def training_overview(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Give each accepted training upload's source, its number of records and the sum of their labels."""
-    training = uploads.where(_for_training())
-    totals = parse_records(training, lines).groupBy(UPLOAD_ID).agg(
-        F.count_if(F.col(STATUS) == READ).alias("n_rows"),
-        F.round(F.sum(parse_decimal(F.col(LABEL))), 6).alias("label_sum"),
-    )
-    return check_headers(training).where("accepted").join(totals, UPLOAD_ID, "left").select(
-        UPLOAD_ID,
-        F.col("file_name").alias("source"),
-        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        F.coalesce("label_sum", F.lit(0)).try_cast("bigint").alias("fraud_rows"),
-    )
+    records = _training_labels(uploads, lines)
+    label_sum = F.round(F.sum(parse_decimal(F.col(LABEL))), 6)
+    totals = records.groupBy(UPLOAD_ID).agg(F.count("*").alias("n_rows"), label_sum.alias("fraud_rows"))
+    return _per_training_upload(uploads, totals).withColumn("fraud_rows", F.col("fraud_rows").try_cast("bigint"))
+
+
+def training_readiness(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Count each accepted training upload's labels, and tell whether they allow training and stratifying."""
+    counts = count_labels(_training_labels(uploads, lines), [UPLOAD_ID])
+    return judge_labels(_per_training_upload(uploads, counts))
 
 
 def preview_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:

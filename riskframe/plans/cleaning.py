@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators.cleaning import audit_cleaning, check_labels, clean_payments, coerce_labelled
+from riskframe.operators.cleaning import audit_cleaning, clean_payments, coerce_labelled, count_labels, judge_labels
 from riskframe.plans.inputs import raw_log
 from riskframe.sources.readers import read_table
 
@@ -24,4 +24,4 @@ def coerce_upload_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_upload_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether the training upload has both classes, and enough of each for a stratified split."""
-    return check_labels(read_table(spark, data_dir, "training_rows"))
+    return judge_labels(count_labels(read_table(spark, data_dir, "training_rows")))

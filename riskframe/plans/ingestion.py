@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.jobs.ingestion import load_exports, load_upload_records
 from riskframe.operators.exports import infer_column_types
-from riskframe.operators.uploads import check_headers, preview_lines, training_overview
+from riskframe.operators.uploads import check_headers, preview_lines, training_overview, training_readiness
+from riskframe.plans.inputs import uploads_and_lines
 from riskframe.runtime import new_run_folder
 from riskframe.schema import PAYMENT_COLUMNS
 from riskframe.sources.readers import read_table, table_location
 
 
-def _uploads_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines")
-
-
 def load_transaction_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the log's CSV exports into a typed table, quarantine malformed lines and list every line's status."""
     lines = load_exports(spark, table_location(data_dir, "log_lines"), output or new_run_folder(spark))
@@ -33,14 +30,19 @@ def validate_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read all accepted uploads into one table of named text cells, setting aside what cannot be read."""
-    return load_upload_records(*_uploads_and_lines(spark, data_dir), output or new_run_folder(spark))
+    return load_upload_records(*uploads_and_lines(spark, data_dir), output or new_run_folder(spark))
 
 
 def upload_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each accepted training upload's source, record count and fraud count."""
-    return training_overview(*_uploads_and_lines(spark, data_dir))
+    return training_overview(*uploads_and_lines(spark, data_dir))
+
+
+def check_labels_per_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every accepted training upload whether its labels allow training and a stratified split."""
+    return training_readiness(*uploads_and_lines(spark, data_dir))
 
 
 def upload_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first 50 lines of each accepted training upload, and the first 100 of any other."""
-    return preview_lines(*_uploads_and_lines(spark, data_dir))
+    return preview_lines(*uploads_and_lines(spark, data_dir))

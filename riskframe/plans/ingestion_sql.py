@@ -18,7 +18,7 @@ def _cell(name: str) -> str:
     return f"CASE WHEN {cell} NOT IN ({marks}) THEN {cell} END AS {name}"
 
 
-_WITH_UPLOADS = f"""
+WITH_UPLOADS = f"""
 WITH headers AS (
     SELECT *, coalesce({_fields("regexp_replace(header_line, '^' || chr(65279), '')")}, []) AS names
     FROM uploads
@@ -69,21 +69,30 @@ SELECT file_name, column_no::INTEGER AS column_no, column_name, coalesce(n_value
 FROM listed LEFT JOIN seen USING (file_name, column_no)
 """
 
-VALIDATE_UPLOAD_COLUMNS = f"""{_WITH_UPLOADS}
+VALIDATE_UPLOAD_COLUMNS = f"""{WITH_UPLOADS}
 SELECT upload_id, purpose, coalesce(array_to_string(missing, ', '), '') AS missing_columns,
     len(missing) = 0 AS accepted
 FROM checked
 """
 
-LOAD_UPLOADS = f"{_WITH_UPLOADS} SELECT * FROM records"
+LOAD_UPLOADS = f"{WITH_UPLOADS} SELECT * FROM records"
 
-UPLOAD_OVERVIEW = f"""{_WITH_UPLOADS}
+UPLOAD_OVERVIEW = f"""{WITH_UPLOADS}
 SELECT upload_id, file_name AS source, count(line_id) AS n_rows,
     trunc(round(coalesce(sum({decimal("isFraud")}), 0), 6))::BIGINT AS fraud_rows
 FROM accepted LEFT JOIN records USING (upload_id) WHERE purpose = 'train' GROUP BY upload_id, file_name
 """
 
-UPLOAD_PREVIEW = f"""{_WITH_UPLOADS}
+CHECK_LABELS_PER_UPLOAD = f"""{WITH_UPLOADS}
+SELECT upload_id, file_name AS source, count(line_id) AS n_rows, count(line_id) - count(whole) AS unlabelled,
+    count(*) FILTER (whole = 0) AS non_frauds, count(*) FILTER (whole = 1) AS frauds,
+    count(*) FILTER (whole NOT IN (0, 1)) AS other_labels, least(frauds, non_frauds) AS smallest_class,
+    smallest_class >= 1 AS can_train, smallest_class >= 2 AS can_stratify
+FROM accepted LEFT JOIN (SELECT *, trunc({decimal("isFraud")}) AS whole FROM records) USING (upload_id)
+WHERE purpose = 'train' GROUP BY upload_id, file_name
+"""
+
+UPLOAD_PREVIEW = f"""{WITH_UPLOADS}
 SELECT upload_id, (row_number() OVER (PARTITION BY upload_id ORDER BY line_id))::INTEGER AS line_no,
     line_id, line
 FROM upload_lines JOIN accepted USING (upload_id) WHERE line <> ''

@@ -20,3 +20,8 @@ def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_clean_log(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Clean the log once and keep the given columns, for a query that passes over them repeatedly."""
     return materialize(clean_log(spark, data_dir).select(*columns))
+
+
+def uploads_and_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the uploaded files' headers and their other lines."""
+    return read_table(spark, data_dir, "uploads"), read_table(spark, data_dir, "upload_lines")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import sampling
 from riskframe.operators.balancing import COPY_NO, oversample
-from riskframe.plans.inputs import clean_log, stored_clean_log
+from riskframe.plans.inputs import clean_log, raw_log, stored_clean_log
 from riskframe.schema import LABEL, LABELLED_COLUMNS, ROW_ID
 
 
 def exploration_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a sample for charts and quick training: every fraud, and 1% of the other rows up to 30,000."""
-    return sampling.sample_for_exploration(clean_log(spark, data_dir))
+    return sampling.sample_log(raw_log(spark, data_dir))
 
 
 def undersample_non_fraud(spark: SparkSession, data_dir: str) -> DataFrame:

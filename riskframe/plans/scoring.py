@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from riskframe.jobs.scoring import score_with_newest_scorecard, train_and_score
 from riskframe.ml.model import FraudModel
-from riskframe.ml.recipes import UPLOAD_MODELS, WEIGHTED_LOGISTIC
-from riskframe.ml.requests import EXAMPLE_REQUEST, PaymentRequest, answer, answer_within
+from riskframe.ml.recipes import WEIGHTED_LOGISTIC
 from riskframe.ml.training import Holdout
-from riskframe.operators.scorecards import backtest
-from riskframe.plans.inputs import clean_log, raw_log
+from riskframe.operators.scorecards import Scorecard, backtest
+from riskframe.operators.uploads import UPLOAD_ID, records_to_score
+from riskframe.plans.inputs import clean_log, raw_log, uploads_and_lines
 from riskframe.runtime import new_run_folder
-from riskframe.schema import LABEL, MODEL, PREDICTION, PROBABILITY, ROW_ID
+from riskframe.schema import LABEL, PREDICTION, PROBABILITY, ROW_ID
 from riskframe.sources.readers import read_table, table_location
 
 
@@ -23,25 +23,19 @@ def score_upload_with_best_model(
     return train_and_score(spark, training, scoring, output or new_run_folder(spark), model)
 
 
-def score_single_transaction(
-    spark: SparkSession, data_dir: str, request: PaymentRequest = EXAMPLE_REQUEST
-) -> DataFrame:
-    """Answer a request about one payment with each trained model, beside its score within a whole batch."""
-    comparison = Holdout.of_upload(read_table(spark, data_dir, "training_rows")).compare(UPLOAD_MODELS)
-    alone = answer(spark, comparison.models, request)
-    in_batch = answer_within(read_table(spark, data_dir, "scoring_rows"), comparison.models, request)
-    is_default = (F.col(MODEL) == comparison.best()).alias("is_default")
-    return alone.join(in_batch, MODEL).select(
-        MODEL, is_default, PREDICTION, PROBABILITY, "batch_probability", "probability_text"
-    )
-
-
 def score_upload_with_scorecard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the upload with the newest stored scorecard, without training, and export the predictions."""
     scoring, scorecards = table_location(data_dir, "scoring_rows"), table_location(data_dir, "scorecards")
     return score_with_newest_scorecard(spark, scoring, scorecards, output or new_run_folder(spark))
 
 
+def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every readable line of all files handed in for prediction, with the newest stored scorecard."""
+    scorecard = Scorecard.newest(read_table(spark, data_dir, "scorecards"))
+    scored = scorecard.score(records_to_score(*uploads_and_lines(spark, data_dir)))
+    return scored.select("line_id", UPLOAD_ID, PREDICTION, PROBABILITY)
+
+
 def backtest_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole cleaned log with every stored scorecard, and compare the decisions with the labels."""
     return backtest(clean_log(spark, data_dir), read_table(spark, data_dir, "scorecards"))

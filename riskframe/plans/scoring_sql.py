@@ -1,5 +1,6 @@
 """What the scorecard queries return, stated for DuckDB."""
 
+from riskframe.plans.ingestion_sql import WITH_UPLOADS
 from riskframe.plans.shared_sql import (
     F1,
     MONEY_FROM_TEXT,
@@ -17,6 +18,15 @@ SELECT scoring_rows.*, (fraud_probability > threshold)::INTEGER AS fraud_predict
 FROM scoring_rows JOIN ({scored_by_cards("numbers", NEWEST_CARD)}) USING (row_id)
 """
 
+SCORE_UPLOADED_FILES = f"""{WITH_UPLOADS},
+numbers AS (
+    SELECT line_id, upload_id, type, {MONEY_FROM_TEXT}
+    FROM records JOIN uploads USING (upload_id) WHERE purpose <> 'train'
+)
+SELECT line_id, upload_id, (fraud_probability > threshold)::INTEGER AS fraud_prediction, fraud_probability
+FROM ({scored_by_cards("numbers", NEWEST_CARD)})
+"""
+
 BACKTEST_SCORECARDS = f"""{WITH_CLEAN}
 SELECT model_id, model_name, {outcomes("fraud_probability > threshold")}, {PRECISION}, {RECALL}, {F1}
 FROM ({scored_by_cards("clean", "scorecards")}) GROUP BY model_id, model_name

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.runtime import new_run_folder
 from riskframe.sources.readers import table_location
-from riskframe.streaming import jobs
+from riskframe.streaming import jobs, monitors
 
 
 def stream_load_transaction_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -31,22 +31,28 @@ def stream_score_with_trained_model(spark: SparkSession, data_dir: str, output:
 def stream_fraud_rate_hourly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the fraud rate per hour and payment type, allowing events to be one hour late."""
     feed = table_location(data_dir, "payment_feed")
-    return jobs.hourly_rate_monitor(spark, feed, output or new_run_folder(spark)).catch_up().drop(jobs.DAY)
+    return monitors.hourly_rate_monitor(spark, feed, output or new_run_folder(spark)).catch_up()
 
 
 def stream_fraud_rate_sliding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the fraud rate over the last 24 hours, moving hourly; late events correct past windows."""
     feed = table_location(data_dir, "payment_feed")
-    return jobs.sliding_rate_monitor(spark, feed, output or new_run_folder(spark)).catch_up()
+    return monitors.sliding_rate_monitor(spark, feed, output or new_run_folder(spark)).catch_up()
 
 
 def stream_type_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep running payment and fraud totals per type in a dashboard table."""
     feed = table_location(data_dir, "payment_feed")
-    return jobs.type_totals_monitor(spark, feed, output or new_run_folder(spark)).catch_up()
+    return monitors.type_totals_monitor(spark, feed, output or new_run_folder(spark)).catch_up()
 
 
 def stream_alert_quality_daily(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the newest scorecard day by day: alerts raised, frauds caught and frauds missed."""
     feed, scorecards = table_location(data_dir, "payment_feed"), table_location(data_dir, "scorecards")
-    return jobs.alert_quality_monitor(spark, feed, scorecards, output or new_run_folder(spark)).catch_up()
+    return monitors.alert_quality_monitor(spark, feed, scorecards, output or new_run_folder(spark)).catch_up()
+
+
+def stream_closed_arrival_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish each hour of arrival once it has closed: its fraud rate and its late events, per type."""
+    feed = table_location(data_dir, "payment_feed")
+    return monitors.arrival_rate_archive(spark, feed, output or new_run_folder(spark)).catch_up()

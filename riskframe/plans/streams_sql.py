@@ -59,3 +59,10 @@ SELECT event_time::DATE AS event_day, count(*) AS events, count(*) FILTER (fraud
     {outcomes("fraud_probability > threshold")}, {PRECISION}, {RECALL}
 FROM ({scored_by_cards("feed", NEWEST_CARD)}) WHERE event_time IS NOT NULL GROUP BY 1
 """
+
+STREAM_CLOSED_ARRIVAL_HOURS = f"""{_WITH_FEED}
+SELECT date_trunc('hour', arrived_at) AS arrival_hour, type, {_COUNTS},
+    count(*) FILTER (arrived_at > event_time + INTERVAL 1 HOUR) AS late_events
+FROM feed WHERE date_trunc('hour', arrived_at) + INTERVAL 2 HOUR <= (SELECT max(arrived_at) FROM feed)
+GROUP BY 1, 2
+"""

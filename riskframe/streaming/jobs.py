@@ -1,16 +1,13 @@
-"""The streaming jobs: loading exports, scoring the live feed and monitoring it.
+"""The streaming jobs that load exports and score the live feed.
 
 Each function sets up a job whose tables and progress lie under ``output``. Call ``start`` or ``catch_up``
-on it; doing so again with the same ``output`` resumes. An ``event_id`` counts once however often it is
+on it; doing so again with the same ``output`` resumes. A payment is taken in once however often it is
 delivered, and no result depends on the order of delivery or on how it is cut into batches.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.labels import is_fraud
-from riskframe.functions.measures import class_measures, outcome_counts
-from riskframe.functions.numbers import finite_or_null
 from riskframe.locations import exists
 from riskframe.ml.model import FraudModel
 from riskframe.ml.recipes import WEIGHTED_LOGISTIC
@@ -18,40 +15,12 @@ from riskframe.ml.training import fit_on_whole_log
 from riskframe.operators.exports import loaded_payments
 from riskframe.operators.profiling import STEPS_PER_DAY
 from riskframe.operators.scorecards import Scorecard
-from riskframe.schema import LABEL, PAYMENT_COLUMNS, PREDICTION, PROBABILITY, TYPE
+from riskframe.schema import PAYMENT_COLUMNS, PREDICTION, PROBABILITY
 from riskframe.sources.readers import read_payment_log
-from riskframe.streaming.sources import read_export_lines, read_feed
-from riskframe.streaming.tables import Ledger, Monitor, progress_location
-
-EVENT_KEY = ("event_id",)
-DAY = "event_day"
+from riskframe.streaming.sources import DAY, EVENT_KEY, keyed_by_day, read_export_lines, read_feed
+from riskframe.streaming.tables import Ledger, progress_location
 
 DAYS_PER_MONTH = 31
-SECONDS_PER_DAY = 86_400
-ALLOWED_LATENESS = "1 hour"
-
-
-def _with_day(events: DataFrame, *columns: Column | str) -> DataFrame:
-    """Select the key, the columns and the UTC day of the event or, if it has no time, of its arrival."""
-    seconds = F.unix_seconds(F.coalesce("event_time", "arrived_at"))
-    day = F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
-    return events.select(*EVENT_KEY, *columns, day.alias(DAY))
-
-
-def _label_counts() -> list[Column]:
-    return [F.count("*").alias("events"), F.count(LABEL).alias("labelled"), F.count_if(is_fraud()).alias("frauds")]
-
-
-def _summed_label_counts() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("events", "labelled", "frauds")]
-
-
-def _fraud_rate() -> Column:
-    return F.try_divide("frauds", "labelled").alias("fraud_rate")
-
-
-def _total(money: Column) -> Column:
-    return F.coalesce(F.sum(finite_or_null(money)), F.lit(0.0))
 
 
 def export_loader(spark: SparkSession, source: str, output: str) -> Ledger:
@@ -65,7 +34,7 @@ def scorecard_scorer(spark: SparkSession, source: str, scorecards: str, output:
     """Append each live payment to the table ``scores``, scored by the newest scorecard."""
     scorecard = Scorecard.newest(spark.read.parquet(scorecards))
     model_id = F.lit(scorecard.model_id).cast("bigint").alias("model_id")
-    scored = _with_day(scorecard.score(read_feed(spark, source)), "event_time", model_id, PREDICTION, PROBABILITY)
+    scored = keyed_by_day(scorecard.score(read_feed(spark, source)), "event_time", model_id, PREDICTION, PROBABILITY)
     return Ledger(scored, output, "scores", EVENT_KEY, DAY)
 
 
@@ -73,7 +42,7 @@ def model_scorer(spark: SparkSession, source: str, model: str, output: str) -> L
     """Append each live payment to the table ``scores``, scored by a saved model if its inputs allow."""
     scored = FraudModel.load(spark, model).score(read_feed(spark, source))
     scorable = F.col(PROBABILITY).isNotNull().alias("scorable")
-    return Ledger(_with_day(scored, scorable, PREDICTION, PROBABILITY), output, "scores", EVENT_KEY, DAY)
+    return Ledger(keyed_by_day(scored, scorable, PREDICTION, PROBABILITY), output, "scores", EVENT_KEY, DAY)
 
 
 def trained_model_scorer(spark: SparkSession, source: str, log: str, output: str) -> Ledger:
@@ -85,87 +54,3 @@ def trained_model_scorer(spark: SparkSession, source: str, log: str, output: str
     if not exists(spark, progress_location(output)):
         fit_on_whole_log(read_payment_log(spark, log), WEIGHTED_LOGISTIC).save(spark, model)
     return model_scorer(spark, source, model, output)
-
-
-def hourly_rate_monitor(spark: SparkSession, source: str, output: str) -> Monitor:
-    """Keep the fraud rate per UTC hour and type, of the events that arrive at most an hour late.
-
-    Lateness is judged by each event's own ``arrived_at``; a watermark would judge it by the other events.
-    """
-    in_time = F.col("arrived_at") <= F.col("event_time") + F.expr(f"INTERVAL {ALLOWED_LATENESS}")
-    events = _with_day(read_feed(spark, source).where(in_time), "event_time", TYPE, LABEL)
-
-    def per_hour(rows: DataFrame) -> DataFrame:
-        hour = F.window("event_time", "1 hour")["start"].alias("window_start")
-        return rows.groupBy(hour, TYPE, DAY).agg(*_label_counts()).select("*", _fraud_rate())
-
-    return Monitor(events, output, EVENT_KEY, DAY, per_hour)
-
-
-def sliding_rate_monitor(spark: SparkSession, source: str, output: str) -> Monitor:
-    """Keep the fraud rate of every 24 hours that begin at a UTC hour, revised by events however late.
-
-    Windows are summed from hourly totals, so an event is handled once rather than 24 times.
-    """
-    timed = read_feed(spark, source).where(F.col("event_time").isNotNull())
-
-    def per_hour(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(F.window("event_time", "1 hour")["start"].alias("hour"), DAY).agg(
-            *_label_counts(), _total(F.when(is_fraud(), F.col("amount"))).alias("fraud_amount")
-        )
-
-    def per_window(hours: DataFrame) -> DataFrame:
-        windows = hours.groupBy(F.window("hour", "24 hours", "1 hour")).agg(
-            *_summed_label_counts(), F.sum("fraud_amount").alias("fraud_amount")
-        )
-        bounds = (F.col(f"window.{end}").alias(f"window_{end}") for end in ("start", "end"))
-        return windows.select(*bounds, "events", "labelled", "frauds", _fraud_rate(), "fraud_amount")
-
-    return Monitor(_with_day(timed, "event_time", "amount", LABEL), output, EVENT_KEY, DAY, per_hour, per_window)
-
-
-def type_totals_monitor(spark: SparkSession, source: str, output: str) -> Monitor:
-    """Keep running totals of all events per payment type."""
-    events = _with_day(read_feed(spark, source), "event_time", TYPE, "amount", LABEL)
-
-    def per_day(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(TYPE, DAY).agg(
-            *_label_counts(), _total(F.col("amount")).alias("amount"), F.max("event_time").alias("event_time")
-        )
-
-    def per_type(days: DataFrame) -> DataFrame:
-        types = days.groupBy(TYPE).agg(
-            *_summed_label_counts(),
-            F.sum("amount").alias("total_amount"),
-            F.max("event_time").alias("last_event_time"),
-        )
-        return types.select(TYPE, "events", "labelled", "frauds", _fraud_rate(), "total_amount", "last_event_time")
-
-    return Monitor(events, output, EVENT_KEY, DAY, per_day, per_type)
-
-
-def alert_quality_monitor(spark: SparkSession, source: str, scorecards: str, output: str) -> Monitor:
-    """Keep, per UTC day, the newest scorecard's alerts and how they compare with the labels."""
-    timed = read_feed(spark, source).where(F.col("event_time").isNotNull())
-    events = _with_day(Scorecard.newest(spark.read.parquet(scorecards)).score(timed), LABEL, PREDICTION)
-
-    def per_day(rows: DataFrame) -> DataFrame:
-        days = rows.groupBy(DAY).agg(
-            F.count("*").alias("events"), F.count_if(F.col(PREDICTION) == 1).alias("alerts"), *outcome_counts()
-        )
-        return days.withColumns(class_measures()).drop("f1")
-
-    return Monitor(events, output, EVENT_KEY, DAY, per_day)
-
-
-def live_fraud_rate(
-    feed: DataFrame, length: str = "1 hour", slide: str | None = None, lateness: str = ALLOWED_LATENESS
-) -> DataFrame:
-    """Give a stream of fraud rates per window and type, for any sink that wants updates within seconds.
-
-    This keeps only recent state, behind a watermark. Unlike the monitors, it may therefore ignore an event
-    that is more than ``lateness`` older than the newest one seen.
-    """
-    distinct = feed.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness)
-    windows = distinct.dropDuplicates([*EVENT_KEY, "event_time"]).groupBy(F.window("event_time", length, slide), TYPE)
-    return windows.agg(*_label_counts()).select("*", _fraud_rate())

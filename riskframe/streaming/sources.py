@@ -1,11 +1,16 @@
 """File streams under declared schemas. A folder is watched for new files; a single file is read once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskframe.locations import is_file, is_parquet
 from riskframe.schema import FEED_SCHEMA, LINE_SCHEMA
 
+EVENT_KEY = ("event_id",)
+DAY = "event_day"
+SECONDS_PER_DAY = 86_400
+
 # A backlog is worked off in batches of at most this size, so that a failure repeats only the last one.
 MAX_BATCH_BYTES = 2**40
 
@@ -25,6 +30,13 @@ def read_feed(spark: SparkSession, location: str) -> DataFrame:
     return _reader(spark).schema(FEED_SCHEMA).parquet(_watchable(spark, location))
 
 
+def keyed_by_day(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select the key, the columns and the UTC day of the event or, if it has no time, of its arrival."""
+    seconds = F.unix_seconds(F.coalesce("event_time", "arrived_at"))
+    day = F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    return events.select(*EVENT_KEY, *columns, day.alias(DAY))
+
+
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     """Stream each ``line`` of the log's CSV exports, from the files or from a Parquet table of their lines."""
     if is_parquet(spark, location):

@@ -2,56 +2,62 @@
 
 No watermark can promise that a repeat is recognised however late it comes, and ``dropDuplicates`` without
 one holds every key ever seen in executor state. Here the output table is the memory instead. It is
-partitioned by a value on which copies agree, so a batch looks only at the partitions that its own rows fall
-into, and the rest of history is neither listed nor read.
+partitioned by a value on which copies agree, so a batch looks only at the keys of the partitions that its own
+rows fall into, and the rest of history is neither listed nor read.
 
-Every step gives the same table when it is repeated. A batch that Spark replays after a failure therefore
-does no harm, whichever step the failure interrupted.
+A batch that Spark replays after a failure does no harm, whichever step the failure interrupted.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskframe.locations import exists
-from riskframe.runtime import small_frame
+from riskframe.runtime import cached, small_frame
 from riskframe.sources.writers import write_table
 
 # A batch that touches more partitions than this looks at the whole table instead of naming them.
 MAX_NAMED_PARTITIONS = 1_000
 
-Step = Callable[[DataFrame], DataFrame]
+_WHOLE_TABLE = ("",)
 
 
-def _read(spark: SparkSession, location: str, schema: StructType, partitions: Sequence[str] = ("",)) -> DataFrame:
-    """Read some partition folders of a table, by default all; no rows where nothing is written yet."""
+def progress_location(output: str) -> str:
+    """Give the place where the job that writes to ``output`` records how far it has read."""
+    return f"{output}/progress"
+
+
+def _read(
+    spark: SparkSession, location: str, schema: StructType, partitions: Sequence[str] = _WHOLE_TABLE
+) -> DataFrame:
+    """Read some partition folders of a table; no rows where nothing is written yet."""
     folders = [folder for name in partitions if exists(spark, folder := f"{location}/{name}")]
     if not folders:
         return small_frame(spark, [], schema)
     return spark.read.schema(schema).option("basePath", location).parquet(*folders).select(*schema.names)
 
 
-class Ledger:
-    """A streaming job that appends each distinct row once to ``<output>/<name>``.
+class StreamingJob(ABC):
+    """A stream of ``rows`` that ends in the table ``<output>/<name>``, and resumes where it was stopped."""
 
-    Rows with the same ``key`` are copies and must agree on ``partition``; neither may be null.
-    """
-
-    def __init__(self, rows: DataFrame, output: str, name: str, key: Sequence[str], partition: str):
+    def __init__(self, rows: DataFrame, output: str, name: str):
         self._rows = rows
         self._output = output
         self._location = f"{output}/{name}"
-        self._key = list(key)
-        self._partition = partition
+
+    @abstractmethod
+    def _writer(self) -> DataStreamWriter:
+        """Say how the rows get into the table."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start or resume the job: at an interval such as '5 minutes', or until all present input is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._rows.writeStream.option("checkpointLocation", progress_location(self._output))
-        return writer.foreachBatch(lambda batch, _: self.add(batch)).trigger(**trigger).start()
+        return self._writer().option("checkpointLocation", progress_location(self._output)).trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
@@ -60,34 +66,79 @@ class Ledger:
 
     def table(self) -> DataFrame:
         """Read the table that the job keeps up to date."""
-        return _read(self._rows.sparkSession, self._location, self._rows.schema).drop(self._partition)
+        return _read(self._rows.sparkSession, self._location, self._rows.schema)
+
+
+class Archive(StreamingJob):
+    """Appends rows that are final, such as closed windows, through Spark's exactly-once file sink."""
+
+    def _writer(self) -> DataStreamWriter:
+        return self._rows.writeStream.format("parquet").option("path", self._location)
+
+
+class Ledger(StreamingJob):
+    """Appends each distinct row once.
+
+    Rows with the same ``key`` are copies and must agree on ``partition``; neither may be null.
+    """
 
-    def add(self, batch: DataFrame) -> Sequence[str]:
-        """Append the batch's rows that the table lacks, and return the partitions that the batch touches."""
-        batch.persist()
-        try:
-            touched = self._partitions_of(batch)
+    def __init__(self, rows: DataFrame, output: str, name: str, key: Sequence[str], partition: str):
+        super().__init__(rows, output, name)
+        self._key = list(key)
+        self._partition = partition
+
+    def _writer(self) -> DataStreamWriter:
+        return self._rows.writeStream.foreachBatch(lambda batch, _: self._add(batch))
+
+    def table(self) -> DataFrame:
+        return super().table().drop(self._partition)
+
+    def _add(self, batch: DataFrame) -> None:
+        # Copies collapse before any join, so a row that is delivered very often does not load one task.
+        with cached(batch.dropDuplicates(self._key)) as distinct:
+            touched = self._partitions_of(distinct)
             stored = _read(batch.sparkSession, self._location, batch.schema, touched)
-            # Narrowing the stored keys to the batch's own first lets Spark broadcast a small batch and
-            # leave the stored rows unshuffled.
-            repeated = stored.join(batch, self._key, "left_semi")
-            new = batch.dropDuplicates(self._key).join(repeated, self._key, "left_anti")
-            new.write.mode("append").partitionBy(self._partition).parquet(self._location)
-        finally:
-            batch.unpersist()
-        return touched
-
-    def _partitions_of(self, batch: DataFrame) -> list[str]:
+            # Narrowing the stored keys to the batch's own first lets Spark broadcast a batch that it
+            # measures to be small, and leave the stored keys unshuffled.
+            repeated = stored.join(distinct, self._key, "left_semi")
+            self._accept(distinct.join(repeated, self._key, "left_anti"), stored, touched)
+
+    def _partitions_of(self, batch: DataFrame) -> Sequence[str]:
         values = batch.select(F.col(self._partition).cast("string")).distinct().take(MAX_NAMED_PARTITIONS + 1)
-        return [f"{self._partition}={value}" for (value,) in values] if len(values) <= MAX_NAMED_PARTITIONS else [""]
+        if len(values) > MAX_NAMED_PARTITIONS:
+            return _WHOLE_TABLE
+        return [f"{self._partition}={value}" for (value,) in values]
+
+    def _accept(self, new: DataFrame, stored: DataFrame, touched: Sequence[str]) -> None:
+        """Take in the ``new`` rows, given what is ``stored`` in the ``touched`` partitions."""
+        # Rebalancing splits a busy partition among tasks and spares a quiet one a file from every task.
+        sized = new.hint("rebalance", self._partition)
+        sized.write.mode("append").partitionBy(self._partition).parquet(self._location)
+
+
+@dataclass(frozen=True)
+class Totals:
+    """Which columns of a monitor's events tell its groups apart, are added up, and are kept at their highest."""
+
+    groups: Sequence[str]
+    sums: Sequence[str]
+    maxima: Sequence[str] = ()
+
+    def of(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        """Total events, earlier totals or a mix of both."""
+        return rows.groupBy(*self.groups, *also_by).agg(
+            *(F.sum(name).alias(name) for name in self.sums), *(F.max(name).alias(name) for name in self.maxima)
+        )
 
 
 class Monitor(Ledger):
-    """A streaming job that keeps totals of distinct events current in ``<output>/monitor``.
+    """Keeps totals of distinct events current in ``<output>/monitor``.
 
-    The events go into a ledger. After each batch, ``summarise`` is applied to the partitions that the batch
-    touched, and its rows, which keep the partition column, take the place of those partitions' earlier
-    ones. For totals that span partitions, ``roll_up`` then makes the table from all the summaries.
+    The events go into a ledger, and each batch's new ones are added to the ``totals`` of their partitions.
+    ``present`` then makes the monitoring table from the totals of all partitions, which are few rows.
+
+    Only the first batch after a start can be the replay of an interrupted one. It therefore does not trust
+    the stored totals of its partitions, and counts them again from the ledger.
     """
 
     def __init__(
@@ -96,31 +147,31 @@ class Monitor(Ledger):
         output: str,
         key: Sequence[str],
         partition: str,
-        summarise: Step,
-        roll_up: Step | None = None,
+        totals: Totals,
+        present: Callable[[DataFrame], DataFrame],
     ):
         super().__init__(events, output, "events", key, partition)
-        self._summarise = summarise
-        self._roll_up = roll_up
-        self._monitor = f"{output}/monitor"
-        self._summaries = f"{output}/summaries" if roll_up else self._monitor
+        self._totals = totals
+        self._present = present
+        self._totals_are_current = False
 
     def table(self) -> DataFrame:
         spark = self._rows.sparkSession
-        summaries = self._summarise(small_frame(spark, [], self._rows.schema))
-        return _read(spark, self._monitor, (self._roll_up(summaries) if self._roll_up else summaries).schema)
-
-    def add(self, batch: DataFrame) -> Sequence[str]:
-        touched = super().add(batch)
-        spark = batch.sparkSession
-        summaries = self._summarise(_read(spark, self._location, batch.schema, touched))
-        writer = summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._partition).parquet(self._summaries)
-        if self._roll_up:
-            write_table(self._roll_up(_read(spark, self._summaries, summaries.schema)), self._monitor)
-        return touched
+        no_totals = self._totals.of(small_frame(spark, [], self._rows.schema), self._partition)
+        return _read(spark, f"{self._output}/monitor", self._present(no_totals).schema)
 
-
-def progress_location(output: str) -> str:
-    """Give the place where the job that writes to ``output`` records how far it has read."""
-    return f"{output}/progress"
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self._totals_are_current = False
+        return super().start(every)
+
+    def _accept(self, new: DataFrame, stored: DataFrame, touched: Sequence[str]) -> None:
+        spark, location = new.sparkSession, f"{self._output}/totals"
+        schema = self._totals.of(new, self._partition).schema
+        earlier = _read(spark, location, schema, touched) if self._totals_are_current else stored
+        with cached(new):
+            revised = self._totals.of(earlier.unionByName(new, allowMissingColumns=True), self._partition)
+            writer = revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(self._partition).parquet(location)
+            super()._accept(new, stored, touched)
+        write_table(self._present(_read(spark, location, schema)), f"{self._output}/monitor")
+        self._totals_are_current = True
