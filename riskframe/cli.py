@@ -1,9 +1,11 @@
 """The ``riskframe`` command, with one subcommand per job."""
 
 import inspect
+import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -132,21 +134,27 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _run(spark: SparkSession, job: Callable, every: str | None = None, **arguments: Any) -> DataFrame:
+    if arguments.get("source"):
+        size_shuffles(spark, size_in_bytes(spark, arguments["source"]))
+    result = job(spark, **arguments)
+    if isinstance(result, StreamingJob):
+        result.start(every).awaitTermination()
+        return result.table()
+    return result
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, print the first rows of its result and return the exit status."""
     arguments = vars(build_parser().parse_args(argv))
-    job, shown, every = arguments.pop("job"), arguments.pop("show"), arguments.pop("every", None)
-    spark = get_session(arguments.pop("master"), dict(arguments.pop("conf")))
-    if arguments.get("source"):
-        size_shuffles(spark, size_in_bytes(spark, arguments["source"]))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("riskframe").setLevel(logging.INFO)
+    spark, shown = get_session(arguments.pop("master"), dict(arguments.pop("conf"))), arguments.pop("show")
     try:
-        result = job(spark, **arguments)
+        result = _run(spark, **arguments)
     except InputError as error:
         print(f"riskframe: {error}", file=sys.stderr)
         return EXIT_UNFIT_INPUT
-    if isinstance(result, StreamingJob):
-        result.start(every).awaitTermination()
-        result = result.table()
     if shown:
         result.show(shown, truncate=40)
     return 0

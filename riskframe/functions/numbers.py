@@ -55,6 +55,11 @@ def signed_log(number: Column) -> Column:
     return F.signum(number) * F.log1p(F.abs(number))
 
 
+def sigmoid(log_odds: Column) -> Column:
+    """Turn log-odds into a probability."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def is_constant(number: Column | str) -> Column:
     """Aggregate: whether all values are equal. A computed deviation can miss that by a rounding error."""
     return F.min(number) == F.max(number)

@@ -1,5 +1,8 @@
 """Producing the data behind the exploration charts."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from riskframe.operators.sampling import sample_for_exploration
 from riskframe.runtime import materialize, run_concurrently
 from riskframe.schema import LABEL
 from riskframe.sources.readers import read_payment_log
-from riskframe.sources.writers import write_tables
+from riskframe.sources.writers import write_table
 
 
 def explore_log(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -24,33 +27,35 @@ def explore_log(spark: SparkSession, source: str, output: str) -> DataFrame:
     log = read_payment_log(spark, source)
     clean = materialize(clean_payments(log))
     sample = sample_for_exploration(feature_table(clean))
-    fitted_charts = {
-        "sample_amount_boxes": lambda: box_statistics(sample, "amount"),
-        "sample_correlations": lambda: correlations(sample),
-        "sample_balance_density": lambda: kernel_density(sample, "balanceOrig_diff"),
-    }
-    tables = run_concurrently(spark, fitted_charts)
-    tables |= {
-        "raw_class_counts": class_shares(log),
-        "raw_type_totals": type_totals(log),
-        "sample_class_counts": class_shares(sample),
-        "sample_type_counts": type_by_class(sample),
-        "summary": _summary(log, clean, sample, tables["sample_amount_boxes"]),
+
+    def write_chart(name: str, chart: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        return write_table(chart(rows), f"{output}/{name}")
+
+    charts = {
+        "raw_class_counts": (class_shares, log),
+        "raw_type_totals": (type_totals, log),
+        "sample_class_counts": (class_shares, sample),
+        "sample_type_counts": (type_by_class, sample),
+        "sample_amount_boxes": (partial(box_statistics, column="amount"), sample),
+        "sample_correlations": (correlations, sample),
+        "sample_balance_density": (partial(kernel_density, column="balanceOrig_diff"), sample),
     }
-    return write_tables(tables, output)["summary"]
+    written = run_concurrently(spark, {name: partial(write_chart, name, *chart) for name, chart in charts.items()})
+    summary = _summary(written["raw_class_counts"], clean, sample, written["sample_amount_boxes"])
+    return write_table(summary, f"{output}/summary")
 
 
-def _summary(log: DataFrame, clean: DataFrame, sample: DataFrame, boxes: DataFrame) -> DataFrame:
+def _summary(raw_counts: DataFrame, clean: DataFrame, sample: DataFrame, boxes: DataFrame) -> DataFrame:
     quartiles = (F.col(name).alias(f"amount_{name}") for name in QUARTILES)
     differences = sample.groupBy(LABEL).agg(
         F.avg("balanceOrig_diff").alias("diff_mean"), F.stddev_samp("balanceOrig_diff").alias("diff_sd")
     )
-    return (
-        log.groupBy(LABEL)
-        .agg(F.count("*").alias("raw_rows"))
+    classes = (
+        boxes.withColumnRenamed("n_rows", "sample_rows")
+        .join(raw_counts.withColumnRenamed("n_rows", "raw_rows"), LABEL)
         .join(clean.groupBy(LABEL).agg(F.count("*").alias("clean_rows")), LABEL)
-        .join(sample.groupBy(LABEL).agg(F.count("*").alias("sample_rows")), LABEL)
         .join(top_type_by_class(sample), LABEL)
-        .join(boxes.select(LABEL, *quartiles), LABEL)
         .join(differences, LABEL)
     )
+    sizes = ("raw_rows", "clean_rows", "sample_rows")
+    return classes.select(LABEL, *sizes, "top_type", *quartiles, "diff_mean", "diff_sd")

@@ -11,7 +11,7 @@ from riskframe.ml.requests import PaymentRequest, answer
 from riskframe.ml.training import Holdout
 from riskframe.operators.scorecards import Scorecard
 from riskframe.runtime import materialize
-from riskframe.schema import INPUT_COLUMNS, MODEL, PREDICTION, PROBABILITY, require_columns
+from riskframe.schema import INPUT_COLUMNS, MODEL, PREDICTION, PROBABILITY, all_columns, require_columns
 from riskframe.sources.readers import read_upload
 from riskframe.sources.writers import write_csv
 
@@ -51,7 +51,7 @@ def train_and_score(
     comparison = Holdout.of_upload(read_upload(spark, training)).compare(candidates)
     chosen = comparison.best()
     scored = _export(materialize(comparison.models[chosen].score(rows)), output)
-    inputs = (scored[position] for position in range(len(scored.columns) - 2))
+    inputs = all_columns(scored.drop(PREDICTION, PROBABILITY))
     return scored.select(*inputs, F.lit(chosen).alias(MODEL), PREDICTION, PROBABILITY)
 
 

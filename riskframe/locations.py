@@ -30,9 +30,10 @@ def is_file(spark: SparkSession, location: str) -> bool:
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """Add up the files at a location, which may be a pattern."""
+    """Add up the files at a location, which may be a pattern, or raise an error if nothing matches."""
     file_system, path = resolve(spark, location)
-    matches = file_system.globStatus(path) or ()
+    if not (matches := file_system.globStatus(path)):
+        raise InputError(f"There is nothing at {location}.")
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 

@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.ml.model import FraudModel
 from riskframe.ml.recipes import PLAIN_TREE, WEIGHTED_TREE
-from riskframe.ml.training import Comparison, Holdout, TrainingSet
+from riskframe.ml.training import Comparison, Holdout, TrainingSet, fit_each
 from riskframe.operators.balancing import COPY_NO, ClassCounts, oversample
 from riskframe.operators.cleaning import is_feature_table, labelled_payments
 from riskframe.operators.preprocessing import Preprocessor
@@ -21,7 +20,7 @@ from riskframe.operators.sampling import (
     train_and_test,
     undersample,
 )
-from riskframe.runtime import materialize, run_concurrently, small_frame
+from riskframe.runtime import small_frame
 from riskframe.schema import MODEL, ROW_ID
 
 _TREE = "decision_tree"
@@ -84,19 +83,16 @@ def measure_oversampling_leak(log: DataFrame) -> DataFrame:
 
 def compare_remedies(log: DataFrame) -> DataFrame:
     """Apply each ``remedy`` to the same training rows, and measure its tree on the same test rows."""
-    spark = log.sparkSession
-    train, test = train_and_test(materialize(split_by_share(labelled_payments(log))))
-    plain = TrainingSet(train, Preprocessor.fit_plain(train))
+    holdout = Holdout.of_log(log)
+    plain = holdout.training
     trials = {
-        "none": (plain, PLAIN_TREE),
-        "weighted": (plain, WEIGHTED_TREE),
-        "undersampled": (TrainingSet(undersample(train), plain.preprocessor), PLAIN_TREE),
-        "oversampled": (TrainingSet(oversample(train), plain.preprocessor), PLAIN_TREE),
+        plain: {"none": PLAIN_TREE, "weighted": WEIGHTED_TREE},
+        TrainingSet(undersample(plain.rows), plain.preprocessor): {"undersampled": PLAIN_TREE},
+        TrainingSet(oversample(plain.rows), plain.preprocessor): {"oversampled": PLAIN_TREE},
     }
-    models = run_concurrently(spark, {remedy: partial(rows.fit, recipe) for remedy, (rows, recipe) in trials.items()})
     sizes = small_frame(
-        spark,
-        [(remedy, plain.counts.frauds, rows.counts.non_frauds) for remedy, (rows, _) in trials.items()],
+        log.sparkSession,
+        [(remedy, plain.counts.frauds, rows.counts.non_frauds) for rows in trials for remedy in trials[rows]],
         f"{MODEL} string, train_frauds bigint, train_non_frauds bigint",
     )
-    return Comparison.of(models, test).quality.join(sizes, MODEL).withColumnRenamed(MODEL, "remedy")
+    return Comparison.of(fit_each(trials), holdout.test).quality.join(sizes, MODEL).withColumnRenamed(MODEL, "remedy")

@@ -2,10 +2,10 @@
 
 from collections.abc import Hashable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import sql_double
+from riskframe.functions.labels import by_class
 from riskframe.ml.model import SLOTS, FraudModel
 from riskframe.ml.recipes import WEIGHTED_LOGISTIC, Recipe
 from riskframe.ml.training import TrainingSet
@@ -14,12 +14,6 @@ from riskframe.runtime import small_frame
 from riskframe.schema import LABEL
 
 
-def _log_odds_against_label(model: FraudModel) -> Column:
-    logistic = model.classifier
-    terms = (f"{SLOTS}[{slot}] * {sql_double(weight)}" for slot, weight in enumerate(logistic.coefficients.toArray()))
-    return F.expr(f"if({LABEL} = 1, -1, 1) * ({sql_double(logistic.intercept)} + {' + '.join(terms)})")
-
-
 def balanced_log_losses(
     models: Mapping[Hashable, FraudModel], preprocessor: Preprocessor, rows: DataFrame
 ) -> dict[Hashable, float | None]:
@@ -27,7 +21,8 @@ def balanced_log_losses(
 
     The loss is worked out from the log-odds, which stay informative where a probability is stored as 0 or 1.
     """
-    against = {f"against_{n}": _log_odds_against_label(model) for n, model in enumerate(models.values())}
+    wrong_way = by_class({0: 1, 1: -1})
+    against = {f"against_{n}": wrong_way * model.log_odds() for n, model in enumerate(models.values())}
     losses = (F.expr(f"avg(greatest({name}, 0D) + log1p(exp(-abs({name})))) AS {name}") for name in against)
     classes = preprocessor.transform(rows, SLOTS).withColumns(against).groupBy(LABEL).agg(*losses)
     return dict(zip(models, classes.agg(*map(F.avg, against)).first()))

@@ -1,20 +1,24 @@
 """A trained fraud model: everything between a raw row and a decision about it."""
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
 from riskframe.functions.labels import decide
+from riskframe.functions.numbers import sigmoid, sql_double
 from riskframe.locations import exists, require_replaceable
 from riskframe.operators.preprocessing import Preprocessor
 from riskframe.schema import DEFAULT_THRESHOLD, PREDICTION, PROBABILITY
 from riskframe.sources.readers import read_settings
 from riskframe.sources.writers import write_settings
 
+logger = logging.getLogger(__name__)
+
 # Working columns, named so that they do not collide with the columns of the rows being scored.
 SLOTS = "_slots"
 VECTOR = "_vector"
@@ -50,13 +54,28 @@ class FraudModel:
 
         Both are null for a row with a gap that the preprocessor has no fill for.
         """
-        classified = self.classifier.transform(vectorize(rows.drop(PREDICTION, PROBABILITY), self.preprocessor))
+        scored = self._with_score(rows.drop(PREDICTION, PROBABILITY))
+        results = {PREDICTION: decide(F.col(_SCORE), self.threshold), PROBABILITY: F.col(_SCORE)}
+        return scored.withColumns(results).drop(_SCORE, SLOTS, *CLASSIFIER_COLUMNS.values())
+
+    def _with_score(self, rows: DataFrame) -> DataFrame:
+        if isinstance(self.classifier, classification.LogisticRegressionModel):
+            # Spark compiles this formula, whereas MLlib would make several vectors for every row.
+            return self.preprocessor.transform(rows, SLOTS).withColumn(_SCORE, sigmoid(self.log_odds()))
+        classified = self.classifier.transform(vectorize(rows, self.preprocessor))
         probability = vector_to_array(F.col(CLASSIFIER_COLUMNS["probabilityCol"]))[1]
-        return (
-            classified.withColumn(_SCORE, F.when(F.isnotnull(SLOTS), probability))
-            .withColumns({PREDICTION: decide(F.col(_SCORE), self.threshold), PROBABILITY: F.col(_SCORE)})
-            .drop(_SCORE, SLOTS, *CLASSIFIER_COLUMNS.values())
-        )
+        return classified.withColumn(_SCORE, F.when(F.isnotnull(SLOTS), probability))
+
+    def log_odds(self) -> Column:
+        """Give a logistic model's log-odds of fraud for the input in ``SLOTS``.
+
+        At most one type indicator is set, so its weight is looked up rather than all of them summed.
+        """
+        weights, size = self.classifier.coefficients.toArray().tolist(), len(self.preprocessor.numeric_features)
+        terms = (f"{SLOTS}[{slot}] * {sql_double(weight)}" for slot, weight in enumerate(weights[:size]))
+        marked = F.array_position(F.slice(SLOTS, size + 1, len(weights) - size), 1.0).cast("int") - 1
+        type_weight = F.coalesce(F.get(F.lit(weights[size:]), marked), F.lit(0.0))
+        return F.expr(" + ".join(terms)) + type_weight + self.classifier.intercept
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Save the model in place of an earlier one: ``classifier`` in MLlib's format, ``settings`` as JSON."""
@@ -67,6 +86,7 @@ class FraudModel:
             "threshold": self.threshold,
         }
         write_settings(spark, settings, f"{location}/settings")
+        logger.info("Saved %s as %s", self.classifier.uid, location)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "FraudModel":

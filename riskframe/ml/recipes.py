@@ -60,13 +60,14 @@ class Recipe:
         return estimator
 
 
+# The settings of the models that are trained on the whole log.
 PLAIN_TREE = Recipe(DecisionTreeClassifier, {"maxDepth": 10})
 WEIGHTED_TREE = replace(PLAIN_TREE, weight=ratio_weight)
 WEIGHTED_LOGISTIC = Recipe(LogisticRegression, {"maxIter": 1000}, ratio_weight, LOWERED_THRESHOLD)
 FOREST = Recipe(RandomForestClassifier, {"numTrees": 50, "maxDepth": 5})
 
-# MLlib grows trees level by level, so depth 5 stands for a limit of about 31 leaves, and it draws the
-# features for each split rather than for each tree.
+# The settings of the models for the undersampled log. MLlib grows trees level by level, so depth 5 stands for
+# a limit of about 31 leaves, and it draws the features for each split rather than for each tree.
 LEAF_LIMITED_BOOSTING = Recipe(
     GBTClassifier, {"maxIter": 300, "stepSize": 0.05, "maxDepth": 5, "maxBins": 255}, balanced_weight
 )
@@ -83,6 +84,7 @@ SUBSAMPLED_BOOSTING = Recipe(
     ratio_weight,
 )
 
+# The settings of the models for uploads, whose input is filled, standardised and includes the type.
 PENALIZED_LOGISTIC = Recipe(LogisticRegression, {"maxIter": 1000, "tol": 1e-9}, balanced_weight, inverse_penalty=1.0)
 SHALLOW_BOOSTING = Recipe(GBTClassifier, {"maxIter": 100, "stepSize": 0.1, "maxDepth": 3, "maxBins": 255})
 

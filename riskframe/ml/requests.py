@@ -13,9 +13,9 @@ from riskframe.errors import InputError
 from riskframe.functions.text import percent_text
 from riskframe.ml.model import FraudModel
 from riskframe.ml.recipes import UPLOAD_MODELS, Recipe
-from riskframe.ml.training import Holdout
+from riskframe.ml.training import Holdout, score_with_each
 from riskframe.operators.cleaning import coerce_money
-from riskframe.runtime import materialize, small_frame
+from riskframe.runtime import small_frame
 from riskframe.schema import (
     INPUT_COLUMNS,
     MODEL,
@@ -50,28 +50,20 @@ class PaymentRequest:
         return small_frame(spark, [astuple(self)], StructType([PAYMENT_SCHEMA[name] for name in INPUT_COLUMNS]))
 
 
-def _score_by_model(models: Mapping[str, FraudModel], rows: DataFrame) -> DataFrame:
-    return reduce(
-        DataFrame.union, (model.score(rows).withColumn(MODEL, F.lit(name)) for name, model in models.items())
-    )
-
-
 def answer(spark: SparkSession, models: Mapping[str, FraudModel], request: PaymentRequest) -> DataFrame:
     """Give each model's prediction and probability for the request, the latter also as display text."""
-    return _score_by_model(models, request.as_frame(spark)).select(
-        MODEL, PREDICTION, PROBABILITY, percent_text(F.col(PROBABILITY)).alias("probability_text")
-    )
+    asked = request.as_frame(spark)
+    answers = (model.score(asked).withColumn(MODEL, F.lit(name)) for name, model in models.items())
+    text = percent_text(F.col(PROBABILITY)).alias("probability_text")
+    return reduce(DataFrame.union, answers).select(MODEL, PREDICTION, PROBABILITY, text)
 
 
 def answer_within(batch: DataFrame, models: Mapping[str, FraudModel], request: PaymentRequest) -> DataFrame:
     """Give each model's ``batch_probability``: the request's score as one more row of the batch."""
     others = coerce_money(require_columns(batch, INPUT_COLUMNS).select(*INPUT_COLUMNS))
     asked = request.as_frame(batch.sparkSession).withColumn("asked", F.lit(True))
-    scored = _score_by_model(models, others.unionByName(asked, allowMissingColumns=True))
-
-    # Filtering first would let Spark leave the batch out, and there would be nothing to compare.
-    together = materialize(scored.select(MODEL, "asked", F.col(PROBABILITY).alias("batch_probability")))
-    return together.where("asked").drop("asked")
+    together = score_with_each(models, others.unionByName(asked, allowMissingColumns=True), keep="asked")
+    return together.where("asked").select(MODEL, F.col(PROBABILITY).alias("batch_probability"))
 
 
 def train_and_answer(

@@ -1,10 +1,10 @@
 """Fitting recipes on training rows, and comparing the models on held-out rows."""
 
+import logging
 import math
 from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial, reduce
-from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from riskframe.operators.selection import best_model
 from riskframe.runtime import checkpoint, materialize, run_concurrently, small_frame
 from riskframe.schema import LABEL, MODEL, PREDICTION, PROBABILITY, ROW_ID
 
+logger = logging.getLogger(__name__)
+
 # Every task of a fit sends back its statistics many times over, so partitions should be large. A small
 # training set is still cut into a few, as long as each has enough rows to visit in a pass.
 PARTITION_ROWS = 1_000_000
@@ -35,10 +37,10 @@ def partitions_for(n_rows: int, visits_per_row: int = 1) -> int:
 
 
 class TrainingSet:
-    """Training rows, whose MLlib vectors are computed once for any number of models.
+    """Training rows with their class sizes and the preprocessor that was fitted for them.
 
     MLlib seeds its sampling per partition. The rows are therefore laid out by their ids, which makes a
-    model independent of how the input was stored and of the size of the cluster.
+    model independent of how the input was stored, of the size of the cluster and of lost executors.
     """
 
     def __init__(self, rows: DataFrame, preprocessor: Preprocessor):
@@ -46,38 +48,53 @@ class TrainingSet:
         self.rows = rows
         self.preprocessor = preprocessor
         self.counts = ClassCounts.of(rows).require_both()
-        self._layouts: dict[int, DataFrame] = {}
-        self._laying_out = Lock()
-
-    def _vectors(self, partitions: int) -> DataFrame:
-        with self._laying_out:
-            if partitions not in self._layouts:
-                key = [name for name in (ROW_ID, COPY_NO) if name in self.rows.columns]
-                laid_out = self.rows.repartition(partitions, *key).sortWithinPartitions(*key)
-                label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-                self._layouts[partitions] = checkpoint(vectorize(laid_out, self.preprocessor).select(VECTOR, label))
-            return self._layouts[partitions]
 
     def fit(self, recipe: Recipe) -> FraudModel:
         """Train one model."""
-        vectors = self._vectors(partitions_for(self.counts.total, recipe.visits_per_row))
-        if recipe.weight:
-            vectors = vectors.withColumn(WEIGHT, recipe.weight(self.counts))
-        return FraudModel(self.preprocessor, recipe.estimator(self.counts).fit(vectors), recipe.threshold)
+        return self._fit(recipe, self._vectors(self._partitions(recipe)))
 
     def fit_all(self, recipes: Mapping[Hashable, Recipe]) -> dict[Hashable, FraudModel]:
-        """Train several models at once."""
-        fits = {name: partial(self.fit, recipe) for name, recipe in recipes.items()}
+        """Train several models at once. Those that want the same layout share its vectors."""
+        sizes = {name: self._partitions(recipe) for name, recipe in recipes.items()}
+        layouts = {size: self._vectors(size) for size in set(sizes.values())}
+        fits = {name: partial(self._fit, recipe, layouts[sizes[name]]) for name, recipe in recipes.items()}
         return run_concurrently(self.rows.sparkSession, fits)
 
+    def _partitions(self, recipe: Recipe) -> int:
+        return partitions_for(self.counts.total, recipe.visits_per_row)
+
+    def _vectors(self, partitions: int) -> DataFrame:
+        """Store the vectors with their lineage cut, which each of a fit's many jobs would otherwise carry."""
+        key = [name for name in (ROW_ID, COPY_NO) if name in self.rows.columns]
+        laid_out = self.rows.repartition(partitions, *key).sortWithinPartitions(*key)
+        # Declaring the two classes spares MLlib a pass to count them.
+        label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+        return checkpoint(vectorize(laid_out, self.preprocessor).select(VECTOR, label))
+
+    def _fit(self, recipe: Recipe, vectors: DataFrame) -> FraudModel:
+        logger.info("Fitting %s %s on %s", recipe.classifier.__name__, dict(recipe.settings), self.counts)
+        weighted = vectors.withColumn(WEIGHT, recipe.weight(self.counts)) if recipe.weight else vectors
+        return FraudModel(self.preprocessor, recipe.estimator(self.counts).fit(weighted), recipe.threshold)
+
+
+def fit_each(trials: Mapping[TrainingSet, Mapping[str, Recipe]]) -> dict[str, FraudModel]:
+    """Train the named recipes of several training sets, all at once."""
+    spark = next(iter(trials)).rows.sparkSession
+    fitted = run_concurrently(spark, {rows: partial(rows.fit_all, recipes) for rows, recipes in trials.items()})
+    return {name: model for models in fitted.values() for name, model in models.items()}
+
+
+def score_with_each(models: Mapping[Hashable, FraudModel], rows: DataFrame, keep: str = LABEL) -> DataFrame:
+    """Score the rows with every model, giving the scored rows that the evaluation operators take.
+
+    Each model scores in a job of its own, so that no task is sent more than one ensemble.
+    """
+
+    def score(name: Hashable) -> DataFrame:
+        return materialize(models[name].score(rows).select(F.lit(name).alias(MODEL), keep, PREDICTION, PROBABILITY))
 
-def score_with_each(models: Mapping[Hashable, FraudModel], rows: DataFrame) -> DataFrame:
-    """Score labelled rows with every model, giving the scored rows that the evaluation operators take."""
-    parts = (
-        model.score(rows).select(F.lit(name).alias(MODEL), LABEL, PREDICTION, PROBABILITY)
-        for name, model in models.items()
-    )
-    return materialize(reduce(DataFrame.union, parts))
+    parts = run_concurrently(rows.sparkSession, {name: partial(score, name) for name in models})
+    return reduce(DataFrame.union, parts.values())
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.errors import InputError
 from riskframe.functions.labels import is_fraud
 from riskframe.functions.measures import class_measures
 from riskframe.operators.lookup import lookup_join
@@ -19,6 +20,7 @@ from riskframe.operators.score_levels import (
     fraud_score_cutoffs,
     place_among_cutoffs,
 )
+from riskframe.runtime import checkpoint
 from riskframe.schema import MODEL, PROBABILITY
 
 RECALL_TARGETS = (80, 90, 95, 99)
@@ -94,18 +96,25 @@ def precision_recall_curve(scored: DataFrame) -> DataFrame:
 
 
 def cutoffs_for_recall(scored: DataFrame, percents: Sequence[int] = RECALL_TARGETS) -> DataFrame:
-    """Find each model's highest ``cutoff`` at or above which it catches each wanted percentage of frauds."""
+    """Find each model's highest ``cutoff`` at or above which it catches each wanted percentage of frauds.
+
+    Only the frauds are put in order. The many other rows are counted against the cut-offs where they lie.
+    """
+    if not all(0 < percent <= 100 for percent in percents):
+        raise InputError("A recall target must be above 0 and at most 100 percent.")
+    targets = F.lit(sorted(percents, reverse=True))
     tp, wanted = F.col("tp"), F.col("target_pct") * F.col("frauds")
-    gains = running_counts(scored).where(F.col("tp_gained") > 0)
-    targets = gains.withColumn("target_pct", F.explode(F.lit(list(percents))))
-    return targets.where((100 * tp >= wanted) & (100 * (tp - F.col("tp_gained")) < wanted)).select(
+    candidates = running_counts(scored.where(is_fraud())).withColumn("target_pct", F.explode(targets))
+    first_to_reach = candidates.where((100 * tp >= wanted) & (100 * (tp - F.col("tp_gained")) < wanted))
+    cutoffs = first_to_reach.groupBy(MODEL).agg(F.sort_array(F.collect_list("threshold")).alias(CUTOFFS))
+    return _measure_at(scored, checkpoint(cutoffs), len(percents)).select(
         MODEL,
-        "target_pct",
+        F.get(targets, "position").alias("target_pct"),
         F.col("threshold").alias("cutoff"),
         "tp",
         "fp",
-        (tp / F.col("frauds")).alias("recall"),
-        (tp / (tp + F.col("fp"))).alias("precision"),
+        "recall",
+        "precision",
     )
 
 
@@ -126,9 +135,7 @@ def compact_precision_recall(scored: DataFrame) -> DataFrame:
     """
     points = 100
     cutoffs = fraud_score_cutoffs(scored, [missed / points for missed in range(points)])
-    outcomes = _outcomes_by_cutoff(place_among_cutoffs(lookup_join(scored, cutoffs, MODEL), points), points)
-    thresholds = cutoffs.select(MODEL, F.posexplode(CUTOFFS).alias("position", "threshold"))
-    return outcomes.join(thresholds, [MODEL, "position"]).select(
+    return _measure_at(scored, cutoffs, points).select(
         MODEL,
         (points - F.col("position")).alias("recall_pct"),
         (F.col("tp") + F.col("fn")).alias("frauds"),
@@ -138,6 +145,13 @@ def compact_precision_recall(scored: DataFrame) -> DataFrame:
     )
 
 
+def _measure_at(scored: DataFrame, cutoffs: DataFrame, size: int) -> DataFrame:
+    """Count each model's outcomes when it flags at or above each ``threshold`` of its ``size`` rising cut-offs."""
+    outcomes = _outcomes_by_cutoff(place_among_cutoffs(lookup_join(scored, cutoffs, MODEL), size), size)
+    thresholds = cutoffs.select(MODEL, F.posexplode(CUTOFFS).alias("position", "threshold"))
+    return outcomes.join(thresholds, [MODEL, "position"])
+
+
 def _outcomes_by_cutoff(placed: DataFrame, size: int) -> DataFrame:
     """Count outcomes at each ``position`` of ``size`` rising cut-offs, given how many each row has reached."""
     counts = placed.groupBy(MODEL, REACHED).agg(*_class_counts())

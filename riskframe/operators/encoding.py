@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.lookup import lookup_join
 from riskframe.runtime import collect_bounded, materialize
-from riskframe.schema import TYPE
+from riskframe.schema import TYPE, all_columns
 
 TYPE_INDEX = "type_index"
 
@@ -77,7 +77,7 @@ class _Numbering:
         if not isinstance(self.types, DataFrame):
             return rows.withColumn(_POSITION, position_in(F.col(column), self.types))
         positions = self.types.withColumnRenamed(TYPE, column)
-        return lookup_join(rows, positions, column, "left").select(*rows.columns, _POSITION)
+        return lookup_join(rows, positions, column, "left").select(*all_columns(rows), _POSITION)
 
 
 def _number_in_ranges(counts: DataFrame, order: Sequence[Column]) -> DataFrame:

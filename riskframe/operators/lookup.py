@@ -1,10 +1,14 @@
 """Joining many rows to a lookup table of unknown size, when one key may own most of the rows."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.runtime import checkpoint
 
+logger = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 1_000_000
 MAX_SALTED_KEYS = 50_000
@@ -27,6 +31,7 @@ def lookup_join(
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(table), key, how)
+    logger.info("The table keyed by %s has about %d bytes, too many to broadcast", key, size)
     return _salted_join(rows, table, key, how, rows_per_salt)
 
 
@@ -42,6 +47,6 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, rows_per
         return marked.drop("_hot_key").fillna({"_salts": 1})
 
     # The salt is a hash of the row, so a retried task sends every row to the same place again.
-    spread = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
+    spread = with_salt_count(rows).withColumn("_salt", F.pmod(F.xxhash64("*"), "_salts"))
     copied = with_salt_count(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return spread.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")

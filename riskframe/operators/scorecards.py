@@ -10,6 +10,7 @@ from riskframe.errors import InputError
 from riskframe.functions.features import derived_features
 from riskframe.functions.labels import decide, is_fraud
 from riskframe.functions.measures import class_measures
+from riskframe.functions.numbers import sigmoid
 from riskframe.operators.cleaning import as_number
 from riskframe.runtime import collect_bounded
 from riskframe.schema import (
@@ -65,8 +66,7 @@ class Scorecard:
         values |= {name: F.coalesce(values[name], F.lit(fill)) for name, fill in self.fills.items()}
         by_type = (F.when(values[TYPE] == name, weight) for name, weight in self.type_weights.items())
         terms = (values[name] * weight for name, weight in self.feature_weights.items())
-        log_odds = sum(terms, F.lit(self.intercept)) + F.coalesce(*by_type, F.lit(0.0))
-        return 1 / (1 + F.exp(-log_odds))
+        return sigmoid(sum(terms, F.lit(self.intercept)) + F.coalesce(*by_type, F.lit(0.0)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``fraud_prediction`` and ``fraud_probability`` to a batch or a stream. Money may be text."""

@@ -20,7 +20,7 @@ def _demerit(rule: str) -> Column:
 
 
 def rank_models(quality: DataFrame, rule: str = "auc") -> DataFrame:
-    """Add ``place``, which is 1 for the model that the rule prefers."""
+    """Add ``place``, which is 1 for the model that the rule prefers. The window sees one row per model."""
     return quality.withColumn("place", F.row_number().over(Window.orderBy(_demerit(rule))))
 
 

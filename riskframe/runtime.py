@@ -88,7 +88,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for a few passes. Parts that are lost with one are computed again."""
+    """Keep ``rows`` on the executors within a block. Parts that are lost with one are computed again."""
     try:
         yield rows.persist()
     finally:

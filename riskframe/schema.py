@@ -76,6 +76,11 @@ FEED_SCHEMA = StructType(
 )
 
 
+def all_columns(rows: DataFrame) -> list[str]:
+    """Name the columns for a selection, quoted so that a dot in an uploaded name is not read as a field."""
+    return ["`" + name.replace("`", "``") + "`" for name in rows.columns]
+
+
 def missing_columns(rows: DataFrame, required: Iterable[str]) -> list[str]:
     """Return the required names that ``rows`` lacks, in the order given. Names match verbatim."""
     present = set(rows.columns)

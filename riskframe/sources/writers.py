@@ -1,6 +1,7 @@
 """Writing results. A write takes the place of an earlier output, so a rerun never doubles rows."""
 
 import json
+import logging
 from collections.abc import Mapping
 from functools import partial
 from typing import Any
@@ -11,12 +12,15 @@ from riskframe.locations import require_replaceable
 from riskframe.runtime import run_concurrently, small_frame
 from riskframe.sources.readers import CSV_DIALECT
 
+logger = logging.getLogger(__name__)
+
 
 def write_table(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table and return it as read back, so that using the result does not compute it again."""
     spark = rows.sparkSession
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(require_replaceable(spark, location), partitionBy=partition_by)
+    logger.info("Wrote %s", location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -29,6 +33,7 @@ def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, Data
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write CSV files with a header, one per task. Commas, quotes, spaces and line breaks in cells survive."""
     rows.write.mode("overwrite").options(**CSV_DIALECT).csv(require_replaceable(rows.sparkSession, location))
+    logger.info("Exported %s", location)
 
 
 def write_settings(spark: SparkSession, settings: Mapping[str, Any], location: str) -> None:

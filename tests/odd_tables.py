@@ -185,8 +185,9 @@ def _payment_feed(rng):
 
 
 def _holdout_scores(rng):
-    cases = _numbered("case_id", [_payment(rng) for _ in range(300)] + _odd_payments(rng, ("type", "isFraud", "amount")))
-    cases = [{name: case[name] for name in ("case_id", "type", "amount", "isFraud")} for case in cases]
+    facts = ("type", "amount", "isFraud")
+    payments = [_payment(rng) for _ in range(300)] + _odd_payments(rng, facts)
+    cases = _numbered("case_id", [{name: payment[name] for name in facts} for payment in payments])
     smooth = {case["case_id"]: rng.betavariate(4 if case["isFraud"] else 1, 3) for case in cases}
     edges = (0.0, -0.0, 0.3, math.nextafter(0.3, 1), 0.5, 0.07, 0.29, 0.57, 1.0, 5e-324, None, math.nan)
     models = {

@@ -45,7 +45,11 @@ class TestRunning:
 
     @pytest.mark.parametrize(
         "command, message",
-        [("train-upload out", "nothing to train on"), ("request trained DEBIT -1 0 0 0 0", "not negative: amount")],
+        [
+            ("train-upload out", "nothing to train on"),
+            ("features no/such/log out", "nothing at no/such/log"),
+            ("request trained DEBIT -1 0 0 0 0", "not negative: amount"),
+        ],
     )
     def test_unfit_input_ends_with_a_message(self, command, message, capsys):
         assert main(command.split()) == 2

@@ -4,11 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError, SingleClassError
 from riskframe.ml import recipes
-from riskframe.ml.model import FraudModel
+from riskframe.ml.model import FraudModel, vectorize
 from riskframe.ml.requests import PaymentRequest, train_and_answer
 from riskframe.ml.training import Comparison, Holdout, partitions_for
 from riskframe.plans import scoring, training
@@ -96,7 +97,8 @@ def test_cross_validation_measures_every_depth_on_every_fold(spark, odd_dir):
             fold = [payment for payment in clean if int(brute_force.draw(payment, ":fold")[:8], 16) % 3 == row["fold"]]
             assert (row["test_rows"], row["test_frauds"]) == (len(fold), brute_force.frauds_in(fold))
             assert row["auc"] > 0.65
-            assert (row["mean_auc"], row["is_best"]) == (pytest.approx(means[depth]), depth == max(means, key=means.get))
+            assert row["mean_auc"] == pytest.approx(means[depth])
+            assert row["is_best"] == (depth == max(means, key=means.get))
 
 
 def test_remedies_are_compared_on_the_same_test_rows(spark, odd_dir):
@@ -188,6 +190,15 @@ def test_scoring_keeps_columns_named_like_those_of_mllib(odd_log, stump):
     assert set(column(scored, "probability")) == {"mine"}
 
 
+def test_logistic_scores_equal_those_of_mllib_however_many_types_there_are(spark, sample_dir):
+    upload = read_table(spark, sample_dir, "training_rows").withColumn("type", F.expr("string(row_id % 2500)"))
+    holdout = Holdout.of_upload(upload)
+    model = holdout.training.fit(recipes.PENALIZED_LOGISTIC.with_settings(maxIter=2))
+    both = model.classifier.transform(vectorize(model.score(holdout.test), model.preprocessor))
+    difference = F.abs(vector_to_array(model.classifier.getProbabilityCol())[1] - F.col("fraud_probability"))
+    assert both.agg(F.max(difference)).first()[0] < 1e-12
+
+
 def test_training_partitions_grow_with_the_rows():
     assert partitions_for(10) > 1
     assert 10**11 / partitions_for(10**11) < 5_000_000

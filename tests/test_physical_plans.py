@@ -64,7 +64,9 @@ def test_no_step_runs_in_one_task_in_python_or_on_all_pairs(plan_of, query):
     assert not re.search("SinglePartition|EvalPython|CartesianProduct|NestedLoopJoin", plan_of(query))
 
 
-@pytest.mark.parametrize("query", [cleaning.coerce_upload_cells, ingestion.infer_log_schema, scoring.score_uploaded_files])
+@pytest.mark.parametrize(
+    "query", [cleaning.coerce_upload_cells, ingestion.infer_log_schema, scoring.score_uploaded_files]
+)
 def test_parsers_are_small_enough_to_be_compiled(plan_of, query):
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", plan_of(query, "codegen"))]
     assert 0 < min(sizes) <= max(sizes) < LARGEST_COMPILED_METHOD

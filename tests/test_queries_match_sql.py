@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,12 +18,21 @@ def statement_of(query):
 STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Start the selected queries side by side, since one small query leaves most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.originalname == "test_query"}
+    with ThreadPoolExecutor(4) as pool:
+        started = {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), STATED[name]) for name in selected}
+    return started
+
+
 def test_no_statement_goes_unnoticed():
     assert len(STATED) == 61
 
 
-@pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-def test_query_matches_its_statement(spark, data_dir, query):
-    expected = run_sql(data_dir, statement_of(query))
+@pytest.mark.parametrize("name", STATED)
+def test_query(results, data_dir, name):
+    expected = run_sql(data_dir, statement_of(STATED[name]))
     assert expected.num_rows
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
