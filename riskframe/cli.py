@@ -3,7 +3,7 @@
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, ArgumentTypeError
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -30,6 +30,7 @@ LOCATION_HELP = {
     "source": "location of the input",
     "output": "folder to write the results under",
     "model": "location of a saved model",
+    "preprocessor": "location of a saved preprocessor",
     "scorecards": "location of the scorecard table",
     "training": "location of the labelled upload",
     "trained": "output folder of train-upload",
@@ -39,6 +40,10 @@ LOCATION_HELP = {
 AddCommand = Callable[..., ArgumentParser]
 
 
+def _describe(job: Callable) -> str:
+    return inspect.getdoc(job).replace("``", "'")
+
+
 def _request(spark: SparkSession, trained: str, model: str | None, **payment: str | float) -> DataFrame:
     """Score one payment with a model from train-upload: the best, or the one named."""
     return scoring.score_request(spark, trained, PaymentRequest(**payment), model)
@@ -56,10 +61,12 @@ def _add_data_commands(add: AddCommand) -> None:
     uploads = add("load-uploads", ingestion.load_upload_files, "source", "output")
     uploads.add_argument("--purpose", choices=("train", "predict"), default="train")
     add("features", preparation.build_feature_table, "source", "output")
-    add("preprocessor", preparation.build_preprocessor, "source", "output")
+    add("fit-preprocessor", preparation.build_preprocessor, "source", "output")
+    add("preprocess", preparation.apply_preprocessor, "source", "preprocessor", "output")
     add("explore", exploration.explore_log, "source", "output")
     query = add("query", _query)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    query.epilog = "\n".join(f"{name}\n    {_describe(function)}" for name, function in named_queries().items())
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
     query.add_argument("source", help="folder that holds the tables")
 
 
@@ -122,8 +129,10 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, job: Callable, *locations: str) -> ArgumentParser:
-        description = inspect.getdoc(job).replace("``", "'")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        text = _describe(job)
+        command = commands.add_parser(
+            name, help=text.splitlines()[0], description=text, formatter_class=RawDescriptionHelpFormatter
+        )
         command.set_defaults(job=job)
         for location in locations:
             command.add_argument(location, help=LOCATION_HELP[location])

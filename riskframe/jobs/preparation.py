@@ -32,6 +32,7 @@ def build_preprocessor(spark: SparkSession, source: str, output: str) -> DataFra
     return preprocessor.describe(spark)
 
 
-def load_preprocessor(spark: SparkSession, location: str) -> Preprocessor:
-    """Load a saved preprocessor."""
-    return Preprocessor(**read_settings(spark, location))
+def apply_preprocessor(spark: SparkSession, source: str, preprocessor: str, output: str) -> DataFrame:
+    """Add ``features`` to an upload's rows with a saved preprocessor, and write and return ``model_input``."""
+    saved = Preprocessor(**read_settings(spark, preprocessor))
+    return write_table(saved.transform(read_upload(spark, source)), f"{output}/model_input")

@@ -12,7 +12,7 @@ from riskframe.ml.training import Holdout
 from riskframe.operators.scorecards import Scorecard
 from riskframe.runtime import materialize
 from riskframe.schema import INPUT_COLUMNS, MODEL, PREDICTION, PROBABILITY, all_columns, require_columns
-from riskframe.sources.readers import read_upload
+from riskframe.sources.readers import read_training_upload, read_upload
 from riskframe.sources.writers import write_csv
 
 EXPORT_NAME = "fraud_predictions"
@@ -48,7 +48,7 @@ def train_and_score(
     """
     rows = require_columns(read_upload(spark, source), INPUT_COLUMNS)
     candidates = only(recipes, model) if model else recipes
-    comparison = Holdout.of_upload(read_upload(spark, training)).compare(candidates)
+    comparison = Holdout.of_upload(read_training_upload(spark, training)).compare(candidates)
     chosen = comparison.best()
     scored = _export(materialize(comparison.models[chosen].score(rows)), output)
     inputs = all_columns(scored.drop(PREDICTION, PROBABILITY))

@@ -41,6 +41,11 @@ class Recipe:
         """How often one pass of the fit looks at a row: a forest grows all its trees together."""
         return self.settings.get("numTrees", 1)
 
+    @property
+    def is_boosted(self) -> bool:
+        """Whether the trees are grown one after another, in a job per level of each."""
+        return self.classifier is GBTClassifier
+
     def with_settings(self, **changes: Any) -> "Recipe":
         """Return the recipe with some of the classifier's settings changed."""
         return replace(self, settings={**self.settings, **changes})

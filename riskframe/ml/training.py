@@ -3,6 +3,7 @@
 import logging
 import math
 from collections.abc import Callable, Hashable, Mapping
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -17,7 +18,7 @@ from riskframe.operators.evaluation import measure_quality
 from riskframe.operators.preprocessing import Preprocessor
 from riskframe.operators.sampling import split_by_class, split_by_share, train_and_test, undersample
 from riskframe.operators.selection import best_model
-from riskframe.runtime import checkpoint, materialize, run_concurrently, small_frame
+from riskframe.runtime import cached, checkpoint, materialize, run_concurrently, small_frame
 from riskframe.schema import LABEL, MODEL, PREDICTION, PROBABILITY, ROW_ID
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,9 @@ PARTITION_ROWS = 1_000_000
 MIN_VISITS_PER_TASK = 50_000
 FEW_PARTITIONS = (2, 8)
 
+# About half a gigabyte of MLlib's cached training rows.
+CACHED_ROWS_PER_CORE = 4_000_000
+
 
 def partitions_for(n_rows: int, visits_per_row: int = 1) -> int:
     """Choose a number of partitions, a power of two, from the work in one pass over the training rows."""
@@ -49,27 +53,41 @@ class TrainingSet:
         self.preprocessor = preprocessor
         self.counts = ClassCounts.of(rows).require_both()
 
+    @classmethod
+    def plain(cls, rows: DataFrame) -> "TrainingSet":
+        """Train on the nine features as they are, with the rows' own mean amount."""
+        return cls(rows, Preprocessor.fit_plain(rows))
+
+    @property
+    def room_for_fits(self) -> int:
+        """How many fits may run at once. Each caches its own copy of the rows, and a large one needs all cores."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(1, cores * CACHED_ROWS_PER_CORE // self.counts.total)
+
     def fit(self, recipe: Recipe) -> FraudModel:
         """Train one model."""
-        return self._fit(recipe, self._vectors(self._partitions(recipe)))
+        with self._vectors(*self._layout(recipe)) as vectors:
+            return self._fit(recipe, vectors)
 
     def fit_all(self, recipes: Mapping[Hashable, Recipe]) -> dict[Hashable, FraudModel]:
-        """Train several models at once. Those that want the same layout share its vectors."""
-        sizes = {name: self._partitions(recipe) for name, recipe in recipes.items()}
-        layouts = {size: self._vectors(size) for size in set(sizes.values())}
-        fits = {name: partial(self._fit, recipe, layouts[sizes[name]]) for name, recipe in recipes.items()}
-        return run_concurrently(self.rows.sparkSession, fits)
+        """Train several models, at once if there is room. Those that want the same layout share its vectors."""
+        wanted = {name: self._layout(recipe) for name, recipe in recipes.items()}
+        with ExitStack() as held:
+            vectors = {layout: held.enter_context(self._vectors(*layout)) for layout in set(wanted.values())}
+            fits = {name: partial(self._fit, recipe, vectors[wanted[name]]) for name, recipe in recipes.items()}
+            return run_concurrently(self.rows.sparkSession, fits, self.room_for_fits)
 
-    def _partitions(self, recipe: Recipe) -> int:
-        return partitions_for(self.counts.total, recipe.visits_per_row)
+    def _layout(self, recipe: Recipe) -> tuple[int, bool]:
+        return partitions_for(self.counts.total, recipe.visits_per_row), recipe.is_boosted
 
-    def _vectors(self, partitions: int) -> DataFrame:
-        """Store the vectors with their lineage cut, which each of a fit's many jobs would otherwise carry."""
+    def _vectors(self, partitions: int, for_boosting: bool) -> AbstractContextManager[DataFrame]:
         key = [name for name in (ROW_ID, COPY_NO) if name in self.rows.columns]
         laid_out = self.rows.repartition(partitions, *key).sortWithinPartitions(*key)
         # Declaring the two classes spares MLlib a pass to count them.
         label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        return checkpoint(vectorize(laid_out, self.preprocessor).select(VECTOR, label))
+        vectors = vectorize(laid_out, self.preprocessor).select(VECTOR, label)
+        # Boosting runs hundreds of jobs, each of which would carry the lineage of a cache.
+        return nullcontext(checkpoint(vectors)) if for_boosting else cached(vectors)
 
     def _fit(self, recipe: Recipe, vectors: DataFrame) -> FraudModel:
         logger.info("Fitting %s %s on %s", recipe.classifier.__name__, dict(recipe.settings), self.counts)
@@ -77,10 +95,11 @@ class TrainingSet:
         return FraudModel(self.preprocessor, recipe.estimator(self.counts).fit(weighted), recipe.threshold)
 
 
-def fit_each(trials: Mapping[TrainingSet, Mapping[str, Recipe]]) -> dict[str, FraudModel]:
-    """Train the named recipes of several training sets, all at once."""
+def fit_each(trials: Mapping[TrainingSet, Mapping[Hashable, Recipe]]) -> dict[Hashable, FraudModel]:
+    """Train the named recipes of several training sets, at once if there is room."""
     spark = next(iter(trials)).rows.sparkSession
-    fitted = run_concurrently(spark, {rows: partial(rows.fit_all, recipes) for rows, recipes in trials.items()})
+    room = max(1, min(rows.room_for_fits // len(recipes) for rows, recipes in trials.items()))
+    fitted = run_concurrently(spark, {rows: partial(rows.fit_all, recipes) for rows, recipes in trials.items()}, room)
     return {name: model for models in fitted.values() for name, model in models.items()}
 
 
@@ -160,5 +179,4 @@ class Holdout:
 
 def fit_on_whole_log(log: DataFrame, recipe: Recipe) -> FraudModel:
     """Train a model for production on every clean payment, holding nothing out."""
-    rows = materialize(labelled_payments(log))
-    return TrainingSet(rows, Preprocessor.fit_plain(rows)).fit(recipe)
+    return TrainingSet.plain(materialize(labelled_payments(log))).fit(recipe)

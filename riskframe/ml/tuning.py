@@ -6,22 +6,21 @@ area, and would not refit the class weights for each fold.
 
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import reduce
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.ml.logistic import balanced_log_losses
 from riskframe.ml.model import FraudModel, vectorize
 from riskframe.ml.recipes import PENALIZED_LOGISTIC, SUBSAMPLED_BOOSTING, WEIGHT, WEIGHTED_TREE, Recipe
-from riskframe.ml.training import Holdout, TrainingSet, score_with_each
+from riskframe.ml.training import Holdout, TrainingSet, fit_each, score_with_each
 from riskframe.operators.balancing import ClassCounts, balanced_weight
 from riskframe.operators.cleaning import labelled_payments
 from riskframe.operators.evaluation import measure_quality
-from riskframe.operators.preprocessing import Preprocessor
 from riskframe.operators.sampling import FOLD, assign_folds
-from riskframe.runtime import materialize, run_concurrently, small_frame
+from riskframe.runtime import materialize, small_frame
 from riskframe.schema import MODEL
 
 TREE_DEPTHS = (3, 5, 10, 12)
@@ -35,18 +34,8 @@ def _lowest(losses: Mapping[Hashable, float | None]) -> Hashable:
 
 def cross_validate_depths(log: DataFrame, depths: Sequence[int] = TREE_DEPTHS, folds: int = 3) -> DataFrame:
     """Give the weighted tree's ROC area for each depth and fold, and mark the depth with the best mean."""
-    spark = log.sparkSession
     rows = materialize(assign_folds(labelled_payments(log), folds))
-    recipes = {depth: WEIGHTED_TREE.with_settings(maxDepth=depth) for depth in depths}
-
-    def score_fold(fold: int) -> DataFrame:
-        train = rows.where(F.col(FOLD) != fold)
-        models = TrainingSet(train, Preprocessor.fit_plain(train)).fit_all(recipes)
-        return score_with_each(models, rows.where(F.col(FOLD) == fold)).withColumn(FOLD, F.lit(fold))
-
-    parts = run_concurrently(spark, {fold: partial(score_fold, fold) for fold in range(folds)})
-    scored = reduce(DataFrame.union, parts.values())
-    measured = measure_quality(scored, [MODEL, FOLD]).select(MODEL, FOLD, "n_rows", "frauds", "auc").collect()
+    measured = _measure_on_folds(rows, {depth: WEIGHTED_TREE.with_settings(maxDepth=depth) for depth in depths}, folds)
     results = {(depth, fold): (0, 0, None) for depth in depths for fold in range(folds)}
     results |= {(depth, fold): measures for depth, fold, *measures in measured}
 
@@ -54,13 +43,28 @@ def cross_validate_depths(log: DataFrame, depths: Sequence[int] = TREE_DEPTHS, f
     means = {depth: fmean(found) if found else None for depth, found in areas.items()}
     best = _lowest({depth: None if mean is None else -mean for depth, mean in means.items()})
     return small_frame(
-        spark,
+        log.sparkSession,
         [(depth, fold, *measures, means[depth], depth == best) for (depth, fold), measures in results.items()],
-        "max_depth int, fold int, test_rows bigint, test_frauds bigint, auc double, mean_auc double, "
-        "is_best boolean",
+        "max_depth int, fold int, test_rows bigint, test_frauds bigint, auc double, mean_auc double, is_best boolean",
     )
 
 
+def _measure_on_folds(rows: DataFrame, recipes: Mapping[Hashable, Recipe], folds: int) -> list[Row]:
+    """Give each fold's size, frauds and ROC area under each recipe, as fitted on the other folds."""
+    trials = {
+        TrainingSet.plain(rows.where(F.col(FOLD) != fold)): {(name, fold): recipe for name, recipe in recipes.items()}
+        for fold in range(folds)
+    }
+    models = fit_each(trials)
+
+    def score_fold(fold: int) -> DataFrame:
+        own_models = {name: models[name, fold] for name in recipes}
+        return score_with_each(own_models, rows.where(F.col(FOLD) == fold)).withColumn(FOLD, F.lit(fold))
+
+    scored = reduce(DataFrame.union, map(score_fold, range(folds)))
+    return measure_quality(scored, [MODEL, FOLD]).select(MODEL, FOLD, "n_rows", "frauds", "auc").collect()
+
+
 def compare_penalties(holdout: Holdout, inverse_penalties: Sequence[float] = INVERSE_PENALTIES) -> DataFrame:
     """Fit the penalised logistic model for each C, and mark the one with the lowest held-out loss."""
     training = holdout.training

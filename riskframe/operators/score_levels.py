@@ -20,7 +20,7 @@ SLICE = "slice"
 CUTOFFS = "cutoffs"
 REACHED = "reached"
 
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 MAX_SLICES = 20_000
 
 

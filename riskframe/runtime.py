@@ -110,8 +110,10 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def run_concurrently(spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
-    """Run independent Spark actions at once, so that one's waits are another's working time."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def run_concurrently(
+    spark: SparkSession, actions: Mapping[Key, Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
+) -> dict[Key, Result]:
+    """Run independent Spark actions side by side, so that one's waits are another's working time."""
+    with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
         return {key: future.result() for key, future in running.items()}

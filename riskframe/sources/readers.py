@@ -73,25 +73,23 @@ def _read_csv_log(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_upload(spark: SparkSession, location: str) -> DataFrame:
-    """Read one upload from a Parquet table or CSV files, adding its position as ``row_id`` if it has none.
+    """Read one upload from a Parquet table or CSV files. In a CSV file, a type such as ``NA`` counts as missing."""
+    if is_parquet(spark, location):
+        return spark.read.parquet(location)
+    rows = read_csv(spark, location)
+    return rows.withColumn(TYPE, marks_to_null(F.col(TYPE))) if TYPE in rows.columns else rows
+
 
-    In a CSV file, a type such as ``NA`` counts as missing.
+def read_training_upload(spark: SparkSession, location: str | None = None, demo: bool = False) -> DataFrame:
+    """Return the upload at ``location``, else the demonstration payments if asked for, else stop.
+
+    Repeated rows each count, so an upload without ``row_id`` gets each row's position as its id. Its split
+    then stays the same only as long as its files are cut into the same tasks.
     """
-    if is_parquet(spark, location):
-        rows = spark.read.parquet(location)
-    else:
-        rows = read_csv(spark, location)
-        rows = rows.withColumn(TYPE, marks_to_null(F.col(TYPE))) if TYPE in rows.columns else rows
-    return rows if ROW_ID in rows.columns else rows.select(F.monotonically_increasing_id().alias(ROW_ID), "*")
-
-
-def choose_training_upload(spark: SparkSession, location: str | None = None, demo: bool = False) -> DataFrame:
-    """Return the upload at ``location``, else the demonstration payments if asked for, else stop."""
-    if location:
-        return read_upload(spark, location)
-    if demo:
-        return demo_payments(spark)
-    raise InputError("There is nothing to train on: give the location of an upload, or ask for the demo data.")
+    if not (location or demo):
+        raise InputError("There is nothing to train on: give the location of an upload, or ask for the demo data.")
+    rows = read_upload(spark, location) if location else demo_payments(spark)
+    return rows if ROW_ID in rows.columns else rows.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
 def read_upload_files(spark: SparkSession, location: str, purpose: str) -> tuple[DataFrame, DataFrame]:

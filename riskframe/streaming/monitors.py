@@ -110,9 +110,13 @@ def arrival_rate_archive(spark: SparkSession, source: str, output: str, patience
     ``patience`` after its end, and only open hours are held in state. Repeats keep their first ``arrived_at``,
     so they are ignored however late they come; so is a first delivery that is held up until its hour has closed.
     """
-    distinct = read_feed(spark, source).withWatermark("arrived_at", patience).dropDuplicates([*EVENT_KEY, "arrived_at"])
+    feed = read_feed(spark, source).withWatermark("arrived_at", patience)
     late = _one_if(~_in_time()).alias("late_events")
-    events = distinct.select(F.window("arrived_at", "1 hour"), TYPE, *_label_counts(), late)
-    hours = Totals(["window", TYPE], [*_LABEL_COUNTS, "late_events"]).of(events)
+    deliveries = feed.select(*EVENT_KEY, F.window("arrived_at", "1 hour"), TYPE, *_label_counts(), late)
+
+    # Unlike `dropDuplicates` on a stream, an aggregation collapses an event's copies before the shuffle.
+    groups, counts = ["window", TYPE], [*_LABEL_COUNTS, "late_events"]
+    events = Totals(groups, maxima=counts).of(deliveries, *EVENT_KEY)
+    hours = Totals(groups, counts).of(events)
     start = F.col("window.start").alias("arrival_hour")
     return Archive(hours.select(start, TYPE, *_LABEL_COUNTS, _fraud_rate(), "late_events"), output, "hours")

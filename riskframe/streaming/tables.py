@@ -121,7 +121,7 @@ class Totals:
     """Which columns of a monitor's events tell its groups apart, are added up, and are kept at their highest."""
 
     groups: Sequence[str]
-    sums: Sequence[str]
+    sums: Sequence[str] = ()
     maxima: Sequence[str] = ()
 
     def of(self, rows: DataFrame, *also_by: str) -> DataFrame:

@@ -9,7 +9,8 @@ from tests.support import exported
 
 COMMANDS = [
     *("demo out --rows 5", "load-log in out", "load-uploads in out --purpose predict", "features in out"),
-    *("preprocessor in out", "explore in out", "query fraud_by_type in", "evaluate in out --column score"),
+    *("fit-preprocessor in out", "preprocess in saved out"),
+    *("explore in out", "query fraud_by_type in", "evaluate in out --column score"),
     *("train in out", "train-boosted in out", "train-oversampled in out", "train-upload in out"),
     *("train-upload --demo out", "search in out --false-alarm-budget 0.02"),
     *("score in model out", "score-by-card in cards out", "train-and-score labelled in out --model random_forest"),
@@ -26,6 +27,13 @@ def test_arguments_fit_the_job(command):
     assert inspect.signature(arguments["job"]).bind("session", **own)
 
 
+@pytest.mark.parametrize("command, text", [("--help", "train-boosted"), ("query --help", "exact area under the ROC")])
+def test_help_says_what_can_be_run(command, text, capsys):
+    with pytest.raises(SystemExit):
+        main(command.split())
+    assert text in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("spark")
 class TestRunning:
     def test_demo_payments_can_be_written_and_scored(self, odd_dir, tmp_path, capsys):

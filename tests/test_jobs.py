@@ -68,9 +68,9 @@ def test_each_uploaded_file_is_read_by_its_own_header(spark, configure, folder_o
 
 def test_a_saved_preprocessor_prepares_later_rows(spark, odd_dir, output):
     preparation.build_preprocessor(spark, f"{odd_dir}/training_rows.parquet", output)
-    preprocessor = preparation.load_preprocessor(spark, f"{output}/preprocessor")
-    prepared = preprocessor.transform(read_table(spark, odd_dir, "scoring_rows")).select("row_id", "features")
-    assert_same_rows(prepared, run_sql(odd_dir, features_sql.PREPROCESS_SCORING_ROWS))
+    saved = f"{output}/preprocessor"
+    prepared = preparation.apply_preprocessor(spark, f"{odd_dir}/scoring_rows.parquet", saved, output)
+    assert_same_rows(prepared.select("row_id", "features"), run_sql(odd_dir, features_sql.PREPROCESS_SCORING_ROWS))
 
 
 def test_exploration_writes_the_data_of_every_chart(spark, odd_dir, output):

@@ -11,7 +11,7 @@ from riskframe.errors import InputError, SingleClassError
 from riskframe.ml import recipes
 from riskframe.ml.model import FraudModel, vectorize
 from riskframe.ml.requests import PaymentRequest, train_and_answer
-from riskframe.ml.training import Comparison, Holdout, partitions_for
+from riskframe.ml.training import Comparison, Holdout, fit_each, partitions_for
 from riskframe.plans import scoring, training
 from riskframe.sources.readers import read_table
 from tests import brute_force
@@ -199,6 +199,16 @@ def test_logistic_scores_equal_those_of_mllib_however_many_types_there_are(spark
     assert both.agg(F.max(difference)).first()[0] < 1e-12
 
 
+def test_large_fits_take_turns_and_leave_nothing_cached(spark, odd_log, monkeypatch):
+    monkeypatch.setattr("riskframe.ml.training.CACHED_ROWS_PER_CORE", 1)
+    rows = Holdout.of_log(odd_log).training
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    models = fit_each({rows: {depth: recipes.PLAIN_TREE.with_settings(maxDepth=depth) for depth in (0, 1)}})
+    assert rows.room_for_fits == 1
+    assert {depth: model.classifier.depth for depth, model in models.items()} == {0: 0, 1: 1}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_training_partitions_grow_with_the_rows():
     assert partitions_for(10) > 1
     assert 10**11 / partitions_for(10**11) < 5_000_000

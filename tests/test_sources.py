@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from riskframe.errors import InputError, MissingColumnsError
 from riskframe.runtime import small_frame
 from riskframe.sources.demo import TYPE_SHARES, demo_payments
-from riskframe.sources.readers import (
-    choose_training_upload,
-    read_csv,
-    read_payment_log,
-    read_settings,
-    read_upload,
-)
+from riskframe.sources.readers import read_csv, read_payment_log, read_settings, read_training_upload, read_upload
 from riskframe.sources.writers import write_csv, write_settings, write_table
 from tests.odd_tables import BYTE_ORDER_MARK, HEADER, as_line
 from tests.support import ORDINARY_PAYMENT, assert_same_rows, column, exported, records
@@ -47,9 +41,10 @@ def test_a_log_without_some_columns_is_refused(spark, tmp_path):
 def test_a_csv_upload_keeps_its_cells_as_text(spark, tmp_path):
     path = text_file(tmp_path / "upload.csv", f"{BYTE_ORDER_MARK}type,amount,memo", 'NA, 1e3 ,"a,""b"""', "DEBIT,,NA")
     assert records(read_upload(spark, path)) == [
-        {"row_id": 0, "type": None, "amount": " 1e3 ", "memo": 'a,"b"'},
-        {"row_id": 1, "type": "DEBIT", "amount": None, "memo": "NA"},
+        {"type": None, "amount": " 1e3 ", "memo": 'a,"b"'},
+        {"type": "DEBIT", "amount": None, "memo": "NA"},
     ]
+    assert column(read_training_upload(spark, path), "row_id") == [0, 1]
 
 
 def test_a_large_csv_file_is_read_by_many_tasks(spark, configure, tmp_path):
@@ -85,9 +80,9 @@ def test_other_files_are_never_replaced(spark, tmp_path):
 
 
 def test_training_needs_an_upload_or_the_demo_data(spark):
-    assert choose_training_upload(spark, demo=True).count() == 1_200
+    assert read_training_upload(spark, demo=True).count() == 1_200
     with pytest.raises(InputError, match="nothing to train on"):
-        choose_training_upload(spark)
+        read_training_upload(spark)
 
 
 def test_demo_payments_follow_their_distributions(spark):
