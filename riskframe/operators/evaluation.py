@@ -108,7 +108,8 @@ def estimate_quality(scored: DataFrame, levels: int = 1000) -> DataFrame:
 
 
 def _pairs(frauds: Column, non_frauds: Column) -> Column:
-    return frauds.cast(_PAIR_COUNT) * non_frauds.cast(_PAIR_COUNT)
+    """Null without frauds, which spares most score levels the slow decimal arithmetic."""
+    return F.when(frauds > 0, frauds.cast(_PAIR_COUNT) * non_frauds.cast(_PAIR_COUNT))
 
 
 def _class_sizes() -> tuple[Column, Column]:

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where in Python each column expression was made takes longer than a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task that writes to both a table and its quarantine then need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.ui.enabled": "false",
 }
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
-from riskframe.operators.curves import compact_precision_recall, roc_curve
+from riskframe.errors import InputError
+from riskframe.operators.curves import compact_precision_recall, cutoffs_for_recall, roc_curve
 from riskframe.operators.evaluation import as_scored, estimate_quality, measure_quality
 from riskframe.operators.score_levels import SLICE, distinct_scores
 from riskframe.operators.selection import best_model, rank_models
@@ -83,6 +84,22 @@ def test_compact_curve_holds_for_more_frauds_than_a_sketch_keeps(crowded):
     assert_compact_curve(records(compact_precision_recall(crowded)), records(crowded), "fraud_probability")
 
 
+def test_recall_targets_may_come_in_any_order_but_must_be_reachable(spark):
+    cases = [("m", 1, 0.9), ("m", 0, 0.9), ("m", 0, 0.5), ("m", 1, 0.2), ("m", 0, 0.1)]
+    scored = as_scored(small_frame(spark, cases, "model string, isFraud int, score double"), "score")
+    found = cutoffs_for_recall(scored, [51, 100, 50]).select("target_pct", "cutoff", "tp", "fp")
+    assert sorted(found.collect()) == [(50, 0.9, 1, 1), (51, 0.2, 2, 2), (100, 0.2, 2, 2)]
+    with pytest.raises(InputError):
+        cutoffs_for_recall(scored, [101])
+
+
+def test_the_area_runs_from_perfectly_wrong_to_perfectly_right(spark):
+    scores = {"wrong": (0.1, 0.9), "constant": (0.4, 0.4), "right": (0.9, 0.1)}
+    cases = [(name, label, score) for name, pair in scores.items() for label, score in zip((1, 0), pair)]
+    quality = measure_quality(as_scored(small_frame(spark, cases, "model string, isFraud int, score double"), "score"))
+    assert dict(quality.select("model", "auc").collect()) == {"wrong": 0, "constant": 0.5, "right": 1}
+
+
 def test_a_missing_area_ranks_last_and_names_settle_ties(spark):
     measures = [("b", 0.9, 0.5, 0.4), ("B", 0.9, 0.5, 0.4), ("none", None, 1.0, 1.0), ("zero", 0.0, 0.0, 0.0)]
     quality = small_frame(spark, measures, "model string, auc double, f1 double, recall double")

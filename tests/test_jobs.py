@@ -135,13 +135,17 @@ def test_ranked_models_are_ready_for_uploads_and_requests(spark, odd_dir, output
     assert all(0 <= float(row["fraud_probability"]) <= 1 for row in rows)
 
 
-def test_the_caller_may_choose_the_model(spark, odd_dir, output):
-    locations = (f"{odd_dir}/training_rows.parquet", f"{odd_dir}/scoring_rows.parquet", output)
+def test_the_caller_may_choose_the_model_and_keeps_any_extra_columns(spark, odd_dir, folder_of, output):
+    names = [*INPUTS, "acct. `no`"]
+    source = folder_of({"upload.csv": [",".join(names), "DEBIT,1e1,2,3,4,-0.0,first", "DEBIT, 10.0 ,2,3,4,0,second"]})
+    locations = (f"{odd_dir}/training_rows.parquet", source, output)
     scored = scoring.train_and_score(spark, *locations, model="gradient_boosting", recipes=SMALL_UPLOAD_MODELS)
     assert set(column(scored, "model")) == {"gradient_boosting"}
-    assert list(exported(f"{output}/fraud_predictions")[0]) == scored.drop("model").columns
+    first, second = exported(f"{output}/fraud_predictions")
+    assert list(first) == [*names, "fraud_prediction", "fraud_probability"]
+    assert first["fraud_probability"] == second["fraud_probability"]
     with pytest.raises(InputError, match="choose from"):
-        scoring.train_and_score(spark, *locations, model="oracle")
+        scoring.train_and_score(spark, *locations, model="crystal_ball")
 
 
 def test_a_new_export_replaces_the_last_and_keeps_every_cell(spark, sample_dir, odd_dir, output):

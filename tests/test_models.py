@@ -178,6 +178,12 @@ def test_training_needs_both_classes(spark, hold_out, label):
         hold_out(payment_log(spark, [{"amount": float(n), "isFraud": label} for n in range(20)]))
 
 
+def test_an_upload_with_a_single_fraud_can_still_be_trained_on(spark):
+    upload = payment_log(spark, [{"amount": float(n), "isFraud": int(n == 0)} for n in range(20)])
+    quality = records(Holdout.of_upload(upload).compare(SMALL_UPLOAD_MODELS).quality)
+    assert [(row["train_rows"], row["test_rows"], row["auc"]) for row in quality] == [(16, 4, None)] * 3
+
+
 def test_without_test_rows_a_model_has_zero_counts_and_no_area(odd_log, stump):
     (row,) = records(Comparison.of({"stump": stump}, odd_log.limit(0)).quality)
     assert (row["test_rows"], row["tp"], row["accuracy"], row["auc"]) == (0, 0, 0, None)
