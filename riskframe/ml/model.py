@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
+from riskframe.functions.barriers import computed_once
 from riskframe.functions.labels import decide
 from riskframe.functions.numbers import sigmoid, sql_double
 from riskframe.locations import exists, require_replaceable
@@ -54,17 +55,21 @@ class FraudModel:
 
         Both are null for a row with a gap that the preprocessor has no fill for.
         """
-        scored = self._with_score(rows.drop(PREDICTION, PROBABILITY))
-        results = {PREDICTION: decide(F.col(_SCORE), self.threshold), PROBABILITY: F.col(_SCORE)}
-        return scored.withColumns(results).drop(_SCORE, SLOTS, *CLASSIFIER_COLUMNS.values())
-
-    def _with_score(self, rows: DataFrame) -> DataFrame:
+        prepared, probability = self._prepare(rows.drop(PREDICTION, PROBABILITY))
+        return (
+            prepared.withColumn(_SCORE, computed_once(probability))
+            .withColumns({PREDICTION: decide(F.col(_SCORE), self.threshold), PROBABILITY: F.col(_SCORE)})
+            .drop(_SCORE, SLOTS, *CLASSIFIER_COLUMNS.values())
+        )
+
+    def _prepare(self, rows: DataFrame) -> tuple[DataFrame, Column]:
+        """Add the working columns, and say how the fraud probability follows from them."""
         if isinstance(self.classifier, classification.LogisticRegressionModel):
             # Spark compiles this formula, whereas MLlib would make several vectors for every row.
-            return self.preprocessor.transform(rows, SLOTS).withColumn(_SCORE, sigmoid(self.log_odds()))
+            return self.preprocessor.transform(rows, SLOTS), sigmoid(self.log_odds())
         classified = self.classifier.transform(vectorize(rows, self.preprocessor))
         probability = vector_to_array(F.col(CLASSIFIER_COLUMNS["probabilityCol"]))[1]
-        return classified.withColumn(_SCORE, F.when(F.isnotnull(SLOTS), probability))
+        return classified, F.when(F.isnotnull(SLOTS), probability)
 
     def log_odds(self) -> Column:
         """Give a logistic model's log-odds of fraud for the input in ``SLOTS``.

@@ -72,15 +72,6 @@ def audit_cleaning(log: DataFrame) -> DataFrame:
     )
 
 
-def keep_parsed(rows: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
-    """Select columns of the rows that meet a condition on values that are costly to parse.
-
-    Spark would push a plain filter below the parser, and repeat the parsing for every value tested. Neither
-    this condition nor a later one can be pushed through ``inline``.
-    """
-    return rows.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
-
-
 def as_number(rows: DataFrame, name: str) -> Column:
     """Read a text or numeric column as finite doubles; whatever else it holds becomes null."""
     if isinstance(rows.schema[name].dataType, StringType):

@@ -10,8 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.barriers import computed_once
 from riskframe.functions.numbers import parse_decimal, parse_integer
-from riskframe.operators.cleaning import keep_parsed
 from riskframe.schema import MONEY_COLUMNS, PAYMENT_COLUMNS, PAYMENT_SCHEMA, ROW_ID
 
 HEADER = ",".join(PAYMENT_COLUMNS)
@@ -59,12 +59,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .otherwise(LOADED)
     )
     values = (F.when(F.col(STATUS) == LOADED, F.col(name)).alias(name) for name in fields)
-    return typed.withColumn(STATUS, status).select(*lines.columns, STATUS, *values)
+    return typed.withColumn(STATUS, computed_once(status)).select(*lines.columns, STATUS, *values)
 
 
 def loaded_payments(lines: DataFrame) -> DataFrame:
     """Give the typed fields of the well-formed lines, from a batch or a stream."""
-    return keep_parsed(parse_lines(lines), F.col(STATUS) == LOADED, PAYMENT_COLUMNS)
+    return parse_lines(lines).where(F.col(STATUS) == LOADED).select(*PAYMENT_COLUMNS)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
+from riskframe.functions.barriers import computed_once
 from riskframe.functions.features import derived_features
 from riskframe.functions.labels import decide, is_fraud
 from riskframe.functions.measures import class_measures
@@ -73,7 +74,7 @@ class Scorecard:
         rows = require_columns(rows, INPUT_COLUMNS).drop(PREDICTION, PROBABILITY)
         numbers = (as_number(rows, name).alias(name) for name in MONEY_COLUMNS)
         inputs = rows.select(F.struct("*").alias("source"), TYPE, *numbers)
-        return inputs.withColumn(PROBABILITY, self.probability()).select(
+        return inputs.withColumn(PROBABILITY, computed_once(self.probability())).select(
             "source.*", decide(F.col(PROBABILITY), self.threshold).alias(PREDICTION), PROBABILITY
         )
 

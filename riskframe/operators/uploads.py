@@ -7,9 +7,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.barriers import computed_once
 from riskframe.functions.numbers import parse_decimal
 from riskframe.functions.text import csv_fields, marks_to_null, without_byte_order_mark
-from riskframe.operators.cleaning import count_labels, judge_labels, keep_parsed
+from riskframe.operators.cleaning import count_labels, judge_labels
 from riskframe.operators.lookup import lookup_join
 from riskframe.schema import INPUT_COLUMNS, LABEL, LABELLED_COLUMNS
 
@@ -57,19 +58,17 @@ def parse_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(F.col(STATUS) == READ, marks_to_null(F.get("fields", F.col("positions")[slot]))).alias(name)
         for slot, name in enumerate(LABELLED_COLUMNS)
     )
-    split = laid_out.withColumn("fields", csv_fields(F.col("line"))).withColumn(STATUS, status)
+    split = laid_out.withColumn("fields", csv_fields(F.col("line"))).withColumn(STATUS, computed_once(status))
     return split.select("line_id", UPLOAD_ID, "line", STATUS, *cells)
 
 
-def records_to_score(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give the ids and input cells of the readable lines of the accepted uploads that are not for training."""
-    parsed = parse_records(uploads.where(~_for_training()), lines)
-    return keep_parsed(parsed, F.col(STATUS) == READ, ["line_id", UPLOAD_ID, *INPUT_COLUMNS])
+def _readable_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    return parse_records(uploads, lines).where(F.col(STATUS) == READ).drop("line", STATUS)
 
 
-def _training_labels(uploads: DataFrame, lines: DataFrame) -> DataFrame:
-    parsed = parse_records(uploads.where(_for_training()), lines)
-    return keep_parsed(parsed, F.col(STATUS) == READ, [UPLOAD_ID, LABEL])
+def records_to_score(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give the ids and input cells of the readable lines of the accepted uploads that are not for training."""
+    return _readable_records(uploads.where(~_for_training()), lines).drop(LABEL)
 
 
 def _per_training_upload(uploads: DataFrame, totals: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def _per_training_upload(uploads: DataFrame, totals: DataFrame) -> DataFrame:
 
 def training_overview(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Give each accepted training upload's source, its number of records and the sum of their labels."""
-    records = _training_labels(uploads, lines)
+    records = _readable_records(uploads.where(_for_training()), lines)
     label_sum = F.round(F.sum(parse_decimal(F.col(LABEL))), 6)
     totals = records.groupBy(UPLOAD_ID).agg(F.count("*").alias("n_rows"), label_sum.alias("fraud_rows"))
     return _per_training_upload(uploads, totals).withColumn("fraud_rows", F.col("fraud_rows").try_cast("bigint"))
@@ -88,7 +87,7 @@ def training_overview(uploads: DataFrame, lines: DataFrame) -> DataFrame:
 
 def training_readiness(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Count each accepted training upload's labels, and tell whether they allow training and stratifying."""
-    counts = count_labels(_training_labels(uploads, lines), [UPLOAD_ID])
+    counts = count_labels(_readable_records(uploads.where(_for_training()), lines), [UPLOAD_ID])
     return judge_labels(_per_training_upload(uploads, counts))
 
 

@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from riskframe.ml.training import Holdout
+from riskframe.operators.scorecards import Scorecard
 from riskframe.plans import cleaning, evaluation, exploration, ingestion, sampling, scoring
-from riskframe.sources.readers import read_payment_log
+from riskframe.sources.readers import read_payment_log, read_table
 from tests.odd_tables import HEADER
+from tests.support import SMALL_UPLOAD_MODELS
 
 # The JVM interprets a method of more bytes than this instead of compiling it.
 LARGEST_COMPILED_METHOD = 8_000
@@ -75,3 +78,13 @@ def test_parsers_are_small_enough_to_be_compiled(plan_of, query):
 def test_filtering_a_csv_log_does_not_parse_its_lines_again(plan_of, tmp_path):
     (tmp_path / "log.csv").write_text(HEADER)
     assert plan_of(lambda spark, _: read_payment_log(spark, str(tmp_path)).dropna()).count("split(") == 1
+
+
+@pytest.mark.parametrize("name", ["scorecard", "logistic_regression", "random_forest"])
+def test_filtering_by_prediction_does_not_score_a_row_again(spark, odd_dir, plan_of, name):
+    if name == "scorecard":
+        model = Scorecard.newest(read_table(spark, odd_dir, "scorecards"))
+    else:
+        model = Holdout.of_upload(read_table(spark, odd_dir, "training_rows")).training.fit(SMALL_UPLOAD_MODELS[name])
+    flagged = model.score(read_table(spark, odd_dir, "scoring_rows")).where("fraud_prediction = 1")
+    assert plan_of(lambda *_: flagged).count("RLIKE") == 5
