@@ -9,6 +9,7 @@ The packages build on each other in this order:
 ``jobs``       batch workflows that write their results to an output location
 ``streaming``  restartable Structured Streaming jobs
 ``plans``      named queries over a folder of tables
+``cli``        the command line
 """
 
 __version__ = "0.1.0"

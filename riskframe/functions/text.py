@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "null", "NULL", "None", "NaN", "nan")
 
 # Possessive quantifiers keep matching linear, and off the JVM's stack, however long a field is.
-_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"({_QUOTED_TEXT})"|([^",]*+))'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_UNFINISHED_RECORD = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
 def csv_fields(line: Column) -> Column:
@@ -24,8 +26,8 @@ def csv_fields(line: Column) -> Column:
 
 
 def has_open_quote(line: Column) -> Column:
-    """Tell whether a line has an odd number of double quotes, as when a quoted cell goes on in the next."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    """Tell whether a line ends inside a quoted cell, which then goes on in the next."""
+    return line.contains('"') & line.rlike(_UNFINISHED_RECORD)
 
 
 def without_byte_order_mark(text: Column) -> Column:

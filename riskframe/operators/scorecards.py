@@ -1,7 +1,9 @@
 """Scoring with scorecards: logistic models that are stored as one table row each."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from riskframe.functions.labels import decide, is_fraud
 from riskframe.functions.measures import class_measures
 from riskframe.functions.numbers import sigmoid
 from riskframe.operators.cleaning import as_number
-from riskframe.runtime import collect_bounded
+from riskframe.runtime import checkpoint, materialize
 from riskframe.schema import (
     FEATURES,
     INPUT_COLUMNS,
@@ -27,7 +29,8 @@ from riskframe.schema import (
     require_columns,
 )
 
-MAX_SCORECARDS = 1_000
+# Each scorecard becomes a formula in the plan, and Spark compiles only so many together.
+SCORECARDS_PER_PASS = 16
 
 
 @dataclass(frozen=True)
@@ -79,9 +82,19 @@ class Scorecard:
         )
 
 
-def backtest(payments: DataFrame, scorecards: DataFrame) -> DataFrame:
-    """Count every scorecard's outcomes on clean payments, all in one pass over them."""
-    cards = [Scorecard.from_row(row) for row in collect_bounded(scorecards, MAX_SCORECARDS, "scorecards")]
+def backtest(payments: DataFrame, scorecards: DataFrame, per_pass: int = SCORECARDS_PER_PASS) -> DataFrame:
+    """Count every scorecard's outcomes on clean payments, passing over them once for each ``per_pass`` cards."""
+    firsts = scorecards.take(per_pass + 1)
+    if len(firsts) <= per_pass:
+        return _count_outcomes(payments, firsts)
+    stored, remaining, parts = materialize(payments), scorecards.toLocalIterator(), []
+    while group := list(islice(remaining, per_pass)):
+        parts.append(checkpoint(_count_outcomes(stored, group)))
+    return reduce(DataFrame.union, parts)
+
+
+def _count_outcomes(payments: DataFrame, scorecards: Sequence[Row]) -> DataFrame:
+    cards = [Scorecard.from_row(row) for row in scorecards]
     flags = {f"flagged_{n}": card.probability() > card.threshold for n, card in enumerate(cards)}
     fraud = is_fraud()
     outcomes = [

@@ -16,7 +16,7 @@ from riskframe.functions.features import derived_features
 from riskframe.functions.labels import decide, truncate_label
 from riskframe.functions.measures import all_measures
 from riskframe.functions.numbers import huge_ratio, parse_decimal, parse_integer, sql_double, stable_mean
-from riskframe.functions.text import csv_fields, metric_text, percent_text
+from riskframe.functions.text import csv_fields, has_open_quote, metric_text, percent_text
 from riskframe.runtime import small_frame
 from tests import brute_force
 from tests.odd_tables import BROKEN_NUMBERS, NON_NUMBERS, NUMBERS
@@ -70,6 +70,11 @@ def test_every_short_record_is_split_like_standard_csv_or_refused(apply):
     assert apply(csv_fields, lines) == expected
 
 
+def test_a_quote_is_open_exactly_where_standard_csv_reads_on(apply):
+    lines = all_texts('a,"', 7)[1:]
+    assert apply(has_open_quote, lines) == [len(list(csv.reader([line, "next"]))) == 1 for line in lines]
+
+
 def test_very_long_fields_do_not_exhaust_the_stack(apply):
     assert apply(csv_fields, ['"' + 'a"",' * 50_000 + '",b']) == [['a",' * 50_000, "b"]]
 

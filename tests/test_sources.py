@@ -47,11 +47,12 @@ def test_a_csv_upload_keeps_its_cells_as_text(spark, tmp_path):
     assert column(read_training_upload(spark, path), "row_id") == [0, 1]
 
 
-def test_a_large_csv_file_is_read_by_many_tasks(spark, configure, tmp_path):
+@pytest.mark.parametrize("cell, memo", [('"a,""b"""', 'a,"b"'), ('5" disk', '5" disk')], ids=["quoted", "stray quote"])
+def test_a_large_csv_file_is_read_by_many_tasks(spark, configure, tmp_path, cell, memo):
     configure("spark.sql.files.maxPartitionBytes", "4096")
-    rows = read_csv(spark, text_file(tmp_path / "large.csv", "n,memo", *(f'{n},"a,b"' for n in range(3_000))))
+    rows = read_csv(spark, text_file(tmp_path / "large.csv", "n,memo", *(f"{n},{cell}" for n in range(3_000))))
     assert rows.select(F.spark_partition_id()).distinct().count() > 4
-    assert rows.count() == 3_000
+    assert column(rows, "memo") == [memo] * 3_000
 
 
 def test_awkward_cells_survive_an_export(spark, tmp_path):
