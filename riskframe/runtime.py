@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -35,6 +36,9 @@ MAX_CONCURRENT_JOBS = 8
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+# For each open ``scratch_tables`` block, outermost first, the tables that ``materialize`` has made for it.
+_open_blocks: ContextVar[tuple[list, ...]] = ContextVar("open_blocks", default=())
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The library works in any session; these settings only suit it better."""
@@ -68,20 +72,38 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, outlive_block: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where later passes find them even if executors die.
 
-    They go into a new Parquet table, which lasts until the application ends. Unlike a checkpoint, it lets
-    each pass read only the columns that it needs.
+    They go into a new Parquet table. Unlike a checkpoint, it lets each pass read only the columns that it needs.
+    It lasts until the innermost ``scratch_tables`` block ends, with ``outlive_block`` the block around that one,
+    and outside any block until the application ends.
     """
     spark = rows.sparkSession
     new_table = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(new_table)
     file_system, path = resolve(spark, new_table)
-    file_system.deleteOnExit(path)
+    blocks = _open_blocks.get()[: -1 if outlive_block else None]
+    if blocks:
+        blocks[-1].append((file_system, path))
+    else:
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(new_table)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes within a block, or a decorated function, when it ends."""
+    made = []
+    opened = _open_blocks.set((*_open_blocks.get(), made))
+    try:
+        yield
+    finally:
+        _open_blocks.reset(opened)
+        for file_system, path in made:
+            file_system.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but stored by row: for small results, and to keep partitions and their order."""
     shared_folder(rows.sparkSession)
@@ -117,5 +139,8 @@ def run_concurrently(
 ) -> dict[Key, Result]:
     """Run independent Spark actions side by side, so that one's waits are another's working time."""
     with ThreadPoolExecutor(min(at_once, MAX_CONCURRENT_JOBS)) as pool:
-        running = {key: pool.submit(inheritable_thread_target(spark)(action)) for key, action in actions.items()}
+        running = {
+            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for key, action in actions.items()
+        }
         return {key: future.result() for key, future in running.items()}
