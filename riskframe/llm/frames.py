@@ -39,11 +39,12 @@ def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataF
 def attach(docs: DataFrame, id_column: str, findings: DataFrame, derive: Callable[[Column], dict]) -> DataFrame:
     """Add the columns that ``derive`` makes of each document's row in ``findings``, a struct or null.
 
-    ``findings`` has at most one row per ``id``. Its column names never meet those of ``docs``.
+    ``findings`` has at most one row per ``id``. Its column names never meet those of ``docs``. It grows with the
+    corpus and is far larger in memory than in its files, so Spark is kept from broadcasting it by its file size.
     """
     key, found = unused_name(), unused_name()
     packed = findings.select(F.col("id").alias(key), F.struct("*").alias(found))
-    joined = docs.join(packed, F.col(id_column) == F.col(key), "left")
+    joined = docs.join(packed.hint("merge"), F.col(id_column) == F.col(key), "left")
     return joined.withColumns(derive(F.col(found))).drop(key, found)
 
 
