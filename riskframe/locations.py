@@ -7,8 +7,12 @@ from pyspark.sql import SparkSession
 
 from riskframe.errors import InputError
 
-# The names that Spark gives to the contents of a table, finished or interrupted, and of a saved model.
-_SPARK_OUTPUT = re.compile(r"[._].*|part-.*|\w+=.*|data|metadata|treesMetadata")
+# The names that Spark gives to the contents of a table, finished or interrupted, and of a saved model or pipeline.
+_SPARK_FILE = re.compile(r"\.?(_SUCCESS|part-\d{5,}(-[0-9a-f-]{36}[-.]c\d{3,}(\.\w+)+)?)(\.crc)?")
+_SPARK_FOLDER = re.compile(
+    r"\w+=.*|data|metadata|treesMetadata|stages|\d+_[A-Za-z]+_[0-9a-f]{12}"
+    r"|_temporary|\d+|(task|attempt)_\d+_\w+|\.spark-staging-[0-9a-f-]+"
+)
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -29,6 +33,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """Name what lies directly in a folder; nothing if there is no such folder."""
+    file_system, path = resolve(spark, location)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """Add up the files at a location, which may be a pattern, or raise an error if nothing matches."""
     file_system, path = resolve(spark, location)
@@ -58,8 +68,15 @@ def require_replaceable(spark: SparkSession, location: str) -> str:
     Writing replaces what is there, so this keeps a mistyped path from costing somebody their files.
     """
     file_system, path = resolve(spark, location)
-    if not file_system.exists(path) or exists(spark, f"{location}/_SUCCESS"):
-        return location
-    if all(_SPARK_OUTPUT.fullmatch(entry.getPath().getName()) for entry in file_system.listStatus(path)):
+    if not file_system.exists(path) or _holds_only_spark_output(file_system, path):
         return location
     raise InputError(f"{location} holds files that are not an earlier output; choose another location.")
+
+
+def _holds_only_spark_output(file_system: JavaObject, path: JavaObject) -> bool:
+    return all(
+        _SPARK_FOLDER.fullmatch(entry.getPath().getName()) and _holds_only_spark_output(file_system, entry.getPath())
+        if entry.isDirectory()
+        else _SPARK_FILE.fullmatch(entry.getPath().getName())
+        for entry in file_system.listStatus(path)
+    )
