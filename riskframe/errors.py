@@ -10,9 +10,9 @@ class InputError(ValueError):
 class MissingColumnsError(InputError):
     """The input lacks required columns."""
 
-    def __init__(self, columns: Sequence[str]):
+    def __init__(self, columns: Sequence[str], file: str | None = None):
         self.columns = list(columns)
-        super().__init__(f"Missing required columns: {', '.join(columns)}")
+        super().__init__(f"Missing required columns{f' in {file}' if file else ''}: {', '.join(columns)}")
 
 
 class SingleClassError(InputError):
@@ -20,4 +20,4 @@ class SingleClassError(InputError):
 
 
 class TooManyValuesError(InputError):
-    """A set of values that has to be small, such as a model's categories, is not."""
+    """A set of values that has to be small, such as a classifier's classes, is not."""

@@ -10,7 +10,8 @@ MISSING_MARKS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "null", "NULL", "None",
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"({_QUOTED_TEXT})"|([^",]*+))'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_UNFINISHED_RECORD = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_FIRST_LINE = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_LAST_LINE = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'
 
 
 def csv_fields(line: Column) -> Column:
@@ -25,9 +26,25 @@ def csv_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.split(unquoted, "\n"))
 
 
-def has_open_quote(line: Column) -> Column:
-    """Tell whether a line ends inside a quoted cell, which then goes on in the next."""
-    return line.contains('"') & line.rlike(_UNFINISHED_RECORD)
+def csv_fields_with_breaks(record: Column) -> Column:
+    """Like ``csv_fields``, only slower, for a record whose quoted fields hold line breaks."""
+    wrapped = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    return F.when(record.rlike(_RECORD), F.transform(wrapped, unquote))
+
+
+def opens_quote(line: Column) -> Column:
+    """Tell whether a line, read as the start of a record, is well-formed and ends inside a quoted field."""
+    return line.rlike(_FIRST_LINE)
+
+
+def closes_quote(line: Column) -> Column:
+    """Tell whether a line, read from inside a quoted field, is the well-formed end of a record."""
+    return line.rlike(_LAST_LINE)
 
 
 def without_byte_order_mark(text: Column) -> Column:

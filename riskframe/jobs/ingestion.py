@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import exports, uploads
+from riskframe.runtime import scratch_tables
 from riskframe.schema import ROW_ID
+from riskframe.sources.csv_files import parse_log_files
 from riskframe.sources.demo import DEMO_ROWS, demo_payments
 from riskframe.sources.readers import read_lines, read_upload_files
-from riskframe.sources.writers import write_csv, write_table
+from riskframe.sources.writers import write_csv, write_table, write_tables
 
 DESTINATION = "destination"
 QUARANTINE = "quarantine"
@@ -34,25 +36,58 @@ def load_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     return _route(parsed, F.col(exports.STATUS) == exports.LOADED, "payments", f"{output}/lines")
 
 
+@scratch_tables()
+def load_csv_log(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Load ordinary CSV logs, whatever their quoting and column order, and return every line's fate.
+
+    Writes ``lines/destination=payments``, which the other jobs accept as a log, and ``lines/destination=quarantine``,
+    which keeps the text and status of each line with broken quoting, a wrong number of fields or a bad number.
+    """
+    parsed = parse_log_files(spark, source)
+    return _route(parsed, F.col(exports.STATUS) == exports.LOADED, "payments", f"{output}/lines")
+
+
+def _refused(upload_files: DataFrame) -> DataFrame:
+    return uploads.check_headers(upload_files).where(~F.col("accepted")).drop("header", "accepted")
+
+
 def load_upload_records(upload_files: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Read uploads of differing layouts into one table of named text cells, and return that table.
 
     Writes ``lines/destination=records``, ``lines/destination=quarantine`` for lines with broken quoting or
     surplus fields, and ``refused_uploads`` with the columns that each lacks.
     """
-    refused = uploads.check_headers(upload_files).where(~F.col("accepted"))
-    write_table(refused.select("upload_id", "file_name", "purpose", "missing_columns"), f"{output}/refused_uploads")
-
+    write_table(_refused(upload_files), f"{output}/refused_uploads")
     parsed = uploads.parse_records(upload_files, lines)
     routed = _route(parsed, F.col(uploads.STATUS) == uploads.READ, "records", f"{output}/lines")
     return routed.where(F.col(DESTINATION) != QUARANTINE).drop("line", uploads.STATUS, DESTINATION)
 
 
+@scratch_tables()
 def load_upload_files(spark: SparkSession, source: str, output: str, purpose: str = "train") -> DataFrame:
     """Read a folder of uploaded CSV files, each by its own header, into one table of named text cells."""
     return load_upload_records(*read_upload_files(spark, source, purpose), output)
 
 
+@scratch_tables()
+def inspect_files(spark: SparkSession, source: str, output: str, purpose: str = "train") -> DataFrame:
+    """Look over a folder of CSV files, and return ``columns``: each file's columns, their types, its size and frauds.
+
+    Also writes a ``preview`` of each accepted file, and ``refused_uploads`` with the columns that each lacks.
+    """
+    files, lines = read_upload_files(spark, source, purpose)
+
+    def by_path(rows: DataFrame) -> DataFrame:
+        return files.select(uploads.UPLOAD_ID, "file_path").join(rows, uploads.UPLOAD_ID).drop(uploads.UPLOAD_ID)
+
+    tables = {
+        "columns": by_path(uploads.describe_columns(files, lines)),
+        "preview": by_path(uploads.preview_lines(files, lines).drop("line_id")),
+        "refused_uploads": _refused(files),
+    }
+    return write_tables(tables, output)["columns"]
+
+
 def write_demo_upload(spark: SparkSession, output: str, rows: int = DEMO_ROWS) -> DataFrame:
     """Write invented, labelled payments as the CSV files ``demo_upload``, to try the other jobs on."""
     payments = demo_payments(spark, rows).drop(ROW_ID)

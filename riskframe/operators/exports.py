@@ -4,6 +4,7 @@ Spark's CSV reader is too forgiving for a ledger. It reads ``1.5d`` and ``Inf``
 why it rejected a line.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -31,35 +32,30 @@ def _typed(text: Column, data_type: str) -> Column:
     return parse_decimal(text) if data_type == "double" else parse_integer(text, data_type)
 
 
-def with_declared_types(cells: DataFrame) -> DataFrame:
-    """Give the payment columns among text cells their declared types; an unreadable number becomes null."""
-    declared = (name for name in cells.columns if name in _DECLARED_TYPES)
-    return cells.withColumns({name: _typed(F.col(name), _DECLARED_TYPES[name]) for name in declared})
+def type_fields(lines: DataFrame, fields: Mapping[str, Column], fault: Column, keep: Sequence[str]) -> DataFrame:
+    """Give the columns to ``keep``, a ``status``, and the named text fields under their declared types.
 
-
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``status`` and the typed fields to each ``line`` that is neither empty nor a header.
-
-    The status is 'loaded', 'field_count' or 'bad_number'; only loaded lines have values. Empty fields and
-    money written as ``NaN`` become null.
+    The status is the ``fault`` if there is one, else 'bad_number' or 'loaded'; only loaded lines have values. Empty
+    fields and money written as ``NaN`` become null.
     """
-    fields = {name: F.get("_fields", position) for position, name in enumerate(PAYMENT_COLUMNS)}
-    typed = (
-        lines.where(~F.col("line").isin("", HEADER))
-        .withColumn("_fields", F.split("line", ","))
-        .withColumns({name: _typed(field, _DECLARED_TYPES[name]) for name, field in fields.items()})
-    )
+    typed = lines.withColumns({name: _typed(field, _DECLARED_TYPES[name]) for name, field in fields.items()})
     unreadable = (
         F.col(name).isNull() & ~field.isin(["", _MISSING_MONEY] if name in MONEY_COLUMNS else [""])
         for name, field in fields.items()
     )
-    status = (
-        F.when(F.size("_fields") != len(fields), "field_count")
-        .when(reduce(or_, unreadable), "bad_number")
-        .otherwise(LOADED)
-    )
+    status = F.coalesce(fault, F.when(reduce(or_, unreadable), "bad_number").otherwise(LOADED))
     values = (F.when(F.col(STATUS) == LOADED, F.col(name)).alias(name) for name in fields)
-    return typed.withColumn(STATUS, computed_once(status)).select(*lines.columns, STATUS, *values)
+    return typed.withColumn(STATUS, computed_once(status)).select(*keep, STATUS, *values)
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add ``status`` and the typed fields to each ``line`` that is neither empty nor a header.
+
+    The status is 'loaded', 'field_count' or 'bad_number'.
+    """
+    fields = {name: F.get("_fields", position) for position, name in enumerate(PAYMENT_COLUMNS)}
+    split = lines.where(~F.col("line").isin("", HEADER)).withColumn("_fields", F.split("line", ","))
+    return type_fields(split, fields, F.when(F.size("_fields") != len(fields), "field_count"), lines.columns)
 
 
 def loaded_payments(lines: DataFrame) -> DataFrame:
@@ -77,20 +73,23 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     cells = lines.withColumn("fields", F.split("line", ",")).select(
         "file_name", F.posexplode(fields).alias("position", "cell")
     )
-    cell = F.col("cell")
-    narrowest = (
-        F.when(cell == "", None)
-        .when(parse_integer(cell, "bigint").isNotNull(), cell.try_cast("int").isNull().cast("int"))
-        .when(parse_decimal(cell).isNotNull() | (cell == _MISSING_MONEY), WIDENING_TYPES.index("double"))
-        .otherwise(WIDENING_TYPES.index("string"))
-    )
-    columns = cells.groupBy("file_name", "position").agg(
-        F.count_if(cell != "").alias("n_values"), F.max(narrowest).alias("widest")
-    )
+    columns = cells.groupBy("file_name", "position").agg(*describe_values(F.nullif("cell", F.lit(""))))
     return columns.select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
         F.get(F.lit(list(PAYMENT_COLUMNS)), "position").alias("column_name"),
         "n_values",
-        F.coalesce(F.get(F.lit(list(WIDENING_TYPES)), "widest"), F.lit("string")).alias("inferred_type"),
+        "inferred_type",
+    )
+
+
+def describe_values(cell: Column) -> list[Column]:
+    """Aggregates: ``n_values``, the cells that are not null, and the narrowest ``inferred_type`` that holds all."""
+    narrowest = (
+        F.when(cell.isNull(), None)
+        .when(parse_integer(cell, "bigint").isNotNull(), cell.try_cast("int").isNull().cast("int"))
+        .when(parse_decimal(cell).isNotNull() | (cell == _MISSING_MONEY), WIDENING_TYPES.index("double"))
+        .otherwise(WIDENING_TYPES.index("string"))
     )
+    widest = F.coalesce(F.get(F.lit(list(WIDENING_TYPES)), F.max(narrowest)), F.lit("string"))
+    return [F.count(cell).alias("n_values"), widest.alias("inferred_type")]

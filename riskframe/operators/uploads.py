@@ -11,6 +11,7 @@ from riskframe.functions.barriers import computed_once
 from riskframe.functions.numbers import parse_decimal
 from riskframe.functions.text import csv_fields, marks_to_null, without_byte_order_mark
 from riskframe.operators.cleaning import count_labels, judge_labels
+from riskframe.operators.exports import describe_values
 from riskframe.operators.lookup import lookup_join
 from riskframe.schema import INPUT_COLUMNS, LABEL, LABELLED_COLUMNS
 
@@ -29,7 +30,7 @@ def _for_training() -> Column:
 
 def check_headers(uploads: DataFrame) -> DataFrame:
     """Add the ``header`` names, the ``missing_columns`` that the purpose requires, and ``accepted``."""
-    names = F.coalesce(csv_fields(without_byte_order_mark(F.col("header_line"))), F.array())
+    names = F.coalesce(csv_fields(F.nullif(without_byte_order_mark(F.col("header_line")), F.lit(""))), F.array())
     required = F.when(_for_training(), F.lit(list(LABELLED_COLUMNS))).otherwise(F.lit(list(INPUT_COLUMNS)))
     return (
         uploads.withColumn("header", names)
@@ -38,28 +39,39 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     )
 
 
+def record_status() -> Column:
+    """Judge a record by its ``fields`` and the ``width`` of its header. One with too few fields can be read."""
+    return (
+        F.when(F.col("fields").isNull(), "broken_quoting")
+        .when(F.size("fields") > F.col("width"), "surplus_fields")
+        .otherwise(READ)
+    )
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", csv_fields(F.col("line"))).withColumn(STATUS, computed_once(record_status()))
+
+
+def _position_of(name: str) -> Column:
+    return F.array_position("header", name).cast("int") - 1
+
+
 def parse_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Give ``status``, and the inputs and label as text, for each non-empty line of an accepted upload.
 
     The status is 'read', 'broken_quoting' or 'surplus_fields'; only lines that were read have cells. A cell
     is null if it is absent, empty or a mark such as ``NA``. A repeated name means its first position.
     """
-    positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in LABELLED_COLUMNS))
+    positions = F.array(*map(_position_of, LABELLED_COLUMNS))
     accepted = check_headers(uploads).where("accepted")
     layouts = accepted.select(UPLOAD_ID, F.size("header").alias("width"), positions.alias("positions"))
     laid_out = lookup_join(lines.where(F.col("line") != ""), layouts, UPLOAD_ID)
 
-    status = (
-        F.when(F.col("fields").isNull(), "broken_quoting")
-        .when(F.size("fields") > F.col("width"), "surplus_fields")
-        .otherwise(READ)
-    )
     cells = (
         F.when(F.col(STATUS) == READ, marks_to_null(F.get("fields", F.col("positions")[slot]))).alias(name)
         for slot, name in enumerate(LABELLED_COLUMNS)
     )
-    split = laid_out.withColumn("fields", csv_fields(F.col("line"))).withColumn(STATUS, computed_once(status))
-    return split.select("line_id", UPLOAD_ID, "line", STATUS, *cells)
+    return _split(laid_out).select("line_id", UPLOAD_ID, "line", STATUS, *cells)
 
 
 def _readable_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -91,6 +103,47 @@ def training_readiness(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     return judge_labels(_per_training_upload(uploads, counts))
 
 
+def describe_columns(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Describe each header position of every upload, accepted or not, from one pass over the lines.
+
+    A column has its number of values, the first of them and the narrowest type that holds all. Beside it stand
+    the upload's records and bad lines and, if it is accepted for training, the sum of its labels.
+    """
+    checked = check_headers(uploads)
+    layouts = checked.select(UPLOAD_ID, F.size("header").alias("width"), _position_of(LABEL).alias("label_position"))
+    split = _split(lookup_join(lines.where(F.col("line") != ""), layouts, UPLOAD_ID))
+
+    # Every record has a cell at position 0, and a bad line has one without a position.
+    fields = F.posexplode_outer(F.when(F.col(STATUS) == READ, F.col("fields"))).alias("position", "cell")
+    cell, position, of_upload = F.col("cell"), F.col("position"), Window.partitionBy(UPLOAD_ID)
+    cells = split.select(UPLOAD_ID, "line_id", "label_position", fields).withColumn("cell", marks_to_null(cell))
+    positions = cells.groupBy(UPLOAD_ID, "position").agg(
+        *describe_values(cell),
+        F.min_by(cell, F.when(cell.isNotNull(), F.col("line_id"))).alias("first_value"),
+        F.count("*").alias("n_cells"),
+        F.sum(F.when(position == F.col("label_position"), parse_decimal(cell))).alias("labels"),
+    )
+
+    def total(value: Column) -> Column:
+        return F.zeroifnull(F.sum(value).over(of_upload))
+
+    named = checked.select(UPLOAD_ID, "purpose", "accepted", F.posexplode("header").alias("position", "column_name"))
+    label_sum = F.round(total(F.col("labels")), 6).try_cast("bigint")
+    described = named.join(positions, [UPLOAD_ID, "position"], "full").select(
+        UPLOAD_ID,
+        (position + 1).alias("column_no"),
+        "column_name",
+        "accepted",
+        total(F.when(position == 0, F.col("n_cells"))).alias("n_rows"),
+        total(F.when(position.isNull(), F.col("n_cells"))).alias("bad_lines"),
+        F.when(F.col("accepted") & _for_training(), label_sum).alias("fraud_rows"),
+        F.zeroifnull("n_values").alias("n_values"),
+        "first_value",
+        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
+    )
+    return described.where(F.isnotnull("column_name"))
+
+
 def preview_lines(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Number and keep the first non-empty lines of each accepted upload."""
     # Spark applies a constant limit on `row_number` before the shuffle as well as after it, so the larger

@@ -6,21 +6,26 @@ _INPUTS = ["type", *MONEY]
 _FIELD = """("(?:[^"]|"")*"|[^",]*),"""
 
 
-def _fields(record: str) -> str:
+def fields_of(record: str) -> str:
+    """Split a CSV record; null if its quoting is broken."""
     return f"""CASE WHEN regexp_full_match({record} || ',', '({_FIELD})+') THEN list_transform(
         regexp_extract_all({record} || ',', '{_FIELD}', 1),
         lambda x: CASE WHEN x LIKE '"%' THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) END"""
 
 
-def _cell(name: str) -> str:
-    cell = f"f[list_position(names, '{name}')]"
+def unless_missing(cell: str) -> str:
+    """Turn an empty cell or a mark such as NA into null."""
     marks = "'', 'NA', 'N/A', 'n/a', '#N/A', '<NA>', 'null', 'NULL', 'None', 'NaN', 'nan'"
-    return f"CASE WHEN {cell} NOT IN ({marks}) THEN {cell} END AS {name}"
+    return f"CASE WHEN {cell} NOT IN ({marks}) THEN {cell} END"
+
+
+def _cell(name: str) -> str:
+    return unless_missing(f"f[list_position(names, '{name}')]") + f" AS {name}"
 
 
 WITH_UPLOADS = f"""
 WITH headers AS (
-    SELECT *, coalesce({_fields("regexp_replace(header_line, '^' || chr(65279), '')")}, []) AS names
+    SELECT *, coalesce({fields_of("nullif(regexp_replace(header_line, '^' || chr(65279), ''), '')")}, []) AS names
     FROM uploads
 ), checked AS (
     SELECT *, list_filter(
@@ -30,7 +35,7 @@ WITH headers AS (
 ), accepted AS (SELECT * FROM checked WHERE len(missing) = 0),
 records AS (
     SELECT line_id, upload_id, {", ".join(map(_cell, [*_INPUTS, "isFraud"]))}
-    FROM (SELECT *, {_fields("line")} AS f FROM upload_lines WHERE line <> '') JOIN accepted USING (upload_id)
+    FROM (SELECT *, {fields_of("line")} AS f FROM upload_lines WHERE line <> '') JOIN accepted USING (upload_id)
     WHERE len(f) <= len(names)
 )"""
 

@@ -1,22 +1,26 @@
-"""Reading payment logs and uploads from Parquet tables and CSV files."""
+"""Reading payment logs and uploads from Parquet tables and CSV files.
+
+A malformed CSV record is never dropped unnoticed. It is written to the ``quarantine`` location, with its text and
+the reason; a reader that was given none raises an error instead.
+"""
 
 import json
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
-from riskframe.functions.text import has_open_quote, marks_to_null, without_byte_order_mark
+from riskframe.functions.text import marks_to_null
 from riskframe.locations import is_parquet
-from riskframe.operators.exports import loaded_payments, with_declared_types
 from riskframe.operators.lookup import lookup_join
-from riskframe.runtime import materialize
-from riskframe.schema import PAYMENT_COLUMNS, ROW_ID, TYPE, require_columns
+from riskframe.operators.running import sum_before
+from riskframe.runtime import materialize, scratch_tables
+from riskframe.schema import LABELLED_COLUMNS, PAYMENT_COLUMNS, ROW_ID, TYPE, require_columns
+from riskframe.sources.csv_files import parse_log_files, parse_upload_files, set_aside_rejected
 from riskframe.sources.demo import demo_payments
-
-# Standard CSV: quotes are doubled rather than escaped, and spaces around a cell belong to it.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+from riskframe.sources.text_files import read_text_files
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -24,6 +28,11 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def quarantine_under(output: str) -> str:
+    """Give the place where a job sets aside the CSV records that it cannot read."""
+    return f"{output}/quarantine"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a named table, a Parquet file or a folder of them, from a data folder."""
     return spark.read.parquet(table_location(data_dir, name))
@@ -43,53 +52,60 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read CSV files that share one header as text cells; an empty cell is null.
-
-    A file can be split among tasks only if no cell holds a line break, so its lines are checked first.
-    """
-    multiline = not spark.read.text(location).where(has_open_quote(F.col("value"))).isEmpty()
-    rows = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(location)
-    return rows.toDF(*(name.removeprefix("\N{BYTE ORDER MARK}") for name in rows.columns))
-
-
-def read_payment_log(spark: SparkSession, location: str) -> DataFrame:
-    """Read a payment log from a Parquet table or from CSV files.
+def read_payment_log(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
+    """Read a payment log from a Parquet table, or from CSV files of any quoting and column order.
 
     A log without ``row_id`` gets a hash of each payment as its id, so that samples and splits do not
     depend on how the files are cut into tasks.
     """
-    log = spark.read.parquet(location) if is_parquet(spark, location) else _read_csv_log(spark, location)
+    if is_parquet(spark, location):
+        log = spark.read.parquet(location)
+    else:
+        with scratch_tables():
+            log = set_aside_rejected(materialize(parse_log_files(spark, location), outlive_block=True), quarantine)
     if ROW_ID in log.columns:
         return log
     return require_columns(log, PAYMENT_COLUMNS).withColumn(ROW_ID, F.xxhash64(*PAYMENT_COLUMNS))
 
 
-def _read_csv_log(spark: SparkSession, location: str) -> DataFrame:
-    """Read the well-formed lines of the payment system's exports, and any other layout by its header."""
-    if tuple(spark.read.csv(location, header=True).columns) == PAYMENT_COLUMNS:
-        return loaded_payments(spark.read.text(location).toDF("line"))
-    return with_declared_types(read_csv(spark, location))
+def read_upload(
+    spark: SparkSession,
+    location: str,
+    quarantine: str | None = None,
+    required: Sequence[str] = (),
+    numbered: bool = False,
+) -> DataFrame:
+    """Read one upload from a Parquet table or CSV files, each of which must have the ``required`` columns.
 
-
-def read_upload(spark: SparkSession, location: str) -> DataFrame:
-    """Read one upload from a Parquet table or CSV files. In a CSV file, a type such as ``NA`` counts as missing."""
-    if is_parquet(spark, location):
-        return spark.read.parquet(location)
-    rows = read_csv(spark, location)
-    return rows.withColumn(TYPE, marks_to_null(F.col(TYPE))) if TYPE in rows.columns else rows
-
-
-def read_training_upload(spark: SparkSession, location: str | None = None, demo: bool = False) -> DataFrame:
-    """Return the upload at ``location``, else the demonstration payments if asked for, else stop.
-
-    Repeated rows each count, so an upload without ``row_id`` gets each row's position as its id. Its split
-    then stays the same only as long as its files are cut into the same tasks.
+    CSV cells are text; an empty one is null, and so is a type such as ``NA``. If ``numbered``, an upload without
+    ``row_id`` gets each row's position as its id: from 0, through the files in the order of their paths.
     """
+    if is_parquet(spark, location):
+        rows = require_columns(spark.read.parquet(location), required)
+        return _number_stored_rows(rows) if numbered and ROW_ID not in rows.columns else rows
+
+    with scratch_tables():
+        records, names = parse_upload_files(spark, location, required)
+        records = materialize(records, outlive_block=True)
+    readable = set_aside_rejected(records, quarantine)
+    cells = {name: F.col("cells")[slot] for slot, name in enumerate(names)}
+    if TYPE in cells:
+        cells[TYPE] = marks_to_null(cells[TYPE])
+    if numbered and ROW_ID not in cells:
+        readable = sum_before(records, "line_id", F.lit(1), "position").where(F.isnotnull("cells"))
+        cells[ROW_ID] = F.col("position")
+    return require_columns(readable.select(*(cell.alias(name) for name, cell in cells.items())), required)
+
+
+def read_training_upload(
+    spark: SparkSession, location: str | None = None, demo: bool = False, quarantine: str | None = None
+) -> DataFrame:
+    """Return the numbered upload at ``location``, else the demonstration payments if asked for, else stop."""
     if not (location or demo):
         raise InputError("There is nothing to train on: give the location of an upload, or ask for the demo data.")
-    rows = read_upload(spark, location) if location else demo_payments(spark)
-    return rows if ROW_ID in rows.columns else rows.withColumn(ROW_ID, F.monotonically_increasing_id())
+    if not location:
+        return demo_payments(spark)
+    return read_upload(spark, location, quarantine, LABELLED_COLUMNS, numbered=True)
 
 
 def read_upload_files(spark: SparkSession, location: str, purpose: str) -> tuple[DataFrame, DataFrame]:
@@ -97,24 +113,14 @@ def read_upload_files(spark: SparkSession, location: str, purpose: str) -> tuple
 
     Each file is one upload, its first line is the header, and a record takes one line.
     """
-    text = spark.read.text(location).selectExpr(
-        "xxhash64(_metadata.file_path) AS upload_id",
-        "monotonically_increasing_id() AS line_id",
-        "_metadata.file_block_start = 0 AS in_first_block",
-        "_metadata.file_name",
-        "value AS line",
-    )
-    text = materialize(text)
-    headers = materialize(
-        text.where("in_first_block")
-        .groupBy("upload_id", "file_name")
-        .agg(
-            F.min("line_id").alias("header_id"),
-            without_byte_order_mark(F.min_by("line", "line_id")).alias("header_line"),
-        )
-    )
-    marked = lookup_join(text, headers.select("upload_id", "header_id"), "upload_id")
-    return (
-        headers.select("upload_id", "file_name", F.lit(purpose).alias("purpose"), "header_line"),
-        marked.where("line_id != header_id").select("line_id", "upload_id", "line"),
-    )
+    files, lines = (table.withColumnRenamed("file_id", "upload_id") for table in read_text_files(spark, location))
+    return files.withColumn("purpose", F.lit(purpose)), lines.drop("line_no")
+
+
+def _number_stored_rows(rows: DataFrame) -> DataFrame:
+    """Add to each row's index in its Parquet file the rows of the files before."""
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias(ROW_ID))
+    before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
+    offsets = materialize(placed.groupBy("_file").count().select("_file", before.alias("_before")))
+    numbered = lookup_join(placed, offsets, "_file").withColumn(ROW_ID, F.col(ROW_ID) + F.col("_before"))
+    return numbered.drop("_file", "_before")

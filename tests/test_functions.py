@@ -16,7 +16,7 @@ from riskframe.functions.features import derived_features
 from riskframe.functions.labels import decide, truncate_label
 from riskframe.functions.measures import all_measures
 from riskframe.functions.numbers import huge_ratio, parse_decimal, parse_integer, sql_double, stable_mean
-from riskframe.functions.text import csv_fields, has_open_quote, metric_text, percent_text
+from riskframe.functions.text import csv_fields, csv_fields_with_breaks, metric_text, opens_quote, percent_text
 from riskframe.runtime import small_frame
 from tests import brute_force
 from tests.odd_tables import BROKEN_NUMBERS, NON_NUMBERS, NUMBERS
@@ -70,9 +70,18 @@ def test_every_short_record_is_split_like_standard_csv_or_refused(apply):
     assert apply(csv_fields, lines) == expected
 
 
-def test_a_quote_is_open_exactly_where_standard_csv_reads_on(apply):
-    lines = all_texts('a,"', 7)[1:]
-    assert apply(has_open_quote, lines) == [len(list(csv.reader([line, "next"]))) == 1 for line in lines]
+def test_records_with_line_breaks_are_split_like_standard_csv_or_refused(apply):
+    field = r'("([^"]|"")*"|[^",]*)'
+    texts = [f'"\n{text}' for text in all_texts('a,"', 6)]
+    expected = [next(csv.reader([text])) if re.fullmatch(f"{field}(,{field})*", text) else None for text in texts]
+    assert apply(csv_fields_with_breaks, texts) == expected
+
+
+def test_a_quote_is_open_exactly_where_standard_csv_reads_on_in_a_well_formed_line(apply):
+    field, lines = r'("([^"]|"")*"|[^",]*)', all_texts('a,"', 7)[1:]
+    reads_on = [len(list(csv.reader([line, "next"]))) == 1 for line in lines]
+    can_be_closed = [bool(re.fullmatch(f"{field}(,{field})*", f'{line}x"')) for line in lines]
+    assert apply(opens_quote, lines) == [a and b for a, b in zip(reads_on, can_be_closed)]
 
 
 def test_very_long_fields_do_not_exhaust_the_stack(apply):

@@ -5,7 +5,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.runtime import checkpoint, materialize, run_concurrently, shared_folder, size_shuffles
+from riskframe.locations import exists
+from riskframe.runtime import checkpoint, materialize, run_concurrently, scratch_tables, shared_folder, size_shuffles
 from tests.support import assert_same_rows
 
 
@@ -21,6 +22,19 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert_same_rows(checkpoint(rows), rows)
 
 
+def test_a_block_removes_its_tables_from_any_thread_and_after_an_error(spark):
+    def table(**options):
+        return materialize(spark.range(1), **options).inputFiles()[0]
+
+    before = table()
+    with pytest.raises(ZeroDivisionError), scratch_tables():
+        with scratch_tables():
+            inner, passed_on = run_concurrently(spark, {"table": table})["table"], table(outlive_block=True)
+        assert not exists(spark, inner) and exists(spark, passed_on)
+        raise ZeroDivisionError
+    assert exists(spark, before) and not exists(spark, passed_on)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

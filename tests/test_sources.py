@@ -1,29 +1,72 @@
 """Reading and writing files. Their contents, the malformed lines too, are made up for the tests."""
 
+import csv
+import io
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError, MissingColumnsError
+from riskframe.operators import records as record_assembly
+from riskframe.operators import running
 from riskframe.runtime import small_frame
 from riskframe.sources.demo import TYPE_SHARES, demo_payments
-from riskframe.sources.readers import read_csv, read_payment_log, read_settings, read_training_upload, read_upload
+from riskframe.sources.readers import read_payment_log, read_settings, read_training_upload, read_upload
+from riskframe.sources.text_files import read_text_files
 from riskframe.sources.writers import write_csv, write_settings, write_table
 from tests.odd_tables import BYTE_ORDER_MARK, HEADER, as_line
-from tests.support import ORDINARY_PAYMENT, assert_same_rows, column, exported, records
+from tests.support import ORDINARY_PAYMENT, assert_same_rows, by_key, column, exported, records
 
 AWKWARD_CELLS = ["a,b", 'say "hi"', '"', "two\nlines", "cr\ralone", "cr\r\nlf", " padded ", "back\\", "#hash", "NA"]
 
 
 def text_file(path, *lines, line_end="\n"):
+    path.parent.mkdir(exist_ok=True)
     path.write_text("".join(line + line_end for line in lines), encoding="utf-8", newline="")
     return str(path)
 
 
+def csv_file(path, rows, quoting=csv.QUOTE_MINIMAL):
+    text = io.StringIO()
+    csv.writer(text, quoting=quoting).writerows([rows[0], *(row.values() for row in rows)])
+    return text_file(path, text.getvalue(), line_end="")
+
+
+def rejected(spark, quarantine):
+    return sorted(spark.read.parquet(quarantine).select("line_no", "status", "line").collect())
+
+
+@pytest.fixture
+def quarantine(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("quarantine"))
+
+
 @pytest.mark.parametrize("start, line_end", [("", "\n"), (BYTE_ORDER_MARK, "\r\n")], ids=["plain", "spreadsheet"])
-def test_a_csv_log_is_typed_and_loses_its_malformed_lines(spark, tmp_path, start, line_end):
+def test_a_csv_log_is_typed_and_its_malformed_lines_are_accounted_for(spark, tmp_path, quarantine, start, line_end):
     good, bad = as_line(ORDINARY_PAYMENT), as_line(ORDINARY_PAYMENT | {"amount": "1.5d"})
-    log = read_payment_log(spark, text_file(tmp_path / "log.csv", start + HEADER, good, bad, "cut", line_end=line_end))
-    assert records(log.drop("row_id")) == [ORDINARY_PAYMENT]
+    path = text_file(tmp_path / "log.csv", start + HEADER, '"open', bad, "", "cut", good, line_end=line_end)
+    assert records(read_payment_log(spark, path, quarantine).drop("row_id")) == [ORDINARY_PAYMENT]
+    reasons = [(1, "broken_quoting", '"open'), (2, "bad_number", bad), (4, "field_count", "cut")]
+    assert rejected(spark, quarantine) == reasons
+    with pytest.raises(InputError, match="3 malformed.*line 1 .*log.csv: broken_quoting"):
+        read_payment_log(spark, path)
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_NONNUMERIC], ids=["all", "text"])
+def test_a_quoted_csv_log_is_read_whole(spark, tmp_path, quoting):
+    payments = [ORDINARY_PAYMENT | {"step": step, "type": "DEBIT", "nameDest": 'M "1", Ltd'} for step in range(100)]
+    log = read_payment_log(spark, csv_file(tmp_path / "log.csv", payments, quoting))
+    assert records(log.drop("row_id").orderBy("step")) == payments
+
+
+def test_each_file_of_a_log_has_its_own_column_order(spark, tmp_path):
+    payments = [ORDINARY_PAYMENT | {"step": step, "isFraud": int(step % 4 == 0)} for step in range(400)]
+    for number in range(3):
+        order = random.Random(number).sample([*ORDINARY_PAYMENT, "memo"], 12) if number else ORDINARY_PAYMENT
+        csv_file(tmp_path / f"{number}.csv", [{name: row.get(name) for name in order} for row in payments[number::3]])
+    text_file(tmp_path / "empty.csv")
+    assert records(read_payment_log(spark, str(tmp_path)).drop("row_id").orderBy("step")) == payments
 
 
 def test_a_payment_gets_the_same_id_in_any_file_and_layout(spark, tmp_path):
@@ -34,8 +77,10 @@ def test_a_payment_gets_the_same_id_in_any_file_and_layout(spark, tmp_path):
 
 
 def test_a_log_without_some_columns_is_refused(spark, tmp_path):
-    with pytest.raises(MissingColumnsError, match="nameDest"):
-        read_payment_log(spark, text_file(tmp_path / "log.csv", HEADER.replace("nameDest", "recipient")))
+    text_file(tmp_path / "fine.csv", HEADER)
+    text_file(tmp_path / "log.csv", HEADER.replace("nameDest", "recipient"))
+    with pytest.raises(MissingColumnsError, match="log.csv: nameDest"):
+        read_payment_log(spark, str(tmp_path))
 
 
 def test_a_csv_upload_keeps_its_cells_as_text(spark, tmp_path):
@@ -44,22 +89,72 @@ def test_a_csv_upload_keeps_its_cells_as_text(spark, tmp_path):
         {"type": None, "amount": " 1e3 ", "memo": 'a,"b"'},
         {"type": "DEBIT", "amount": None, "memo": "NA"},
     ]
-    assert column(read_training_upload(spark, path), "row_id") == [0, 1]
+    assert column(read_upload(spark, path, numbered=True).orderBy("type"), "row_id") == [0, 1]
 
 
-@pytest.mark.parametrize("cell, memo", [('"a,""b"""', 'a,"b"'), ('5" disk', '5" disk')], ids=["quoted", "stray quote"])
-def test_a_large_csv_file_is_read_by_many_tasks(spark, configure, tmp_path, cell, memo):
+@pytest.mark.parametrize("memo", ['a,"b"', "two\nlines"], ids=["quoted", "line break"])
+def test_a_large_csv_file_is_read_by_many_tasks(spark, configure, tmp_path, memo):
     configure("spark.sql.files.maxPartitionBytes", "4096")
-    rows = read_csv(spark, text_file(tmp_path / "large.csv", "n,memo", *(f"{n},{cell}" for n in range(3_000))))
-    assert rows.select(F.spark_partition_id()).distinct().count() > 4
-    assert column(rows, "memo") == [memo] * 3_000
+    path = csv_file(tmp_path / "large.csv", [{"n": n, "memo": memo} for n in range(3_000)])
+    _, lines = read_text_files(spark, path)
+    assert lines.select(F.spark_partition_id()).distinct().count() > 4
+    assert column(read_upload(spark, path), "memo") == [memo] * 3_000
+
+
+def test_a_damaged_upload_record_affects_no_other(spark, tmp_path, quarantine):
+    lines = [f"{n},plain" for n in range(1000)]
+    lines[10], lines[20], lines[30], lines[40] = '10,"unclosed', "20,1,204.50", '30,"two\nlines"', '40,5" disk'
+    text_file(tmp_path / "a.csv", "n,memo", *lines, '1000,"unclosed')
+    text_file(tmp_path / "b.csv", "memo,n", 'closed",1001', '"\n",1002', "short")
+    rows = by_key(read_upload(spark, str(tmp_path), quarantine), "n")
+    assert len(rows) == 999 and [rows[n]["memo"] for n in ("30", "1002", None)] == ["two\nlines", "\n", "short"]
+    assert rejected(spark, quarantine) == [
+        (1, "broken_quoting", 'closed",1001'),
+        (11, "broken_quoting", lines[10]),
+        (21, "surplus_fields", lines[20]),
+        (42, "broken_quoting", lines[40]),
+        (1002, "broken_quoting", '1000,"unclosed'),
+    ]
+
+
+def test_a_quote_that_stays_open_too_long_loses_no_line(spark, tmp_path, quarantine, monkeypatch):
+    monkeypatch.setattr(record_assembly, "MAX_RECORD_LINES", 2)
+    upload = read_upload(spark, text_file(tmp_path / "a.csv", "memo", '"a', "b", 'c"'), quarantine)
+    assert column(upload, "memo") == ["b"] and [row.line for row in rejected(spark, quarantine)] == ['"a', 'c"']
+
+
+@pytest.mark.parametrize("block_bytes", ["700", "1m"])
+def test_records_and_their_positions_do_not_depend_on_the_tasks(spark, configure, tmp_path, monkeypatch, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    monkeypatch.setattr(running, "POSITIONS_PER_CHUNK", 50)
+    chance = random.Random(1)
+    rows = [{name: "".join(chance.choices('a,"\n\n\r', k=chance.randint(1, 3))) for name in "xy"} for _ in range(400)]
+    csv_file(tmp_path / "first file+1.csv", rows[:250])
+    csv_file(tmp_path / "second.csv", rows[250:], csv.QUOTE_ALL)
+    numbered = read_upload(spark, str(tmp_path), numbered=True).orderBy("row_id")
+    assert records(numbered) == [row | {"row_id": position} for position, row in enumerate(rows)]
+
+
+def test_a_parquet_upload_is_numbered_by_position_too(spark, tmp_path):
+    spark.range(0, 90, 1, 3).write.parquet(f"{tmp_path}/upload")
+    assert read_upload(spark, f"{tmp_path}/upload", numbered=True).where("id = row_id").count() == 90
+
+
+def test_unusable_column_names_are_replaced(spark, tmp_path):
+    upload = read_upload(spark, text_file(tmp_path / "a.csv", "Amount,amount,,amount", "1,2,3,4"), required=["amount"])
+    assert records(upload) == [{"_c0": "1", "amount": "2", "_c2": "3", "_c3": "4"}]
+
+
+def test_an_upload_whose_lines_cannot_be_told_apart_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="carriage return"):
+        read_upload(spark, text_file(tmp_path / "a.csv", "n,memo", "1,x", line_end="\r"))
 
 
 def test_awkward_cells_survive_an_export(spark, tmp_path):
     rows = small_frame(spark, [(cell, str(n)) for n, cell in enumerate(AWKWARD_CELLS)], "memo string, n string")
     write_csv(rows, str(tmp_path))
     assert sorted(exported(tmp_path), key=lambda row: row["n"]) == records(rows)
-    assert_same_rows(read_csv(spark, str(tmp_path)), rows)
+    assert_same_rows(read_upload(spark, str(tmp_path)), rows)
 
 
 def test_settings_come_back_exactly(spark, tmp_path):
@@ -73,11 +168,14 @@ def test_a_table_takes_the_place_of_an_earlier_one(spark, tmp_path):
     assert write_table(spark.range(2), str(tmp_path)).count() == 2
 
 
-def test_other_files_are_never_replaced(spark, tmp_path):
-    text_file(tmp_path / "notes.txt", "keep me")
+@pytest.mark.parametrize("name", ["notes.txt", "data/mine.txt", ".git/HEAD", "__init__.py", "a=b/part-one.txt"])
+@pytest.mark.parametrize("beside", ["_SUCCESS", "part-00000"])
+def test_other_files_are_never_replaced(spark, tmp_path, name, beside):
+    text_file(tmp_path / name, "keep me")
+    text_file(tmp_path / beside)
     with pytest.raises(InputError, match="not an earlier output"):
         write_table(spark.range(1), str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_training_needs_an_upload_or_the_demo_data(spark):
