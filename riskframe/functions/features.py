@@ -1,24 +1,49 @@
-"""The features that are derived from a payment's money columns."""
+"""The features that are derived from a payment's money columns.
+
+They are stated as SQL, so that an exported pipeline can hold the very same formulas.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import signed_log, sql_double
+from riskframe.functions.numbers import sql_double
 from riskframe.schema import MONEY_FEATURES
 
+# In a formula, ``{0}`` stands for a prefix of the column names. A flag is 0 where its condition cannot be told.
+_BALANCES = {
+    "balanceOrig_diff": "{0}oldbalanceOrg - {0}newbalanceOrig",
+    "balanceDest_diff": "{0}newbalanceDest - {0}oldbalanceDest",
+    "is_zero_balance": "if({0}newbalanceOrig = 0, 1, 0)",
+}
+_LONG_TAILED = {
+    **{name: "{0}" + name for name in MONEY_FEATURES},
+    "payer_gap": "rint({0}amount - abs({0}balanceOrig_diff))",
+    "recipient_gap": "rint({0}amount - abs({0}balanceDest_diff))",
+}
+_RECONCILIATION = {
+    **{f"log_{name}": f"signum({value}) * log1p(abs({value}))" for name, value in _LONG_TAILED.items()},
+    "takes_whole_balance": "if({0}amount > 0 AND {0}amount = {0}oldbalanceOrg, 1, 0)",
+}
+RECONCILIATION_FEATURES = tuple(_RECONCILIATION)
+
+
+def feature_formulas(mean_amount: float | None, reconcile: bool = False, prefix: str = "") -> list[dict[str, str]]:
+    """Give the SQL of the derived features and then, to ``reconcile``, of log-scaled money and unexplained sums."""
+    derived = _BALANCES | {"is_large_amount": f"if({{0}}amount > {sql_double(mean_amount)}, 1, 0)"}
+    steps = [derived, _RECONCILIATION] if reconcile else [derived]
+    return [{name: formula.format(prefix) for name, formula in step.items()} for step in steps]
+
 
-def _flag(condition: str) -> Column:
-    """1 where the condition holds; 0 where it fails or cannot be told."""
-    return F.expr(f"if({condition}, 1, 0)")
+def as_columns(formulas: Mapping[str, str]) -> dict[str, Column]:
+    """Turn formulas into expressions on the plain column names."""
+    return {name: F.expr(formula.format("")) for name, formula in formulas.items()}
 
 
 def balance_features() -> dict[str, Column]:
     """What left the payer's account, what reached the recipient's, and whether the payer's is empty."""
-    return {
-        "balanceOrig_diff": F.expr("oldbalanceOrg - newbalanceOrig"),
-        "balanceDest_diff": F.expr("newbalanceDest - oldbalanceDest"),
-        "is_zero_balance": _flag("newbalanceOrig = 0"),
-    }
+    return as_columns(_BALANCES)
 
 
 def derived_features(mean_amount: float | None) -> dict[str, Column]:
@@ -27,15 +52,4 @@ def derived_features(mean_amount: float | None) -> dict[str, Column]:
     The mean is a fitted value rather than that of the rows at hand, so a payment gets the same flag alone
     as in any batch.
     """
-    return {**balance_features(), "is_large_amount": _flag(f"amount > {sql_double(mean_amount)}")}
-
-
-def reconciliation_features() -> dict[str, Column]:
-    """Further signals for rows that have the derived features: log-scaled money and unexplained sums."""
-    sums = {
-        **{name: name for name in MONEY_FEATURES},
-        "payer_gap": "rint(amount - abs(balanceOrig_diff))",
-        "recipient_gap": "rint(amount - abs(balanceDest_diff))",
-    }
-    logs = {f"log_{name}": signed_log(F.expr(formula)) for name, formula in sums.items()}
-    return {**logs, "takes_whole_balance": _flag("amount > 0 AND amount = oldbalanceOrg")}
+    return as_columns(feature_formulas(mean_amount)[0])

@@ -50,11 +50,6 @@ def log10_or_null(number: Column) -> Column:
     return F.when(number > 0, F.log10(number))
 
 
-def signed_log(number: Column) -> Column:
-    """Compress a long tail while keeping zero, sign and order."""
-    return F.signum(number) * F.log1p(F.abs(number))
-
-
 def sigmoid(log_odds: Column) -> Column:
     """Turn log-odds into a probability."""
     return 1 / (1 + F.exp(-log_odds))

@@ -1,21 +1,21 @@
 """Preparing what exploration and training start from."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.cleaning import clean_payments, coerce_money
 from riskframe.operators.features import feature_table
 from riskframe.operators.preprocessing import Preprocessor
-from riskframe.runtime import materialize
+from riskframe.runtime import materialize, scratch_tables
 from riskframe.schema import INPUT_COLUMNS, require_columns
-from riskframe.sources.readers import read_payment_log, read_settings, read_upload
-from riskframe.sources.writers import write_settings, write_table
+from riskframe.sources.preprocessors import load_preprocessor, save_preprocessor
+from riskframe.sources.readers import quarantine_under, read_payment_log, read_upload
+from riskframe.sources.writers import write_table
 
 
+@scratch_tables()
 def build_feature_table(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Clean the log, derive the features and the type index, and write and return ``features``."""
-    clean = materialize(clean_payments(read_payment_log(spark, source)))
+    clean = materialize(clean_payments(read_payment_log(spark, source, quarantine_under(output))))
     return write_table(feature_table(clean), f"{output}/features")
 
 
@@ -25,14 +25,16 @@ def learn_preprocessor(upload: DataFrame) -> Preprocessor:
     return Preprocessor.fit_full(materialize(coerce_money(inputs)))
 
 
+@scratch_tables()
 def build_preprocessor(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Fit a preprocessor on an upload, save it as ``preprocessor`` and return a description of its slots."""
-    preprocessor = learn_preprocessor(read_upload(spark, source))
-    write_settings(spark, asdict(preprocessor), f"{output}/preprocessor")
-    return preprocessor.describe(spark)
+    preprocessor = learn_preprocessor(read_upload(spark, source, quarantine_under(output), INPUT_COLUMNS))
+    return save_preprocessor(spark, preprocessor, f"{output}/preprocessor").describe(spark)
 
 
+@scratch_tables()
 def apply_preprocessor(spark: SparkSession, source: str, preprocessor: str, output: str) -> DataFrame:
     """Add ``features`` to an upload's rows with a saved preprocessor, and write and return ``model_input``."""
-    saved = Preprocessor(**read_settings(spark, preprocessor))
-    return write_table(saved.transform(read_upload(spark, source)), f"{output}/model_input")
+    saved, _ = load_preprocessor(spark, preprocessor)
+    upload = read_upload(spark, source, quarantine_under(output), INPUT_COLUMNS)
+    return write_table(saved.transform(upload), f"{output}/model_input")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.labels import by_class
-from riskframe.ml.model import SLOTS, FraudModel
+from riskframe.ml.model import FraudModel
 from riskframe.ml.recipes import WEIGHTED_LOGISTIC, Recipe
 from riskframe.ml.training import TrainingSet
 from riskframe.operators.preprocessing import Preprocessor
@@ -24,7 +24,7 @@ def balanced_log_losses(
     wrong_way = by_class({0: 1, 1: -1})
     against = {f"against_{n}": wrong_way * model.log_odds() for n, model in enumerate(models.values())}
     losses = (F.expr(f"avg(greatest({name}, 0D) + log1p(exp(-abs({name})))) AS {name}") for name in against)
-    classes = preprocessor.transform(rows, SLOTS).withColumns(against).groupBy(LABEL).agg(*losses)
+    classes = preprocessor.prepare(rows).withColumns(against).groupBy(LABEL).agg(*losses)
     return dict(zip(models, classes.agg(*map(F.avg, against)).first()))
 
 

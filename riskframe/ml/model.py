@@ -1,9 +1,11 @@
 """A trained fraud model: everything between a raw row and a decision about it."""
 
+import json
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.ml import classification
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,33 +15,57 @@ from riskframe.functions.barriers import computed_once
 from riskframe.functions.labels import decide
 from riskframe.functions.numbers import sigmoid, sql_double
 from riskframe.locations import exists, require_replaceable
-from riskframe.operators.preprocessing import Preprocessor
+from riskframe.operators.encoding import POSITION
+from riskframe.operators.preprocessing import SLOTS, Preprocessor
 from riskframe.schema import DEFAULT_THRESHOLD, PREDICTION, PROBABILITY
-from riskframe.sources.readers import read_settings
-from riskframe.sources.writers import write_settings
+from riskframe.sources.preprocessors import load_preprocessor, save_preprocessor
 
 logger = logging.getLogger(__name__)
 
 # Working columns, named so that they do not collide with the columns of the rows being scored.
-SLOTS = "_slots"
 VECTOR = "_vector"
+TYPE_VECTOR = "_type_vector"
 CLASSIFIER_COLUMNS = {
     "featuresCol": VECTOR,
     "rawPredictionCol": "_margins",
     "probabilityCol": "_probabilities",
     "predictionCol": "_class",
 }
+_NUMBERS = "_numbers"
 _SCORE = "_score"
 
 
-def vectorize(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
-    """Add the model input as the array ``SLOTS`` and as the MLlib vector ``VECTOR``.
+def type_encoder(spark: SparkSession, types: int) -> OneHotEncoderModel:
+    """Give the encoder of ``POSITION`` as a sparse ``TYPE_VECTOR``, in which the position after the last is zeros."""
+    # With the number of values declared, fitting reads no rows.
+    declared = F.lit(0.0).alias(POSITION, metadata={"ml_attr": {"type": "nominal", "num_vals": types + 1}})
+    return OneHotEncoder(inputCol=POSITION, outputCol=TYPE_VECTOR).fit(spark.range(0).select(declared))
+
 
-    Classifiers fail on null input, so a row that cannot be scored has a null array but a vector of zeros.
+def assemble(prepared: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    """Add the MLlib ``VECTOR`` to prepared rows. It is sparse wherever that is smaller, as with many types.
+
+    Classifiers fail on null input, so a row that cannot be scored gets zeros for its slots.
     """
-    vector = array_to_vector(F.coalesce(SLOTS, F.array_repeat(F.lit(0.0), preprocessor.width)))
-    described = vector.alias(VECTOR, metadata={"ml_attr": {"num_attrs": preprocessor.width}})
-    return preprocessor.transform(rows, SLOTS).select("*", described)
+    size, types = len(preprocessor.numeric_features), preprocessor.types.size
+    numbers = array_to_vector(F.coalesce(SLOTS, F.array_repeat(F.lit(0.0), size)))
+    if not types:
+        return prepared.select("*", numbers.alias(VECTOR, metadata=_of_size(size)))
+    placed = prepared.withColumn(POSITION, F.coalesce(POSITION, F.lit(types)))
+    encoded = type_encoder(prepared.sparkSession, types).transform(placed)
+    parts = encoded.select("*", numbers.alias(_NUMBERS, metadata=_of_size(size)))
+    joined = VectorAssembler(inputCols=[_NUMBERS, TYPE_VECTOR], outputCol=VECTOR).transform(parts)
+    return joined.withMetadata(VECTOR, _of_size(size + types)).drop(_NUMBERS, TYPE_VECTOR)
+
+
+def _of_size(size: int) -> dict:
+    """Declare a vector's size, which spares MLlib a look at the rows."""
+    return {"ml_attr": {"num_attrs": size}}
+
+
+def vectorize(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
+    """Prepare raw rows and add their ``VECTOR``."""
+    return assemble(preprocessor.prepare(rows), preprocessor)
 
 
 @dataclass(frozen=True)
@@ -59,38 +85,33 @@ class FraudModel:
         return (
             prepared.withColumn(_SCORE, computed_once(probability))
             .withColumns({PREDICTION: decide(F.col(_SCORE), self.threshold), PROBABILITY: F.col(_SCORE)})
-            .drop(_SCORE, SLOTS, *CLASSIFIER_COLUMNS.values())
+            .drop(_SCORE, SLOTS, POSITION, *CLASSIFIER_COLUMNS.values())
         )
 
     def _prepare(self, rows: DataFrame) -> tuple[DataFrame, Column]:
         """Add the working columns, and say how the fraud probability follows from them."""
         if isinstance(self.classifier, classification.LogisticRegressionModel):
             # Spark compiles this formula, whereas MLlib would make several vectors for every row.
-            return self.preprocessor.transform(rows, SLOTS), sigmoid(self.log_odds())
+            return self.preprocessor.prepare(rows), sigmoid(self.log_odds())
         classified = self.classifier.transform(vectorize(rows, self.preprocessor))
         probability = vector_to_array(F.col(CLASSIFIER_COLUMNS["probabilityCol"]))[1]
         return classified, F.when(F.isnotnull(SLOTS), probability)
 
     def log_odds(self) -> Column:
-        """Give a logistic model's log-odds of fraud for the input in ``SLOTS``.
+        """Give a logistic model's log-odds of fraud for prepared rows.
 
         At most one type indicator is set, so its weight is looked up rather than all of them summed.
         """
         weights, size = self.classifier.coefficients.toArray().tolist(), len(self.preprocessor.numeric_features)
         terms = (f"{SLOTS}[{slot}] * {sql_double(weight)}" for slot, weight in enumerate(weights[:size]))
-        marked = F.array_position(F.slice(SLOTS, size + 1, len(weights) - size), 1.0).cast("int") - 1
-        type_weight = F.coalesce(F.get(F.lit(weights[size:]), marked), F.lit(0.0))
+        type_weight = F.zeroifnull(F.get(F.from_json(F.lit(json.dumps(weights[size:])), "array<double>"), POSITION))
         return F.expr(" + ".join(terms)) + type_weight + self.classifier.intercept
 
     def save(self, spark: SparkSession, location: str) -> None:
-        """Save the model in place of an earlier one: ``classifier`` in MLlib's format, ``settings`` as JSON."""
+        """Save the model in place of an earlier one: ``classifier`` in MLlib's format, and its preprocessor."""
         self.classifier.write().session(spark).overwrite().save(require_replaceable(spark, f"{location}/classifier"))
-        settings = {
-            "preprocessor": asdict(self.preprocessor),
-            "classifier": {"class": type(self.classifier).__name__, "uid": self.classifier.uid},
-            "threshold": self.threshold,
-        }
-        write_settings(spark, settings, f"{location}/settings")
+        classifier = {"class": type(self.classifier).__name__, "uid": self.classifier.uid}
+        save_preprocessor(spark, self.preprocessor, location, classifier=classifier, threshold=self.threshold)
         logger.info("Saved %s as %s", self.classifier.uid, location)
 
     @classmethod
@@ -98,9 +119,9 @@ class FraudModel:
         """Load a saved model."""
         if not exists(spark, f"{location}/settings"):
             raise InputError(f"There is no saved model at {location}.")
-        settings = read_settings(spark, f"{location}/settings")
+        preprocessor, settings = load_preprocessor(spark, location)
         reader = getattr(classification, settings["classifier"]["class"]).read()
         classifier = reader.session(spark).load(f"{location}/classifier")
         if classifier.uid != settings["classifier"]["uid"]:
             raise InputError(f"The parts of {location} belong to different models; saving was interrupted.")
-        return cls(Preprocessor(**settings["preprocessor"]), classifier, settings["threshold"])
+        return cls(preprocessor, classifier, settings["threshold"])

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.ml.model import VECTOR, FraudModel, vectorize
+from riskframe.ml.model import VECTOR, FraudModel, assemble
 from riskframe.ml.recipes import WEIGHT, Recipe
 from riskframe.operators.balancing import COPY_NO, ClassCounts
 from riskframe.operators.cleaning import coerce_labelled, labelled_payments
@@ -82,10 +82,11 @@ class TrainingSet:
 
     def _vectors(self, partitions: int, for_boosting: bool) -> AbstractContextManager[DataFrame]:
         key = [name for name in (ROW_ID, COPY_NO) if name in self.rows.columns]
-        laid_out = self.rows.repartition(partitions, *key).sortWithinPartitions(*key)
+        prepared = self.preprocessor.prepare(self.rows)
+        laid_out = prepared.repartition(partitions, *key).sortWithinPartitions(*key)
         # Declaring the two classes spares MLlib a pass to count them.
         label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        vectors = vectorize(laid_out, self.preprocessor).select(VECTOR, label)
+        vectors = assemble(laid_out, self.preprocessor).select(VECTOR, label)
         # Boosting runs hundreds of jobs, each of which would carry the lineage of a cache.
         return nullcontext(checkpoint(vectors)) if for_boosting else cached(vectors)
 

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.lookup import lookup_join
-from riskframe.runtime import collect_bounded, materialize
+from riskframe.runtime import materialize, small_frame
 from riskframe.schema import TYPE, all_columns
 
 TYPE_INDEX = "type_index"
@@ -15,13 +15,11 @@ TYPE_INDEX = "type_index"
 # Up to this many types are searched in a list inside each task; more are numbered on the cluster and joined.
 MAX_LISTED_TYPES = 100
 
-# A model has a slot for each type in every training row, which stops being workable long before this.
-MAX_MODEL_TYPES = 5_000
+POSITION = "_position"
 
-_POSITION = "_position"
 
-
-def _type_counts(rows: DataFrame) -> DataFrame:
+def type_counts(rows: DataFrame) -> DataFrame:
+    """Count the rows of each non-null type."""
     return rows.where(F.col(TYPE).isNotNull()).groupBy(TYPE).count()
 
 
@@ -31,16 +29,10 @@ def _most_frequent_first() -> list[Column]:
 
 def most_frequent_type(rows: DataFrame) -> str | None:
     """Return the most frequent non-null type, however many there are; ties go to the first."""
-    top = _type_counts(rows).orderBy(*_most_frequent_first()).first()
+    top = type_counts(rows).orderBy(*_most_frequent_first()).first()
     return top[TYPE] if top else None
 
 
-def model_types(rows: DataFrame, limit: int = MAX_MODEL_TYPES) -> list[str]:
-    """List the non-null types, most frequent first, or raise an error if a model cannot have that many."""
-    ordered = _type_counts(rows).orderBy(*_most_frequent_first())
-    return [row[TYPE] for row in collect_bounded(ordered, limit, "distinct payment types")]
-
-
 def position_in(value: Column, categories: Sequence[str]) -> Column:
     """Give a value's zero-based position among the categories; null if it is none of them."""
     found = F.array_position(F.lit(list(categories)).cast("array<string>"), value)
@@ -57,27 +49,54 @@ def indicators(position: Column, size: int) -> Column:
 
 
 @dataclass(frozen=True)
-class _Numbering:
+class Numbering:
     """The ``size`` distinct types of some rows in order: as a list if they are few, else as a table."""
 
-    size: int
-    types: Sequence[str] | DataFrame
+    size: int = 0
+    types: Sequence[str] | DataFrame = ()
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[Column], max_listed: int) -> "_Numbering":
-        counts = _type_counts(rows)
+    def by_frequency(cls, counts: DataFrame, max_listed: int = MAX_LISTED_TYPES) -> "Numbering":
+        """Number the types of ``type_counts``, most frequent first, ties in code point order."""
+        return cls._in_order(counts, _most_frequent_first(), max_listed)
+
+    @classmethod
+    def by_name(cls, counts: DataFrame, max_listed: int = MAX_LISTED_TYPES) -> "Numbering":
+        """Number the types of ``type_counts`` in code point order."""
+        return cls._in_order(counts, [F.col(TYPE)], max_listed)
+
+    @classmethod
+    def _in_order(cls, counts: DataFrame, order: Sequence[Column], max_listed: int) -> "Numbering":
         firsts = [row[TYPE] for row in counts.orderBy(*order).take(max_listed + 1)]
         if len(firsts) <= max_listed:
             return cls(len(firsts), firsts)
         table = _number_in_ranges(counts, order)
         return cls(table.count(), table)
 
-    def locate(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the position of the column's value; null if it is none of the types."""
-        if not isinstance(self.types, DataFrame):
-            return rows.withColumn(_POSITION, position_in(F.col(column), self.types))
+    @property
+    def is_table(self) -> bool:
+        return isinstance(self.types, DataFrame)
+
+    def locate(self, rows: DataFrame, column: str = TYPE) -> DataFrame:
+        """Add ``POSITION``, that of the column's value; null if it is none of the types."""
+        if not self.is_table:
+            return rows.withColumn(POSITION, position_in(F.col(column), self.types))
         positions = self.types.withColumnRenamed(TYPE, column)
-        return lookup_join(rows, positions, column, "left").select(*all_columns(rows), _POSITION)
+        return lookup_join(rows, positions, column, "left").select(*all_columns(rows), POSITION)
+
+    def index(self, rows: DataFrame) -> DataFrame:
+        """Add the position of each row's type as ``type_index``."""
+        return self.locate(rows).withColumn(TYPE_INDEX, F.col(POSITION).cast("double")).drop(POSITION)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """Give each type with its ``POSITION``."""
+        if self.is_table:
+            return self.types
+        return small_frame(spark, [(name, n) for n, name in enumerate(self.types)], f"{TYPE} string, {POSITION} int")
+
+    def names(self) -> list[str]:
+        """Bring all types, in order, into this process. Only an export in MLlib's format needs that."""
+        return [row[TYPE] for row in self.types.orderBy(POSITION).collect()] if self.is_table else list(self.types)
 
 
 def _number_in_ranges(counts: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -87,21 +106,20 @@ def _number_in_ranges(counts: DataFrame, order: Sequence[Column]) -> DataFrame:
     sizes = ranged.groupBy("range").count()
     offsets = sizes.select("range", (F.sum(size).over(Window.orderBy("range")) - size).alias("offset"))
     position = F.col("offset") + F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
-    return materialize(ranged.join(offsets, "range").select(TYPE, position.alias(_POSITION)))
+    return materialize(ranged.join(offsets, "range").select(TYPE, position.cast("int").alias(POSITION)))
 
 
 def index_types(rows: DataFrame, max_listed: int = MAX_LISTED_TYPES) -> DataFrame:
     """Add ``type_index``, which numbers the types from 0, most frequent first, ties in code point order."""
-    located = _Numbering.of(rows, _most_frequent_first(), max_listed).locate(rows, TYPE)
-    return located.withColumn(TYPE_INDEX, F.col(_POSITION).cast("double")).drop(_POSITION)
+    return Numbering.by_frequency(type_counts(rows), max_listed).index(rows)
 
 
 def encode_types(rows: DataFrame, max_listed: int = MAX_LISTED_TYPES) -> DataFrame:
     """Add ``type_index`` and its indicators ``type_encoded``, in which the rarest type is all zeros."""
-    numbering = _Numbering.of(rows, _most_frequent_first(), max_listed)
-    position = F.col(_POSITION)
+    numbering = Numbering.by_frequency(type_counts(rows), max_listed)
+    position = F.col(POSITION)
     encodings = {TYPE_INDEX: position.cast("double"), "type_encoded": indicators(position, max(numbering.size - 1, 0))}
-    return numbering.locate(rows, TYPE).withColumns(encodings).drop(_POSITION)
+    return numbering.locate(rows, TYPE).withColumns(encodings).drop(POSITION)
 
 
 def encode_by_training_types(rows: DataFrame, training: DataFrame, max_listed: int = MAX_LISTED_TYPES) -> DataFrame:
@@ -109,8 +127,8 @@ def encode_by_training_types(rows: DataFrame, training: DataFrame, max_listed: i
 
     A null type counts as the most frequent training type; one that training lacks gets only zeros.
     """
-    numbering = _Numbering.of(training, [F.col(TYPE)], max_listed)
+    numbering = Numbering.by_name(type_counts(training), max_listed)
     filled = rows.withColumn("type_used", F.coalesce(TYPE, F.lit(most_frequent_type(training))))
-    position = F.col(_POSITION)
+    position = F.col(POSITION)
     encodings = {"indicators": indicators(position, numbering.size), "unseen": position.isNull()}
-    return numbering.locate(filled, "type_used").withColumns(encodings).drop(_POSITION)
+    return numbering.locate(filled, "type_used").withColumns(encodings).drop(POSITION)

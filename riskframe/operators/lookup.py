@@ -27,10 +27,13 @@ def lookup_join(
 
     The table is measured first. If it is small, it is broadcast and ``rows`` stay where they are.
     Otherwise both are shuffled, and the rows of a hot key are spread over as many tasks as they need.
+    A stream's keys cannot be counted ahead, so it is joined unsalted.
     """
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(table), key, how)
+    if rows.isStreaming:
+        return rows.join(table, key, how)
     logger.info("The table keyed by %s has about %d bytes, too many to broadcast", key, size)
     return _salted_join(rows, table, key, how, rows_per_salt)
 

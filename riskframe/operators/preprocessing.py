@@ -7,13 +7,15 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.features import derived_features, reconciliation_features
+from riskframe.functions.features import RECONCILIATION_FEATURES, as_columns, feature_formulas
 from riskframe.operators.cleaning import as_number
-from riskframe.operators.encoding import indicators, model_types, position_in
+from riskframe.operators.encoding import POSITION, Numbering, indicators, most_frequent_type, type_counts
 from riskframe.operators.features import fill_gaps, fit_medians, fit_scaling, mean_amount, scale
 from riskframe.runtime import run_concurrently, small_frame
 from riskframe.schema import FEATURES, INPUT_COLUMNS, MONEY_COLUMNS, TYPE, require_columns
 
+# Working columns, named so that they do not collide with the columns of the rows being prepared.
+SLOTS = "_slots"
 _SOURCE_ROW = "_source_row"
 
 
@@ -21,13 +23,13 @@ _SOURCE_ROW = "_source_row"
 class Preprocessor:
     """Fitted values that turn raw rows into model input. Applying them looks at no other row.
 
-    The input lists the numeric features, then one indicator per entry of ``types``.
+    The input lists the numeric features, then one indicator per entry of ``types``, however many there are.
     """
 
     mean_amount: float | None
     fills: Mapping[str, float | str | None] = field(default_factory=dict)
     scaling: Mapping[str, Sequence[float]] = field(default_factory=dict)
-    types: Sequence[str] = ()
+    types: Numbering = Numbering()
     reconcile: bool = False
 
     @classmethod
@@ -41,11 +43,13 @@ class Preprocessor:
 
         ``training`` has numeric money columns. ``reconcile`` adds the reconciliation features.
         """
-        fits = {"numbers": partial(cls._fit_numbers, training, reconcile), "types": partial(model_types, training)}
-        numeric, types = run_concurrently(training.sparkSession, fits).values()
-        if not types:
-            return numeric
-        return replace(numeric, fills={**numeric.fills, TYPE: types[0]}, types=sorted(types))
+        fits = {
+            "numbers": partial(cls._fit_numbers, training, reconcile),
+            "types": partial(Numbering.by_name, type_counts(training)),
+            "mode": partial(most_frequent_type, training),
+        }
+        numeric, types, mode = run_concurrently(training.sparkSession, fits).values()
+        return replace(numeric, fills={**numeric.fills, TYPE: mode}, types=types) if types.size else numeric
 
     @classmethod
     def _fit_numbers(cls, training: DataFrame, reconcile: bool) -> "Preprocessor":
@@ -56,39 +60,53 @@ class Preprocessor:
 
     @cached_property
     def numeric_features(self) -> list[str]:
-        return [*FEATURES, *(reconciliation_features() if self.reconcile else ())]
+        return [*FEATURES, *(RECONCILIATION_FEATURES if self.reconcile else ())]
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The columns that a raw row must have."""
+        return INPUT_COLUMNS if self.types.size else MONEY_COLUMNS
 
     @property
     def width(self) -> int:
         """The number of slots in the model input."""
-        return len(self.numeric_features) + len(self.types)
+        return len(self.numeric_features) + self.types.size
 
     def _derive(self, numbers: DataFrame) -> DataFrame:
-        derived = numbers.withColumns(derived_features(self.mean_amount))
-        return derived.withColumns(reconciliation_features()) if self.reconcile else derived
+        for formulas in feature_formulas(self.mean_amount, self.reconcile):
+            numbers = numbers.withColumns(as_columns(formulas))
+        return numbers
 
-    def transform(self, rows: DataFrame, output: str = "features") -> DataFrame:
-        """Add the model input as an array; null if the row has a gap without a fill. Money may be text."""
-        rows = require_columns(rows, INPUT_COLUMNS if self.types else MONEY_COLUMNS).drop(output)
-        inputs = [as_number(rows, name).alias(name) for name in MONEY_COLUMNS]
-        slots = F.array(*self.numeric_features).cast("array<double>")
-        if self.types:
-            inputs.append(F.col(TYPE).cast("string"))
-            slots = F.concat(slots, indicators(position_in(F.col(TYPE), self.types), len(self.types)))
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Add the model input in sparse form: the numeric ``SLOTS``, and the ``POSITION`` of the one type indicator.
+
+        The slots are null if the row has a gap without a fill, and the position if no indicator is set. Money may
+        be text.
+        """
+        rows = require_columns(rows, self.inputs).drop(SLOTS, POSITION)
+        kind = F.col(TYPE) if self.types.size else F.lit(None)
+        inputs = [*(as_number(rows, name).alias(name) for name in MONEY_COLUMNS), kind.cast("string").alias(TYPE)]
         numbers = rows.select(F.struct("*").alias(_SOURCE_ROW), *inputs)
-        prepared = scale(fill_gaps(self._derive(numbers), self.fills), self.scaling)
+        prepared = self.types.locate(scale(fill_gaps(self._derive(numbers), self.fills), self.scaling))
         complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in MONEY_COLUMNS))
-        return prepared.select(f"{_SOURCE_ROW}.*", F.when(complete, slots).alias(output))
+        slots = F.when(complete, F.array(*self.numeric_features).cast("array<double>"))
+        return prepared.select(f"{_SOURCE_ROW}.*", slots.alias(SLOTS), POSITION)
+
+    def transform(self, rows: DataFrame, output: str = "features") -> DataFrame:
+        """Add the model input as one array, with every indicator written out; null where ``prepare`` has no slots."""
+        written_out = F.concat(SLOTS, indicators(F.col(POSITION), self.types.size))
+        return self.prepare(rows.drop(output)).withColumn(output, written_out).drop(SLOTS, POSITION)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """List the slots of the model input with the values fitted for them."""
         numeric = [
-            (name, self.fills.get(name), *self.scaling.get(name, (None, None)), None)
-            for name in self.numeric_features
+            (slot, name, self.fills.get(name), *self.scaling.get(name, (None, None)))
+            for slot, name in enumerate(self.numeric_features)
         ]
-        categorical = [(f"{TYPE}={name}", None, None, None, name == self.fills[TYPE]) for name in self.types]
-        return small_frame(
-            spark,
-            [(slot, *entry) for slot, entry in enumerate(numeric + categorical)],
-            "slot int, name string, fill double, center double, scale double, is_mode boolean",
+        categorical = self.types.as_table(spark).select(
+            (F.col(POSITION) + len(numeric)).alias("slot"),
+            F.concat(F.lit(f"{TYPE}="), TYPE).alias("name"),
+            (F.col(TYPE) == F.lit(self.fills.get(TYPE))).alias("is_mode"),
         )
+        numeric = small_frame(spark, numeric, "slot int, name string, fill double, center double, scale double")
+        return numeric.unionByName(categorical, allowMissingColumns=True)

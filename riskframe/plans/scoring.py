@@ -1,17 +1,22 @@
 """Queries that apply trained and stored models."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.jobs.scoring import score_with_newest_scorecard, train_and_score
 from riskframe.ml.model import FraudModel
-from riskframe.ml.recipes import WEIGHTED_LOGISTIC
+from riskframe.ml.portable import export_pipeline
+from riskframe.ml.recipes import PENALIZED_LOGISTIC, WEIGHTED_LOGISTIC, Recipe
 from riskframe.ml.training import Holdout
 from riskframe.operators.scorecards import Scorecard, backtest
 from riskframe.operators.uploads import UPLOAD_ID, records_to_score
 from riskframe.plans.inputs import clean_log, raw_log, uploads_and_lines
-from riskframe.runtime import new_run_folder
-from riskframe.schema import LABEL, PREDICTION, PROBABILITY, ROW_ID
+from riskframe.runtime import new_run_folder, run_concurrently
+from riskframe.schema import LABEL, MODEL, PREDICTION, PROBABILITY, ROW_ID
 from riskframe.sources.readers import read_table, table_location
 
 
@@ -52,3 +57,23 @@ def saved_model_reload(spark: SparkSession, data_dir: str, output: str | None =
     scorable = F.col(PROBABILITY).isNotNull().alias("scorable")
     scored = FraudModel.load(spark, location).score(before)
     return scored.select(ROW_ID, scorable, PREDICTION, PROBABILITY, "probability_before")
+
+
+def export_portable_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save both logistic models as standard pipelines, and score the raw upload with those, beside the originals."""
+    output, rows = output or new_run_folder(spark), read_table(spark, data_dir, "scoring_rows")
+    upload = read_table(spark, data_dir, "training_rows")
+
+    def export(name: str, hold_out: Callable[[], Holdout], recipe: Recipe) -> DataFrame:
+        original = hold_out().training.fit(recipe)
+        export_pipeline(spark, original, f"{output}/{name}")
+        before = original.score(rows).withColumnRenamed(PROBABILITY, "probability_before").drop(PREDICTION)
+        scored = PipelineModel.load(f"{output}/{name}").transform(before)
+        return scored.select(F.lit(name).alias(MODEL), ROW_ID, PREDICTION, PROBABILITY, "probability_before")
+
+    models = {
+        "log": (partial(Holdout.of_log, raw_log(spark, data_dir)), WEIGHTED_LOGISTIC),
+        "upload": (partial(Holdout.of_upload, upload, pool_lone_row=False), PENALIZED_LOGISTIC),
+    }
+    exports = {name: partial(export, name, *model) for name, model in models.items()}
+    return reduce(DataFrame.union, run_concurrently(spark, exports).values())

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from riskframe.runtime import get_session
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import write_many_types, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables, at a size that has enough frauds to judge a model by."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -36,6 +38,12 @@ def odd_dir(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def many_types_dir(tmp_path_factory):
+    """A training upload with 20,000 distinct types, and a few rows to score."""
+    return write_many_types(tmp_path_factory.mktemp("types"), 20_000)
+
+
 @pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
 def data_dir(request):
     """Each of the two folders of tables in turn."""

@@ -66,6 +66,17 @@ def write_odd_tables(folder):
     return str(folder)
 
 
+def write_many_types(folder, types):
+    """Write uploads in which the type is free text, and return the folder's name."""
+    rng = random.Random(8)
+    payments = [_payment(rng) | {"type": f"kind {number % types}"} for number in range(types + 1_000)]
+    rows = _numbered("row_id", [{name: str(row[name]) for name in (*INPUTS, "isFraud")} for row in payments])
+    write_rows(rows, folder / "training_rows.parquet", text_cells=True)
+    odd = [rows[0] | {"type": None}, rows[1] | {"type": "unseen"}]
+    write_rows(odd + rows[2::3_000], folder / "scoring_rows.parquet", text_cells=True)
+    return str(folder)
+
+
 def _numbered(name, rows, first=1):
     return [{name: number, **row} for number, row in enumerate(rows, first)]
 

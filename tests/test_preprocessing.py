@@ -6,13 +6,14 @@ import pytest
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 from pyspark.ml.functions import vector_to_array
 
-from riskframe.errors import MissingColumnsError, TooManyValuesError
+from riskframe.errors import MissingColumnsError
 from riskframe.operators.cleaning import clean_payments, labelled_payments
-from riskframe.operators.encoding import encode_by_training_types, encode_types, index_types, model_types
+from riskframe.operators.encoding import encode_by_training_types, encode_types, index_types
 from riskframe.operators.features import feature_table, impute, standardize
 from riskframe.operators.preprocessing import Preprocessor
+from riskframe.plans import features, features_sql
 from riskframe.sources.readers import read_table
-from tests.support import assert_same_rows, by_key, column, payment_log, records
+from tests.support import assert_same_rows, by_key, column, payment_log, records, run_sql
 
 
 def test_cleaning_keeps_the_first_of_equal_complete_payments(spark):
@@ -53,9 +54,12 @@ def test_many_training_types_are_applied_like_few(spark, odd_dir):
     assert_same_rows(encode_by_training_types(rows, training, max_listed=2), encode_by_training_types(rows, training))
 
 
-def test_a_model_refuses_more_types_than_it_can_have_slots_for(spark):
-    with pytest.raises(TooManyValuesError, match="payment types"):
-        model_types(payment_log(spark, [{"type": name} for name in "abc"]), limit=2)
+def test_every_one_of_very_many_types_gets_a_slot(spark, many_types_dir):
+    slots = features.fit_preprocessor(spark, many_types_dir)
+    assert slots.count() == 20_009
+    assert_same_rows(slots, run_sql(many_types_dir, features_sql.FIT_PREPROCESSOR))
+    prepared = features.preprocess_scoring_rows(spark, many_types_dir)
+    assert_same_rows(prepared, run_sql(many_types_dir, features_sql.PREPROCESS_SCORING_ROWS))
 
 
 def test_columns_without_any_value_are_filled_with_zero(spark):
