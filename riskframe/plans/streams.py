@@ -53,6 +53,6 @@ def stream_alert_quality_daily(spark: SparkSession, data_dir: str, output: str |
 
 
 def stream_closed_arrival_hours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish each hour of arrival once it has closed: its fraud rate and its late events, per type."""
+    """Publish each hour of arrival as final once it has closed, and account for open hours and held-up events."""
     feed = table_location(data_dir, "payment_feed")
-    return monitors.arrival_rate_archive(spark, feed, output or new_run_folder(spark)).catch_up()
+    return monitors.arrival_rate_monitor(spark, feed, output or new_run_folder(spark)).catch_up()

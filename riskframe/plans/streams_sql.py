@@ -60,9 +60,10 @@ SELECT event_time::DATE AS event_day, count(*) AS events, count(*) FILTER (fraud
 FROM ({scored_by_cards("feed", NEWEST_CARD)}) WHERE event_time IS NOT NULL GROUP BY 1
 """
 
+# Nothing is held up, and so nothing set aside, when all input is there from the start and fits in one batch.
 STREAM_CLOSED_ARRIVAL_HOURS = f"""{_WITH_FEED}
-SELECT date_trunc('hour', arrived_at) AS arrival_hour, type, {_COUNTS},
+SELECT date_trunc('hour', arrived_at) AS arrival_hour, type,
+    if(arrival_hour + INTERVAL 2 HOUR <= (SELECT max(arrived_at) FROM feed), 'closed', 'open') AS state, {_COUNTS},
     count(*) FILTER (arrived_at > event_time + INTERVAL 1 HOUR) AS late_events
-FROM feed WHERE date_trunc('hour', arrived_at) + INTERVAL 2 HOUR <= (SELECT max(arrived_at) FROM feed)
-GROUP BY 1, 2
+FROM feed GROUP BY 1, 2
 """

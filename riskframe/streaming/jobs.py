@@ -8,6 +8,7 @@ delivered, and no result depends on the order of delivery or on how it is cut in
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.times import DAY
 from riskframe.locations import exists
 from riskframe.ml.model import FraudModel
 from riskframe.ml.recipes import WEIGHTED_LOGISTIC
@@ -15,9 +16,10 @@ from riskframe.ml.training import fit_on_whole_log
 from riskframe.operators.exports import loaded_payments
 from riskframe.operators.profiling import STEPS_PER_DAY
 from riskframe.operators.scorecards import Scorecard
-from riskframe.schema import PAYMENT_COLUMNS, PREDICTION, PROBABILITY
-from riskframe.sources.readers import read_payment_log
-from riskframe.streaming.sources import DAY, EVENT_KEY, keyed_by_day, read_export_lines, read_feed
+from riskframe.runtime import scratch_tables
+from riskframe.schema import MONEY_COLUMNS, PAYMENT_COLUMNS, PREDICTION, PROBABILITY
+from riskframe.sources.readers import quarantine_under, read_payment_log
+from riskframe.streaming.sources import EVENT_KEY, keyed_by_day, read_export_lines, read_feed
 from riskframe.streaming.tables import Ledger, progress_location
 
 DAYS_PER_MONTH = 31
@@ -27,7 +29,10 @@ def export_loader(spark: SparkSession, source: str, output: str) -> Ledger:
     """Add the complete payments in arriving CSV exports to the table ``payments``, unless it has them."""
     payments = loaded_payments(read_export_lines(spark, source)).dropna()
     day_of_month = F.pmod(F.ceil(F.col("step") / STEPS_PER_DAY) - 1, DAYS_PER_MONTH).cast("int") + 1
-    return Ledger(payments.withColumn("step_day", day_of_month), output, "payments", PAYMENT_COLUMNS, "step_day")
+    # A digest lets a batch read two narrow columns of history instead of eleven. Adding 0 turns -0.0 into 0.0.
+    values = F.struct(*((F.col(name) + 0.0).alias(name) if name in MONEY_COLUMNS else name for name in PAYMENT_COLUMNS))
+    keyed = payments.withColumns({"step_day": day_of_month, "digest": F.unhex(F.sha2(F.to_json(values), 224))})
+    return Ledger(keyed, output, "payments", ["step", "digest"], "step_day", hidden=["digest"])
 
 
 def scorecard_scorer(spark: SparkSession, source: str, scorecards: str, output: str) -> Ledger:
@@ -52,5 +57,7 @@ def trained_model_scorer(spark: SparkSession, source: str, log: str, output: str
     """
     model = f"{output}/model"
     if not exists(spark, progress_location(output)):
-        fit_on_whole_log(read_payment_log(spark, log), WEIGHTED_LOGISTIC).save(spark, model)
+        with scratch_tables():
+            payments = read_payment_log(spark, log, quarantine_under(output))
+            fit_on_whole_log(payments, WEIGHTED_LOGISTIC).save(spark, model)
     return model_scorer(spark, source, model, output)

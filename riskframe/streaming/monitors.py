@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from riskframe.functions.labels import is_fraud
 from riskframe.functions.measures import OUTCOMES, class_measures, is_outcome
 from riskframe.functions.numbers import finite_or_null
+from riskframe.functions.times import DAY
 from riskframe.operators.scorecards import Scorecard
 from riskframe.schema import LABEL, PREDICTION, TYPE
-from riskframe.streaming.sources import DAY, EVENT_KEY, keyed_by_day, read_feed
-from riskframe.streaming.tables import Archive, Monitor, Totals
+from riskframe.streaming.sources import EVENT_KEY, keyed_by_day, read_feed
+from riskframe.streaming.tables import Monitor, Totals
 
 ALLOWED_LATENESS = "1 hour"
 
@@ -103,20 +104,32 @@ def alert_quality_monitor(spark: SparkSession, source: str, scorecards: str, out
     return Monitor(events, output, EVENT_KEY, DAY, totals, lambda days: days.withColumns(class_measures()).drop("f1"))
 
 
-def arrival_rate_archive(spark: SparkSession, source: str, output: str, patience: str = ALLOWED_LATENESS) -> Archive:
-    """Append to ``hours`` each closed hour of arrival, with its fraud rate and its late events per type.
+def arrival_rate_monitor(spark: SparkSession, source: str, output: str, patience: str = ALLOWED_LATENESS) -> Monitor:
+    """Keep the fraud rate and the late events per hour of arrival and type, final once the hour has closed.
 
-    A row is written once and never revised, which suits alerting. An hour closes when an event has arrived
-    ``patience`` after its end, and only open hours are held in state. Repeats keep their first ``arrived_at``,
-    so they are ignored however late they come; so is a first delivery that is held up until its hour has closed.
+    An hour's ``state`` turns from 'open' to 'closed' when an event has arrived ``patience`` after its end. Closed
+    rows are never revised, which suits alerting. A first delivery that is held up until its hour is published as
+    closed counts in a row of state 'set_aside' instead, so the three states together hold every event once.
     """
-    feed = read_feed(spark, source).withWatermark("arrived_at", patience)
-    late = _one_if(~_in_time()).alias("late_events")
-    deliveries = feed.select(*EVENT_KEY, F.window("arrived_at", "1 hour"), TYPE, *_label_counts(), late)
-
-    # Unlike `dropDuplicates` on a stream, an aggregation collapses an event's copies before the shuffle.
-    groups, counts = ["window", TYPE], [*_LABEL_COUNTS, "late_events"]
-    events = Totals(groups, maxima=counts).of(deliveries, *EVENT_KEY)
-    hours = Totals(groups, counts).of(events)
-    start = F.col("window.start").alias("arrival_hour")
-    return Archive(hours.select(start, TYPE, *_LABEL_COUNTS, _fraud_rate(), "late_events"), output, "hours")
+    hour = F.window("arrived_at", "1 hour")["start"].alias("arrival_hour")
+    late, set_aside = _one_if(~_in_time()).alias("late_events"), F.lit(False).alias("set_aside")
+    events = keyed_by_day(read_feed(spark, source), hour, TYPE, set_aside, *_label_counts(), late, "arrived_at")
+    totals = Totals(["arrival_hour", TYPE, "set_aside"], [*_LABEL_COUNTS, "late_events"], ["arrived_at"])
+
+    def per_hour(days: DataFrame) -> DataFrame:
+        hours = totals.of(days).withColumn("clock", days.agg(F.max("arrived_at")).scalar())
+        waited = F.expr("(unix_seconds(clock) - unix_seconds(arrival_hour)) * INTERVAL 1 SECOND - INTERVAL 1 HOUR")
+        has_closed = waited >= F.expr(f"INTERVAL {patience}")
+        state = F.when(F.col("set_aside"), "set_aside").when(has_closed, "closed").otherwise("open")
+        return hours.select("arrival_hour", TYPE, state.alias("state"), *_LABEL_COUNTS, _fraud_rate(), "late_events")
+
+    return _ClosingMonitor(events, output, EVENT_KEY, DAY, totals, per_hour)
+
+
+class _ClosingMonitor(Monitor):
+    """Judges a batch by what is published, which a replay of that batch finds unchanged or has no new rows for."""
+
+    def _add(self, batch: DataFrame) -> None:
+        hour = F.unix_seconds("arrival_hour")
+        last_closed = self.table().where("state = 'closed'").agg(F.max(hour)).first()[0]
+        super()._add(batch if last_closed is None else batch.withColumn("set_aside", hour <= last_closed))

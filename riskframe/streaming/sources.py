@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from riskframe.functions.times import utc_day
 from riskframe.locations import is_file, is_parquet
 from riskframe.schema import FEED_SCHEMA, LINE_SCHEMA
 
 EVENT_KEY = ("event_id",)
-DAY = "event_day"
-SECONDS_PER_DAY = 86_400
 
 # A backlog is worked off in batches of at most this size, so that a failure repeats only the last one.
 MAX_BATCH_BYTES = 2**40
@@ -32,9 +31,7 @@ def read_feed(spark: SparkSession, location: str) -> DataFrame:
 
 def keyed_by_day(events: DataFrame, *columns: Column | str) -> DataFrame:
     """Select the key, the columns and the UTC day of the event or, if it has no time, of its arrival."""
-    seconds = F.unix_seconds(F.coalesce("event_time", "arrived_at"))
-    day = F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
-    return events.select(*EVENT_KEY, *columns, day.alias(DAY))
+    return events.select(*EVENT_KEY, *columns, utc_day(F.coalesce("event_time", "arrived_at")))
 
 
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:

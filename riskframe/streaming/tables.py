@@ -3,7 +3,8 @@
 No watermark can promise that a repeat is recognised however late it comes, and ``dropDuplicates`` without
 one holds every key ever seen in executor state. Here the output table is the memory instead. It is
 partitioned by a value on which copies agree, so a batch looks only at the keys of the partitions that its own
-rows fall into, and the rest of history is neither listed nor read.
+rows fall into, and the rest of history is neither listed nor read. Its files are sorted by key, so within those
+partitions Parquet skips the pages that lie outside the batch's own ranges of keys.
 
 A batch that Spark replays after a failure does no harm, whichever step the failure interrupted.
 """
@@ -11,19 +12,25 @@ A batch that Spark replays after a failure does no harm, whichever step the fail
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskframe.locations import exists
 from riskframe.runtime import cached, small_frame
-from riskframe.sources.writers import write_table
+from riskframe.streaming.versions import VersionedTable
 
 # A batch that touches more partitions than this looks at the whole table instead of naming them.
 MAX_NAMED_PARTITIONS = 1_000
 
+# A batch's keys are counted into this many cells, and described to the scan by at most this many ranges.
+KEY_CELLS = 4_096
+MAX_KEY_RANGES = 64
+
 _WHOLE_TABLE = ("",)
 
 
@@ -42,6 +49,18 @@ def _read(
     return spark.read.schema(schema).option("basePath", location).parquet(*folders).select(*schema.names)
 
 
+def _near_keys_of(batch: DataFrame, key: str) -> Column:
+    """Give a few ranges that hold all of a batch's keys, leaving out the widest gaps between them."""
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.expr(f"{key} div {(high - low) // KEY_CELLS + 1}")
+    cells = sorted(row[1:] for row in batch.groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = [(before, after) for (_, before), (after, _) in pairwise(cells) if after - before > 1]
+    ends = sorted(chain((low, high), *nlargest(MAX_KEY_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])))
+    return F.expr(" OR ".join(f"{key} >= {first} AND {key} <= {last}" for first, last in zip(ends[::2], ends[1::2])))
+
+
 class StreamingJob(ABC):
     """A stream of ``rows`` that ends in the table ``<output>/<name>``, and resumes where it was stopped."""
 
@@ -69,39 +88,41 @@ class StreamingJob(ABC):
         return _read(self._rows.sparkSession, self._location, self._rows.schema)
 
 
-class Archive(StreamingJob):
-    """Appends rows that are final, such as closed windows, through Spark's exactly-once file sink."""
-
-    def _writer(self) -> DataStreamWriter:
-        return self._rows.writeStream.format("parquet").option("path", self._location)
-
-
 class Ledger(StreamingJob):
     """Appends each distinct row once.
 
-    Rows with the same ``key`` are copies and must agree on ``partition``; neither may be null.
+    Rows with the same ``key`` are copies and must agree on ``partition``; neither may be null. The key's first
+    column is an integer, best one that rises with time. The table is shown without its ``hidden`` columns.
     """
 
-    def __init__(self, rows: DataFrame, output: str, name: str, key: Sequence[str], partition: str):
+    def __init__(
+        self, rows: DataFrame, output: str, name: str, key: Sequence[str], partition: str, hidden: Sequence[str] = ()
+    ):
         super().__init__(rows, output, name)
         self._key = list(key)
         self._partition = partition
+        self._hidden = hidden
 
     def _writer(self) -> DataStreamWriter:
         return self._rows.writeStream.foreachBatch(lambda batch, _: self._add(batch))
 
     def table(self) -> DataFrame:
-        return super().table().drop(self._partition)
+        return super().table().drop(self._partition, *self._hidden)
 
     def _add(self, batch: DataFrame) -> None:
         # Copies collapse before any join, so a row that is delivered very often does not load one task.
         with cached(batch.dropDuplicates(self._key)) as distinct:
             touched = self._partitions_of(distinct)
             stored = _read(batch.sparkSession, self._location, batch.schema, touched)
-            # Narrowing the stored keys to the batch's own first lets Spark broadcast a batch that it
-            # measures to be small, and leave the stored keys unshuffled.
-            repeated = stored.join(distinct, self._key, "left_semi")
-            self._accept(distinct.join(repeated, self._key, "left_anti"), stored, touched)
+            self._accept(self._unseen(distinct, stored), stored, touched)
+
+    def _unseen(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        if not exists(batch.sparkSession, self._location):
+            return batch
+        # Narrowing the stored keys to the batch's own first lets Spark broadcast a batch that it
+        # measures to be small, and leave the stored keys unshuffled.
+        repeated = stored.where(_near_keys_of(batch, self._key[0])).join(batch, self._key, "left_semi")
+        return batch.join(repeated, self._key, "left_anti")
 
     def _partitions_of(self, batch: DataFrame) -> Sequence[str]:
         values = batch.select(F.col(self._partition).cast("string")).distinct().take(MAX_NAMED_PARTITIONS + 1)
@@ -112,7 +133,7 @@ class Ledger(StreamingJob):
     def _accept(self, new: DataFrame, stored: DataFrame, touched: Sequence[str]) -> None:
         """Take in the ``new`` rows, given what is ``stored`` in the ``touched`` partitions."""
         # Rebalancing splits a busy partition among tasks and spares a quiet one a file from every task.
-        sized = new.hint("rebalance", self._partition)
+        sized = new.hint("rebalance", self._partition).sortWithinPartitions(self._partition, *self._key)
         sized.write.mode("append").partitionBy(self._partition).parquet(self._location)
 
 
@@ -132,7 +153,7 @@ class Totals:
 
 
 class Monitor(Ledger):
-    """Keeps totals of distinct events current in ``<output>/monitor``.
+    """Keeps totals of distinct events current in ``<output>/monitor``, a ``VersionedTable``.
 
     The events go into a ledger, and each batch's new ones are added to the ``totals`` of their partitions.
     ``present`` then makes the monitoring table from the totals of all partitions, which are few rows.
@@ -153,12 +174,14 @@ class Monitor(Ledger):
         super().__init__(events, output, "events", key, partition)
         self._totals = totals
         self._present = present
+        self._dashboard = VersionedTable(f"{output}/monitor")
         self._totals_are_current = False
 
     def table(self) -> DataFrame:
         spark = self._rows.sparkSession
         no_totals = self._totals.of(small_frame(spark, [], self._rows.schema), self._partition)
-        return _read(spark, f"{self._output}/monitor", self._present(no_totals).schema)
+        schema, current = self._present(no_totals).schema, self._dashboard.current(spark)
+        return _read(spark, current, schema) if current else small_frame(spark, [], schema)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         self._totals_are_current = False
@@ -173,5 +196,5 @@ class Monitor(Ledger):
             writer = revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy(self._partition).parquet(location)
             super()._accept(new, stored, touched)
-        write_table(self._present(_read(spark, location, schema)), f"{self._output}/monitor")
+        self._dashboard.publish(self._present(_read(spark, location, schema)))
         self._totals_are_current = True

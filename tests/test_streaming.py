@@ -2,10 +2,12 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskframe.ml.model import FraudModel
 from riskframe.plans import streams, streams_sql
 from riskframe.streaming import jobs, monitors, sources, tables
+from riskframe.streaming.versions import VersionedTable
 from tests import brute_force
 from tests.odd_tables import HEADER, as_line, write_rows
 from tests.support import ORDINARY_PAYMENT, assert_same_rows, by_key, column, records, run_sql, stored
@@ -99,14 +101,76 @@ def test_a_running_job_takes_in_files_as_they_arrive(spark, inbox, feed):
         query.stop()
 
 
-def test_closed_hours_are_written_once_and_ignore_late_repeats(spark, odd_dir, inbox, feed):
+def test_closed_hours_ignore_late_repeats(spark, odd_dir, inbox, feed):
     in_order = sorted(feed, key=lambda event: event["arrived_at"])
     for delivery in (in_order[:150], in_order[150:] + in_order[:150]):
         inbox.deliver(delivery)
-        found = monitors.arrival_rate_archive(spark, inbox.source, inbox.output).catch_up()
+        found = monitors.arrival_rate_monitor(spark, inbox.source, inbox.output).catch_up()
     assert_same_rows(found, run_sql(odd_dir, streams_sql.STREAM_CLOSED_ARRIVAL_HOURS))
 
 
+def test_closed_hours_are_final_and_held_up_events_are_set_aside(spark, odd_dir, inbox, feed):
+    monitor = monitors.arrival_rate_monitor(spark, inbox.source, inbox.output)
+    inbox.deliver(feed[::4])
+    closed_first = records(monitor.catch_up().where("state = 'closed'"))
+    inbox.deliver(feed[1::4], feed[2::4], feed[3::4])
+    found = monitor.catch_up()
+
+    published = records(found)
+    assert closed_first and all(row in published for row in closed_first)
+    assert set(column(found, "state")) == {"closed", "open", "set_aside"}
+    assert sum(column(found, "events")) == len({event["event_id"] for event in feed})
+    counts = ["events", "frauds", "late_events"]
+    together = found.groupBy("arrival_hour", "type").sum(*counts).toDF("arrival_hour", "type", *counts)
+    assert_same_rows(together, run_sql(odd_dir, streams_sql.STREAM_CLOSED_ARRIVAL_HOURS).select(together.columns))
+
+
+def test_a_batch_scans_only_the_stored_keys_near_its_own(spark, configure, inbox, monkeypatch):
+    configure("spark.sql.maxMetadataStringLength", "5000")
+    scans, append = [], tables.Ledger._accept
+
+    def note_scans(ledger, new, earlier, touched):
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        scans.extend(line for line in plan.splitlines() if "FileScan parquet" in line)
+        append(ledger, new, earlier, touched)
+
+    monkeypatch.setattr(tables.Ledger, "_accept", note_scans)
+    for name, steps in {"history.csv": range(1, 101), "new.csv": (3, 100, 101, 102)}.items():
+        (inbox.path / name).write_text("\n".join(as_line(ORDINARY_PAYMENT | {"step": step}) for step in steps))
+        found = jobs.export_loader(spark, inbox.source, inbox.output).catch_up()
+
+    (scan,) = scans
+    assert sorted(column(found, "step")) == list(range(1, 103))
+    assert "And(GreaterThanOrEqual(step,3),LessThanOrEqual(step,3))" in scan
+    assert "And(GreaterThanOrEqual(step,100),LessThanOrEqual(step,102))" in scan
+    assert "ReadSchema: struct<step:int,digest:binary>" in scan and "(2 paths)" in scan
+
+
+def test_a_failure_while_the_dashboard_is_replaced_leaves_the_last_one(spark, odd_dir, inbox, feed, monkeypatch):
+    monitor, publish = monitors.type_totals_monitor(spark, inbox.source, inbox.output), VersionedTable.publish
+    inbox.deliver(feed[::2])
+    before = monitor.catch_up().toArrow()
+    inbox.deliver(feed[1::2])
+
+    def fail_while_writing(table, rows):
+        publish(table, rows.withColumn("events", F.raise_error(F.lit("failure made up for the test")).cast("long")))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up for the test"):
+        patch.setattr(VersionedTable, "publish", fail_while_writing)
+        monitor.catch_up()
+    assert_same_rows(monitor.table(), before)
+    assert_same_rows(monitor.catch_up(), run_sql(odd_dir, streams_sql.STREAM_TYPE_TOTALS))
+
+
+def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path):
+    VersionedTable(str(tmp_path)).publish(spark.range(1))
+    table = VersionedTable(str(tmp_path))
+    for size in range(2, 7):
+        table.publish(spark.range(size))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["v1", "v4", "v5", "v6"]
+    assert spark.read.parquet(table.current(spark)).count() == 6
+
+
 def test_csv_exports_add_only_payments_that_the_table_lacks(spark, inbox):
     def load(name, *changes):
         lines = (HEADER, *(as_line(ORDINARY_PAYMENT | change) for change in changes))
