@@ -10,30 +10,42 @@ from riskframe.operators.boxes import QUARTILES, box_statistics
 from riskframe.operators.cleaning import clean_payments
 from riskframe.operators.correlation import correlations
 from riskframe.operators.density import kernel_density
-from riskframe.operators.features import feature_table
+from riskframe.operators.features import amount_totals, feature_table
 from riskframe.operators.profiling import class_shares, top_type_by_class, type_by_class, type_totals
-from riskframe.operators.sampling import sample_for_exploration
-from riskframe.runtime import materialize, run_concurrently
-from riskframe.schema import LABEL
-from riskframe.sources.readers import read_payment_log
+from riskframe.operators.sampling import sample_log
+from riskframe.runtime import checkpoint, run_concurrently, scratch_tables
+from riskframe.schema import LABEL, TYPE
+from riskframe.sources.readers import quarantine_under, read_payment_log
 from riskframe.sources.writers import write_table
 
 
+def sample_with_features(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the feature table's rows for the exploration sample, and the clean log's totals per type and class.
+
+    The features learn from those totals, so the clean log itself is never stored.
+    """
+    totals = amount_totals(clean_payments(log), LABEL)
+    steps = {"sample": partial(sample_log, log), "totals": partial(checkpoint, totals)}
+    sample, totals = run_concurrently(log.sparkSession, steps).values()
+    return feature_table(sample, totals), totals
+
+
+@scratch_tables()
 def explore_log(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Count the raw log, clean it, draw a fraud-rich sample and write one small table per chart.
 
     Returns the table ``summary``, which has one row per class in the sample.
     """
-    log = read_payment_log(spark, source)
-    clean = materialize(clean_payments(log))
-    sample = sample_for_exploration(feature_table(clean))
+    log = read_payment_log(spark, source, quarantine_under(output))
+    steps = {"raw": partial(checkpoint, log.groupBy(TYPE, LABEL).count()), "clean": partial(sample_with_features, log)}
+    raw, (sample, clean) = run_concurrently(spark, steps).values()
 
     def write_chart(name: str, chart: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
         return write_table(chart(rows), f"{output}/{name}")
 
     charts = {
-        "raw_class_counts": (class_shares, log),
-        "raw_type_totals": (type_totals, log),
+        "raw_class_counts": (partial(class_shares, copies=F.col("count")), raw),
+        "raw_type_totals": (partial(type_totals, copies=F.col("count")), raw),
         "sample_class_counts": (class_shares, sample),
         "sample_type_counts": (type_by_class, sample),
         "sample_amount_boxes": (partial(box_statistics, column="amount"), sample),
@@ -53,7 +65,7 @@ def _summary(raw_counts: DataFrame, clean: DataFrame, sample: DataFrame, boxes:
     classes = (
         boxes.withColumnRenamed("n_rows", "sample_rows")
         .join(raw_counts.withColumnRenamed("n_rows", "raw_rows"), LABEL)
-        .join(clean.groupBy(LABEL).agg(F.count("*").alias("clean_rows")), LABEL)
+        .join(clean.groupBy(LABEL).agg(F.sum("count").alias("clean_rows")), LABEL)
         .join(top_type_by_class(sample), LABEL)
         .join(differences, LABEL)
     )

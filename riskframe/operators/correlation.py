@@ -2,15 +2,21 @@
 
 import math
 from collections.abc import Sequence
+from statistics import median_low
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from riskframe.functions.numbers import stable_mean
+from riskframe.functions.numbers import is_constant, sql_double
 from riskframe.runtime import small_frame
 from riskframe.schema import ROW_ID
 
+# Any typical value will do as a column's centre, so it is taken from the first rows instead of a pass of its own.
+CENTRE_ROWS = 101
+# A pair's sums are not trusted if taking out the means leaves less than this share of a sum of squares.
+MIN_SPREAD = 1e-4
+
 
 def numeric_columns(rows: DataFrame) -> list[str]:
     """Name the numeric columns other than the row id, in their order."""
@@ -19,27 +25,60 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 
 def correlations(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Correlate each column with every one before it, over the rows in which all are present.
+    """Correlate each column with every one before it, over the ``n_rows`` in which both are present.
 
-    The coefficient is null if either column is constant. One pass finds the means and a second sums the
-    centred products: one running sum per pair, where ``corr`` would keep six and fail on a constant.
+    The coefficient is null if either column is constant on those rows. One pass keeps one running sum per pair,
+    where ``corr`` would keep six and fail on a constant. Only a pair whose sums cancel out takes a second pass.
     """
     names = list(columns or numeric_columns(rows))
-    complete = rows.select(*names).dropna()
-    means = complete.agg(*map(stable_mean, names)).first()
-    centred = complete.select(
-        *((F.col(name) - F.lit(mean)).alias(f"c{x}") for x, (name, mean) in enumerate(zip(names, means)))
-    )
-    pairs = [(x, y) for x in range(len(names)) for y in range(x + 1)]
-    sums = dict(zip(pairs, centred.selectExpr(*(f"sum(c{x} * c{y})" for x, y in pairs)).first()))
+    values = rows.select(*names).toDF(*(f"c{x}" for x in range(len(names))))
+    values = values.selectExpr(*(f"nanvl(double({name}), NULL) AS {name}" for name in values.columns))
+    firsts = values.take(CENTRE_ROWS)
+    centres = [median_low([row[x] for row in firsts if row[x] is not None] or [0]) for x in range(len(names))]
+    centred = values.selectExpr(*(f"c{x} - {sql_double(centre)} AS c{x}" for x, centre in enumerate(centres)))
 
-    def coefficient(x: int, y: int) -> float | None:
-        if not (sums[x, x] and sums[y, y]):
-            return None
-        return max(-1.0, min(1.0, sums[x, y] / math.sqrt(sums[x, x]) / math.sqrt(sums[y, y])))
+    counts, coefficients, cancelled = {}, {}, []
+    for x, y, n, sum_x, sum_y, squares_x, squares_y, products in _pair_sums(centred):
+        counts[x, y] = n
+        spread_x, spread_y = squares_x - sum_x * (sum_x / n), squares_y - sum_y * (sum_y / n)
+        if spread_x > MIN_SPREAD * squares_x and spread_y > MIN_SPREAD * squares_y:
+            coefficients[x, y] = (products - sum_x * (sum_y / n)) / math.sqrt(spread_x) / math.sqrt(spread_y)
+        elif squares_x and squares_y:
+            cancelled.append((x, y, centres[x] + sum_x / n, centres[y] + sum_y / n))
+    coefficients |= _around_own_means(values, cancelled)
 
+    bounded = {pair: max(-1.0, min(1.0, value)) for pair, value in coefficients.items() if value is not None}
     return small_frame(
         rows.sparkSession,
-        [(names[x], names[y], coefficient(x, y)) for x, y in pairs if y < x],
-        "column_x string, column_y string, correlation double",
+        [(names[x], names[y], counts.get((x, y), 0), bounded.get((x, y))) for x in range(len(names)) for y in range(x)],
+        "column_x string, column_y string, n_rows bigint, correlation double",
     )
+
+
+def _pair_sums(centred: DataFrame) -> list[Row]:
+    """Sum the rows by which columns they lack, then give each pair the sums of the groups that have both."""
+    names = centred.columns
+    if len(names) < 2:
+        return []
+    gaps = F.expr(f"""concat({", ".join(f"if({name} IS NULL, '-', '+')" for name in names)})""")
+    products = (", ".join(f"sum({name} * {other})" for other in names[: x + 1]) for x, name in enumerate(names))
+    groups = centred.groupBy(gaps).agg(
+        F.count("*").alias("n"),
+        F.array(*map(F.sum, names)).alias("sums"),
+        F.array(*(F.expr(f"array({row})") for row in products)).alias("products"),
+    )
+    pairs = groups.selectExpr("*", "posexplode(sums) AS (x, sum_x)").selectExpr("*", "posexplode(sums) AS (y, sum_y)")
+    totals = ("n", "sum_x", "sum_y", "products[x][x]", "products[y][y]", "products[x][y]")
+    complete = pairs.where("y < x AND sum_x IS NOT NULL AND sum_y IS NOT NULL")
+    return complete.groupBy("x", "y").agg(*(F.expr(f"sum({total})") for total in totals)).collect()
+
+
+def _around_own_means(values: DataFrame, pairs: Sequence[tuple]) -> dict[tuple[int, int], float | None]:
+    """Correlate some pairs again, each around the means of its own rows."""
+    coefficients = {}
+    for x, y, mean_x, mean_y in pairs:
+        has_both = F.isnotnull(f"c{x}") & F.isnotnull(f"c{y}")
+        a, b = F.when(has_both, F.col(f"c{x}") - mean_x), F.when(has_both, F.col(f"c{y}") - mean_y)
+        coefficient = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        coefficients[x, y] = F.when(~is_constant(a) & ~is_constant(b), coefficient)
+    return dict(zip(coefficients, values.agg(*coefficients.values()).first())) if pairs else {}

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.features import balance_features, derived_features
 from riskframe.functions.numbers import is_constant, sql_double, stable_mean
-from riskframe.operators.encoding import index_types, most_frequent_type
+from riskframe.operators.encoding import Numbering, most_frequent_type
 from riskframe.operators.quantiles import exact_quantiles
+from riskframe.runtime import cached
 from riskframe.schema import MONEY_FEATURES, TYPE
 
 
@@ -26,9 +27,18 @@ def add_features(rows: DataFrame, fit_on: DataFrame | None = None) -> DataFrame:
     return rows.withColumns(derived_features(mean_amount(rows if fit_on is None else fit_on)))
 
 
-def feature_table(clean: DataFrame) -> DataFrame:
-    """Add the derived features and the type index to clean payments."""
-    return index_types(add_features(clean))
+def amount_totals(clean: DataFrame, *also_by: str) -> DataFrame:
+    """Total the clean payments per type. That is all that the feature table learns from them."""
+    totals = (total("amount").alias(total.__name__) for total in (F.sum, F.min, F.max))
+    return clean.groupBy(TYPE, *also_by).agg(F.count("*").alias("count"), *totals)
+
+
+def feature_table(clean: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Add the derived features and the type index to clean payments, by their own ``amount_totals`` or others'."""
+    with cached(amount_totals(clean) if totals is None else totals) as totals:
+        mean = F.least(F.greatest(F.sum("sum") / F.sum("count"), F.min("min")), F.max("max"))
+        derived = clean.withColumns(derived_features(totals.agg(mean).first()[0]))
+        return Numbering.by_frequency(totals.groupBy(TYPE).agg(F.sum("count").alias("count"))).index(derived)
 
 
 def fit_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:

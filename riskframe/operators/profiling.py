@@ -20,20 +20,24 @@ def _fraud_totals() -> list[Column]:
     return [n_rows.alias("n_rows"), frauds.alias("frauds"), (frauds / n_rows).alias("fraud_rate")]
 
 
-def class_shares(rows: DataFrame) -> DataFrame:
-    """Count the rows of each class, unlabelled ones apart, and give each count's share of the total."""
-    counts = rows.groupBy(LABEL).agg(F.count("*").alias("n_rows"))
+def class_shares(rows: DataFrame, copies: Column | int = 1) -> DataFrame:
+    """Count the rows of each class, unlabelled ones apart, and give each count's share of the total.
+
+    Rows that are already counted stand for their number of ``copies``.
+    """
+    counts = rows.groupBy(LABEL).agg(F.sum(F.lit(copies)).alias("n_rows"))
     classes = counts.agg(F.collect_list(F.struct("*")).alias("classes"), F.sum("n_rows").alias("total"))
     listed = classes.select(F.inline("classes"), "total")
     return listed.select(LABEL, "n_rows", (F.col("n_rows") / F.col("total")).alias("share"))
 
 
-def type_totals(rows: DataFrame) -> DataFrame:
-    """Count payments and frauds per type. The fraud rate is that of the labelled rows."""
+def type_totals(rows: DataFrame, copies: Column | int = 1) -> DataFrame:
+    """Count payments and frauds per type, each row as its ``copies``. The fraud rate is that of the labelled rows."""
+    frauds, labelled = F.sum(F.col(LABEL) * copies), F.sum(F.when(F.isnotnull(LABEL), copies))
     return rows.groupBy(TYPE).agg(
-        F.count("*").alias("Total_Transactions"),
-        F.sum(LABEL).alias("Total_Fraud"),
-        F.avg(LABEL).alias("fraud_rate"),
+        F.sum(F.lit(copies)).alias("Total_Transactions"),
+        frauds.alias("Total_Fraud"),
+        (frauds / labelled).alias("fraud_rate"),
     )
 
 

@@ -56,16 +56,21 @@ class _Span:
 
 
 def exact_quantiles(
-    rows: DataFrame, series: Mapping[Hashable, Column], shares: Sequence[float]
+    rows: DataFrame, series: Mapping[Hashable, Column], shares: Sequence[float], nearest_rank: bool = False
 ) -> dict[Hashable, list[float]]:
     """Return the quantiles of each series, interpolated linearly at zero-based position ``share * (n - 1)``.
 
     A series is an expression that gives finite numbers or null; one without values is left out of the
-    result. ``rows`` is read several times, so materialize it if it is costly.
+    result. ``rows`` is read several times, so materialize it if it is costly. With ``nearest_rank``, a quantile
+    is the ``ceil(share * n)``-th smallest value instead.
     """
+
+    def position_of(share: Fraction, n: int) -> Fraction | int:
+        return max(math.ceil(share * n) - 1, 0) if nearest_rank else share * (n - 1)
+
     bins = _subdivide(rows, series, [_Span(name) for name in series])
     positions = {
-        span.series: [Fraction(str(share)) * (sum(part.count for part in parts) - 1) for share in shares]
+        span.series: [position_of(Fraction(str(share)), sum(part.count for part in parts)) for share in shares]
         for span, parts in bins.items()
     }
     pending = {

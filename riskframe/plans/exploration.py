@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.features import balance_features
+from riskframe.functions.labels import truncate_label
 from riskframe.functions.numbers import log10_or_null
-from riskframe.jobs.exploration import explore_log
+from riskframe.jobs.exploration import explore_log, sample_with_features
 from riskframe.operators import profiling
 from riskframe.operators.boxes import box_outliers, box_statistics
-from riskframe.operators.cleaning import distinct_payments
+from riskframe.operators.cleaning import as_number, coerce_money, distinct_payments
 from riskframe.operators.correlation import correlations
 from riskframe.operators.density import DRAWING_PRECISION, kernel_density
+from riskframe.operators.drift import daily_drift
 from riskframe.operators.features import add_features, feature_table
 from riskframe.operators.quantiles import estimate_quantiles
 from riskframe.plans.inputs import clean_log, raw_log, stored_clean_log
-from riskframe.runtime import materialize, new_run_folder
-from riskframe.schema import LABEL, LABELLED_COLUMNS, ROW_ID, TYPE
-from riskframe.sources.readers import table_location
+from riskframe.runtime import materialize, new_run_folder, scratch_tables
+from riskframe.schema import FEATURES, INPUT_COLUMNS, LABEL, LABELLED_COLUMNS, MONEY_COLUMNS, ROW_ID, TYPE
+from riskframe.sources.readers import read_table, table_location
 
 AMOUNT_PERCENTILES = (25, 50, 75, 82)
 
@@ -57,9 +59,30 @@ def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_quantiles(clean_log(spark, data_dir), [TYPE, LABEL], "amount", AMOUNT_PERCENTILES)
 
 
+@scratch_tables()
 def correlation_lower_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of the feature table's numeric columns, the label included."""
-    return correlations(feature_table(materialize(clean_log(spark, data_dir).drop(ROW_ID))))
+    return correlations(feature_table(materialize(clean_log(spark, data_dir).drop(ROW_ID)))).drop("n_rows")
+
+
+@scratch_tables()
+def exploration_sample_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate those columns over the fraud-rich sample, as the exploration's heat map shows them."""
+    sample, _ = sample_with_features(raw_log(spark, data_dir))
+    return correlations(sample).drop("n_rows")
+
+
+@scratch_tables()
+def correlation_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the training upload's features and label, each pair over all rows that have both values."""
+    upload = read_table(spark, data_dir, "training_rows")
+    numbers = coerce_money(upload).select(*MONEY_COLUMNS, truncate_label(as_number(upload, LABEL)).alias(LABEL))
+    return correlations(add_features(materialize(numbers)), [*FEATURES, LABEL])
+
+
+def input_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, without labels, how far each day's live payments depart from the cleaned log in each model input."""
+    return daily_drift(stored_clean_log(spark, data_dir, *INPUT_COLUMNS), read_table(spark, data_dir, "payment_feed"))
 
 
 def _balance_changes(spark: SparkSession, data_dir: str) -> DataFrame:

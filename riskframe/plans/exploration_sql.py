@@ -1,6 +1,17 @@
 """What the exploration queries return, stated for DuckDB."""
 
-from riskframe.plans.shared_sql import MONEY, NINE_FEATURES, WITH_CLEAN, WITH_FEATURES, WITH_SAMPLE
+from riskframe.plans.shared_sql import (
+    MONEY,
+    MONEY_FROM_TEXT,
+    NINE_FEATURES,
+    WITH_CLEAN,
+    WITH_FEATURES,
+    WITH_SAMPLE,
+    decimal,
+    derived,
+    each,
+    not_nan,
+)
 
 _TOTALS = "count(*) AS n_rows, count(*) FILTER (isFraud = 1) AS frauds, avg(isFraud) AS fraud_rate"
 _NUMERIC = ["step", *MONEY, "isFraud", "isFlaggedFraud", *NINE_FEATURES[len(MONEY) :], "type_index"]
@@ -56,16 +67,77 @@ SELECT row_id, type, isFraud, amount, CASE WHEN amount < low THEN 'low' ELSE 'hi
 FROM fenced WHERE amount < low OR amount > high
 """
 
-CORRELATION_LOWER_TRIANGLE = f"""{WITH_FEATURES},
-cells AS (
-    SELECT row_id, unnest(range({len(_NUMERIC)})) AS place, unnest({_NUMERIC}) AS name,
-        unnest([{", ".join(_NUMERIC)}]) AS value
-    FROM features
+
+def _correlations(rows: str, names: list[str]) -> str:
+    return f"""
+    WITH cells AS (
+        SELECT row_id, unnest(range({len(names)})) AS place, unnest({names}) AS name,
+            unnest([{", ".join(names)}]) AS value
+        FROM {rows}
+    ), pairs AS (
+        SELECT x.name AS column_x, y.name AS column_y, x.value + 0 * y.value AS a, y.value + 0 * x.value AS b
+        FROM cells x JOIN cells y ON x.row_id = y.row_id AND y.place < x.place
+    )
+    SELECT column_x, column_y, count(a) AS n_rows,
+        CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS correlation
+    FROM pairs GROUP BY column_x, column_y"""
+
+
+CORRELATION_LOWER_TRIANGLE = f"{WITH_FEATURES} SELECT * EXCLUDE (n_rows) FROM ({_correlations('features', _NUMERIC)})"
+
+EXPLORATION_SAMPLE_CORRELATIONS = f"""{WITH_FEATURES},
+sampled AS (SELECT * FROM features WHERE row_id IN ({WITH_SAMPLE} SELECT row_id FROM drawn))
+SELECT * EXCLUDE (n_rows) FROM ({_correlations("sampled", _NUMERIC)})
+"""
+
+CORRELATION_WITH_GAPS = f"""
+WITH numbers AS (SELECT row_id, {MONEY_FROM_TEXT}, trunc({decimal("isFraud")}) AS whole FROM training_rows),
+features AS (
+    SELECT *, {derived("(SELECT avg(amount) FROM numbers)")}, CASE WHEN whole IN (0, 1) THEN whole END AS isFraud
+    FROM numbers
+)
+SELECT * FROM ({_correlations("features", [*NINE_FEATURES, "isFraud"])})
+"""
+
+INPUT_DRIFT_DAILY = f"""{WITH_CLEAN},
+payments AS (
+    SELECT NULL::DATE AS event_day, type, {each("{0}", MONEY)} FROM clean
+    UNION ALL
+    SELECT make_timestamp(epoch_us(event_time))::DATE, type, {", ".join(map(not_nan, MONEY))}
+    FROM (SELECT DISTINCT ON (event_id) * FROM payment_feed) WHERE event_time IS NOT NULL
+), money AS (
+    SELECT event_day, unnest({list(MONEY)}) AS input_name, unnest([{each("{0}", MONEY)}]) AS value FROM payments
+), ranked AS (
+    SELECT input_name, value, row_number() OVER (PARTITION BY input_name ORDER BY value) AS place,
+        count(*) OVER (PARTITION BY input_name) AS n
+    FROM money WHERE event_day IS NULL
+), deciles AS (
+    SELECT input_name, list(value) AS cuts
+    FROM (SELECT *, unnest(range(1, 10)) AS j FROM ranked) WHERE place = (j * n + 9) // 10 GROUP BY input_name
+), binned AS (
+    SELECT event_day, 'type' AS input_name, type AS bin FROM payments
+    UNION ALL
+    SELECT event_day, input_name,
+        CASE WHEN value IS NOT NULL THEN len(list_filter(coalesce(cuts, []), lambda cut: cut < value))::VARCHAR END
+    FROM money LEFT JOIN deciles USING (input_name)
+), counted AS (SELECT event_day, input_name, bin, count(*) AS n FROM binned WHERE bin IS NOT NULL GROUP BY ALL),
+days AS (
+    SELECT event_day, input_name, count(bin) AS n_values, count(*) - count(bin) AS n_missing
+    FROM binned WHERE event_day IS NOT NULL GROUP BY ALL
+), occupied AS (
+    SELECT days.event_day, days.input_name, bin, sum(if(counted.event_day IS NULL, n, 0)) AS in_baseline,
+        sum(if(counted.event_day IS NULL, 0, n)) AS in_day
+    FROM days JOIN counted
+        ON counted.input_name = days.input_name AND coalesce(counted.event_day, days.event_day) = days.event_day
+    GROUP BY ALL
+), shares AS (
+    SELECT *, (in_baseline + 0.5) / sum(in_baseline + 0.5) OVER bins AS p,
+        (in_day + 0.5) / sum(in_day + 0.5) OVER bins AS q
+    FROM occupied WINDOW bins AS (PARTITION BY event_day, input_name)
 )
-SELECT x.name AS column_x, y.name AS column_y,
-    CASE WHEN min(x.value) < max(x.value) AND min(y.value) < max(y.value) THEN corr(x.value, y.value) END
-        AS correlation
-FROM cells x JOIN cells y ON x.row_id = y.row_id AND y.place < x.place GROUP BY x.name, y.name
+SELECT event_day, input_name, n_values, n_missing,
+    CASE WHEN n_values > 0 AND sum(in_baseline) > 0 THEN sum((q - p) * ln(q / p)) END AS drift
+FROM days LEFT JOIN shares USING (event_day, input_name) GROUP BY event_day, input_name, n_values, n_missing
 """
 
 BALANCE_DIFF_DENSITY = f"""{WITH_CLEAN},

@@ -28,7 +28,7 @@ def results(request, spark, data_dir):
 
 
 def test_no_statement_goes_unnoticed():
-    assert len(STATED) == 61
+    assert len(STATED) == 64
 
 
 @pytest.mark.parametrize("name", STATED)
