@@ -9,6 +9,7 @@ from riskframe.ml.imbalance import compare_remedies, measure_oversampling_leak
 from riskframe.ml.logistic import fit_coefficients
 from riskframe.ml.training import Holdout
 from riskframe.ml.tuning import compare_penalties, cross_validate_depths, follow_boosting
+from riskframe.ml.walk_forward import retrain_weekly
 from riskframe.plans.inputs import raw_log
 from riskframe.runtime import new_run_folder
 from riskframe.sources.readers import read_table, table_location
@@ -113,6 +114,11 @@ def weighted_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFr
     return fit_coefficients(_log_holdout(spark, data_dir).training)
 
 
+def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the logistic model before each week of the log, and measure it on that week."""
+    return retrain_weekly(raw_log(spark, data_dir))
+
+
 def tune_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the weighted decision tree's depth by three-fold cross-validation."""
     return cross_validate_depths(raw_log(spark, data_dir))

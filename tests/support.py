@@ -2,12 +2,15 @@
 
 import csv
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml.classification import Classifier
 from pyspark.sql import DataFrame
 
 from riskframe.ml import recipes
@@ -86,6 +89,30 @@ def run_sql(data_dir, statement) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def recorded_fits():
+    """List the settings of every classifier that MLlib fits in a block, as the fitted model and its input show them."""
+    fits, fit = [], Classifier.fit
+
+    def fit_and_record(estimator, rows):
+        model = fit(estimator, rows)
+        settings = {parameter.name: value for parameter, value in model.extractParamMap().items()}
+        weights = _weighting(rows, settings["weightCol"]) if "weightCol" in settings else None
+        seen = {"trees": len(getattr(model, "treeWeights", ())), "features": model.numFeatures, "weights": weights}
+        fits.append(settings | seen | {"kind": type(estimator).__name__})
+        return model
+
+    with patch.object(Classifier, "fit", fit_and_record):
+        yield fits
+
+
+def _weighting(rows, column):
+    (_, other_weight, others), (_, fraud_weight, frauds) = sorted(rows.groupBy("isFraud", column).count().collect())
+    half = (others + frauds) / 2
+    schemes = {(1, others / frauds): "ratio", (half / others, half / frauds): "balanced"}
+    return schemes.get((other_weight, fraud_weight), "unknown")
+
+
 def assert_held_out_scores(scores, test_rows, least_area, threshold=0.5):
     """Check that exactly the test rows were scored, that decisions follow the scores, and that these find fraud."""
     found, expected = (sorted((row["row_id"], row["isFraud"]) for row in rows) for rows in (scores, test_rows))

@@ -10,7 +10,7 @@ from riskframe.plans import scoring, training
 from riskframe.runtime import run_concurrently
 from riskframe.sources.readers import read_table
 from tests import brute_force
-from tests.support import assert_held_out_scores, by_key, exported, records, stored
+from tests.support import assert_held_out_scores, by_key, exported, recorded_fits, records, stored
 
 pytestmark = pytest.mark.slow
 
@@ -21,7 +21,13 @@ def output(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(spark, sample_dir, output):
+def fits():
+    with recorded_fits() as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def results(spark, sample_dir, output, fits):
     """On small tables a fit mostly waits for its many short jobs, so all are run side by side."""
     queries = {
         "boosted": partial(training.train_boosted_on_undersample, output=f"{output}/boosted"),
@@ -53,6 +59,31 @@ def scored_by_saved_model(spark, location, table, rows):
     return [scores[row["row_id"]] | {"isFraud": row["isFraud"]} for row in rows]
 
 
+@pytest.mark.usefixtures("results")
+@pytest.mark.parametrize(
+    "queries, trees, depth, weights, others",
+    [
+        (2, 300, 5, "balanced", {"stepSize": 0.05, "subsamplingRate": 1, "featureSubsetStrategy": "all"}),
+        (3, 300, 6, "ratio", {"stepSize": 0.05, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"}),
+        (3, 100, 3, None, {"stepSize": 0.1, "subsamplingRate": 1, "featureSubsetStrategy": "all"}),
+        (3, 160, 12, "balanced", {"kind": "RandomForestClassifier", "minInstancesPerNode": 2}),
+    ],
+    ids=["leaf_limited", "subsampled", "shallow", "forest"],
+)
+def test_every_query_fits_an_ensemble_with_its_stated_settings(fits, queries, trees, depth, weights, others):
+    stated = {"trees": trees, "maxDepth": depth, "weights": weights, "seed": 42, **others}
+    assert sum(fit.items() >= stated.items() for fit in fits) == queries
+
+
+def test_the_search_tells_a_better_family_from_a_better_input(results):
+    recalls = {row["model"]: row["recall"] for row in results["search"]}
+    present = [row["model"] for row in results["search"] if row["is_present"]]
+    on_plain, on_rich = (max(recalls[name + suffix] for name in present) for suffix in ("", "_rich_input"))
+    for row in results["search"]:
+        assert row["gain_over_present"] == row["recall"] - on_plain
+        assert row["gain_on_same_input"] == row["recall"] - (on_rich if row["rich_input"] else on_plain)
+
+
 @pytest.mark.parametrize("name", ["leaf_limited", "subsampled"])
 def test_boosted_trees_find_held_out_fraud(results, undersampled, name):
     assert_held_out_scores(results[name], undersampled[1], least_area=0.75)

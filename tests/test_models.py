@@ -1,21 +1,37 @@
 """Trained models, judged on held-out rows and against independent fits."""
 
+import json
 import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from riskframe.errors import InputError, SingleClassError
 from riskframe.ml import recipes
 from riskframe.ml.model import FraudModel, vectorize
+from riskframe.ml.portable import as_pipeline, export_pipeline
 from riskframe.ml.requests import PaymentRequest, train_and_answer
-from riskframe.ml.training import Comparison, Holdout, fit_each, partitions_for
+from riskframe.ml.training import Comparison, Holdout, TrainingSet, fit_each, partitions_for
+from riskframe.ml.walk_forward import retrain_weekly
+from riskframe.operators.cleaning import coerce_labelled
+from riskframe.operators.preprocessing import Preprocessor
 from riskframe.plans import scoring, training
 from riskframe.sources.readers import read_table
 from tests import brute_force
-from tests.support import SMALL_UPLOAD_MODELS, assert_held_out_scores, by_key, column, payment_log, records, stored
+from tests.support import (
+    SMALL_UPLOAD_MODELS,
+    assert_held_out_scores,
+    assert_same_rows,
+    by_key,
+    column,
+    payment_log,
+    recorded_fits,
+    records,
+    stored,
+)
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +67,27 @@ def test_the_weighted_logistic_model_flags_most_held_out_fraud(spark, data_dir,
     assert sum(row["fraud_prediction"] for row in scores if row["isFraud"]) > brute_force.frauds_in(scores) / 2
 
 
+TREE = {"kind": "DecisionTreeClassifier", "maxDepth": 10, "weights": "ratio"}
+FOREST = {"kind": "RandomForestClassifier", "trees": 50, "maxDepth": 5, "subsamplingRate": 1, "weights": None}
+LOGISTIC = {"kind": "LogisticRegression", "regParam": 0, "fitIntercept": True, "weights": "ratio"}
+
+
+@pytest.mark.parametrize(
+    "query, expected",
+    [
+        (training.weighted_tree_scores, [TREE]),
+        (training.forest_scores, [FOREST]),
+        (training.weighted_logistic_scores, [LOGISTIC]),
+        (training.train_and_compare_classifiers, [TREE, LOGISTIC, FOREST]),
+    ],
+)
+def test_models_are_fitted_with_their_stated_settings(spark, odd_dir, query, expected):
+    with recorded_fits() as fits:
+        query(spark, odd_dir)
+    for fit, settings in zip(sorted(fits, key=lambda fit: fit["kind"]), expected, strict=True):
+        assert fit.items() >= (settings | {"features": 9}).items()
+
+
 def test_published_coefficients_reach_the_lowest_loss(spark, data_dir, log_split):
     train, _ = log_split
     terms = records(training.weighted_logistic_coefficients(spark, data_dir))
@@ -205,6 +242,73 @@ def test_logistic_scores_equal_those_of_mllib_however_many_types_there_are(spark
     assert both.agg(F.max(difference)).first()[0] < 1e-12
 
 
+def test_a_model_of_very_many_types_is_sparse_and_reloads(spark, many_types_dir, tmp_path):
+    holdout = Holdout.of_upload(read_table(spark, many_types_dir, "training_rows"))
+    model = holdout.training.fit(recipes.PENALIZED_LOGISTIC)
+    scores = model.score(holdout.test)
+    assert_held_out_scores(records(scores), upload_split(many_types_dir)[1], least_area=0.8)
+    vector = vectorize(holdout.training.rows, model.preprocessor).first()["_vector"]
+    assert vector.size == model.preprocessor.width > 15_000 and len(vector.indices) <= 10
+
+    model.save(spark, str(tmp_path))
+    FraudModel.load(spark, str(tmp_path)).save(spark, str(tmp_path))
+    assert_same_rows(FraudModel.load(spark, str(tmp_path)).score(holdout.test), scores)
+    assert_same_rows(as_pipeline(spark, model).transform(holdout.test), scores)
+
+
+@pytest.mark.parametrize("name, reconcile", [("random_forest", False), ("gradient_boosting", True)])
+def test_a_standard_pipeline_scores_raw_rows_like_the_model(spark, odd_dir, tmp_path, name, reconcile):
+    # The most frequent type, which fills gaps, would break a statement that held it as plain text.
+    upload = read_table(spark, odd_dir, "training_rows").replace("CASH_OUT", "it's \\ __THIS__ ${x}", "type")
+    rows = coerce_labelled(upload)
+    model = TrainingSet(rows, Preprocessor.fit_full(rows, reconcile)).fit(SMALL_UPLOAD_MODELS[name])
+    for _ in range(2):
+        export_pipeline(spark, model, str(tmp_path))
+    pipeline = PipelineModel.load(str(tmp_path))
+    for raw in (read_table(spark, odd_dir, table) for table in ("scoring_rows", "payment_log")):
+        found, expected = pipeline.transform(raw), model.score(raw)
+        assert found.dtypes == expected.dtypes
+        assert_same_rows(found.drop(*brute_force.MONEY), expected.drop(*brute_force.MONEY))
+
+
+def test_exported_models_score_like_their_originals(spark, odd_dir, tmp_path):
+    found = brute_force.grouped(records(scoring.export_portable_models(spark, odd_dir, str(tmp_path))), "model")
+    upload = stored(odd_dir, "scoring_rows")
+    gaps = {row["row_id"] for row in upload if any(brute_force.number(row[name]) is None for name in brute_force.MONEY)}
+    for name, threshold, unscored in [("log", 0.3, gaps), ("upload", 0.5, set())]:
+        assert len(found[name]) == len(upload)
+        assert {row["row_id"] for row in found[name] if row["fraud_prediction"] is None} == unscored
+        for row in found[name]:
+            assert row["fraud_probability"] == pytest.approx(row["probability_before"], abs=1e-9)
+            assert row["row_id"] in unscored or row["fraud_prediction"] == (row["fraud_probability"] > threshold)
+    classes = [json.loads(path.read_text())["class"] for path in tmp_path.glob("**/metadata/part-*")]
+    assert classes and all(name.startswith("org.apache.spark.ml.") for name in classes)
+
+
+def test_weekly_retraining_learns_from_earlier_weeks_only(spark, sample_dir):
+    clean = [row | {"week": (row["step"] - 1) // 168} for row in brute_force.clean(stored(sample_dir, "payment_log"))]
+    found = by_key(training.walk_forward_retraining(spark, sample_dir), "week")
+    assert sorted(found) == sorted({row["week"] for row in clean})[1:]
+    for week, row in found.items():
+        train, test = [one for one in clean if one["week"] < week], [one for one in clean if one["week"] == week]
+        assert (row["train_rows"], row["train_frauds"]) == (len(train), brute_force.frauds_in(train))
+        assert row["tp"] + row["fn"] == row["test_frauds"] == brute_force.frauds_in(test)
+        assert row["fp"] + row["tn"] + row["test_frauds"] == row["test_rows"] == len(test)
+
+        features, truth = brute_force.nine_features(train, train), brute_force.labels(train)
+        scaled = (features - features.mean(axis=0)) / features.std(axis=0)
+        lowest = brute_force.balanced_log_loss(brute_force.fit_logistic(scaled, truth, c=1e12)(scaled), truth)
+        assert row["mean_amount"] == pytest.approx(features[:, 0].mean())
+        assert row["train_loss"] == pytest.approx(lowest, abs=0.005) and row["auc"] > 0.75
+
+
+def test_a_week_after_one_class_only_is_counted_but_not_measured(spark):
+    log = payment_log(spark, [{"step": -(2**31)}, {"step": 168, "isFraud": 1, "amount": 30.0}, {"step": 169}])
+    first, second = (tuple(row.values()) for row in records(retrain_weekly(log)))
+    assert first == (0, 1, 0, 1, 1, 10, *[None] * 6)
+    assert second == (1, 2, 1, 1, 0, 20, pytest.approx(0, abs=0.001), 0, 0, 0, 1, None)
+
+
 def test_large_fits_take_turns_and_leave_nothing_cached(spark, odd_log, monkeypatch):
     monkeypatch.setattr("riskframe.ml.training.CACHED_ROWS_PER_CORE", 1)
     rows = Holdout.of_log(odd_log).training
