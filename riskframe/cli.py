@@ -58,8 +58,9 @@ def _add_data_commands(add: AddCommand) -> None:
     demo = add("demo", ingestion.write_demo_upload, "output")
     demo.add_argument("--rows", type=int, default=DEMO_ROWS)
     add("load-log", ingestion.load_exports, "source", "output")
-    uploads = add("load-uploads", ingestion.load_upload_files, "source", "output")
-    uploads.add_argument("--purpose", choices=("train", "predict"), default="train")
+    add("load-csv-log", ingestion.load_csv_log, "source", "output")
+    for name, job in {"load-uploads": ingestion.load_upload_files, "inspect": ingestion.inspect_files}.items():
+        add(name, job, "source", "output").add_argument("--purpose", choices=("train", "predict"), default="train")
     add("features", preparation.build_feature_table, "source", "output")
     add("fit-preprocessor", preparation.build_preprocessor, "source", "output")
     add("preprocess", preparation.apply_preprocessor, "source", "preprocessor", "output")
@@ -88,6 +89,7 @@ def _add_model_commands(add: AddCommand) -> None:
 def _add_scoring_commands(add: AddCommand) -> None:
     add("score", scoring.score_with_saved_model, "source", "model", "output")
     add("score-by-card", scoring.score_with_newest_scorecard, "source", "scorecards", "output")
+    add("export-model", scoring.export_saved_model, "model", "output")
     fresh = add("train-and-score", scoring.train_and_score, "training", "source", "output")
     request = add("request", _request, "trained")
     request.add_argument(TYPE, help=", ".join(PAYMENT_TYPES))
@@ -107,7 +109,7 @@ def _add_stream_commands(add: AddCommand) -> None:
         add("monitor-sliding", monitors.sliding_rate_monitor, "source", "output"),
         add("monitor-types", monitors.type_totals_monitor, "source", "output"),
         add("monitor-alerts", monitors.alert_quality_monitor, "source", "scorecards", "output"),
-        add("monitor-arrivals", monitors.arrival_rate_archive, "source", "output"),
+        add("monitor-arrivals", monitors.arrival_rate_monitor, "source", "output"),
     )
     for command in commands:
         command.add_argument("--every", metavar="INTERVAL", help="keep running at an interval such as '5 minutes'")

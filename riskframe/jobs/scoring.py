@@ -6,34 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.ml.model import FraudModel
+from riskframe.ml.portable import export_pipeline
 from riskframe.ml.recipes import UPLOAD_MODELS, Recipe, only
 from riskframe.ml.requests import PaymentRequest, answer
 from riskframe.ml.training import Holdout
 from riskframe.operators.scorecards import Scorecard
-from riskframe.runtime import materialize
-from riskframe.schema import INPUT_COLUMNS, MODEL, PREDICTION, PROBABILITY, all_columns, require_columns
-from riskframe.sources.readers import read_training_upload, read_upload
-from riskframe.sources.writers import write_csv
+from riskframe.runtime import scratch_tables, small_frame
+from riskframe.schema import INPUT_COLUMNS, MODEL, PREDICTION, PROBABILITY, all_columns
+from riskframe.sources.readers import quarantine_under, read_training_upload, read_upload
+from riskframe.sources.writers import write_csv, write_table
 
 EXPORT_NAME = "fraud_predictions"
 
 
 def _export(scored: DataFrame, output: str) -> DataFrame:
-    write_csv(scored, f"{output}/{EXPORT_NAME}")
-    return scored
+    """Score once, into the table ``scores``. The CSV export and the returned rows are both read from it."""
+    stored = write_table(scored, f"{output}/scores")
+    write_csv(stored, f"{output}/{EXPORT_NAME}")
+    return stored
 
 
+@scratch_tables()
 def score_with_saved_model(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
     """Score an upload with a saved model; write its columns and the predictions as CSV, and return them."""
-    return _export(FraudModel.load(spark, model).score(read_upload(spark, source)), output)
+    saved = FraudModel.load(spark, model)
+    return _export(saved.score(read_upload(spark, source, quarantine_under(output), saved.preprocessor.inputs)), output)
 
 
+@scratch_tables()
 def score_with_newest_scorecard(spark: SparkSession, source: str, scorecards: str, output: str) -> DataFrame:
     """Score an upload without training; write its columns and the predictions as CSV, and return them."""
     scorecard = Scorecard.newest(spark.read.parquet(scorecards))
-    return _export(scorecard.score(read_upload(spark, source)), output)
+    return _export(scorecard.score(read_upload(spark, source, quarantine_under(output), INPUT_COLUMNS)), output)
 
 
+@scratch_tables()
 def train_and_score(
     spark: SparkSession,
     training: str,
@@ -46,11 +53,12 @@ def train_and_score(
 
     Writes the upload's columns and the predictions as CSV, and returns them with the model's name.
     """
-    rows = require_columns(read_upload(spark, source), INPUT_COLUMNS)
+    rows = read_upload(spark, source, quarantine_under(output), INPUT_COLUMNS)
     candidates = only(recipes, model) if model else recipes
-    comparison = Holdout.of_upload(read_training_upload(spark, training)).compare(candidates)
+    labelled = read_training_upload(spark, training, quarantine=quarantine_under(f"{output}/training"))
+    comparison = Holdout.of_upload(labelled).compare(candidates)
     chosen = comparison.best()
-    scored = _export(materialize(comparison.models[chosen].score(rows)), output)
+    scored = _export(comparison.models[chosen].score(rows), output)
     inputs = all_columns(scored.drop(PREDICTION, PROBABILITY))
     return scored.select(*inputs, F.lit(chosen).alias(MODEL), PREDICTION, PROBABILITY)
 
@@ -59,3 +67,10 @@ def score_request(spark: SparkSession, trained: str, request: PaymentRequest, mo
     """Answer a request with a model from the output of ``rank_upload_models``: the best, or the one named."""
     name = model or spark.read.parquet(f"{trained}/ranking").where(F.col("place") == 1).first()[MODEL]
     return answer(spark, {name: FraudModel.load(spark, f"{trained}/models/{name}")}, request)
+
+
+@scratch_tables()
+def export_saved_model(spark: SparkSession, model: str, output: str) -> DataFrame:
+    """Write a saved model as ``pipeline``, which any Spark job can load and apply, and list its stages."""
+    pipeline = export_pipeline(spark, FraudModel.load(spark, model), f"{output}/pipeline")
+    return small_frame(spark, [(type(stage).__name__,) for stage in pipeline.stages], "stage string")

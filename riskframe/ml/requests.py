@@ -13,9 +13,9 @@ from riskframe.errors import InputError
 from riskframe.functions.text import percent_text
 from riskframe.ml.model import FraudModel
 from riskframe.ml.recipes import UPLOAD_MODELS, Recipe
-from riskframe.ml.training import Holdout, score_with_each
+from riskframe.ml.training import Holdout
 from riskframe.operators.cleaning import coerce_money
-from riskframe.runtime import small_frame
+from riskframe.runtime import run_concurrently, small_frame
 from riskframe.schema import (
     INPUT_COLUMNS,
     MODEL,
@@ -62,8 +62,11 @@ def answer_within(batch: DataFrame, models: Mapping[str, FraudModel], request: P
     """Give each model's ``batch_probability``: the request's score as one more row of the batch."""
     others = coerce_money(require_columns(batch, INPUT_COLUMNS).select(*INPUT_COLUMNS))
     asked = request.as_frame(batch.sparkSession).withColumn("asked", F.lit(True))
-    together = score_with_each(models, others.unionByName(asked, allowMissingColumns=True), keep="asked")
-    return together.where("asked").select(MODEL, F.col(PROBABILITY).alias("batch_probability"))
+    together = others.unionByName(asked, allowMissingColumns=True)
+    of_request = F.max(F.when(F.col("asked"), F.col(PROBABILITY)))
+    passes = {name: model.score(together).agg(of_request).first for name, model in models.items()}
+    found = [(name, *row) for name, row in run_concurrently(batch.sparkSession, passes).items()]
+    return small_frame(batch.sparkSession, found, f"{MODEL} string, batch_probability double")
 
 
 def train_and_answer(

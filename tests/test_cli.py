@@ -9,7 +9,8 @@ from tests.support import exported
 
 COMMANDS = [
     *("demo out --rows 5", "load-log in out", "load-uploads in out --purpose predict", "features in out"),
-    *("fit-preprocessor in out", "preprocess in saved out"),
+    *("fit-preprocessor in out", "preprocess in saved out", "export-model model out"),
+    *("load-csv-log in out", "inspect in out --purpose predict"),
     *("explore in out", "query fraud_by_type in", "evaluate in out --column score"),
     *("train in out", "train-boosted in out", "train-oversampled in out", "train-upload in out"),
     *("train-upload --demo out", "search in out --false-alarm-budget 0.02"),

@@ -1,13 +1,19 @@
 """What the batch jobs write. The files that they read, malformed lines too, are made up for the tests."""
 
+import csv
+import io
+
 import pytest
+from pyspark.ml import PipelineModel
 
 from riskframe.errors import InputError, MissingColumnsError
 from riskframe.jobs import evaluation, exploration, ingestion, preparation, scoring, training
+from riskframe.locations import names_in
 from riskframe.ml.model import FraudModel
 from riskframe.ml.requests import PaymentRequest
 from riskframe.plans import evaluation_sql, features_sql
 from riskframe.plans.training import train_and_compare_classifiers, train_tree_on_oversample
+from riskframe.runtime import shared_folder
 from riskframe.sources.readers import read_payment_log, read_table
 from tests import brute_force
 from tests.odd_tables import BYTE_ORDER_MARK, HEADER, INPUTS, as_line
@@ -24,6 +30,14 @@ from tests.support import (
 )
 
 
+@pytest.fixture(autouse=True)
+def no_table_is_left_behind(spark):
+    """A job that has ended, even with an error, has removed its intermediate tables."""
+    before = set(names_in(spark, shared_folder(spark)))
+    yield
+    assert not [name for name in set(names_in(spark, shared_folder(spark))) - before if name.startswith("table-")]
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
@@ -66,6 +80,47 @@ def test_each_uploaded_file_is_read_by_its_own_header(spark, configure, folder_o
     assert refused.collect() == [("refused.csv", "type, amount")]
 
 
+def test_loading_ordinary_csv_logs_twice_accounts_for_each_line_once(spark, folder_of, output):
+    backwards = dict(reversed(ORDINARY_PAYMENT.items()))
+    quoted = ",".join(f'"{value}"' for value in backwards.values())
+    source = folder_of({"a.csv": [HEADER, 'a,"b', as_line(ORDINARY_PAYMENT)], "b.csv": [",".join(backwards), quoted]})
+    for _ in range(2):
+        ingestion.load_csv_log(spark, source, output)
+    payments = read_payment_log(spark, f"{output}/lines/destination=payments")
+    assert records(payments.select(*ORDINARY_PAYMENT)) == [ORDINARY_PAYMENT] * 2
+    quarantine = spark.read.parquet(f"{output}/lines/destination=quarantine").select("line_no", "line", "status")
+    assert quarantine.collect() == [(1, 'a,"b', "broken_quoting")]
+
+
+def test_inspecting_describes_previews_and_refuses_files(spark, configure, folder_of, output):
+    configure("spark.sql.files.maxPartitionBytes", "1024")
+    lines = ["NA,1,2,3,4,5,0", *["DEBIT,1,2,3,4,5,1"] * 200, "DEBIT,1.5,3000000000,x,4,5", 'bro"ken']
+    files = {"fit.csv": [",".join([*INPUTS, "isFraud"]), *lines], "my notes.csv": ["memo,", "hello"], "empty.csv": []}
+    found = ingestion.inspect_files(spark, folder_of(files), output).orderBy("file_path", "column_no")
+    assert column(found, "inferred_type") == ["string", "double", "bigint", "string", *["int"] * 3, *["string"] * 2]
+    first, *_, last = found.drop("file_path", "column_no", "inferred_type").collect()
+    assert (first, last) == (("type", True, 202, 1, 200, 201, "DEBIT"), ("", False, 1, 0, None, 0, None))
+    assert column(spark.read.parquet(f"{output}/preview").orderBy("line_no"), "line") == lines[:50]
+    refused = by_key(spark.read.parquet(f"{output}/refused_uploads"), "file_name")
+    assert refused.keys() == {"my notes.csv", "empty.csv"}
+    assert refused["empty.csv"]["missing_columns"] == ", ".join([*INPUTS, "isFraud"])
+
+
+def test_the_main_job_gives_the_same_from_csv_files_as_from_a_table(spark, odd_dir, folder_of, output):
+    log, files = stored(odd_dir, "payment_log"), {}
+    for part, (names, quoting) in enumerate([(list(log[0]), csv.QUOTE_ALL), (list(log[0])[::-1], csv.QUOTE_MINIMAL)]):
+        text = io.StringIO()
+        cells = ([str(row[name]).replace("nan", "NaN").replace("None", "") for name in names] for row in log[part::2])
+        csv.writer(text, quoting=quoting).writerows([names, *cells])
+        files[f"{part}.csv"] = [text.getvalue() + "cut,off"]
+    from_files = training.compare_classifiers(spark, folder_of(files), output).toArrow()
+    assert column(spark.read.parquet(f"{output}/quarantine"), "line") == ["cut,off"] * 2
+
+    # In a CSV file, empty text is a gap.
+    read_table(spark, odd_dir, "payment_log").replace("", None).write.parquet(f"{output}/table")
+    assert_same_rows(from_files, training.compare_classifiers(spark, f"{output}/table", output))
+
+
 def test_a_saved_preprocessor_prepares_later_rows(spark, odd_dir, output):
     preparation.build_preprocessor(spark, f"{odd_dir}/training_rows.parquet", output)
     saved = f"{output}/preprocessor"
@@ -99,6 +154,8 @@ def test_the_main_job_reports_on_the_model_that_it_saves(spark, data_dir, output
 
     log = read_table(spark, data_dir, "payment_log")
     scores = by_key(FraudModel.load(spark, f"{output}/model").score(log), "row_id")
+    by_pipeline = by_key(PipelineModel.load(f"{output}/pipeline").transform(log), "row_id")
+    assert all(row["fraud_prediction"] == scores[key]["fraud_prediction"] for key, row in by_pipeline.items())
     held_out = [scores[row["row_id"]] for row in test]
     assert comparison["logistic_regression"].items() >= brute_force.outcomes(held_out).items()
     assert comparison["logistic_regression"]["auc"] == pytest.approx(brute_force.roc_area(held_out))
@@ -133,6 +190,8 @@ def test_ranked_models_are_ready_for_uploads_and_requests(spark, odd_dir, output
     rows = exported(f"{output}/fraud_predictions")
     assert len(rows) == len(stored(odd_dir, "scoring_rows"))
     assert all(0 <= float(row["fraud_probability"]) <= 1 for row in rows)
+    stages = scoring.export_saved_model(spark, f"{output}/models/random_forest", output)
+    assert "RandomForestClassificationModel" in column(stages, "stage")
 
 
 def test_the_caller_may_choose_the_model_and_keeps_any_extra_columns(spark, odd_dir, folder_of, output):

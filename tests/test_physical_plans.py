@@ -5,6 +5,7 @@ import re
 import pytest
 
 from riskframe.ml.training import Holdout
+from riskframe.operators.exports import loaded_payments
 from riskframe.operators.scorecards import Scorecard
 from riskframe.plans import cleaning, evaluation, exploration, ingestion, sampling, scoring
 from riskframe.sources.readers import read_payment_log, read_table
@@ -77,7 +78,16 @@ def test_parsers_are_small_enough_to_be_compiled(plan_of, query):
 
 def test_filtering_a_csv_log_does_not_parse_its_lines_again(plan_of, tmp_path):
     (tmp_path / "log.csv").write_text(HEADER)
-    assert plan_of(lambda spark, _: read_payment_log(spark, str(tmp_path)).dropna()).count("split(") == 1
+    assert "split(" not in plan_of(lambda spark, _: read_payment_log(spark, str(tmp_path)).dropna())
+
+
+def test_filtering_exports_does_not_parse_their_lines_again(plan_of):
+    plan = plan_of(lambda spark, folder: loaded_payments(read_table(spark, folder, "log_lines")).dropna())
+    assert plan.count("split(") == 1
+
+
+def test_an_exported_upload_is_not_scored_again(plan_of):
+    assert "RLIKE" not in plan_of(scoring.score_upload_with_scorecard)
 
 
 @pytest.mark.parametrize("name", ["scorecard", "logistic_regression", "random_forest"])
