@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from riskframe.errors import InputError
 from riskframe.llm.arrays import merge_spans, mix, offsets_of, owners_of, ranges, run_starts
 from riskframe.llm.frames import Columns, attach, identified_texts, map_texts, text_of, unused_name
+from riskframe.llm.phases import in_phases
 from riskframe.llm.words import hash_sequences, split_words
-from riskframe.runtime import materialize, scratch_tables
+from riskframe.runtime import materialize
 
 WINDOW_WORDS = 35
 
@@ -51,7 +52,7 @@ def repeated_spans(
     anchor = window - period + 1
     texts = identified_texts(docs, id_column, text_column)
 
-    with scratch_tables():
+    with in_phases(docs.sparkSession):
         find_anchors = partial(_anchors, size=anchor, window=window, period=period, cover=difference_cover(period))
         shared = materialize(_repeated(map_texts(texts, find_anchors, _SIGHTINGS, _SLICE_BYTES), anchor, ["high"]))
         extend = partial(_extended_windows, window=window, reach=period - 1)
