@@ -28,6 +28,8 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar signup
     social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A class such as "has-sidebar" or "comments-open" tells about an element's surroundings or topic, not what it is.
+QUALIFYING_WORDS = frozenset("category closed disabled enabled has layout no open tag with without".split())
 # What marks content: tags, and words in a class or id.
 CONTENT_TAGS = frozenset(["article", "main"])
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
@@ -174,9 +176,10 @@ def _with_siblings(
 
 
 def _names(element: Element) -> set[str]:
-    """Give the words of an element's class and id."""
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return {word.lower() for word in _NAME_WORD.findall(names)}
+    """Give the words of those of an element's classes, and of its id, that say what it is."""
+    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    split = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
+    return {word for words in split if not words & QUALIFYING_WORDS for word in words}
 
 
 def _is_furniture(element: Element) -> bool:

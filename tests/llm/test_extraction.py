@@ -25,7 +25,8 @@ LINKS = "<ul>" + '<li><a href="/more">Another story, with commas, that you might
         f"<div class=post>{STORY}</div><div id=readerComments>{f'<article><p>{CHATTER}</article>' * 9}</div>",
         f"<article><p>{FIRST}<div class='ad-slot'>{CHATTER}</div><aside>{CHATTER}</aside><p>{SECOND}{LINKS}</article>",
         f"<article>{STORY}<p><a href=/next>Read more</a><form><label>{CHATTER}</label></form></article>",
-        f"<form><div class='with-sidebar'><main>{STORY}</main><div>{CHATTER}</div></div></form>",
+        f"<div class='page has-sidebar'><div class='post tag-social'>{STORY}</div><div id=sidebar>{CHATTER}</div>",
+        f"<form><div class='sidebar-left'><main>{STORY}</main><div>{CHATTER}</div></div></form>",
         f"<table><tr><td>{LINKS}<td>{FIRST}<br> <br>{SECOND}<tr><td>Imprint</table>",
         f"<div><section><p>{FIRST}</p></section><section><p>{SECOND}</p></section></div><div>{LINKS}</div>",
         f"<TITLE>x</TITLE><script>var t='</p><p>no';</script><style>p>b{{}}</style><!-- <p>no -->{STORY}",
