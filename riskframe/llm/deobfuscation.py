@@ -12,10 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import cut, from_binary, merge_spans, offsets_of, ranges, run_starts, to_binary
-from riskframe.llm.frames import annotate, text_of, text_slices
+from riskframe.llm.frames import annotate, text_for_python, text_slices
 from riskframe.llm.words import WHITE_SPACE, lower_case
 
 # Leetspeak: each sign with the letters that it is written for.
@@ -80,7 +79,7 @@ def train_character_model(docs: DataFrame, text_column: str = "text") -> Charact
             np.add.at(counts, grams[CONTEXT:], 1)
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    texts = docs.select(F.make_valid_utf8(text_of(text_column)).alias("text"))
+    texts = docs.select(text_for_python(docs, text_column).alias("text"))
     totals = texts.mapInArrow(count, "gram long, count long").groupBy("gram").sum("count").toArrow()
     counts = np.zeros(size)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()

@@ -17,6 +17,9 @@ from riskframe.llm.arrays import offsets_of, run_starts
 # A task's working arrays are some tens of times as large as the texts that it has in hand.
 SLICE_BYTES = 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
@@ -25,6 +28,16 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def text_for_python(rows: DataFrame, column: str) -> Column:
+    """Read a text column as valid UTF-8, and make the session send small batches unless it sets their size.
+
+    Spark's own limit suits short rows. With documents, each copy of a batch would hold 64 MB outside the heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return F.make_valid_utf8(text_of(column))
+
+
 def unused_name() -> str:
     """Name a helper column so that it cannot clash with one of the caller's."""
     return f"_{uuid.uuid4().hex}"
@@ -69,7 +82,7 @@ def annotate(
     # Otherwise Spark would copy the call into a later filter and run it twice.
     called_once = F.arrow_udf(annotate_texts, fields).asNondeterministic()
     result = unused_name()
-    annotated = docs.withColumn(result, called_once(F.make_valid_utf8(text_of(text_column))))
+    annotated = docs.withColumn(result, called_once(text_for_python(docs, text_column)))
     return annotated.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
@@ -84,7 +97,7 @@ def map_texts(
             for part in text_slices(batch["text"], slice_bytes):
                 yield as_batch(compute(batch[part]), arrow_schema)
 
-    return rows.withColumn("text", F.make_valid_utf8(text_of("text"))).mapInArrow(map_slices, schema)
+    return rows.withColumn("text", text_for_python(rows, "text")).mapInArrow(map_slices, schema)
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:

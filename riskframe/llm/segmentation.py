@@ -33,7 +33,6 @@ UNKNOWN_PENALTY = 10
 
 _ENCODING = """ids array<int>, score double, lossless boolean,
     alternatives array<struct<score: double, edits: array<struct<start: int, stop: int, ids: array<int>>>>>"""
-_SLICE_BYTES = 2 * 2**20
 
 
 def load_vocabulary(model_file: str | None = None) -> Vocabulary:
@@ -86,7 +85,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST, text_c
     """
     if n_best < 1:
         raise InputError("Ask for at least one encoding.")
-    return annotate(docs, text_column, partial(_encode, vocabulary=vocabulary, n_best=n_best), _ENCODING, _SLICE_BYTES)
+    return annotate(docs, text_column, partial(_encode, vocabulary=vocabulary, n_best=n_best), _ENCODING)
 
 
 def alternative_ids(ids: Column, alternative: Column) -> Column:
