@@ -22,7 +22,8 @@ from riskframe.llm.arrays import from_lists, lists_to_matrix, matrix_to_lists, m
 from riskframe.llm.components import connected_components
 from riskframe.llm.frames import Columns, arrow_schema_of, as_batch, attach, identified_texts, map_texts, unused_name
 from riskframe.llm.minhash import Similarity, Sketches, band_hashes, pruning_values, shingle_sets, similar_pairs
-from riskframe.runtime import materialize, scratch_tables
+from riskframe.llm.phases import in_phases
+from riskframe.runtime import materialize
 
 # A block holds about this many sets or this many shingles, whichever it reaches first.
 BLOCK_SETS = 512
@@ -79,7 +80,7 @@ def drop_near_duplicates(
 def _linked_documents(texts: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     """Give ``id``, ``n_rows``, ``class_id`` and ``n_links`` of the documents that have a link or several rows."""
     texts = texts.withColumn("version", F.xxhash64("text"))
-    with scratch_tables():
+    with in_phases(texts.sparkSession):
         sketched = map_texts(
             texts,
             partial(_fingerprints_and_bands, similarity=similarity),
@@ -132,7 +133,7 @@ def _compare_tiles(texts: DataFrame, placed: DataFrame, similarity: Similarity)
     seats = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
 
     described = map_texts(
-        texts.join(placed.drop("shared_bands"), ["id", "version"]).dropDuplicates(["id", "version"]),
+        texts.join(placed.drop("shared_bands").hint("merge"), ["id", "version"]).dropDuplicates(["id", "version"]),
         partial(_describe_sets, similarity=similarity),
         "block long, id long, copies long, shingles array<long>, bands array<long>, values array<int>",
     )
