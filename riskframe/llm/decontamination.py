@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import cut, offsets_of, to_lists
-from riskframe.llm.frames import Columns, identified_texts, map_texts, text_of, unused_name
+from riskframe.llm.frames import Columns, filter_by_ids, identified_texts, map_texts, text_of
 from riskframe.llm.wand import InvertedIndex
 from riskframe.llm.words import hash_ngrams, is_letter_or_digit, lower_case, split_words
 from riskframe.runtime import materialize, scratch_tables
@@ -83,9 +83,8 @@ def drop_leaking_documents(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Keep, with all their columns, the rows in which ``find_leaks`` finds nothing."""
-    key = unused_name()
-    leaking = find_leaks(docs, items, rule, id_column, text_column).select(F.col(id_column).alias(key))
-    return docs.join(leaking, F.col(id_column) == F.col(key), "anti")
+    leaks = find_leaks(docs, items, rule, id_column, text_column)
+    return filter_by_ids(docs, id_column, leaks.select(id_column), "anti")
 
 
 def as_continuations(passages: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ SLICE_BYTES = 2**20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 
+# Spark's hash table of this many ids takes about 100 MB.
+MAX_BROADCAST_IDS = 2_000_000
+
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
@@ -61,6 +64,18 @@ def attach(docs: DataFrame, id_column: str, findings: DataFrame, derive: Callabl
     return joined.withColumns(derive(F.col(found))).drop(key, found)
 
 
+def filter_by_ids(
+    docs: DataFrame, id_column: str, ids: DataFrame, how: str, max_broadcast: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """Keep ('semi') or drop ('anti') the documents whose id is in a one-column table.
+
+    The ids are counted. Few are broadcast, so that no text moves; with more, both sides are shuffled.
+    """
+    key = unused_name()
+    listed = ids.toDF(key).hint("broadcast" if ids.count() <= max_broadcast else "merge")
+    return docs.join(listed, F.col(id_column) == F.col(key), how)
+
+
 def annotate(
     docs: DataFrame,
     text_column: str,

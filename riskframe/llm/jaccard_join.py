@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import from_lists, lists_to_matrix, matrix_to_lists, mix, sums, to_lists
 from riskframe.llm.components import connected_components
-from riskframe.llm.frames import Columns, arrow_schema_of, as_batch, attach, identified_texts, map_texts, unused_name
+from riskframe.llm.frames import Columns, arrow_schema_of, as_batch, attach, filter_by_ids, identified_texts, map_texts
 from riskframe.llm.minhash import Similarity, Sketches, band_hashes, pruning_values, shingle_sets, similar_pairs
 from riskframe.llm.phases import in_phases
 from riskframe.runtime import materialize
@@ -68,8 +68,7 @@ def drop_near_duplicates(
     linked = _linked_documents(identified_texts(docs, id_column, text_column), similarity, BLOCK_SETS)
 
     def matching(condition: str, how: str) -> DataFrame:
-        key = unused_name()
-        return docs.join(linked.where(condition).select(F.col("id").alias(key)), F.col(id_column) == F.col(key), how)
+        return filter_by_ids(docs, id_column, linked.where(condition).select("id"), how)
 
     kept, repeated = matching("id > class_id OR n_rows > 1", "anti"), "id = class_id AND n_rows > 1"
     if linked.where(repeated).isEmpty():
