@@ -35,10 +35,12 @@ _ENCODING = """ids array<int>, score double, lossless boolean,
     alternatives array<struct<score: double, edits: array<struct<start: int, stop: int, ids: array<int>>>>>"""
 
 
-def load_vocabulary(model_file: str | None = None) -> Vocabulary:
+def load_vocabulary(model_file: str | None = None, keep_ranks: bool = False) -> Vocabulary:
     """Read a SentencePiece model, by default ``MODEL_FILE`` in the folder that ``TOKENIZER_DIR`` names.
 
-    It must be one that can give every text back: with byte fallback, and without normalisation.
+    It must be one that can give every text back: with byte fallback, and without normalisation. A unigram model
+    scores its pieces by log-probability. A BPE model stores merge ranks instead, whose sums favour many tiny pieces;
+    unless asked to ``keep_ranks``, they are turned into log-probabilities by Zipf's law.
     """
     if not (model_file or "TOKENIZER_DIR" in os.environ):
         raise InputError("Give the path of a SentencePiece model, or set TOKENIZER_DIR.")
@@ -57,6 +59,8 @@ def load_vocabulary(model_file: str | None = None) -> Vocabulary:
     surfaces = {number: piece for piece, number in ids.items()} | {n: bytes([byte]) for byte, n in enumerate(byte_ids)}
     surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
     scores = np.array([model.get_score(number) for number in numbers])
+    if not keep_ranks and np.all(scores % 1 == 0):
+        scores[ordinary] = _zipf_log_probabilities(scores[ordinary])
     # The first byte of a character bears its whole penalty.
     scores[byte_ids] = np.where(np.arange(256) & 0xC0 == 0x80, 0, scores[ordinary].min() - UNKNOWN_PENALTY)
 
@@ -112,6 +116,12 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.make_valid_utf8(F.arrow_udf(spell, "binary")(ids).cast("string"))
 
 
+def _zipf_log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """Make the r-th best piece 1/r as likely as the best. Rounding to binary fractions keeps all sums exact."""
+    ranks = 1 + np.argsort(np.argsort(-scores, kind="stable"))
+    return np.round(-np.log(ranks * np.sum(1 / ranks)) * 2**20) / 2**20
+
+
 def _spell(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     known = np.where((ids >= 0) & (ids < len(vocabulary.surfaces)), ids, vocabulary.unknown_id)

@@ -55,7 +55,8 @@ def test_the_best_encodings_are_those_of_a_full_enumeration(spark, vocabulary, n
         assert len({tuple(ids) for _, ids in found}) == len(found)
 
 
-def test_scores_equal_those_of_the_librarys_own_lattice_search(spark, vocabulary, model_bytes):
+def test_scores_equal_those_of_the_librarys_own_lattice_search(spark, model_bytes):
+    vocabulary = load_vocabulary(keep_ranks=True)
     # The library searches lattices only for unigram models; this appended field declares the model to be one.
     library = SentencePieceProcessor(model_proto=model_bytes + b"\x12\x02\x18\x01")
     texts = ["segmentation of running text", "Hello world", "internationalisation"]
@@ -64,6 +65,13 @@ def test_scores_equal_those_of_the_librarys_own_lattice_search(spark, vocabulary
         assert [score for score, _ in found] == [vocabulary.scores[ids].sum() for ids in expected]
 
 
+def test_the_models_own_encoding_of_plain_words_is_among_the_best(spark, vocabulary, model_bytes):
+    text = "The harbour reopened on Monday, after a week of work, and the first boat left at dawn."
+    (found,) = ranked_encodings(spark, vocabulary, [text], 4)
+    own = SentencePieceProcessor(model_proto=model_bytes).encode(text)
+    assert own in [ids for _, ids in found] and len(found[0][1]) <= len(own)
+
+
 def test_every_encoding_decodes_to_its_text(spark, vocabulary, model_bytes):
     chance = random.Random(6)
     texts = ["".join(chance.choices("ab  \n\r\t\0é▁中😀<s>\u0301", k=chance.randrange(60))) for _ in range(200)]
