@@ -1,6 +1,6 @@
 """The labelled texts that a classifier is trained on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.frames import identified_texts
@@ -8,6 +8,11 @@ from riskframe.llm.frames import identified_texts
 SAMPLE_ROWS = 20_000
 
 
+def draw_by(column: str) -> Column:
+    """Give a number from 0 to 1 that looks random and depends on the column's value alone."""
+    return F.xxhash64(column) / 2.0**64 + 0.5
+
+
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
@@ -22,7 +27,9 @@ def labelled_sample(
     copied document cannot pass for a trend. Only the drawn labels travel; the other documents stay where they are.
     """
     named = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("double").alias("label"))
-    usable = named.where("id IS NOT NULL AND label IN (0, 1)").distinct()
-    drawn = usable.orderBy(F.xxhash64("id"), "label").limit(sample_rows)
+    usable, draw = named.where("id IS NOT NULL AND label IN (0, 1)"), draw_by("id")
+    # Thinning first keeps each of very many tasks from offering a full sample of its own.
+    thinned = usable.where(draw <= (2 * sample_rows + 100) / max(usable.count(), 1))
+    drawn = thinned.distinct().orderBy(draw, "id", "label").limit(sample_rows)
     examples = identified_texts(docs, id_column, text_column).join(F.broadcast(drawn), "id")
     return examples.groupBy("text").agg(F.max("label").cast("int").alias("label"))

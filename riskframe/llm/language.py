@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import mix, offsets_of, owners_of, ranges, run_starts, sums, to_lists
 from riskframe.llm.crf import expectations, marginals
+from riskframe.llm.examples import draw_by
 from riskframe.llm.frames import SLICE_BYTES, Columns, annotate, text_of, unused_name
 from riskframe.llm.words import hash_bytes, is_letter, lower_case, split_words
 from riskframe.runtime import collect_bounded
@@ -122,7 +123,7 @@ def _draw_sample(
     labelled = docs.select(
         F.col(language_column).cast("string").alias("language"),
         F.make_valid_utf8(text_of(text_column)).alias("text"),
-        (F.xxhash64(id_column) / 2.0**64 + 0.5).alias("draw"),
+        draw_by(id_column).alias("draw"),
     ).where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counted = labelled.groupBy("language").agg(F.count("*"), F.min("draw"))
     counts = collect_bounded(counted, sample_docs, "languages, which is more than the sample may have documents")

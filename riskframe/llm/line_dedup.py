@@ -88,7 +88,8 @@ def _later_occurrences(lines: DataFrame) -> DataFrame:
     meet, and the range boundaries may fall between any two of its documents.
     """
     probed = lines.where(F.pmod(F.xxhash64("id", "position"), F.lit(PROBE_ONE_IN)) == 0).groupBy(_HASH).count()
-    frequent = probed.where(F.col("count") >= MIN_PROBE_HITS).orderBy(F.desc("count"), *_HASH).limit(MAX_SPLIT_HASHES)
+    least_hits = max(MIN_PROBE_HITS, lines.count() // PROBE_ONE_IN // MAX_SPLIT_HASHES)
+    frequent = probed.where(F.col("count") >= least_hits).orderBy(F.desc("count"), *_HASH).limit(MAX_SPLIT_HASHES)
     owners = lines.join(F.broadcast(frequent), _HASH, "semi").groupBy(_HASH).agg(F.min("id").alias("owner"))
 
     run = [*_HASH, "part"]
