@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by cosine, from one proximity graph per shard of the vectors.
 
 Rows are dealt to shards by a hash of their id, so shards stay even however many rows hold the same vector.
-Queries visit every shard, in blocks of bounded size, and the shards' answers are merged.
+Queries visit every shard, in blocks of bounded size, and the shards' answers are merged. A visit costs about the
+same in a large shard as in a small one, so shards grow with the table, up to what a task can hold.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,11 +20,14 @@ from riskframe.llm.frames import arrow_schema_of, as_batch
 from riskframe.llm.graph import BATCH, GraphSettings, beam_search, build_graph
 from riskframe.runtime import materialize, scratch_tables
 
-SHARD_ROWS = 8_192
-QUERY_BLOCK_ROWS = 8_192
-SEARCH_BEAM = 96
+# A shard has this many rows, or this multiple of the root of all rows if that is more.
+MIN_SHARD_ROWS = 8_192
+SHARD_GROWTH = 16
+# The most vector components in a shard, or in a block of queries: 64 MB in double precision.
+MAX_COMPONENTS = 2**23
+SEARCH_BEAM = 128
 
-_NODES = "shard int, dimensions int, node int, ids array<long>, vector array<double>, edges array<int>"
+_NODES = "shard int, dimensions int, node int, ids array<long>, vector {}, edges array<int>"
 _MATCHES = "query_id long, id long, score double"
 
 
@@ -43,18 +49,19 @@ class GraphIndex:
         vectors: DataFrame,
         id_column: str = "vec_id",
         vector_column: str = "embedding",
-        shard_rows: int = SHARD_ROWS,
+        shard_rows: int | None = None,
         settings: GraphSettings = GraphSettings(),
     ) -> "GraphIndex":
-        """Index every row, in shards of about ``shard_rows`` at most."""
+        """Index every row, in shards of at most about ``shard_rows``, by default chosen from the number of rows."""
         with scratch_tables():
             rows = materialize(_usable(vectors, id_column, vector_column))
-            shards = _parts_for(rows, shard_rows)
+            shards = _parts_for(rows, lambda count: shard_rows or max(MIN_SHARD_ROWS, SHARD_GROWTH * math.sqrt(count)))
+            schema = _NODES.format(rows.schema["vector"].dataType.simpleString())
             nodes = (
                 rows.withColumn("shard", _part_of("id", shards))
                 .repartitionById(shards, "shard")
                 .groupBy("shard", "dimensions")
-                .applyInArrow(lambda shard: _index_shard(shard, settings), _NODES)
+                .applyInArrow(lambda shard: _index_shard(shard, settings), schema)
             )
             return cls(materialize(nodes, outlive_block=True), shards)
 
@@ -66,7 +73,7 @@ class GraphIndex:
         vector_column: str = "embedding",
         beam: int = SEARCH_BEAM,
         skip_own_id: bool = True,
-        block_rows: int = QUERY_BLOCK_ROWS,
+        block_rows: int = MAX_COMPONENTS,
     ) -> DataFrame:
         """Give ``query_id``, ``rank``, ``id`` and ``score`` of each query's ``k`` nearest rows found.
 
@@ -74,8 +81,10 @@ class GraphIndex:
         candidates a query gets them all, and without any it gets no row.
         """
         wanted = materialize(_usable(queries, id_column, vector_column))
-        blocks = _parts_for(wanted, block_rows)
-        wanted = wanted.withColumn("block", _part_of("id", blocks)).withColumn("shard", _each_of(self.shards))
+        blocks = _parts_for(wanted, lambda _: block_rows)
+        # The queries are few beside their copies, so they are dealt out before they are copied.
+        wanted = wanted.repartition(self.shards, "id").withColumn("block", _part_of("id", blocks))
+        wanted = wanted.withColumn("shard", _each_of(self.shards))
         nodes = self.nodes.withColumn("block", _each_of(blocks))
 
         visit = ("shard", "block", "dimensions")
@@ -91,14 +100,16 @@ class GraphIndex:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    kind = "array<float>" if rows.select(vector_column).dtypes[0][1] == "array<float>" else "array<double>"
+    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast(kind).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = named.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("id").agg(F.min("vector").alias("vector")).withColumn("dimensions", F.size("vector"))
 
 
-def _parts_for(rows: DataFrame, rows_per_part: int) -> int:
-    return max(1, -(-rows.count() // rows_per_part))
+def _parts_for(rows: DataFrame, rows_per_part: Callable[[int], float]) -> int:
+    count, components = rows.agg(F.count("*"), F.sum("dimensions")).first()
+    return math.ceil(max(count / rows_per_part(count), components / MAX_COMPONENTS)) if count else 1
 
 
 def _part_of(column: str, parts: int) -> Column:
@@ -125,7 +136,7 @@ def _index_shard(rows: pa.Table, settings: GraphSettings) -> pa.Table:
             "dimensions": nodes["dimensions"],
             "node": np.arange(len(firsts), dtype=np.int32),
             "ids": to_lists(ids[np.argsort(node_of, kind="stable")], np.bincount(node_of)),
-            "vector": nodes["vector"].cast(pa.list_(pa.float64())),
+            "vector": nodes["vector"],
             "edges": matrix_to_lists(edges),
         }
     )
