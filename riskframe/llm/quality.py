@@ -5,7 +5,6 @@ are averaged. The L1 term leaves most weights at exactly zero, and a score is a
 """
 
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,14 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.arrays import mix, offsets_of, owners_of, sigmoid, sums
+from riskframe.llm.arrays import lists_to_matrix, matrix_to_lists, mix, offsets_of, owners_of, sigmoid, sums
 from riskframe.llm.frames import Columns, annotate, text_of, text_slices
+from riskframe.llm.phases import in_phases
 from riskframe.llm.words import hash_ngrams, is_letter_or_digit, split_words
-from riskframe.runtime import materialize, scratch_tables
+from riskframe.runtime import materialize
 
 SLOT_BITS = 20
 NGRAM_WORDS = (1, 2)
 SHARD_BYTES = 8 * 2**20
+STATE_PARTS = 64
 
 # Beside its n-grams a text has a constant, a class of length and a class of repetitiveness, each of this value.
 _SHAPE_VALUE = 0.5
@@ -58,27 +59,16 @@ def train_quality_model(
     and their order follow from the texts, so the model does not depend on the partitioning. Without rows every
     text scores 0.5.
     """
-    z, n = np.zeros((2, 2**SLOT_BITS))
+    state = np.zeros((2, 2**SLOT_BITS), np.float32)
     usable = examples.where("label IN (0, 1)").select(F.make_valid_utf8(text_of("text")).alias("text"), "label")
-    with scratch_tables():
+    with in_phases(examples.sparkSession):
         rows = materialize(usable.distinct())
         shards = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
         rows = rows.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int"))
         for epoch in range(settings.epochs):
-            used = np.flatnonzero(n)
-            run_epoch = partial(_run_epoch, state=(used, z[used], n[used]), settings=settings)
-            changes = (
-                rows.withColumn("turn", F.xxhash64(F.lit(epoch), "text", "label"))
-                .repartitionById(shards, "shard")
-                .groupBy("shard")
-                .applyInArrow(lambda shard: run_epoch(shard), "slot long, z double, n double")
-            )
-            # Decimals add up to the same total in any order.
-            totals = [F.sum(F.col(name).cast("decimal(18, 10)")).cast("double").alias(name) for name in "zn"]
-            slots, z_change, n_change = map(np.asarray, changes.groupBy("slot").agg(*totals).toArrow().columns)
-            z[slots] += z_change / shards
-            n[slots] += n_change / shards
-    weights = pd.Series(settings.weights(z, n))
+            in_turn = rows.withColumn("turn", F.xxhash64(F.lit(epoch), "text", "label"))
+            state = _mean_state_after(in_turn.repartitionById(shards, "shard"), state, settings)
+    weights = pd.Series(settings.weights(*state.astype(np.float64)))
     return QualityModel(weights[weights != 0])
 
 
@@ -126,12 +116,25 @@ def _keys(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return owners << SLOT_BITS | (hashes >> 64 - SLOT_BITS).view(np.int64)
 
 
-def _run_epoch(shard: pa.Table, state: tuple[np.ndarray, ...], settings: FtrlSettings) -> pa.Table:
-    """Update the state after each example of a shard, and give the change of each slot that they touch."""
-    before = np.zeros((2, 2**SLOT_BITS))
-    before[:, state[0]] = state[1:]
-    z, n = before.copy()
+def _mean_state_after(rows: DataFrame, state: np.ndarray, settings: FtrlSettings) -> np.ndarray:
+    """Run an epoch on every shard and average their states. These travel in parts, each averaged by one task."""
 
+    def as_rows(shard: pa.Table) -> pa.Table:
+        parts = matrix_to_lists(_run_epoch(shard, state, settings).astype(np.float32).reshape(STATE_PARTS, -1))
+        return pa.table({"part": range(STATE_PARTS), "shard": [shard["shard"][0]] * STATE_PARTS, "values": parts})
+
+    def average(part: pa.Table) -> pa.Table:
+        values = lists_to_matrix(part.sort_by("shard")["values"].combine_chunks())
+        return pa.table({"part": part["part"][:1], "values": matrix_to_lists(values.mean(axis=0, keepdims=True))})
+
+    parts = rows.groupBy("shard").applyInArrow(as_rows, "part long, shard int, values array<float>")
+    means = parts.groupBy("part").applyInArrow(average, "part long, values array<float>").toArrow().sort_by("part")
+    return lists_to_matrix(means["values"].combine_chunks()).reshape(state.shape) if len(means) else state
+
+
+def _run_epoch(shard: pa.Table, state: np.ndarray, settings: FtrlSettings) -> np.ndarray:
+    """Give the state, a row of ``z`` and a row of ``n``, after one update for each example of a shard."""
+    z, n = state = state.astype(np.float64)
     shard = shard.sort_by("turn")
     texts, labels = shard["text"].combine_chunks(), shard["label"].to_numpy()
     for part in text_slices(texts):
@@ -143,6 +146,4 @@ def _run_epoch(shard: pa.Table, state: tuple[np.ndarray, ...], settings: FtrlSet
             gradient = (sigmoid(weights @ values) - label) * values
             n[slots] = new_n = old_n + gradient**2
             z[slots] = old_z + gradient - weights * (np.sqrt(new_n) - np.sqrt(old_n)) / settings.alpha
-
-    touched = np.flatnonzero(n != before[1])
-    return pa.table({"slot": touched, "z": (z - before[0])[touched], "n": (n - before[1])[touched]})
+    return state
