@@ -29,7 +29,7 @@ PERIODS = (1, 3, 7, 13, 21, 31)
 MIN_ANCHOR_WORDS = 8
 
 _SLICE_BYTES = 4 * 2**20
-_SIGHTINGS = "high long, low long, id long, start int, repeated_words int"
+_SIGHTINGS = "high long, low int, id long, start int, repeated_words int"
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -44,7 +44,7 @@ def repeated_spans(
     """Give ``id`` and ``spans`` of each document in which a window of words starts that also starts elsewhere.
 
     ``spans`` lists the ``(start, stop)`` of the words that such windows cover, counted from 0 and in order.
-    Windows count as equal if their 128-bit hashes are.
+    Windows count as equal if their 96-bit hashes are.
     """
     if window < 1:
         raise InputError("A window must have at least one word.")
@@ -56,7 +56,7 @@ def repeated_spans(
         find_anchors = partial(_anchors, size=anchor, window=window, period=period, cover=difference_cover(period))
         shared = materialize(_repeated(map_texts(texts, find_anchors, _SIGHTINGS, _SLICE_BYTES), anchor, ["high"]))
         extend = partial(_extended_windows, window=window, reach=period - 1)
-        windows = map_texts(texts.join(shared, "id"), extend, _SIGHTINGS, _SLICE_BYTES)
+        windows = map_texts(texts.join(shared.hint("merge"), "id"), extend, _SIGHTINGS, _SLICE_BYTES)
         return materialize(_repeated(windows, window, ["high", "low"]), outlive_block=True)
 
 
@@ -124,7 +124,7 @@ def _sightings(
     """
     order = np.argsort(high)
     is_first = run_starts(high[order], low[order])
-    firsts = order[is_first]
+    firsts = np.sort(order[is_first])
     recurring = starts[np.sort(order[~(is_first & np.roll(is_first, -1))])]
     span_starts, span_stops = merge_spans(recurring, recurring + size)
 
@@ -132,8 +132,9 @@ def _sightings(
     owners = owners_of(np.diff(offsets))[places]
     positions = places - offsets[owners]
     scattered = mix(mix(ids[owners[len(firsts) :]]) + positions[len(firsts) :].astype(np.uint64))
-    keys = (np.concatenate([half[firsts], scattered]).view(np.int64) for half in (high, low))
-    return *keys, ids[owners], positions, np.concatenate([np.zeros_like(firsts), span_stops - span_starts])
+    high, low = (np.concatenate([part[firsts], scattered]) for part in (high, low))
+    repeated_words = np.concatenate([np.zeros_like(firsts), span_stops - span_starts])
+    return high.view(np.int64), low.astype(np.int32), ids[owners], positions, repeated_words
 
 
 def _repeated(sightings: DataFrame, size: int, key: list[str]) -> DataFrame:
