@@ -21,8 +21,10 @@ from riskframe.runtime import materialize, scratch_tables
 
 # A word's beginnings stand in for its stem, so that one inflection teaches the others.
 STEM_BYTES = (4, 6, 8)
-# The size of the model: the terms that go with toxicity most clearly, of those whose G-test reaches the minimum.
+# The size of the model: the terms that go with toxicity most clearly. Toxic examples must hold a term MIN_LIFT
+# times as often as the others do, and its G-test must reach the minimum.
 LEXICON_TERMS = 4_096
+MIN_LIFT = 2
 MIN_G_STATISTIC = 6
 # Density is counted per this many words, and as if each text were that much longer, which steadies short ones.
 DENSITY_WORDS = 100
@@ -109,10 +111,11 @@ def _learn_lexicon(rows: DataFrame) -> pd.Index:
     holders, toxic, share = F.sum("holders"), F.sum("toxic"), n_toxic / n_rows
     sides = ((holders, toxic), (n_rows - holders, n_toxic - toxic))
     statistic = sum(part(ones, size, share) + part(size - ones, size, 1 - share) for size, ones in sides)
+    is_lifted = toxic / n_toxic >= MIN_LIFT * (holders - toxic) / (n_rows - n_toxic)
     ranked = (
         map_texts(rows, count_holders, "term long, holders long, toxic long")
         .groupBy("term")
-        .agg(F.when(toxic > share * holders, statistic).alias("statistic"))
+        .agg(F.when(is_lifted, statistic).alias("statistic"))
         .where(F.col("statistic") >= MIN_G_STATISTIC)
         .orderBy(F.desc("statistic"), "term")
     )
