@@ -1,8 +1,8 @@
 """A toxicity score that sees through disguised spellings.
 
 Texts are first restored by ``deobfuscation``. A lexicon is then learned of the words and word beginnings that go
-with toxic examples, and a logistic model weighs how densely a text uses each. No weight is negative, so no word
-can buy off another.
+with toxic examples, and a logistic model weighs both whether and how densely a text uses each. So a word that
+clean texts never use counts however long the text is. No weight is negative, so no word can buy off another.
 """
 
 from dataclasses import dataclass
@@ -29,17 +29,20 @@ MIN_G_STATISTIC = 6
 # Density is counted per this many words, and as if each text were that much longer, which steadies short ones.
 DENSITY_WORDS = 100
 
-L1_PENALTY = 0.05
+# What a unit of weight costs. Long texts hold many words by chance, so mere presence is dear; its cost is divided by
+# the examples that hold the term, which makes it the cheaper of the two from 200 of them on.
+PRESENCE_PENALTY = 10
+DENSITY_PENALTY = 0.05
 L2_PENALTY = 0.01
 FIT_STEPS = 400
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model that restores texts, the weight of each lexicon term by its hash, and the intercept."""
+    """The character model that restores texts, the two weights of each lexicon term, and the intercept."""
 
     characters: CharacterModel
-    weights: pd.Series
+    weights: pd.DataFrame
     intercept: float
 
 
@@ -64,7 +67,7 @@ def train_toxicity_model(examples: DataFrame, characters: CharacterModel) -> Tox
     table = table.sort_by("turn")
     (terms, counts), (densities, _) = (from_lists(table[name].combine_chunks()) for name in ("terms", "densities"))
     weights, intercept = _fit(terms, densities, counts, table["label"].to_numpy(), len(lexicon))
-    return ToxicityModel(characters, pd.Series(weights, lexicon)[weights > 0], intercept)
+    return ToxicityModel(characters, pd.DataFrame(weights, lexicon)[weights.any(axis=1)], intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -76,7 +79,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
     def score(texts: pa.Array) -> Columns:
         terms, densities, counts = _densities(restore(texts, model.characters), model.weights.index)
-        return [sigmoid(model.intercept + sums(model.weights.to_numpy()[terms] * densities, counts))]
+        return [_probabilities(model.weights.to_numpy(), model.intercept, terms, densities, counts)]
 
     return annotate(docs, text_column, score, "score double")
 
@@ -131,16 +134,25 @@ def _densities(texts: pa.Array, lexicon: pd.Index) -> tuple[np.ndarray, np.ndarr
     return keys & 0xFFFFFFFF, uses / (1 + words[owners] / DENSITY_WORDS), np.bincount(owners, minlength=len(texts))
 
 
+def _probabilities(
+    weights: np.ndarray, intercept: float, terms: np.ndarray, densities: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    for_presence, for_density = weights.T
+    return sigmoid(intercept + sums(for_presence[terms] + for_density[terms] * densities, counts))
+
+
 def _fit(
     terms: np.ndarray, densities: np.ndarray, counts: np.ndarray, labels: np.ndarray, size: int
 ) -> tuple[np.ndarray, float]:
-    """Minimise the penalised log loss by AdaGrad, keeping all weights but the intercept at zero or above."""
-    weights, squares = np.zeros(size + 1), np.full(size + 1, 1e-6)
+    """Minimise the penalised log loss by adaptive steps, keeping all weights but the intercept at zero or above."""
+    values, squares = np.zeros(2 * size + 1), np.full(2 * size + 1, 1e-6)
+    weights = values[:-1].reshape(size, 2)
+    penalties = np.column_stack([PRESENCE_PENALTY / np.bincount(terms, minlength=size), [DENSITY_PENALTY] * size])
     for _ in range(FIT_STEPS):
-        errors = sigmoid(weights[-1] + sums(weights[terms] * densities, counts)) - labels
-        of_terms = np.bincount(terms, errors.repeat(counts) * densities, size) + L1_PENALTY + L2_PENALTY * weights[:-1]
-        gradient = np.append(of_terms, errors.sum())
+        errors = _probabilities(weights, values[-1], terms, densities, counts) - labels
+        of_terms = np.column_stack([np.bincount(terms, errors.repeat(counts) * x, size) for x in (1, densities)])
+        gradient = np.append(of_terms + penalties + L2_PENALTY * weights, errors.sum())
         squares = 0.99 * squares + gradient**2
-        weights -= gradient / np.sqrt(squares)
-        weights[:-1].clip(min=0, out=weights[:-1])
-    return weights[:-1], float(weights[-1])
+        values -= gradient / np.sqrt(squares)
+        weights.clip(min=0, out=weights)
+    return weights, float(values[-1])

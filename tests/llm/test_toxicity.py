@@ -97,6 +97,16 @@ def test_unseen_texts_are_told_apart_even_in_disguise(spark, model):
     assert min(scores[: len(toxic)]) > 0.7 and max(scores[len(toxic) :]) < 0.3
 
 
+def test_a_toxic_passage_counts_in_a_long_text_once_its_words_are_well_attested(spark, characters):
+    chance = random.Random(21)
+    rows = [(insulting(chance, INSULTS), 1) for _ in range(500)] + [(prose(chance, 80), 0) for _ in range(500)]
+    model = train_toxicity_model(small_frame(spark, rows, EXAMPLES), characters)
+    long = prose(chance, 20_000)
+    with_passage = f"{long} n1tw1t f00l sl0b"
+    scores = column(score_toxicity(documents(spark, [long, with_passage]), model).orderBy("doc_id"), "score")
+    assert scores[0] < 0.1 and scores[1] > 0.9
+
+
 def test_odd_rows_and_clashing_columns(spark, model, characters):
     texts = [None, "", "f00l", "f00l", "a" * 300_000, "k 4 " * 50_000]
     rows = [(number, text, "x", 7) for number, text in enumerate(texts)]
