@@ -13,22 +13,24 @@ from riskframe.llm.language import keep_identified, train_language_model
 from riskframe.llm.line_dedup import drop_shared_lines
 from riskframe.llm.segmentation import encode, load_vocabulary
 from riskframe.runtime import materialize, scratch_tables
+from riskframe.schema import all_columns
 from riskframe.sources.readers import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the documents in which none of them has half of the words.
 
-    Texts that are null or have no letter go too, as does everything if no document has a language to learn from.
+    Texts that are null or have no letter go too. If there is no language to learn from, only those go.
     """
-    return keep_identified(docs, train_language_model(docs))
+    model = train_language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep each shared line in its first document only and update ``n_chars``. A document that is left blank goes."""
     kept = drop_shared_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
     unpacked = kept.where(F.col("text").rlike(r"\S")).select("others.*", "text")
-    return unpacked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return unpacked.withColumn("n_chars", F.length("text").cast("long")).select(all_columns(docs))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from riskframe.runtime import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give ``id`` and ``component``, the smallest id connected to it, for the ends of ``(child, parent)`` edges.
 
-    Each child must be larger than its parent. The rounds grow with the logarithm of a component's size, and each
+    Each child must be larger than its parent. The passes grow with the logarithm of a component's size, and each
     is written to the shared folder. A node's neighbours are only ever aggregated or joined, never gathered.
     """
     while True:

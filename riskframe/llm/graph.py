@@ -95,7 +95,7 @@ def robust_prune(
 ) -> np.ndarray:
     """Choose each source's edges from its row of candidates, nearest first, skipping those behind a chosen one.
 
-    A strict round comes before the relaxed one, so that long edges out of a dense cluster get their slots.
+    A strict pass comes before the relaxed one, so that long edges out of a dense cluster get their slots.
     """
     edges = np.repeat(sources[:, None], settings.degree, axis=1)
     for first in range(0, len(sources), BATCH):

@@ -37,8 +37,8 @@ def corpus_dir(spark, tmp_path_factory):
 
 def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
-    clashing = ["score", "lang_pred", "n_lines", "class_id", "id", "item_id", "others"]
-    docs = docs.union(docs.where("doc_id = 1")).selectExpr("*", *(f"'mine' AS {name}" for name in clashing))
+    clashing = ["score", "lang_pred", "n_lines", "class_id", "id", "item_id", "others", "a.b"]
+    docs = docs.union(docs.where("doc_id = 1")).selectExpr("*", *(f"'mine' AS `{name}`" for name in clashing))
     columns, kept = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, corpus_dir))
@@ -60,7 +60,10 @@ def test_the_ids_spell_the_cleaned_documents(spark, corpus_dir):
     assert {number: row["text"] for number, row in texts.items()} == {0: TEXTS[0][0], 1: OTHER, 7: TEXTS[7][0]}
 
 
-@pytest.mark.parametrize("rows, counts", [([], [0] * 5), ([(None,) * 5, (1, "", "ka", "", 0)], [0, 0, 2, 2, 2])])
+@pytest.mark.parametrize(
+    "rows, counts",
+    [([], [0] * 5), ([(None,) * 5, (1, "", "ka", "", 0), (2, "no language", None, None, None)], [1, 1, 3, 3, 3])],
+)
 def test_every_stage_takes_empty_tables_and_rows(spark, corpus_dir, rows, counts):
     docs = small_frame(spark, rows, COLUMNS)
     assert [len(records(stage(spark, docs, corpus_dir))) for _, stage in corpus_pipeline.STAGES] == counts
