@@ -10,6 +10,8 @@ The packages build on each other in this order:
 ``streaming``  restartable Structured Streaming jobs
 ``plans``      named queries over a folder of tables
 ``cli``        the command line
+
+``llm`` stands apart: it prepares text corpora, and none of the others imports it.
 """
 
 __version__ = "0.1.0"
