@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from statistics import median_low
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -27,8 +27,8 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 def correlations(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Correlate each column with every one before it, over the ``n_rows`` in which both are present.
 
-    The coefficient is null if either column is constant on those rows. One pass keeps one running sum per pair,
-    where ``corr`` would keep six and fail on a constant. Only a pair whose sums cancel out takes a second pass.
+    The coefficient is null if either column is constant on those rows. One pass sums centred products, where
+    ``corr`` would keep six values per pair and fail on a constant. Only sums that cancel out take a second pass.
     """
     names = list(columns or numeric_columns(rows))
     values = rows.select(*names).toDF(*(f"c{x}" for x in range(len(names))))
@@ -37,8 +37,9 @@ def correlations(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
     centres = [median_low([row[x] for row in firsts if row[x] is not None] or [0]) for x in range(len(names))]
     centred = values.selectExpr(*(f"c{x} - {sql_double(centre)} AS c{x}" for x, centre in enumerate(centres)))
 
-    counts, coefficients, cancelled = {}, {}, []
-    for x, y, n, sum_x, sum_y, squares_x, squares_y, products in _pair_sums(centred):
+    sums, counts, coefficients, cancelled = _pair_sums(centred), {}, {}, []
+    for x, y in [(x, y) for x, y in sums if y < x]:
+        (n, sum_x, squares_x, products), (_, sum_y, squares_y, _) = sums[x, y], sums[y, x]
         counts[x, y] = n
         spread_x, spread_y = squares_x - sum_x * (sum_x / n), squares_y - sum_y * (sum_y / n)
         if spread_x > MIN_SPREAD * squares_x and spread_y > MIN_SPREAD * squares_y:
@@ -55,22 +56,23 @@ def correlations(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
     )
 
 
-def _pair_sums(centred: DataFrame) -> list[Row]:
-    """Sum the rows by which columns they lack, then give each pair the sums of the groups that have both."""
+def _pair_sums(centred: DataFrame) -> dict[tuple[int, int], list]:
+    """Give for columns x and y, over the rows with both: their number and the sums of x, x * x and x * y.
+
+    Rows are first summed by which columns they lack, and a pair then takes the groups that have both. With a row
+    per x, the sums are few enough for Spark to compile the whole stage.
+    """
     names = centred.columns
     if len(names) < 2:
-        return []
-    gaps = F.expr(f"""concat({", ".join(f"if({name} IS NULL, '-', '+')" for name in names)})""")
-    products = (", ".join(f"sum({name} * {other})" for other in names[: x + 1]) for x, name in enumerate(names))
-    groups = centred.groupBy(gaps).agg(
-        F.count("*").alias("n"),
-        F.array(*map(F.sum, names)).alias("sums"),
-        F.array(*(F.expr(f"array({row})") for row in products)).alias("products"),
-    )
-    pairs = groups.selectExpr("*", "posexplode(sums) AS (x, sum_x)").selectExpr("*", "posexplode(sums) AS (y, sum_y)")
-    totals = ("n", "sum_x", "sum_y", "products[x][x]", "products[y][y]", "products[x][y]")
-    complete = pairs.where("y < x AND sum_x IS NOT NULL AND sum_y IS NOT NULL")
-    return complete.groupBy("x", "y").agg(*(F.expr(f"sum({total})") for total in totals)).collect()
+        return {}
+    gaps = f"""concat({", ".join(f"if({name} IS NULL, '-', '+')" for name in names)}) AS gaps"""
+    cells = f"stack({len(names)}, {', '.join(f'{x}, {name}' for x, name in enumerate(names))}) AS (x, value)"
+    products = F.expr(f"array({', '.join(f'sum(value * {name})' for name in names)}) AS products")
+    stacked = centred.selectExpr("*", gaps).selectExpr("*", cells)
+    groups = stacked.groupBy("gaps", "x").agg(F.count("*").alias("n"), F.sum("value").alias("total"), products)
+    pairs = groups.selectExpr("x", "n", "total", "products[x] AS squares", "posexplode(products) AS (y, product)")
+    sums = pairs.where("product IS NOT NULL").groupBy("x", "y").sum("n", "total", "squares", "product")
+    return {(x, y): totals for x, y, *totals in sums.collect()}
 
 
 def _around_own_means(values: DataFrame, pairs: Sequence[tuple]) -> dict[tuple[int, int], float | None]:

@@ -43,16 +43,7 @@ class _Span:
 
     def holds(self, column: str) -> str:
         """SQL that tells whether the column's value is in the span."""
-        return f"{column} BETWEEN {sql_double(self.low)} AND {sql_double(self.high)}"
-
-    def bin_of(self, column: str) -> str:
-        """SQL that bins the span's values in rising order: by magnitude at first, evenly once its ends are known."""
-        if self.count is None:
-            magnitude = f"rint((log2(abs({column})) + {_LOG2_OFFSET}) * {BINS_PER_DOUBLING})"
-            return f"if({column} = 0, 0D, signum({column}) * {magnitude})"
-        if self.count <= BINS_PER_PASS:
-            return column
-        return f"rint(({column} - {sql_double(self.low)}) / {sql_double(self.high - self.low)} * {BINS_PER_PASS})"
+        return f"{column} >= {sql_double(self.low)} AND {column} <= {sql_double(self.high)}"
 
 
 def exact_quantiles(
@@ -97,24 +88,37 @@ def _holding(spans: Sequence[_Span], rank: int) -> _Span:
     return spans[bisect_right(spans, rank, key=lambda span: span.start) - 1]
 
 
+def _bin_within(spans: Sequence[_Span]) -> str:
+    """SQL that bins a ``value`` of the numbered ``span`` in rising order.
+
+    The bins go by magnitude at first and are even once a span's ends are known. In a small span, each value is a bin.
+    """
+    if spans[0].count is None:
+        return f"if(value = 0, 0D, signum(value) * rint((log2(abs(value)) + {_LOG2_OFFSET}) * {BINS_PER_DOUBLING}))"
+    lows = ", ".join(sql_double(span.low) for span in spans)
+    widths = ", ".join(sql_double(span.high - span.low if span.count > BINS_PER_PASS else None) for span in spans)
+    return f"nvl(rint((value - array({lows})[span]) / array({widths})[span] * {BINS_PER_PASS}), value)"
+
+
 def _subdivide(
     rows: DataFrame, series: Mapping[Hashable, Column], spans: Sequence[_Span]
 ) -> dict[_Span, list[_Span]]:
     """Cut all spans into their non-empty bins, in one pass over the rows."""
     if not spans:
         return {}
-    columns = [f"value_{number}" for number in range(len(spans))]
-    values = rows.select(*(F.call_function("double", series[span.series]) for span in spans)).toDF(*columns)
-    tests = [span.holds(column) for span, column in zip(spans, columns)]
-    cells = (
-        f"if({test}, {number}, NULL), {span.bin_of(column)}, {column}"
-        for number, (span, column, test) in enumerate(zip(spans, columns, tests))
-    )
+    columns = {name: f"value_{number}" for number, name in enumerate(dict.fromkeys(span.series for span in spans))}
+    values = rows.select(*(F.call_function("double", series[name]).alias(column) for name, column in columns.items()))
+
+    def number_of_span(name: Hashable) -> str:
+        cases = (f"WHEN {span.holds(columns[name])} THEN {n}" for n, span in enumerate(spans) if span.series == name)
+        return f"CASE {' '.join(cases)} END"
+
+    # The spans of a series do not overlap, so a row gives one cell per series however many quantiles are wanted.
+    cells = ", ".join(f"{number_of_span(name)}, {column}" for name, column in columns.items())
     histogram = (
-        values.where(" OR ".join(tests))
-        .selectExpr(f"stack({len(spans)}, {', '.join(cells)}) AS (span, bin, value)")
+        values.selectExpr(f"stack({len(columns)}, {cells}) AS (span, value)")
         .where("span IS NOT NULL")
-        .groupBy("span", "bin")
+        .groupBy("span", F.expr(_bin_within(spans)))
         .agg(F.count("*"), F.min("value"), F.max("value"))
     )
     bins: dict[_Span, list[_Span]] = {}
