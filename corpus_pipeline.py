@@ -12,6 +12,7 @@ from riskframe.llm.jaccard_join import drop_near_duplicates
 from riskframe.llm.language import keep_identified, train_language_model
 from riskframe.llm.line_dedup import drop_shared_lines
 from riskframe.llm.segmentation import encode, load_vocabulary
+from riskframe.llm.tables import read_texts
 from riskframe.runtime import materialize, scratch_tables
 from riskframe.schema import all_columns
 from riskframe.sources.readers import read_table
@@ -59,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to the shared folder and read back by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     with scratch_tables():
         for number, (_, stage) in enumerate(STAGES, 1):
             docs = materialize(stage(spark, docs, sf_dir), outlive_block=number == len(STAGES))

@@ -17,6 +17,7 @@ from riskframe.llm.neighbours import GraphIndex
 from riskframe.llm.quality import score_quality, train_quality_model
 from riskframe.llm.segmentation import encode, load_vocabulary
 from riskframe.llm.substring_dedup import remove_repeated_passages
+from riskframe.llm.tables import read_texts
 from riskframe.llm.toxicity import score_toxicity, train_toxicity_model
 from riskframe.sources.readers import read_table
 
@@ -34,7 +35,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    extracted = extract_main_text(read_texts(spark, data_dir, "pages", "page_id").select("page_id", "url", "html"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -88,7 +89,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_texts(spark, data_dir).select("doc_id", "text")
 
 
 def _in_fold(fold: int, of: int) -> Column:
