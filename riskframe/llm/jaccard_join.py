@@ -8,7 +8,8 @@
 4. A tile gives link counts and a spanning forest instead of its pairs. Every pair lies in one tile, so the counts
    are exact, and the forests are merged into classes.
 
-A large group of near copies thus becomes many tiles of equal cost, and its pairs never become rows.
+A large group of near copies thus becomes many tiles of equal cost, and its pairs never become rows. The members
+that are provably similar to each other, as the pages of one template are, form a core and need no tiles among them.
 """
 
 from functools import partial
@@ -26,8 +27,10 @@ from riskframe.llm.phases import in_phases
 from riskframe.runtime import materialize
 
 # A block holds about this many sets or this many shingles, whichever it reaches first.
-BLOCK_SETS = 512
-BLOCK_SHINGLES = 2**18
+BLOCK_SETS = 1_024
+BLOCK_SHINGLES = 2**19
+# About this many sets of a large group vote on its centre.
+CENTRE_VOTERS = 128
 
 _FINGERPRINT = ["high", "low"]
 _LINKS = "id long, links long, root long"
@@ -92,7 +95,11 @@ def _linked_documents(texts: DataFrame, similarity: Similarity, block_sets: int)
         sets = members.groupBy(_FINGERPRINT).agg(F.count("*").alias("copies"), first_member)
         sets = materialize(sets.select(*_FINGERPRINT, "copies", "first.*"))
 
-        links = materialize(_compare_tiles(texts, _place_in_blocks(sets, block_sets), similarity))
+        candidates = _candidates(sets, block_sets)
+        described = _described(texts, candidates, similarity)
+        placed = _place_in_blocks(candidates.join(_cores(candidates, described, similarity.threshold), "id", "left"))
+        in_cores = placed.where("core IS NOT NULL").select("id", "links", "root")
+        links = materialize(_tile_links(described, placed, similarity).union(in_cores))
         classes = connected_components(links.where("root < id").selectExpr("id AS child", "root AS parent"))
 
         outcomes = (
@@ -104,42 +111,93 @@ def _linked_documents(texts: DataFrame, similarity: Similarity, block_sets: int)
         return materialize(linked.select("id", "n_rows", "class_id", "n_links"), outlive_block=True)
 
 
-def _place_in_blocks(sets: DataFrame, block_sets: int) -> DataFrame:
-    """Give each set that shares a band its ``block``, and list those bands in ``shared_bands``.
+def _candidates(sets: DataFrame, block_sets: int) -> DataFrame:
+    """Give the sets that share a band: their ``shared_bands``, the smallest id in those as ``leader``, and a ``load``.
 
-    Sets are grouped by the smallest id that they share a band with, and a group is dealt to as many blocks as it
-    fills. Both sides of each join on a hot key are tables, which lets Spark split that key among tasks.
+    Here and below, an aggregate is stored before it is joined back on a hot key, so that Spark can split that key.
     """
     entries = sets.select("id", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("sets"))
-    candidates = materialize(
+    load = F.greatest("size", F.lit(BLOCK_SHINGLES // block_sets)).alias("load")
+    return materialize(
         entries.join(materialize(buckets.where("sets > 1").drop("sets")), "band")
         .groupBy("id")
         .agg(F.min("first").alias("leader"), F.collect_list("band").alias("shared_bands"))
-        .join(sets.drop(*_FINGERPRINT, "bands"), "id")
+        .join(sets.select("id", "version", "copies", load), "id")
     )
-    load = F.sum(F.greatest("size", F.lit(BLOCK_SHINGLES // block_sets)))
-    groups = materialize(candidates.groupBy("leader").agg(F.ceil(load / BLOCK_SHINGLES).alias("blocks")))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("id"), "blocks")).alias("block")
-    return materialize(candidates.join(groups, "leader").select("id", "version", "copies", "shared_bands", block))
 
 
-def _compare_tiles(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
+def _described(texts: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give the candidates' shingles and MinHash values, which are too large to keep for all documents."""
+    key = ["id", "version"]
+    chosen = texts.join(candidates.select(key).hint("merge"), key).dropDuplicates(key)
+    schema = "id long, shingles array<long>, bands array<long>, values array<int>"
+    return materialize(map_texts(chosen, partial(_describe_sets, similarity=similarity), schema))
+
+
+def _cores(candidates: DataFrame, described: DataFrame, threshold: float) -> DataFrame:
+    """Give ``id`` and ``core`` of the sets that lie close to the centre of a group that overflows a block.
+
+    The centre is the shingles held by most of one part of the group. Two sets that lack r and r' of its c shingles,
+    and have a and a' others, have a Jaccard index of at least (c - r - r') / (c + a + a'). So if each uses less
+    than half of what the threshold allows, they are similar. Any centre gives right results; a good one saves work.
+    """
+    groups = candidates.groupBy("leader").agg(F.count("*").alias("sets"), F.sum("load").alias("total"))
+    groups = materialize(groups.where(F.col("total") > BLOCK_SHINGLES))
+    if groups.isEmpty():
+        return groups.selectExpr("leader AS id", "leader AS core").limit(0)
+
+    groups = groups.withColumn("parts", F.ceil(F.col("sets") / CENTRE_VOTERS))
+    part = F.pmod(F.xxhash64("id"), "parts").alias("part")
+    crowded = materialize(candidates.join(groups, "leader").select("id", "leader", "sets", "parts", part))
+    members = described.select("id", "shingles").join(crowded, "id")
+    centres = (
+        members.where("part = 0")
+        .withColumn("shingle", F.explode("shingles"))
+        .groupBy("leader", "sets", "parts", "shingle")
+        .count()
+        .where("2 * count > sets / parts")
+        .groupBy("leader", "parts")
+        .agg(F.sort_array(F.collect_list("shingle")).alias("centre"))
+        .selectExpr("leader", "centre", "xxhash64(centre) AS core", "explode(sequence(0, parts - 1)) AS part")
+    )
+    compared = members.join(centres.hint("merge"), ["leader", "part"])
+    shared = F.size(F.array_intersect("shingles", "centre"))
+    used = F.size("centre") + threshold * F.size("shingles") - (1 + threshold) * shared
+    return materialize(compared.where(2 * used < (1 - threshold) * F.size("centre")).select("id", "core"))
+
+
+def _place_in_blocks(candidates: DataFrame) -> DataFrame:
+    """Deal each core, and the other sets of each leader, to as many blocks as they fill.
+
+    A set in a core also gets its ``links`` to all the others there, and the smallest of their ids as ``root``.
+    """
+    grouped = candidates.withColumn("group", F.coalesce("core", "leader"))
+    groups = grouped.groupBy("group").agg(
+        F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("blocks"),
+        F.sum("copies").alias("total"),
+        F.min("id").alias("root"),
+    )
+    block = F.xxhash64("group", F.pmod(F.xxhash64("id"), "blocks")).alias("block")
+    placed = grouped.join(materialize(groups), "group").withColumn("links", F.col("total") - F.col("copies"))
+    return materialize(placed.select("id", "copies", "shared_bands", block, "core", "links", "root"))
+
+
+def _tile_links(described: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
     """Give, for each tile and each of its sets with links there, their number and the smallest id they lead to."""
-    presence = materialize(placed.select(F.explode("shared_bands").alias("band"), "block").distinct())
-    meetings = presence.toDF("band", "left").join(presence.toDF("band", "right"), "band")
-    tiles = meetings.where(F.col("left") <= F.col("right")).select("left", "right").distinct()
+    # A core meets others as one unit, so the pairs of its own blocks are never listed.
+    presence = placed.selectExpr("explode(shared_bands) AS band", "nvl(core, block) AS unit", "block")
+    presence = materialize(presence.distinct())
+    units = presence.selectExpr("band", "unit AS other").distinct()
+    meetings = presence.join(units, "band").where("unit < other OR block = other").withColumnRenamed("block", "left")
+    tiles = meetings.join(presence.toDF("band", "other", "right"), ["band", "other"]).select("left", "right").distinct()
     seats = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
 
-    described = map_texts(
-        texts.join(placed.drop("shared_bands").hint("merge"), ["id", "version"]).dropDuplicates(["id", "version"]),
-        partial(_describe_sets, similarity=similarity),
-        "block long, id long, copies long, shingles array<long>, bands array<long>, values array<int>",
-    )
     compare = partial(
-        _tile_links, schema=arrow_schema_of(_LINKS), similarity=similarity, least_matches=similarity.least_matches()
+        _compare_tile, schema=arrow_schema_of(_LINKS), similarity=similarity, least_matches=similarity.least_matches()
     )
-    return described.join(seats, "block").groupBy("left", "right").applyInArrow(lambda tile: compare(tile), _LINKS)
+    seated = described.join(placed.select("id", "copies", "block"), "id").join(seats, "block")
+    return seated.groupBy("left", "right").applyInArrow(lambda tile: compare(tile), _LINKS)
 
 
 def _fingerprints_and_bands(rows: pa.RecordBatch, similarity: Similarity) -> Columns:
@@ -153,10 +211,10 @@ def _fingerprints_and_bands(rows: pa.RecordBatch, similarity: Similarity) -> Col
 def _describe_sets(rows: pa.RecordBatch, similarity: Similarity) -> Columns:
     shingles, sizes = shingle_sets(rows["text"], similarity.shingle_words)
     minhashes = (matrix_to_lists(hashes(shingles, sizes, similarity)) for hashes in (band_hashes, pruning_values))
-    return rows["block"], rows["id"], rows["copies"], to_lists(shingles.view(np.int64), sizes), *minhashes
+    return rows["id"], to_lists(shingles.view(np.int64), sizes), *minhashes
 
 
-def _tile_links(tile: pa.Table, schema: pa.Schema, similarity: Similarity, least_matches: list[int]) -> pa.Table:
+def _compare_tile(tile: pa.Table, schema: pa.Schema, similarity: Similarity, least_matches: list[int]) -> pa.Table:
     tile = tile.sort_by("id")
     ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "copies", "block"))
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskframe.llm import jaccard_join
 from riskframe.llm.components import connected_components
 from riskframe.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from riskframe.llm.minhash import Similarity, prune, pruning_values, shingle_sets
@@ -58,6 +59,25 @@ def test_links_and_classes_equal_those_of_all_pairs(spark, threshold, block_sets
     assert records(found.drop("text").orderBy("doc_id")) == brute_force(texts, threshold)
 
 
+def test_the_core_of_a_large_group_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    chance, texts, cores, find_cores = random.Random(4), [], [], jaccard_join._cores
+    for template in (distinct_words(200), distinct_words(225)):
+        for edits in [1] * 150 + [2, 3, 4, 9] * 10:
+            edited = dict.fromkeys(chance.sample(range(200), edits), f"edit{len(texts)}")
+            texts.append(" ".join(edited.get(place, word) for place, word in enumerate(template)))
+    texts += texts[:20] + [" ".join(distinct_words(300, "other") + [str(number)]) for number in range(60)]
+
+    def find_and_note_cores(*arguments):
+        members = find_cores(*arguments)
+        cores.extend(column(members, "core"))
+        return members
+
+    monkeypatch.setattr(jaccard_join, "_cores", find_and_note_cores)
+    found = similarity_classes(documents(spark, texts), block_sets=32)
+    assert records(found.drop("text").orderBy("doc_id")) == brute_force(texts)
+    assert len(cores) > 200 and len(set(cores)) >= 2
+
+
 def test_a_pair_at_exactly_the_threshold_is_linked(spark):
     at, below = distinct_words(104, "a"), distinct_words(104, "b")
     texts = [" ".join(words) for words in (at, at[:84], below, below[:83])]
