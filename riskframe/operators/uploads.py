@@ -30,7 +30,8 @@ def _for_training() -> Column:
 
 def check_headers(uploads: DataFrame) -> DataFrame:
     """Add the ``header`` names, the ``missing_columns`` that the purpose requires, and ``accepted``."""
-    names = F.coalesce(csv_fields(F.nullif(without_byte_order_mark(F.col("header_line")), F.lit(""))), F.array())
+    line = without_byte_order_mark(F.col("header_line"))
+    names = F.coalesce(F.when(line != "", csv_fields(line)), F.array())
     required = F.when(_for_training(), F.lit(list(LABELLED_COLUMNS))).otherwise(F.lit(list(INPUT_COLUMNS)))
     return (
         uploads.withColumn("header", names)
