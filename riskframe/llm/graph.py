@@ -34,7 +34,8 @@ class GraphSettings:
 def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """Give the edge table of single-precision points, which should come in random order.
 
-    Its last column is a ring through all points, so that pruning can leave none of them unreachable.
+    Its last two columns are a ring through all points, so that pruning can leave none of them unreachable. The ring
+    follows a projection, which makes neighbours of coinciding points; pruning keeps an edge to only one of those.
     """
     count, degree = len(points), settings.degree
     numbers = np.arange(count)
@@ -51,8 +52,10 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
 
     crowded = np.flatnonzero(edges[:, degree] != numbers)
     edges[crowded, :degree] = robust_prune(points, crowded, edges[crowded], settings)
-    ring = np.roll(numbers, -1)
-    return np.column_stack([np.where(edges == ring[:, None], numbers[:, None], edges)[:, :degree], ring])
+    around = np.argsort(points @ np.random.default_rng(0).normal(size=points.shape[1]), kind="stable")
+    ring = np.column_stack([np.roll(around, 1), np.roll(around, -1)])[np.argsort(around)]
+    on_ring = (edges[:, :degree, None] == ring[:, None]).any(axis=2)
+    return np.column_stack([np.where(on_ring, numbers[:, None], edges[:, :degree]), ring])
 
 
 def beam_search(

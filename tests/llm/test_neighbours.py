@@ -52,10 +52,17 @@ def test_a_beam_as_wide_as_the_shard_reaches_each_point_once():
     points = np.random.default_rng(5).normal(size=(300, 8)).astype(np.float32)
     edges = build_graph(points, GraphSettings(degree=3, build_beam=4))
     beams, _ = beam_search(points, edges, points[:2], 300)
-    assert edges.shape == (300, 4)
+    assert edges.shape == (300, 5)
     assert beams[1].tolist() == np.argsort(((points - points[1]) ** 2).sum(axis=1)).tolist()
 
 
+def test_all_of_many_coinciding_points_are_found():
+    points = np.random.default_rng(6).normal(size=(3000, 16)).astype(np.float32)
+    points[::100] = points[0]
+    beams, _ = beam_search(points, build_graph(points, GraphSettings()), points[:1], 40)
+    assert sorted(beams[0, :30]) == list(range(0, 3000, 100))
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (4, [2, 0]), (3, [1e300, 0]), (2, [0, 1e-300]), (5, [1, 1, 1])]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
