@@ -35,6 +35,8 @@ CONTENT_TAGS = frozenset(["article", "main"])
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # Elements that are paragraphs, or parts of one list or table, rather than containers.
 PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary tbody th thead tr".split())
+# Siblings that belong to the text beside them, however short they are.
+RUNNING_TEXT_TAGS = PARAGRAPH_TAGS | frozenset("blockquote dl figure ol ul".split())
 
 MIN_PARAGRAPH_CHARS = 25
 CHARS_PER_POINT = 100
@@ -151,7 +153,7 @@ def _with_siblings(
 ) -> set[Element]:
     """Give the best container and the siblings that continue it.
 
-    Within an article element all siblings do. Elsewhere a sibling must be a heading or a paragraph, be built like
+    Within an article element all siblings do. Elsewhere a sibling must be running text, be built like
     the best container, or score a good part of its points.
     """
     around = best
@@ -170,7 +172,8 @@ def _with_siblings(
         if density.get(sibling, 1) > MAX_LINK_DENSITY or best.tag == "main":
             return False
         is_alike = (sibling.tag, _names(sibling)) == (best.tag, _names(best)) and (_names(best) or best.tag != "div")
-        return sibling.tag in PARAGRAPH_TAGS or is_alike or points[sibling] * (1 - density[sibling]) >= least_points
+        scores_well = points[sibling] * (1 - density[sibling]) >= least_points
+        return sibling.tag in RUNNING_TEXT_TAGS or is_alike or scores_well
 
     return {best, *(element for element in elements if element.parent is best.parent and continues(element))}
 
