@@ -4,6 +4,9 @@ A stage takes a session, the documents that the stage before it kept, and the fo
 last return documents with the columns that they were given.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,11 @@ from riskframe.llm.language import keep_identified, train_language_model
 from riskframe.llm.line_dedup import drop_shared_lines
 from riskframe.llm.segmentation import encode, load_vocabulary
 from riskframe.llm.tables import read_texts
-from riskframe.runtime import materialize, scratch_tables
+from riskframe.locations import size_in_bytes
+from riskframe.runtime import get_session, materialize, scratch_tables, size_shuffles
 from riskframe.schema import all_columns
-from riskframe.sources.readers import read_table
+from riskframe.sources.readers import read_table, table_location
+from riskframe.sources.writers import write_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +70,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for number, (_, stage) in enumerate(STAGES, 1):
             docs = materialize(stage(spark, docs, sf_dir), outlive_block=number == len(STAGES))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables and write the encoded documents."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="location of the Parquet table to write")
+    arguments = parser.parse_args(argv)
+    spark = get_session()
+    size_shuffles(spark, size_in_bytes(spark, table_location(arguments.tables, "documents")))
+    with scratch_tables():
+        write_table(run(spark, arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

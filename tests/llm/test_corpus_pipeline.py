@@ -54,8 +54,9 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, corpus_dir)
     assert {row[name] for row in records(docs) for name in clashing} == {"mine"}
 
 
-def test_the_ids_spell_the_cleaned_documents(spark, corpus_dir):
-    encoded = corpus_pipeline.run(spark, corpus_dir)
+def test_the_ids_spell_the_cleaned_documents(spark, corpus_dir, tmp_path):
+    corpus_pipeline.main([corpus_dir, str(tmp_path)])
+    encoded = spark.read.parquet(str(tmp_path))
     texts = by_key(encoded.select("doc_id", decode("ids", load_vocabulary()).alias("text")), "doc_id")
     assert {number: row["text"] for number, row in texts.items()} == {0: TEXTS[0][0], 1: OTHER, 7: TEXTS[7][0]}
 
