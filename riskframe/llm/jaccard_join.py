@@ -190,13 +190,17 @@ def _tile_links(described: DataFrame, placed: DataFrame, similarity: Similarity)
     presence = materialize(presence.distinct())
     units = presence.selectExpr("band", "unit AS other").distinct()
     meetings = presence.join(units, "band").where("unit < other OR block = other").withColumnRenamed("block", "left")
-    tiles = meetings.join(presence.toDF("band", "other", "right"), ["band", "other"]).select("left", "right").distinct()
+    meetings = meetings.join(presence.toDF("band", "other", "right"), ["band", "other"])
+    between_two = F.col("left") != F.col("right")
+    tiles = meetings.groupBy("left", "right").agg(F.collect_set(F.when(between_two, F.col("band"))).alias("common"))
     seats = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
 
     compare = partial(
         _compare_tile, schema=arrow_schema_of(_LINKS), similarity=similarity, least_matches=similarity.least_matches()
     )
-    seated = described.join(placed.select("id", "copies", "block"), "id").join(seats, "block")
+    # A set goes only to the tiles in which it has a candidate, so a small block does not draw all of a large one.
+    members = described.join(placed.select("id", "copies", "shared_bands", "block"), "id").join(seats, "block")
+    seated = members.where(~between_two | F.arrays_overlap("shared_bands", "common")).drop("shared_bands", "common")
     return seated.groupBy("left", "right").applyInArrow(lambda tile: compare(tile), _LINKS)
 
 
