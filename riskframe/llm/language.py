@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.arrays import mix, offsets_of, owners_of, ranges, run_starts, sums, to_lists
+from riskframe.llm.arrays import cut, mix, offsets_of, owners_of, ranges, run_starts, sums, to_lists
 from riskframe.llm.crf import expectations, marginals
 from riskframe.llm.examples import draw_by
 from riskframe.llm.frames import SLICE_BYTES, Columns, annotate, text_of, unused_name
@@ -34,6 +34,8 @@ AFFIX_BYTES = (2, 3, 4)
 # The lexicon lists the words seen this often, by their main language and the quarter in which its share lies.
 MIN_LEXICON_COUNT = 3
 
+# A longer run of letters is trained on as several words, which bounds the work of a step.
+TRAINING_WORD_BYTES = 64
 STEPS_PER_LANGUAGE = 30
 CHAINS_PER_STEP = 64
 CHAIN_WORDS = 32
@@ -70,7 +72,9 @@ def train_language_model(
     sample = _draw_sample(docs, id_column, text_column, language_column, sample_docs, sample_bytes)
     languages, labels = np.unique(sample["language"].to_numpy(), return_inverse=True)
     words = split_words(lower_case(sample["text"].combine_chunks()), is_letter)
-    hashes, labels = words.hashes(), labels.repeat(words.counts)
+    owners, skipped, lengths = cut(words.lengths, TRAINING_WORD_BYTES)
+    starts = words.starts[owners] + skipped - offsets_of(words.lengths)[owners]
+    hashes, labels = hash_bytes(words.data, starts, lengths), labels.repeat(words.counts)[owners]
     sizes = np.bincount(labels, minlength=len(languages))
 
     shape = (len(languages), len(languages))
@@ -83,7 +87,7 @@ def train_language_model(
     squares = np.full_like(weights, 0.1), np.ones(shape)
     for _ in range(STEPS_PER_LANGUAGE * len(languages)):
         drawn = _spliced_words(sizes, random)
-        features = _Features(words.data, words.starts[drawn], words.lengths[drawn], hashes[drawn], model.lexicon)
+        features = _Features(words.data, starts[drawn], lengths[drawn], hashes[drawn], model.lexicon)
         _take_step(model, features, labels[drawn], *squares)
     return model
 

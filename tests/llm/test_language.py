@@ -73,6 +73,14 @@ def test_the_sample_is_bounded_and_independent_of_the_partitioning(labelled):
     assert drawn(labelled, 60, 10**4) == drawn(labelled.repartition(5), 60, 10**4)
 
 
+def test_a_language_written_without_spaces_is_learned_from_one_long_run(spark):
+    chance = random.Random(22)
+    rows = [(1, "".join(chance.choices("山川日月水火", k=100_000)), "han"), (2, prose(chance, 500), "ka")]
+    model = train_language_model(small_frame(spark, rows, LABELLED))
+    found = identify_languages(documents(spark, ["日月山", "火水" * 50_000, "kari tomu"]), model)
+    assert column(found.orderBy("doc_id"), "lang_pred") == ["han", "han", "ka"]
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     texts = [None, "", "12 + 3 😀 \u0301", "kari tomu", "kari tomu", "zorvëx", "kari tomu zorvëx üghdré"]
     rows = [(number, text, "x", "y") for number, text in enumerate(texts)]
