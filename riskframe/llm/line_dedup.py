@@ -9,6 +9,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.barriers import computed_once
 from riskframe.llm.frames import attach, identified_texts, text_of, unused_name
 from riskframe.llm.words import WHITE_SPACE
 from riskframe.runtime import materialize, scratch_tables
@@ -65,7 +66,7 @@ def drop_shared_lines(
         lambda found: {lines: F.split(text_of(text_column), "\n"), bitmap: F.coalesce(found.keep_bitmap, F.array())},
     )
     outcome = {
-        text_column: F.array_join(_kept_lines(F.col(lines), F.col(bitmap)), "\n"),
+        text_column: computed_once(F.array_join(_kept_lines(F.col(lines), F.col(bitmap)), "\n")),
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.aggregate(bitmap, F.lit(0), lambda n, w: n + WORD_BITS - F.bit_count(w.bits)).cast("long"),
     }

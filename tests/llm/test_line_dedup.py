@@ -49,6 +49,11 @@ def test_hashes_are_sorted_in_ranges_without_python(spark):
     assert "Python" not in plan + physical_plan(drop_shared_lines(docs))
 
 
+def test_filtering_the_result_does_not_split_a_text_again(spark):
+    kept = drop_shared_lines(documents(spark, ["the shared line"] * 2))
+    assert physical_plan(kept.where("text != ''")).count("split(") == 1
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(number, "the shared line", "x", "y", "z") for number in (None, 1, 1, 2, 2)]
     docs = small_frame(spark, rows, f"{DOCUMENTS}, id string, keep_bitmap string, n_lines string")
