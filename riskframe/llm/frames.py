@@ -23,7 +23,10 @@ BATCH_BYTES = 4 * 2**20
 # Spark's hash table of this many ids takes about 100 MB.
 MAX_BROADCAST_IDS = 2_000_000
 
+TEXT_KEY = ["id", "version"]
+
 Columns = Sequence[np.ndarray | pa.Array | list]
+Key = dict[str, Column]
 
 
 def text_of(column: str) -> Column:
@@ -48,20 +51,40 @@ def unused_name() -> str:
 
 def identified_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Give ``id`` and ``text`` of the rows that have an id."""
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), text_of(text_column).alias("text"))
+    return keyed_texts(docs, id_key(id_column), text_column)
+
+
+def id_key(id_column: str) -> Key:
+    """Name each document by its ``id``."""
+    return {"id": F.col(id_column).cast("long")}
+
+
+def text_key(docs: DataFrame, id_column: str, text_column: str) -> Key:
+    """Name each text by ``id`` and ``version``, so that positions found in one never apply to another of that id.
+
+    If any id repeats, the version is a hash of the text. Otherwise it is 0, which adds next to nothing to a shuffle.
+    """
+    key = id_key(id_column)
+    repeated = docs.groupBy(key["id"].alias("id")).count().where("id IS NOT NULL AND count > 1")
+    return key | {"version": F.lit(0).cast("long") if repeated.isEmpty() else F.xxhash64(text_of(text_column))}
+
+
+def keyed_texts(docs: DataFrame, key: Key, text_column: str) -> DataFrame:
+    """Give the columns of the key, and ``text``, of the rows that have an id."""
+    rows = docs.select(*(part.alias(name) for name, part in key.items()), text_of(text_column).alias("text"))
     return rows.where(F.col("id").isNotNull())
 
 
-def attach(docs: DataFrame, id_column: str, findings: DataFrame, derive: Callable[[Column], dict]) -> DataFrame:
+def attach(docs: DataFrame, key: Key, findings: DataFrame, derive: Callable[[Column], dict]) -> DataFrame:
     """Add the columns that ``derive`` makes of each document's row in ``findings``, a struct or null.
 
-    ``findings`` has at most one row per ``id``. Its column names never meet those of ``docs``. It grows with the
+    ``findings`` has at most one row per key. Its column names never meet those of ``docs``. It grows with the
     corpus and is far larger in memory than in its files, so Spark is kept from broadcasting it by its file size.
     """
-    key, found = unused_name(), unused_name()
-    packed = findings.select(F.col("id").alias(key), F.struct("*").alias(found))
-    joined = docs.join(packed.hint("merge"), F.col(id_column) == F.col(key), "left")
-    return joined.withColumns(derive(F.col(found))).drop(key, found)
+    found = unused_name()
+    packed = findings.select(F.struct("*").alias(found))
+    joined = docs.join(packed.hint("merge"), [part == F.col(found)[name] for name, part in key.items()], "left")
+    return joined.withColumns(derive(F.col(found))).drop(found)
 
 
 def filter_by_ids(

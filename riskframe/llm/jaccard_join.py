@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import from_lists, lists_to_matrix, matrix_to_lists, mix, sums, to_lists
 from riskframe.llm.components import connected_components
-from riskframe.llm.frames import Columns, arrow_schema_of, as_batch, attach, filter_by_ids, identified_texts, map_texts
+from riskframe.llm.frames import (
+    Columns,
+    arrow_schema_of,
+    as_batch,
+    attach,
+    filter_by_ids,
+    id_key,
+    identified_texts,
+    map_texts,
+)
 from riskframe.llm.minhash import Similarity, Sketches, band_hashes, pruning_values, shingle_sets, similar_pairs
 from riskframe.llm.phases import in_phases
 from riskframe.runtime import materialize
@@ -55,7 +64,7 @@ def similarity_classes(
     linked = _linked_documents(identified_texts(docs, id_column, text_column), similarity, block_sets)
     return attach(
         docs,
-        id_column,
+        id_key(id_column),
         linked,
         lambda found: {
             "class_id": F.coalesce(found.class_id, F.col(id_column)),

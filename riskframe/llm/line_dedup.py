@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.barriers import computed_once
-from riskframe.llm.frames import attach, identified_texts, text_of, unused_name
+from riskframe.llm.frames import TEXT_KEY, attach, keyed_texts, text_key, text_of, unused_name
 from riskframe.llm.words import WHITE_SPACE
 from riskframe.runtime import materialize, scratch_tables
 
@@ -29,20 +29,12 @@ _HASH = ["high", "low"]
 def keep_bitmaps(
     docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Give ``id`` and ``keep_bitmap`` of each document that loses a line; see ``drop_shared_lines`` for which.
+    """Give the ``text_key`` and ``keep_bitmap`` of each text that loses a line; see ``drop_shared_lines`` for which.
 
     Bit ``i`` of word ``w`` tells whether line ``64 * w + i`` stays. Words of all ones are left out, so the
     bitmap is a rising list of ``(word, bits)``.
     """
-    with scratch_tables():
-        lines = materialize(_hashed_lines(identified_texts(docs, id_column, text_column), min_key_length))
-        words = (
-            _later_occurrences(lines)
-            .groupBy("id", F.expr(f"int(position div {WORD_BITS})").alias("word"))
-            .agg(F.expr(f"~bit_or(shiftleft(1L, position % {WORD_BITS}))").alias("bits"))
-        )
-        bitmaps = words.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("keep_bitmap"))
-        return materialize(bitmaps, outlive_block=True)
+    return _bitmaps(keyed_texts(docs, text_key(docs, id_column, text_column), text_column), min_key_length)
 
 
 def drop_shared_lines(
@@ -54,15 +46,15 @@ def drop_shared_lines(
     A-Z in lower case. Keys shorter than ``min_key_length`` always stay, as do repeats within the first document.
 
     Every row is returned. A null or empty text is one empty line, and comes back empty. A row without an id takes
-    no part and keeps its lines. Rows with the same id count as one document and lose the same lines. Other
-    columns pass through, unless they are named like the new ones.
+    no part and keeps its lines. Rows with the same id count as one document, and each loses just its own shared
+    lines. Other columns pass through, unless they are named like the new ones.
     """
-    bitmaps = keep_bitmaps(docs, min_key_length, id_column, text_column)
+    key = text_key(docs, id_column, text_column)
     lines, bitmap = unused_name(), unused_name()
     marked = attach(
         docs,
-        id_column,
-        bitmaps,
+        key,
+        _bitmaps(keyed_texts(docs, key, text_column), min_key_length),
         lambda found: {lines: F.split(text_of(text_column), "\n"), bitmap: F.coalesce(found.keep_bitmap, F.array())},
     )
     outcome = {
@@ -73,13 +65,25 @@ def drop_shared_lines(
     return marked.withColumns(outcome).drop(lines, bitmap)
 
 
+def _bitmaps(texts: DataFrame, min_key_length: int) -> DataFrame:
+    with scratch_tables():
+        bitmaps = (
+            _later_occurrences(materialize(_hashed_lines(texts, min_key_length)))
+            .groupBy(*TEXT_KEY, F.expr(f"int(position div {WORD_BITS})").alias("word"))
+            .agg(F.expr(f"~bit_or(shiftleft(1L, position % {WORD_BITS}))").alias("bits"))
+            .groupBy(TEXT_KEY)
+            .agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("keep_bitmap"))
+        )
+        return materialize(bitmaps, outlive_block=True)
+
+
 def _hashed_lines(texts: DataFrame, min_key_length: int) -> DataFrame:
     """Give the place and a 128-bit hash of every key that is long enough."""
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+    lines = texts.select(*TEXT_KEY, F.posexplode(F.split("text", "\n")).alias("position", "line"))
     stripped = F.btrim("line", F.lit(WHITE_SPACE))
     key = F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase)
-    keyed = lines.where(F.length(stripped) >= min_key_length).select("id", "position", key.alias("key"))
-    return keyed.select(F.xxhash64("key").alias("high"), F.xxhash64(F.lit(1), "key").alias("low"), "id", "position")
+    keyed = lines.where(F.length(stripped) >= min_key_length).select(*TEXT_KEY, "position", key.alias("key"))
+    return keyed.withColumns({"high": F.xxhash64("key"), "low": F.xxhash64(F.lit(1), "key")}).drop("key")
 
 
 def _later_occurrences(lines: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def _later_occurrences(lines: DataFrame) -> DataFrame:
         .sortWithinPartitions(*run, "id", "position")
         .withColumn("first_id", F.coalesce("owner", F.first("id").over(in_order)))
         .where("id > first_id")
-        .select("id", "position")
+        .select(*TEXT_KEY, "position")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.errors import InputError
 from riskframe.llm.arrays import merge_spans, mix, offsets_of, owners_of, ranges, run_starts
-from riskframe.llm.frames import Columns, attach, identified_texts, map_texts, text_of, unused_name
+from riskframe.llm.frames import TEXT_KEY, Columns, attach, keyed_texts, map_texts, text_key, text_of, unused_name
 from riskframe.llm.phases import in_phases
 from riskframe.llm.words import hash_sequences, split_words
 from riskframe.runtime import materialize
@@ -29,7 +29,7 @@ PERIODS = (1, 3, 7, 13, 21, 31)
 MIN_ANCHOR_WORDS = 8
 
 _SLICE_BYTES = 4 * 2**20
-_SIGHTINGS = "high long, low int, id long, start int, repeated_words int"
+_SIGHTINGS = "high long, low int, id long, version long, start int, repeated_words int"
 
 
 def difference_cover(period: int) -> tuple[int, ...]:
@@ -41,23 +41,12 @@ def difference_cover(period: int) -> tuple[int, ...]:
 def repeated_spans(
     docs: DataFrame, window: int = WINDOW_WORDS, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Give ``id`` and ``spans`` of each document in which a window of words starts that also starts elsewhere.
+    """Give the ``text_key`` and ``spans`` of each text in which a window of words starts that also starts elsewhere.
 
     ``spans`` lists the ``(start, stop)`` of the words that such windows cover, counted from 0 and in order.
     Windows count as equal if their 96-bit hashes are.
     """
-    if window < 1:
-        raise InputError("A window must have at least one word.")
-    period = max(period for period in PERIODS if period == 1 or window - period + 1 >= MIN_ANCHOR_WORDS)
-    anchor = window - period + 1
-    texts = identified_texts(docs, id_column, text_column)
-
-    with in_phases(docs.sparkSession):
-        find_anchors = partial(_anchors, size=anchor, window=window, period=period, cover=difference_cover(period))
-        shared = materialize(_repeated(map_texts(texts, find_anchors, _SIGHTINGS, _SLICE_BYTES), anchor, ["high"]))
-        extend = partial(_extended_windows, window=window, reach=period - 1)
-        windows = map_texts(texts.join(shared.hint("merge"), "id"), extend, _SIGHTINGS, _SLICE_BYTES)
-        return materialize(_repeated(windows, window, ["high", "low"]), outlive_block=True)
+    return _spans(keyed_texts(docs, text_key(docs, id_column, text_column), text_column), window)
 
 
 def remove_repeated_passages(
@@ -69,15 +58,16 @@ def remove_repeated_passages(
     by one space. A repeat within one document counts, also if it overlaps itself.
 
     Every row is returned. A null or empty text has no words and comes back empty. A row without an id takes no
-    part and keeps its words. Rows with the same id lose the same positions, and a repeated row repeats all its
-    windows. Other columns pass through, unless they are named like the new ones.
+    part and keeps its words. Rows with the same id are each judged by their own text, so a repeated row repeats all
+    its windows. Other columns pass through, unless they are named like the new ones.
     """
+    key = text_key(docs, id_column, text_column)
     words, spans = unused_name(), unused_name()
     all_words = F.regexp_extract_all(text_of(text_column), F.lit(r"[^\x20\x09-\x0D]+"), 0)
     marked = attach(
         docs,
-        id_column,
-        repeated_spans(docs, window, id_column, text_column),
+        key,
+        _spans(keyed_texts(docs, key, text_column), window),
         lambda found: {words: all_words, spans: F.coalesce(found.spans, F.array())},
     )
     kept = unused_name()
@@ -89,6 +79,20 @@ def remove_repeated_passages(
     return marked.withColumn(kept, _outside(F.col(words), F.col(spans))).withColumns(outcome).drop(words, spans, kept)
 
 
+def _spans(texts: DataFrame, window: int) -> DataFrame:
+    if window < 1:
+        raise InputError("A window must have at least one word.")
+    period = max(period for period in PERIODS if period == 1 or window - period + 1 >= MIN_ANCHOR_WORDS)
+    anchor = window - period + 1
+
+    with in_phases(texts.sparkSession):
+        find_anchors = partial(_anchors, size=anchor, window=window, period=period, cover=difference_cover(period))
+        shared = materialize(_repeated(map_texts(texts, find_anchors, _SIGHTINGS, _SLICE_BYTES), anchor, ["high"]))
+        extend = partial(_extended_windows, window=window, reach=period - 1)
+        windows = map_texts(texts.join(shared.hint("merge"), TEXT_KEY), extend, _SIGHTINGS, _SLICE_BYTES)
+        return materialize(_repeated(windows, window, ["high", "low"]), outlive_block=True)
+
+
 def _anchors(rows: pa.RecordBatch, size: int, window: int, period: int, cover: tuple[int, ...]) -> Columns:
     """Hash ``size`` words at each cover position of the texts that are long enough to hold a window."""
     words = split_words(rows["text"])
@@ -97,7 +101,7 @@ def _anchors(rows: pa.RecordBatch, size: int, window: int, period: int, cover: t
     on_cover = np.isin(np.arange(period), cover)[ranges(0, places) % period]
     starts = ranges(offsets[:-1], places)[on_cover]
     hashes = hash_sequences(words.hashes(), starts, size)
-    return _sightings(rows["id"].to_numpy(), offsets, starts, size, hashes, np.zeros_like(hashes))
+    return _sightings(rows, offsets, starts, size, hashes, np.zeros_like(hashes))
 
 
 def _extended_windows(rows: pa.RecordBatch, window: int, reach: int) -> Columns:
@@ -111,11 +115,11 @@ def _extended_windows(rows: pa.RecordBatch, window: int, reach: int) -> Columns:
     is_start[ranges(offsets[owners] + firsts, np.maximum(lasts - firsts + 1, 0))] = True
     starts = np.flatnonzero(is_start)
     high, low = (hash_sequences(words.hashes(seed), starts, window) for seed in (0, 1))
-    return _sightings(rows["id"].to_numpy(), offsets, starts, window, high, low)
+    return _sightings(rows, offsets, starts, window, high, low)
 
 
 def _sightings(
-    ids: np.ndarray, offsets: np.ndarray, starts: np.ndarray, size: int, high: np.ndarray, low: np.ndarray
+    rows: pa.RecordBatch, offsets: np.ndarray, starts: np.ndarray, size: int, high: np.ndarray, low: np.ndarray
 ) -> Columns:
     """Pre-aggregate a slice's hashes, so that however frequent one is, the slice sends it on only once.
 
@@ -131,26 +135,28 @@ def _sightings(
     places = np.concatenate([starts[firsts], span_starts])
     owners = owners_of(np.diff(offsets))[places]
     positions = places - offsets[owners]
-    scattered = mix(mix(ids[owners[len(firsts) :]]) + positions[len(firsts) :].astype(np.uint64))
+    ids, versions = (rows[name].to_numpy()[owners] for name in TEXT_KEY)
+    settled = slice(len(firsts), None)
+    scattered = mix(mix(ids[settled] ^ versions[settled]) + positions[settled].astype(np.uint64))
     high, low = (np.concatenate([part[firsts], scattered]) for part in (high, low))
     repeated_words = np.concatenate([np.zeros_like(firsts), span_stops - span_starts])
-    return high.view(np.int64), low.astype(np.int32), ids[owners], positions, repeated_words
+    return high.view(np.int64), low.astype(np.int32), ids, versions, positions, repeated_words
 
 
 def _repeated(sightings: DataFrame, size: int, key: list[str]) -> DataFrame:
     """Keep the sightings whose hash recurs, and merge the words that they cover into ``spans`` per document."""
     counted = sightings.withColumn("copies", F.count("*").over(Window.partitionBy(key)))
     covered = counted.where("copies > 1 OR repeated_words > 0").select(
-        "id", "start", (F.col("start") + F.greatest("repeated_words", F.lit(size))).alias("stop")
+        *TEXT_KEY, "start", (F.col("start") + F.greatest("repeated_words", F.lit(size))).alias("stop")
     )
-    in_order = Window.partitionBy("id").orderBy("start", "stop")
+    in_order = Window.partitionBy(TEXT_KEY).orderBy("start", "stop")
     after_gap = F.col("start") > F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         covered.withColumn("after_gap", after_gap)
         .withColumn("span", F.count_if("after_gap").over(in_order))
-        .groupBy("id", "span")
+        .groupBy(*TEXT_KEY, "span")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-        .groupBy("id")
+        .groupBy(TEXT_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
     )
 

@@ -3,7 +3,7 @@
 import random
 
 from riskframe.llm import line_dedup
-from riskframe.llm.frames import identified_texts
+from riskframe.llm.frames import keyed_texts, text_key
 from riskframe.llm.line_dedup import drop_shared_lines, keep_bitmaps
 from riskframe.runtime import small_frame
 from tests.llm.support import DOCUMENTS, documents, physical_plan
@@ -38,12 +38,13 @@ def test_a_bitmap_lists_only_the_words_with_a_dropped_line(spark):
     lines = [f"its own line {number}" for number in range(1000)]
     lines[1] = lines[703] = "the shared line"
     bitmaps = records(keep_bitmaps(documents(spark, ["the shared line\nthe shared line", "\n".join(lines)])))
-    assert bitmaps == [{"id": 1, "keep_bitmap": [{"word": 0, "bits": ~2}, {"word": 10, "bits": 2**63 - 1}]}]
+    words = [{"word": 0, "bits": ~2}, {"word": 10, "bits": 2**63 - 1}]
+    assert bitmaps == [{"id": 1, "version": 0, "keep_bitmap": words}]
 
 
 def test_hashes_are_sorted_in_ranges_without_python(spark):
     docs = documents(spark, ["the shared line"] * 2)
-    lines = line_dedup._hashed_lines(identified_texts(docs, "doc_id", "text"), 10)
+    lines = line_dedup._hashed_lines(keyed_texts(docs, text_key(docs, "doc_id", "text"), "text"), 10)
     plan = physical_plan(line_dedup._later_occurrences(lines))
     assert plan.partition("Window")[2].partition("Exchange ")[2].startswith("rangepartitioning")
     assert "Python" not in plan + physical_plan(drop_shared_lines(docs))
@@ -62,5 +63,13 @@ def test_odd_rows_and_clashing_columns(spark):
     assert {(row["id"], row["keep_bitmap"], row["n_lines"]) for row in kept} == {("x", "y", 1)}
 
 
+def test_texts_with_the_same_id_lose_only_their_own_shared_lines(spark):
+    rows = [(1, "the shared line"), (2, "the shared line\na line of the first"), (2, None)]
+    rows += [(2, "a line of the second\nthe shared line")]
+    kept = records(drop_shared_lines(small_frame(spark, rows, DOCUMENTS)).where("doc_id = 2"))
+    dropped = {row["text"]: row["n_dropped"] for row in kept}
+    assert dropped == {"a line of the first": 1, "a line of the second": 1, "": 0}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert by_key(drop_shared_lines(documents(spark, [])), "doc_id") == {}

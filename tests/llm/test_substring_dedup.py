@@ -55,7 +55,7 @@ def test_a_shortest_match_is_found_at_every_pair_of_offsets(spark):
 def test_spans_name_the_repeated_words(spark):
     passage = distinct_words(40)
     spans = repeated_spans(documents(spark, [" ".join(["a", *passage, "b", *passage]), "nothing repeats"]))
-    assert records(spans) == [{"id": 0, "spans": [{"start": 1, "stop": 41}, {"start": 42, "stop": 82}]}]
+    assert records(spans) == [{"id": 0, "version": 0, "spans": [{"start": 1, "stop": 41}, {"start": 42, "stop": 82}]}]
 
 
 def test_odd_rows_and_clashing_columns(spark):
@@ -63,9 +63,18 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(*row, "x", "y", "z") for row in [(None, first), (1, first), (2, second), (2, second), (2, "short")]]
     docs = small_frame(spark, rows, f"{DOCUMENTS}, id string, spans string, n_words string")
     kept = records(remove_repeated_passages(docs).orderBy("doc_id", "n_words"))
-    assert [row["n_removed"] for row in kept] == [0, 0, 1, 40, 40]
+    assert [row["n_removed"] for row in kept] == [0, 0, 0, 40, 40]
     assert {(row["id"], row["spans"]) for row in kept} == {("x", "y")}
 
 
+@pytest.mark.parametrize("rows_per_batch", [1, 1000])
+def test_texts_with_the_same_id_lose_only_their_own_repeats(spark, configure, rows_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    passage, first, second, third = (" ".join(distinct_words(40, label)) for label in "pabc")
+    texts = [f"{passage} {first}", f"{second} {passage}", third]
+    kept = remove_repeated_passages(small_frame(spark, [(7, text) for text in texts], DOCUMENTS))
+    assert sorted(column(kept, "text")) == [first, second, third]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert by_key(remove_repeated_passages(documents(spark, [])), "doc_id") == {}
