@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskframe.llm.frames import Columns, annotate
-from riskframe.llm.markup import HEADINGS, Block, Element, parse
+from riskframe.llm.markup import BLOCK_TAGS, HEADINGS, Block, Element, parse
 
 # What marks page furniture: tags, ARIA roles, and words in a class or id.
 FURNITURE_TAGS = frozenset(
@@ -35,8 +35,11 @@ CONTENT_TAGS = frozenset(["article", "main"])
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # Elements that are paragraphs, or parts of one list or table, rather than containers.
 PARAGRAPH_TAGS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary tbody th thead tr".split())
+CONTAINER_TAGS = BLOCK_TAGS - PARAGRAPH_TAGS
 # Siblings that belong to the text beside them, however short they are.
 RUNNING_TEXT_TAGS = PARAGRAPH_TAGS | frozenset("blockquote dl figure ol ul".split())
+# Containers that may hold anything, so that two of them are not alike by their tag alone.
+LAYOUT_TAGS = frozenset(["div", "td"])
 
 MIN_PARAGRAPH_CHARS = 25
 CHARS_PER_POINT = 100
@@ -47,6 +50,11 @@ CONTENT_BONUS = 25
 SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
 
+# The usual headings of reader comments.
+_COMMENTS_TITLE = re.compile(
+    r"(\d+ (comments?|repl(y|ies)|responses?)|(reader |user )?comments( \(\d+\))?|leave a (comment|reply)):?",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -64,9 +72,10 @@ def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 def main_text(page: str) -> str:
     """Give the main text of one page."""
     elements, blocks = parse(page.removeprefix("\N{BYTE ORDER MARK}"))
-    paragraphs = _paragraphs(elements, blocks)
+    paragraphs = _paragraphs(elements, blocks, set()) or _paragraphs(elements, blocks, _forms_with_content(elements))
     if not paragraphs:
         return ""
+    paragraphs = _without_titled_comments(elements, paragraphs)
     density = _link_densities(elements, paragraphs)
     points = _points(paragraphs)
     best = max(points, key=lambda element: (points[element] + _bonus(element)) * (1 - density[element]))
@@ -95,10 +104,10 @@ class _Paragraph:
         return self.link_chars < len(self.text) or self.element.tag in HEADINGS
 
 
-def _paragraphs(elements: list[Element], blocks: list[Block]) -> list[_Paragraph]:
-    """Give the blocks that have text outside the page's furniture."""
+def _paragraphs(elements: list[Element], blocks: list[Block], layout: set[Element]) -> list[_Paragraph]:
+    """Give the blocks that have text outside the page's furniture, which the ``layout`` elements are no part of."""
     # Whatever it is called, an element around the marked main content is layout.
-    around_content = set()
+    around_content = set(layout)
     for element in reversed(elements):
         is_article_title = element.tag == "h1" and _bonus(element.parent) and not _is_furniture(element.parent)
         if element in around_content or element.tag == "main" or is_article_title:
@@ -121,6 +130,32 @@ def _paragraphs(elements: list[Element], blocks: list[Block]) -> list[_Paragraph
     return paragraphs
 
 
+def _forms_with_content(elements: list[Element]) -> set[Element]:
+    """Give the forms around a container that is marked as content. Some sites put each whole page in a form."""
+    around = set()
+    for element in reversed(elements):
+        if element in around or element.tag in CONTAINER_TAGS and _bonus(element):
+            around.add(element.parent)
+    return {element for element in elements if element.tag == "form" and element in around}
+
+
+def _without_titled_comments(elements: list[Element], paragraphs: list[_Paragraph]) -> list[_Paragraph]:
+    """Drop the unmarked containers that follow other text and open with a heading such as "3 comments"."""
+    begun, comments = set(), set()
+    for paragraph in paragraphs:
+        element = paragraph.element
+        opens_container = element.tag in HEADINGS and begun and element.parent not in begun
+        if opens_container and _COMMENTS_TITLE.fullmatch(paragraph.text) and not _bonus(element.parent):
+            comments.add(element.parent)
+        while element and element not in begun:
+            begun.add(element)
+            element = element.parent
+    for element in elements:
+        if element.parent in comments:
+            comments.add(element)
+    return [paragraph for paragraph in paragraphs if paragraph.element not in comments]
+
+
 def _link_densities(elements: list[Element], paragraphs: list[_Paragraph]) -> dict[Element, float]:
     """Give the share of links in the text of each element that has any text."""
     chars, link_chars = Counter(), Counter()
@@ -167,11 +202,12 @@ def _with_siblings(
     least_points = SIBLING_SHARE * (points[best] + _bonus(best))
     while best.parent and parts[best.parent] == 1 and best.tag != "main":
         best = best.parent
+    is_distinctive = _names(best) or best.tag not in LAYOUT_TAGS
 
     def continues(sibling: Element) -> bool:
         if density.get(sibling, 1) > MAX_LINK_DENSITY or best.tag == "main":
             return False
-        is_alike = (sibling.tag, _names(sibling)) == (best.tag, _names(best)) and (_names(best) or best.tag != "div")
+        is_alike = (sibling.tag, _names(sibling)) == (best.tag, _names(best)) and is_distinctive
         scores_well = points[sibling] * (1 - density[sibling]) >= least_points
         return sibling.tag in RUNNING_TEXT_TAGS or is_alike or scores_well
 

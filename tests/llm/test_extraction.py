@@ -72,3 +72,24 @@ def test_odd_rows_and_clashing_columns(spark):
     texts = [row["text"] for row in records(extract_main_text(rows).orderBy("n"))]
     assert texts == ["", "", "", "plain", "plain", "\n".join([FIRST] * 20_000)]
     assert records(extract_main_text(rows.limit(0))) == []
+
+
+@pytest.mark.parametrize("title", ["Comments", "2 comments", "Reader comments (2)", "Leave a reply"])
+def test_comments_are_known_by_their_heading_alone(title):
+    assert main_text(f"<div>{STORY}</div><div><h3>{title}</h3><p>{CHATTER}</div>") == f"{FIRST}\n{SECOND}"
+
+
+def test_an_articles_own_heading_about_comments_stays():
+    page = f"<div><h2>Comments</h2>{STORY}<h2>Comments</h2>{STORY}</div>"
+    assert main_text(page).split("\n") == ["Comments", FIRST, SECOND] * 2
+
+
+def test_the_other_columns_of_a_layout_table_go():
+    page = f"<table><tr><td><a href=/>Home</a><td>{STORY}<td>Buy our mugs today</table>"
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+def test_a_page_that_lies_in_one_form_keeps_its_content():
+    page = f"<form><div id=menu>Home</div><div id=content>{STORY}</div><button>Go</button></form>"
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+    assert main_text("<form><p class=text>Please sign in to read on.</p></form>") == ""
