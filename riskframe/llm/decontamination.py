@@ -82,7 +82,10 @@ def find_leaks(
 def drop_leaking_documents(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep, with all their columns, the rows in which ``find_leaks`` finds nothing."""
+    """Keep, with all their columns, the rows in which ``find_leaks`` finds nothing.
+
+    Rows with the same id are one document and go together. Rows without an id or without words stay.
+    """
     leaks = find_leaks(docs, items, rule, id_column, text_column)
     return filter_by_ids(docs, id_column, leaks.select(id_column), "anti")
 

@@ -30,6 +30,8 @@ from riskframe.llm.frames import (
     id_key,
     identified_texts,
     map_texts,
+    text_of,
+    unused_name,
 )
 from riskframe.llm.minhash import Similarity, Sketches, band_hashes, pruning_values, shingle_sets, similar_pairs
 from riskframe.llm.phases import in_phases
@@ -76,20 +78,22 @@ def similarity_classes(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Keep the document with the smallest id of each class of ``similarity_classes``, once and with all columns."""
-    linked = _linked_documents(identified_texts(docs, id_column, text_column), similarity, BLOCK_SETS)
-
-    def matching(condition: str, how: str) -> DataFrame:
-        return filter_by_ids(docs, id_column, linked.where(condition).select("id"), how)
+    """Keep the document with the smallest id of each class of ``similarity_classes``, once and with all columns.
 
-    kept, repeated = matching("id > class_id OR n_rows > 1", "anti"), "id = class_id AND n_rows > 1"
-    if linked.where(repeated).isEmpty():
+    Of several rows with that id, one with the text that was compared stays.
+    """
+    linked = _linked_documents(identified_texts(docs, id_column, text_column), similarity, BLOCK_SETS)
+    kept = filter_by_ids(docs, id_column, linked.where("id > class_id OR n_rows > 1").select("id"), "anti")
+    repeated = linked.where("id = class_id AND n_rows > 1").select(F.array("id", "version"))
+    if repeated.isEmpty():
         return kept
-    return kept.union(matching(repeated, "semi").dropDuplicates([id_column]))
+    key = unused_name()
+    keyed = docs.withColumn(key, F.array(F.col(id_column).cast("long"), F.xxhash64(text_of(text_column))))
+    return kept.union(filter_by_ids(keyed, key, repeated, "semi").dropDuplicates([key]).drop(key))
 
 
 def _linked_documents(texts: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
-    """Give ``id``, ``n_rows``, ``class_id`` and ``n_links`` of the documents that have a link or several rows."""
+    """Give ``id``, ``version``, ``n_rows``, ``class_id`` and ``n_links`` of those with a link or several rows."""
     texts = texts.withColumn("version", F.xxhash64("text"))
     with in_phases(texts.sparkSession):
         sketched = map_texts(
@@ -117,7 +121,7 @@ def _linked_documents(texts: DataFrame, similarity: Similarity, block_sets: int)
             .selectExpr(*_FINGERPRINT, "nvl(component, id) AS class_id", "copies - 1 + nvl(links, 0) AS n_links")
         )
         linked = members.join(outcomes, _FINGERPRINT).where("n_links > 0 OR n_rows > 1")
-        return materialize(linked.select("id", "n_rows", "class_id", "n_links"), outlive_block=True)
+        return materialize(linked.select("id", "version", "n_rows", "class_id", "n_links"), outlive_block=True)
 
 
 def _candidates(sets: DataFrame, block_sets: int) -> DataFrame:

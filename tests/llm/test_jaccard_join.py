@@ -117,6 +117,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert [(row["doc_id"], row["id"], row["class_id"]) for row in kept] == [(n, "x", "y") for n in (None, 1, 3, 4, 5)]
 
 
+def test_the_text_that_was_compared_stays_of_a_repeated_id(spark):
+    texts = distinct_words(16)
+    rows = [(number // 2, text) for number, text in enumerate(texts)] + list(enumerate(texts, 100))
+    assert sorted(column(drop_near_duplicates(small_frame(spark, rows, DOCUMENTS)), "text")) == sorted(texts)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_table_without_words_has_no_links(spark, texts):
     assert column(similarity_classes(documents(spark, texts)), "n_links") == [0] * len(texts)
