@@ -102,7 +102,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     languages get ``und``, score 0 and no segments. Other columns pass through, unless named like the new ones.
     """
     # Working arrays have a column per language, so with more languages a slice holds less text.
-    slice_bytes = 8 * SLICE_BYTES // max(len(model.languages), 4)
+    slice_bytes = 2 * SLICE_BYTES // max(len(model.languages), 4)
     return annotate(docs, text_column, lambda texts: _label(texts, model), _LABELS, slice_bytes)
 
 

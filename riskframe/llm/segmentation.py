@@ -21,7 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from riskframe.errors import InputError
 from riskframe.llm.arrays import from_binary, offsets_of, sums, to_binary, to_lists
-from riskframe.llm.frames import Columns, annotate
+from riskframe.llm.frames import SLICE_BYTES, Columns, annotate
 from riskframe.llm.pieces import Lattice, Vocabulary
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -31,6 +31,8 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # SentencePiece scores a character that has no piece this far below the worst piece.
 UNKNOWN_PENALTY = 10
 
+# A lattice has several edges for each byte of a word, so a slice holds less text than for other work.
+_SLICE_BYTES = SLICE_BYTES // 2
 _ENCODING = """ids array<int>, score double, lossless boolean,
     alternatives array<struct<score: double, edits: array<struct<start: int, stop: int, ids: array<int>>>>>"""
 
@@ -89,7 +91,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = N_BEST, text_c
     """
     if n_best < 1:
         raise InputError("Ask for at least one encoding.")
-    return annotate(docs, text_column, partial(_encode, vocabulary=vocabulary, n_best=n_best), _ENCODING)
+    return annotate(docs, text_column, partial(_encode, vocabulary=vocabulary, n_best=n_best), _ENCODING, _SLICE_BYTES)
 
 
 def alternative_ids(ids: Column, alternative: Column) -> Column:
