@@ -3,6 +3,9 @@
 The items are indexed by BM25, with short runs of words as terms. Every passage of every document is a query, and
 block-max WAND retrieves all items that score above a threshold. Each of those is then verified by how much of its
 question and of its answer the retrieving passages hold. The index goes to the documents, which are not shuffled.
+
+A verbatim excerpt may score under any threshold: its terms can be common, or spread over parts and passages. So long
+runs of words are also looked up exactly, and an item that is excerpted is retrieved whatever it scores.
 """
 
 from collections import defaultdict
@@ -10,11 +13,12 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.arrays import cut, offsets_of, to_lists
+from riskframe.llm.arrays import cut, from_lists, offsets_of, ranges, sums, to_lists
 from riskframe.llm.frames import Columns, filter_by_ids, identified_texts, map_texts, text_of
 from riskframe.llm.wand import InvertedIndex
 from riskframe.llm.words import hash_ngrams, is_letter_or_digit, lower_case, split_words
@@ -26,7 +30,7 @@ BM25_B = 0.75
 
 # A long item is indexed in parts. Passages are twice as long and overlap by half, so one holds a copied part whole.
 PART_TERMS = 64
-# The words of one index, which takes some 100 bytes for each. More items take more indexes, and a pass for each.
+# The words of one index, which takes some 150 bytes for each. More items take more indexes, and a pass for each.
 INDEX_WORDS = 1_000_000
 
 _LEAKS = "id long, item_id long, bm25 double, question_overlap double, answer_overlap double"
@@ -39,12 +43,16 @@ class LeakRule:
     An item is retrieved if a passage scores ``min_bm25`` of what the item, or a part of it, scores for itself. Its
     words count as found where they lie in a shared run of ``term_words``. The item has leaked if ``min_overlap``
     of both its question and its answer is found, or of either and ``min_words`` words in all.
+
+    Whatever its score and overlaps, an item has also leaked if it shares ``min_words`` words with the document in
+    runs of at least ``run_words``, and no shorter than a term. Those runs may lie anywhere in either text.
     """
 
     term_words: int = 3
     min_bm25: float = 0.2
     min_overlap: float = 0.7
     min_words: int = 13
+    run_words: int = 7
 
 
 def find_leaks(
@@ -71,7 +79,8 @@ def find_leaks(
         shards, found = max(1, -(-words // index_words)), []
         for shard in range(shards):
             in_shard = F.pmod("item", F.lit(shards)) == shard
-            benchmark = _Benchmark(parsed.where(in_shard).drop("parts").toArrow(), postings.where(in_shard).toArrow())
+            tables = parsed.where(in_shard).drop("parts"), postings.where(in_shard)
+            benchmark = _Benchmark(*(table.toArrow() for table in tables), rule)
             found.append(materialize(map_texts(texts, partial(_leaks, benchmark=benchmark, rule=rule), _LEAKS)))
 
         largest = [F.max(name).alias(name) for name in ("bm25", "question_overlap", "answer_overlap")]
@@ -143,14 +152,15 @@ def _postings(items: DataFrame, parts: int, mean_terms: float) -> DataFrame:
 
 
 class _Benchmark:
-    """Some items and the index of their parts."""
+    """Some items, the index of their parts and that of their long runs."""
 
-    def __init__(self, items: pa.Table, postings: pa.Table):
+    def __init__(self, items: pa.Table, postings: pa.Table, rule: LeakRule):
         self.items = items.sort_by("item").select(["item", "item_id", "n_asking", "words"])
         keys, parts, terms, impacts = (column.to_numpy() for column in postings.columns)
         rows = np.searchsorted(self.items["item"].to_numpy(), keys)
         distinct, entries = np.unique(rows << 32 | parts, return_inverse=True)
         self.item_of_entry, self.index = distinct >> 32, InvertedIndex(terms, entries, impacts)
+        self.runs = _LongRuns(*from_lists(self.items["words"].combine_chunks()), rule)
 
     def item(self, row: int) -> tuple[int, list[int], list[int]]:
         """Give an item's id, and the words of its question and of its answer."""
@@ -158,28 +168,75 @@ class _Benchmark:
         return item_id, words[:asking], words[asking:]
 
 
+class _LongRuns:
+    """Where each long run of words starts in some items, by its hash."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, rule: LeakRule):
+        self.run_words, self.min_words = max(rule.run_words, rule.term_words), rule.min_words
+        hashes, starts = self._runs(words, counts)
+        distinct, lengths = np.unique(hashes, return_counts=True)
+        self.hashes, self.offsets = pd.Index(distinct), offsets_of(lengths)
+        self.starts, self.item_offsets = starts[np.argsort(hashes)], offsets_of(counts)
+
+    def excerpts(self, words: np.ndarray, counts: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
+        """Give, for each text and item that share enough words in long runs, where those start in ``words``."""
+        hashes, starts = self._runs(words, counts)
+        numbers = self.hashes.get_indexer(hashes)
+        starts, numbers = starts[numbers >= 0], numbers[numbers >= 0]
+
+        excerpts = {}
+        for doc, in_doc in self._well_covered(starts, offsets_of(counts)):
+            distinct = np.unique(numbers[in_doc])
+            lengths = self.offsets[distinct + 1] - self.offsets[distinct]
+            item_starts = self.starts[ranges(self.offsets[distinct], lengths)]
+            order = np.argsort(item_starts)
+            item_numbers = distinct.repeat(lengths)[order]
+            for item, in_item in self._well_covered(item_starts[order], self.item_offsets):
+                shared = starts[in_doc][np.isin(numbers[in_doc], item_numbers[in_item])]
+                # The text must have enough words too, or a short phrase would count as often as the item repeats it.
+                if self._new_words(shared).sum() >= self.min_words:
+                    excerpts[doc, item] = shared
+        return excerpts
+
+    def _runs(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes, run_counts = hash_ngrams(words.view(np.uint64), counts, self.run_words)
+        return hashes, ranges(offsets_of(counts)[:-1], run_counts)
+
+    def _new_words(self, starts: np.ndarray) -> np.ndarray:
+        """Count the words that each run adds to those before it. The starts must be in rising order."""
+        return np.minimum(np.diff(starts, prepend=-self.run_words), self.run_words)
+
+    def _well_covered(self, starts: np.ndarray, offsets: np.ndarray) -> list[tuple[int, slice]]:
+        """Give each text of which the runs cover enough words, with its slice of ``starts``."""
+        bounds = np.searchsorted(starts, offsets)
+        covered = sums(self._new_words(starts), np.diff(bounds))
+        return [(text, slice(*bounds[text : text + 2])) for text in np.flatnonzero(covered >= self.min_words)]
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(lower_case(texts), is_letter_or_digit)
     return words.hashes(), words.counts
 
 
 def _leaks(rows: pa.RecordBatch, benchmark: _Benchmark, rule: LeakRule) -> Columns:
-    leaks = []
-    for (doc, item), hits in _retrieve(rows["text"], benchmark, rule).items():
+    words, word_counts = _words(rows["text"])
+    excerpts, leaks = benchmark.runs.excerpts(words, word_counts), []
+    for (doc, item), hits in _retrieve(words, word_counts, excerpts, benchmark, rule).items():
         scores, passages = zip(*hits)
         item_id, *sides = benchmark.item(item)
         found = [_words_found(side, passages, rule.term_words) for side in sides]
         overlaps = [count / len(side) if side else None for count, side in zip(found, sides)]
         enough = [overlap >= rule.min_overlap for overlap in overlaps if overlap is not None]
-        if all(enough) or any(enough) and sum(found) >= rule.min_words:
+        if (doc, item) in excerpts or all(enough) or any(enough) and sum(found) >= rule.min_words:
             leaks.append((rows["id"][doc].as_py(), item_id, max(scores), *overlaps))
     return [[leak[column] for leak in leaks] for column in range(5)]
 
 
-def _retrieve(texts: pa.Array, benchmark: _Benchmark, rule: LeakRule) -> dict[tuple[int, int], list]:
+def _retrieve(
+    words: np.ndarray, word_counts: np.ndarray, excerpts: dict, benchmark: _Benchmark, rule: LeakRule
+) -> dict[tuple[int, int], list]:
     """Query every passage. Give, for each text and item, the score and the words of the passages that found it."""
     index = benchmark.index
-    words, word_counts = _words(texts)
     terms, term_counts = hash_ngrams(words, word_counts, rule.term_words)
     numbers = index.numbers_of(terms.view(np.int64))
     known = np.flatnonzero(numbers >= 0)
@@ -192,9 +249,16 @@ def _retrieve(texts: pa.Array, benchmark: _Benchmark, rule: LeakRule) -> dict[tu
     bounds = np.concatenate([[0], np.cumsum(index.term_maxima[numbers])])
     has_pivot = bounds[ends] - bounds[firsts] >= rule.min_bm25 - 1e-6
 
+    searches = [(query, rule.min_bm25, ()) for query in np.flatnonzero(has_pivot)]
+    # A run of an excerpt starts in one passage or two. They search the parts of its item without a threshold.
+    word_stops = word_starts + lengths
+    for (_, item), runs in excerpts.items():
+        holding = np.union1d(word_stops.searchsorted(runs, "right"), word_starts.searchsorted(runs, "right") - 1)
+        searches += [(query, 0, benchmark.item_of_entry.searchsorted([item, item + 1])) for query in holding]
+
     hits = defaultdict(list)
-    for query in np.flatnonzero(has_pivot):
-        for entry, score in index.retrieve(set(numbers[firsts[query] : ends[query]].tolist()), rule.min_bm25):
+    for query, threshold, entries in searches:
+        for entry, score in index.retrieve(set(numbers[firsts[query] : ends[query]].tolist()), threshold, *entries):
             passage = words[word_starts[query] :][: lengths[query] + rule.term_words - 1]
             hits[docs[query], benchmark.item_of_entry[entry]].append((score, passage.view(np.int64).tolist()))
     return hits

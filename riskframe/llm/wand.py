@@ -35,12 +35,20 @@ class InvertedIndex:
         """Give each term's number in the index, or -1."""
         return self.terms.get_indexer(terms)
 
-    def retrieve(self, numbers: Iterable[int], threshold: float) -> Iterator[tuple[int, float]]:
-        """Give every entry whose score for the distinct term numbers reaches the threshold, with that score."""
+    def retrieve(
+        self, numbers: Iterable[int], threshold: float, start: int = 0, stop: float = math.inf
+    ) -> Iterator[tuple[int, float]]:
+        """Give every entry whose score for the distinct term numbers reaches the threshold, with that score.
+
+        Only the entries from ``start`` up to ``stop`` are searched.
+        """
         cursors = [_Cursor(self, number) for number in numbers]
+        for cursor in cursors:
+            if cursor.entry < start:
+                cursor.seek(start)
         while True:
             cursors.sort(key=lambda cursor: cursor.entry)
-            if (pivot := _pivot(cursors, threshold)) == math.inf:
+            if (pivot := _pivot(cursors, threshold)) >= stop:
                 return
             leading = [cursor for cursor in cursors if cursor.entry <= pivot]
             lasts, maxima = zip(*(cursor.block_around(pivot) for cursor in leading))

@@ -61,6 +61,16 @@ def test_the_ids_spell_the_cleaned_documents(spark, corpus_dir, tmp_path):
     assert {number: row["text"] for number, row in texts.items()} == {0: TEXTS[0][0], 1: OTHER, 7: TEXTS[7][0]}
 
 
+def test_a_copy_of_an_item_still_goes_after_losing_its_shared_line(spark, tmp_path):
+    chance = random.Random(23)
+    item = "\n".join(prose(chance, words) for words in (11, 30, 11))
+    texts = [f"{prose(chance, 90)} {middle} {prose(chance, 90)}" for middle in (item, item, "kari")]
+    rows = [(number, text, "ka", "web", len(text)) for number, text in enumerate(texts)]
+    small_frame(spark, rows, COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
+    small_frame(spark, [(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert column(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == [2]
+
+
 @pytest.mark.parametrize(
     "rows, counts",
     [([], [0] * 5), ([(None,) * 5, (1, "", "ka", "", 0), (2, "no language", None, None, None)], [1, 1, 3, 3, 3])],

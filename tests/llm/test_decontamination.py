@@ -28,6 +28,8 @@ def test_wand_finds_what_scoring_every_entry_finds(block):
         numbers, scores = index.numbers_of(query), impacts[query].sum(axis=0)
         found = dict(index.retrieve(numbers[numbers >= 0], threshold))
         assert found == pytest.approx({entry: scores[entry] for entry in np.flatnonzero(scores >= threshold)})
+        some = dict(index.retrieve(numbers[numbers >= 0], 0, 200, 230))
+        assert some == pytest.approx({entry: scores[entry] for entry in range(200, 230) if scores[entry]})
 
 
 def test_question_and_answer_are_verified_apart(spark):
@@ -55,6 +57,37 @@ def test_planted_items_are_found_anywhere_and_clean_documents_stay(spark, index_
     assert sorted((row["doc_id"], row["item_id"]) for row in leaks) == list(enumerate([*planted, 0]))
 
 
+def test_an_excerpt_leaks_wherever_it_lies_in_the_item(spark):
+    items = [distinct_words(59), distinct_words(200, "long")]
+    cases = [(0, 10, 40)] + [
+        (item, start, size) for item in (0, 1) for size in (12, 13) for start in range(len(items[item]) - size + 1)
+    ]
+    texts = [" ".join(distinct_words(start, "x") + items[item][start : start + size]) for item, start, size in cases]
+    table = small_frame(spark, list(enumerate(map(" ".join, items))), "item_id long, text string")
+    leaks = records(find_leaks(documents(spark, texts), as_continuations(table)).orderBy("doc_id"))
+    expected = [(number, item) for number, (item, _, size) in enumerate(cases) if size >= 13]
+    assert [(row["doc_id"], row["item_id"]) for row in leaks] == expected
+    assert tuple(leaks[0].values()) == pytest.approx((0, 0, 38 / 57, 20 / 30, 20 / 29))
+    assert tuple(leaks[1].values()) == pytest.approx((49, 0, 11 / 57, 13 / 30, 0))
+
+
+@pytest.mark.parametrize("index_words", [1_000_000, 100])
+def test_long_runs_of_one_item_add_up_across_a_document(spark, index_words):
+    item, other, phrase = distinct_words(59), distinct_words(59, "other"), distinct_words(7, "phrase")
+    gap = distinct_words(500, "gap")
+    texts = [
+        item[-7:] + gap + item[:7],
+        item[:6] + gap + item[20:26] + gap + item[40:46],
+        item[:12] + gap + item[:12],
+        item[:12] + other[:12],
+        phrase + gap + item[:12],
+    ]
+    items = [item, other, phrase + distinct_words(45, "third") + phrase]
+    table = small_frame(spark, list(enumerate(map(" ".join, items))), "item_id long, text string")
+    leaks = find_leaks(documents(spark, map(" ".join, texts)), as_continuations(table), index_words=index_words)
+    assert [tuple(row.values()) for row in records(leaks)] == [pytest.approx((0, 0, 5 / 57, 7 / 30, 7 / 29))]
+
+
 def test_the_score_is_a_share_of_the_items_own_bm25(spark):
     common, own = distinct_words(6, "common"), distinct_words(24)
     items = [common + own + common, common + distinct_words(9, "other"), distinct_words(5, "third")]
