@@ -5,6 +5,7 @@ let neighbours settle a word that could belong to several languages, yet follow
 labelled only as a whole, so code-switched training text is made by splicing runs of their words.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,7 +37,8 @@ MIN_LEXICON_COUNT = 3
 
 # A longer run of letters is trained on as several words, which bounds the work of a step.
 TRAINING_WORD_BYTES = 64
-STEPS_PER_LANGUAGE = 30
+# A small sample is read several times over, until there have been this many steps.
+MIN_STEPS_PER_LANGUAGE = 30
 CHAINS_PER_STEP = 64
 CHAIN_WORDS = 32
 SWITCH_CHANCE = 0.04
@@ -66,8 +68,8 @@ def train_language_model(
     """Fit a model on a sample of whole documents, drawn by a hash of their ids.
 
     The sample has at most ``sample_docs`` documents, and each language stops at the document that fills its share
-    of ``sample_bytes``. Rows without a language or a letter are left out and repeats count once. A model of no
-    rows knows no language.
+    of ``sample_bytes``. Every word of the sample is trained on, so a larger one takes more steps. Rows without a
+    language or a letter are left out and repeats count once. A model of no rows knows no language.
     """
     sample = _draw_sample(docs, id_column, text_column, language_column, sample_docs, sample_bytes)
     languages, labels = np.unique(sample["language"].to_numpy(), return_inverse=True)
@@ -83,10 +85,8 @@ def train_language_model(
     # Starting at the odds of a switch saves the many steps that it would take to get there.
     np.fill_diagonal(model.transitions, np.log(1 + len(languages) * (1 / SWITCH_CHANCE - 1)))
 
-    random = np.random.default_rng(0)
     squares = np.full_like(weights, 0.1), np.ones(shape)
-    for _ in range(STEPS_PER_LANGUAGE * len(languages)):
-        drawn = _spliced_words(sizes, random)
+    for drawn in _spliced_words(sizes, np.random.default_rng(0)):
         features = _Features(words.data, starts[drawn], lengths[drawn], hashes[drawn], model.lexicon)
         _take_step(model, features, labels[drawn], *squares)
     return model
@@ -158,15 +158,25 @@ def _lexicon(hashes: np.ndarray, labels: np.ndarray, sizes: np.ndarray) -> pd.Se
     return main.drop_duplicates("word").set_index("word")["class"]
 
 
-def _spliced_words(sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Draw the words of one training step: runs of consecutive words, each from a random place and language."""
-    switches = random.random(CHAINS_PER_STEP * CHAIN_WORDS) < SWITCH_CHANCE
-    switches[::CHAIN_WORDS] = True
-    run_words = np.diff(np.flatnonzero(switches), append=len(switches))
-    language = random.integers(len(sizes), size=len(run_words))
-    places = ranges(random.integers(sizes[language]), run_words)
-    language = language.repeat(run_words)
-    return offsets_of(sizes)[language] + places % sizes[language]
+def _spliced_words(sizes: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Draw the words of each training step, in runs of a random language, until every word has been drawn.
+
+    A language is read in shuffled stretches of consecutive words. One that runs out starts over, so all weigh alike.
+    """
+    owners, starts, lengths = cut(sizes, CHAIN_WORDS)
+    shuffled = np.lexsort((random.random(len(owners)), owners))
+    order = ranges(starts[shuffled], lengths[shuffled])
+
+    steps, taken = 0, np.zeros_like(sizes)
+    while steps < MIN_STEPS_PER_LANGUAGE * len(sizes) or (taken < sizes).any():
+        switches = random.random(CHAINS_PER_STEP * CHAIN_WORDS) < SWITCH_CHANCE
+        switches[::CHAIN_WORDS] = True
+        run_words = np.diff(np.flatnonzero(switches), append=len(switches))
+        language = random.integers(len(sizes), size=len(run_words)).repeat(run_words)
+        counts, places = np.bincount(language, minlength=len(sizes)), np.empty_like(language)
+        places[np.argsort(language, kind="stable")] = ranges(taken, counts)
+        yield order[offsets_of(sizes)[language] + places % sizes[language]]
+        steps, taken = steps + 1, taken + counts
 
 
 class _Features:

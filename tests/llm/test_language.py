@@ -73,6 +73,21 @@ def test_the_sample_is_bounded_and_independent_of_the_partitioning(labelled):
     assert drawn(labelled, 60, 10**4) == drawn(labelled.repartition(5), 60, 10**4)
 
 
+def test_every_word_of_the_sample_is_trained_on(spark, monkeypatch):
+    trained = set()
+
+    class RecordedFeatures(language._Features):
+        def __init__(self, data, starts, *others):
+            super().__init__(data, starts, *others)
+            trained.update(starts.tolist())
+
+    monkeypatch.setattr(language, "_Features", RecordedFeatures)
+    chance = random.Random(24)
+    rows = [(number, prose(chance, 1_001, name), name) for number, name in enumerate(["ka"] * 150 + ["zo"] * 3)]
+    train_language_model(small_frame(spark, rows, LABELLED))
+    assert len(trained) == 153 * 1_001
+
+
 def test_a_language_written_without_spaces_is_learned_from_one_long_run(spark):
     chance = random.Random(22)
     rows = [(1, "".join(chance.choices("山川日月水火", k=100_000)), "han"), (2, prose(chance, 500), "ka")]
