@@ -6,8 +6,9 @@ from unittest.mock import Mock
 import pytest
 
 from riskframe.ml import recipes
-from riskframe.ml.training import TrainingSet, fit_each
+from riskframe.ml.training import TrainingSet, fit_each, partitions_for
 from riskframe.operators.balancing import ClassCounts
+from riskframe.plans import training
 from riskframe.runtime import CACHE_SHARE, CacheBudget
 from tests.support import payment_log
 
@@ -51,3 +52,29 @@ def test_the_budget_counts_the_executors_and_outlives_a_failed_fit(sizes, total)
     with pytest.raises(MemoryError), budget.reserve(10 * total):
         raise MemoryError
     assert budget._free == int(CACHE_SHARE * total)
+
+
+@pytest.mark.parametrize("n_rows", [300_000, 3_000_000, 20_000_000, 10**9])
+def test_a_task_of_a_large_forest_gets_a_bounded_number_of_rows(n_rows):
+    assert n_rows / partitions_for(n_rows, recipes.BALANCED_FOREST.visits_per_row) <= 100_000
+
+
+FOREST_USES = {
+    "scores": training.balanced_forest_scores,
+}
+
+
+@pytest.mark.parametrize("use", FOREST_USES)
+def test_the_forest_of_a_large_upload_is_spread_over_many_tasks(spark, sample_dir, monkeypatch, use):
+    counts, partitions = ClassCounts(100_000, 2_900_000), []
+
+    def stop_at_fit(rows, recipe, vectors):
+        if recipe is recipes.BALANCED_FOREST:
+            partitions.append(vectors.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr("riskframe.ml.training.ClassCounts", Mock(**{"of.return_value": counts}))
+    monkeypatch.setattr(TrainingSet, "_fit", stop_at_fit)
+    with pytest.raises(InterruptedError):
+        FOREST_USES[use](spark, sample_dir)
+    assert counts.total / partitions[0] <= 100_000
