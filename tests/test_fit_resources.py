@@ -61,6 +61,7 @@ def test_a_task_of_a_large_forest_gets_a_bounded_number_of_rows(n_rows):
 
 FOREST_USES = {
     "scores": training.balanced_forest_scores,
+    "ranking": training.train_and_rank_from_upload,
 }
 
 
