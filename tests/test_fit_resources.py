@@ -6,10 +6,12 @@ from unittest.mock import Mock
 import pytest
 
 from riskframe.ml import recipes
+from riskframe.ml.requests import PaymentRequest, train_and_answer
 from riskframe.ml.training import TrainingSet, fit_each, partitions_for
 from riskframe.operators.balancing import ClassCounts
 from riskframe.plans import training
 from riskframe.runtime import CACHE_SHARE, CacheBudget
+from riskframe.sources.readers import read_table
 from tests.support import payment_log
 
 
@@ -59,9 +61,16 @@ def test_a_task_of_a_large_forest_gets_a_bounded_number_of_rows(n_rows):
     assert n_rows / partitions_for(n_rows, recipes.BALANCED_FOREST.visits_per_row) <= 100_000
 
 
+def answer_a_request(spark, data_dir):
+    upload, batch = read_table(spark, data_dir, "training_rows"), read_table(spark, data_dir, "scoring_rows")
+    # The payment is made up for the test.
+    return train_and_answer(upload, batch, PaymentRequest("TRANSFER", 10, 10, 0, 0, 10))
+
+
 FOREST_USES = {
     "scores": training.balanced_forest_scores,
     "ranking": training.train_and_rank_from_upload,
+    "request": answer_a_request,
 }
 
 
