@@ -9,7 +9,7 @@ from riskframe.ml import recipes
 from riskframe.ml.requests import PaymentRequest, train_and_answer
 from riskframe.ml.training import TrainingSet, fit_each, partitions_for
 from riskframe.operators.balancing import ClassCounts
-from riskframe.plans import training
+from riskframe.plans import scoring, training
 from riskframe.runtime import CACHE_SHARE, CacheBudget
 from riskframe.sources.readers import read_table
 from tests.support import payment_log
@@ -71,6 +71,7 @@ FOREST_USES = {
     "scores": training.balanced_forest_scores,
     "ranking": training.train_and_rank_from_upload,
     "request": answer_a_request,
+    "best": scoring.score_upload_with_best_model,
 }
 
 
