@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe.errors import InputError, MissingColumnsError
 from riskframe.operators import records as record_assembly
 from riskframe.operators import running
-from riskframe.runtime import small_frame
+from riskframe.runtime import materialize, small_frame
 from riskframe.sources.demo import TYPE_SHARES, demo_payments
 from riskframe.sources.readers import read_payment_log, read_settings, read_training_upload, read_upload
 from riskframe.sources.text_files import read_text_files
@@ -198,3 +198,21 @@ def test_demo_payments_follow_their_distributions(spark):
 def test_demo_payments_depend_on_the_seed_alone(spark):
     assert_same_rows(demo_payments(spark, 50), demo_payments(spark, 50))
     assert column(demo_payments(spark, 50, seed=1), "amount") != column(demo_payments(spark, 50), "amount")
+
+
+def test_many_small_files_share_tasks_and_keep_their_line_numbers(spark, tmp_path, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    contents = {f"{n:05}.csv": [f"{n}a", f"{n}b"] for n in range(100 * cores)}
+    contents["00001 large.csv"] = [f"{n:0999}" for n in range(200)]
+    for name, lines in contents.items():
+        text_file(tmp_path / name, "header", *lines)
+
+    def count_tasks(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return materialize(rows)
+
+    monkeypatch.setattr("riskframe.sources.text_files.materialize", count_tasks)
+    files, lines = read_text_files(spark, str(tmp_path))
+    found = files.join(lines, "file_id").orderBy("line_id").select("file_name", "line_no", "line").collect()
+    assert found == [(name, *numbered) for name in sorted(contents) for numbered in enumerate(contents[name], 1)]
+    assert tasks[0] <= cores + 1
