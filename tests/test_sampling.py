@@ -2,15 +2,19 @@
 
 import math
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskframe.errors import SingleClassError
+from riskframe.ml.training import Holdout
+from riskframe.operators import cleaning, sampling
 from riskframe.operators.balancing import ClassCounts, balanced_weight, oversample, ratio_weight
 from riskframe.operators.quotas import DRAW, among_lowest
 from riskframe.operators.sampling import sample, sample_for_exploration, sample_log, split_by_class, split_by_share
 from riskframe.plans.sampling import oversample_fraud
+from riskframe.schema import ACCOUNT_COLUMNS, FEATURES
 from tests import brute_force
 from tests.support import assert_same_rows, column, payment_log, records, stored
 
@@ -111,3 +115,29 @@ def test_oversampling_the_log_is_balanced_and_repeatable(spark, data_dir):
     copies = oversample_fraud(spark, data_dir).toArrow()
     assert_balanced(records(copies), brute_force.clean(stored(data_dir, "payment_log")))
     assert_same_rows(oversample_fraud(spark, data_dir), copies)
+
+
+def test_an_undersampled_holdout_shuffles_few_of_the_rows_that_it_leaves_out(spark, monkeypatch):
+    log = payment_log(spark, [{"amount": float(n), "isFraud": int(n % 100 == 0)} for n in range(2_000)])
+    distinct = Mock(wraps=cleaning.distinct_payments)
+    monkeypatch.setattr(cleaning, "distinct_payments", distinct)
+    holdout = Holdout.of_undersampled_log(log)
+    train, test = brute_force.split_by_class(brute_force.undersample(brute_force.clean(records(log))))
+    assert (ids(records(holdout.training.rows)), ids(records(holdout.test))) == (ids(train), ids(test))
+    assert distinct.call_args.args[0].count() < 200
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_a_repeated_payment_is_undersampled_by_its_first_copy_however_full_the_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(sampling, "FILTER_WORDS", words)
+    payments = [{"amount": float(n), "isFraud": int(n % 100 == 0)} for n in range(600)]
+    variants = [{}, {"oldbalanceDest": -0.0}, {"type": None}, {"amount": math.nan}, {}, {"nameOrig": "C2"}]
+    log = payment_log(spark, [payment | variant for variant in variants for payment in payments])
+    expected = brute_force.undersample(brute_force.clean(records(log)))
+    assert ids(records(sampling.undersample_log(log))) == ids(expected)
+
+
+def test_a_feature_table_is_undersampled_without_merging_equal_rows(spark):
+    log = payment_log(spark, [{}] * 400).drop(*ACCOUNT_COLUMNS)
+    table = log.withColumns({name: F.lit(0.0) for name in FEATURES})
+    assert ids(records(sampling.undersample_log(table))) == ids(brute_force.undersample(records(table)))
