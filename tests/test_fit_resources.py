@@ -8,6 +8,7 @@ import pytest
 from riskframe.ml import recipes
 from riskframe.ml.requests import PaymentRequest, train_and_answer
 from riskframe.ml.training import TrainingSet, fit_each, partitions_for
+from riskframe.operators import cleaning
 from riskframe.operators.balancing import ClassCounts
 from riskframe.plans import scoring, training
 from riskframe.runtime import CACHE_SHARE, CacheBudget
@@ -89,3 +90,14 @@ def test_the_forest_of_a_large_upload_is_spread_over_many_tasks(spark, sample_di
     with pytest.raises(InterruptedError):
         FOREST_USES[use](spark, sample_dir)
     assert counts.total / partitions[0] <= 100_000
+
+
+def test_tuning_the_boosted_model_shuffles_a_small_part_of_the_log(spark, tmp_path, monkeypatch):
+    log = payment_log(spark, [{"amount": float(n), "isFraud": int(n % 100 == 0)} for n in range(2_000)])
+    log.write.parquet(f"{tmp_path}/payment_log.parquet")
+    distinct = Mock(wraps=cleaning.distinct_payments)
+    monkeypatch.setattr(cleaning, "distinct_payments", distinct)
+    monkeypatch.setattr(TrainingSet, "_fit", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        training.tune_boosting_rounds(spark, str(tmp_path))
+    assert distinct.call_args.args[0].count() < 200
